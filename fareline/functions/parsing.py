@@ -1,4 +1,8 @@
-"""Strict readers for raw text. Unreadable text gives null and never fails a job."""
+"""Strict readers for raw text. Unreadable text gives null and never fails a job.
+
+Each takes the name of a text column. Nearly every query uses them, so they are written as SQL
+expressions, which reach the JVM in one call instead of one per operator.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,17 +21,7 @@ _MONTH_AND_DAY = (
 _MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
 _LEAP_DAY = rf"02/29/(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
 _CLOCK = r"(?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]"
-_METER_TIME = rf"\A(?:(?:{_MONTH_AND_DAY})/(?!0000)\d\d\d\d|{_LEAP_DAY}) {_CLOCK}\z"
-
-# Position and width of each number in a meter time.
-_TIME_PARTS = {
-    "month": (1, 2),
-    "day": (4, 2),
-    "year": (7, 4),
-    "hour": (12, 2),
-    "minute": (15, 2),
-    "second": (18, 2),
-}
+_METER_TIME = rf"(?:(?:{_MONTH_AND_DAY})/(?!0000)\d\d\d\d|{_LEAP_DAY}) {_CLOCK}"
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -36,55 +30,57 @@ WHITE_SPACE = (
 )
 
 
-def is_finite(number: Column) -> Column:
-    """Whether a double is neither infinite nor NaN, which Spark orders above infinity."""
-    return F.abs(number) < float("inf")
-
-
-def readable_number(text: Column) -> Column:
+def readable_number(text: str) -> Column:
     """A finite decimal number with optional sign, point and exponent; spaces around it are ignored."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z") & is_finite(number), number)
+    number = f"try_cast({text} AS DOUBLE)"
+    return F.expr(f"if({_matches(text, NUMBER_PATTERN)} AND abs({number}) < double('inf'), {number}, NULL)")
 
 
-def readable_integer(text: Column) -> Column:
+def readable_integer(text: str) -> Column:
     """A number with neither point nor exponent that fits in 64 bits."""
-    return F.when(text.rlike(rf"\A{INTEGER_PATTERN}\z"), text.try_cast("bigint"))
+    return F.expr(f"if({_matches(text, INTEGER_PATTERN)}, try_cast({text} AS BIGINT), NULL)")
 
 
-def is_readable_time(text: Column) -> Column:
+def is_readable_time(text: str) -> Column:
     """Whether the text is exactly a meter time on a real date."""
-    return text.rlike(_METER_TIME)
+    return F.expr(_matches(text, _METER_TIME))
 
 
-def readable_date(text: Column) -> Column:
+def readable_date(text: str) -> Column:
     """The date of a meter time."""
-    return F.when(is_readable_time(text), F.make_date(*_parts(text, "year", "month", "day")))
+    return _from_meter_time(text, "make_date({year}, {month}, {day})")
 
 
-def readable_hour(text: Column) -> Column:
+def readable_hour(text: str) -> Column:
     """The hour of a meter time, from 0 to 23."""
-    return F.when(is_readable_time(text), _hour_of_day(text))
+    return _from_meter_time(text, "{hour}")
 
 
-def readable_time(text: Column) -> Column:
+def readable_time(text: str) -> Column:
     """A meter time as a wall-clock timestamp, whatever the session's time zone."""
-    year, month, day, minute, second = _parts(text, "year", "month", "day", "minute", "second")
-    time = F.make_timestamp_ntz(year, month, day, _hour_of_day(text), minute, second)
-    return F.when(is_readable_time(text), time)
+    return _from_meter_time(text, "make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, {second})")
 
 
-def place_key(text: Column) -> Column:
+def place_key(text: str) -> Column:
     """Typed place text in the form in which it is looked up: trimmed and lower-cased."""
     return F.lower(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def _parts(text: Column, *names: str) -> list[Column]:
-    # A readable time is ASCII, and bytes are sliced faster than characters.
-    raw = text.cast("binary")
-    return [F.substring(raw, *_TIME_PARTS[name]).cast("string").try_cast("int") for name in names]
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
+
 
+def _from_meter_time(text: str, formula: str) -> Column:
+    def digits(position: int, width: int = 2) -> str:
+        # A readable time is ASCII, and bytes are sliced faster than characters.
+        return f"try_cast(string(substring(binary({text}), {position}, {width})) AS INT)"
 
-def _hour_of_day(text: Column) -> Column:
-    (on_clock,) = _parts(text, "hour")
-    return on_clock % 12 + F.when(text.contains("P") | text.contains("p"), 12).otherwise(0)
+    value = formula.format(
+        month=digits(1),
+        day=digits(4),
+        year=digits(7, width=4),
+        hour=f"{digits(12)} % 12 + if(contains({text}, 'P') OR contains({text}, 'p'), 12, 0)",
+        minute=digits(15),
+        second=digits(18),
+    )
+    return F.expr(f"if({_matches(text, _METER_TIME)}, {value}, NULL)")

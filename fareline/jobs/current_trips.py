@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareline.errors import InvalidInput
+from fareline.functions.labels import month_of
 from fareline.functions.parsing import readable_time
 from fareline.operators.trips import valid_trips
 from fareline.sources import storage
-from fareline.sources.batches import BATCH_COLUMN, BatchFolders, split_into_batches, unapplied_arrivals
+from fareline.sources.batches import BATCH_COLUMN, BatchLog, split_into_batches
 from fareline.sources.schemas import BIGINT, DOUBLE, WALL_CLOCK, schema
+from fareline.sources.sinks import write_table
 from fareline.sources.tables import literal_table, read_trips
 
 # After the id, the columns stand in the order in which they decide between two versions of a trip.
@@ -25,65 +26,56 @@ VERSIONS = schema(
     parsed_datetime=WALL_CLOCK,
 )
 
-SHARDS_AT_FIRST_LOAD = 64
-FEWEST_IDS_PER_SHARD = 1_000_000
-# Ranges wrap around after this many shards, so that no spread of ids yields more folders.
-MOST_SHARDS = 4096
+PARTITION_COLUMN = "received_month"
 
 
 class CurrentTrips:
-    """The newest version of every trip, sharded by ranges of trip ids.
+    """The valid trips in their newest version, partitioned by the month in which that arrived.
 
-    A batch rewrites only the shards that it has trips for, into its own folder; the table is each
-    shard's newest copy. Ids are handed out in order of intake, so old shards are soon left alone.
-    A void deletes its trip from ``read`` but stays stored, where it outranks older versions.
+    A batch adds its own month and rewrites only the earlier months that hold a trip which it
+    replaces or voids. It writes these into its own folder and notes where each month's newest copy
+    lies, so readers of the previous state are not disturbed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._folders = BatchFolders(spark, path)
-        self._layout_path = f"{path}/_layout.json"
-        self._shard_paths: dict[int, str] = {}
-        self.ids_per_shard: int | None = storage.read_note(spark, self._layout_path).get("ids_per_shard")
-        self.applied: list[date] = []
-        for month in self._folders.finished():
-            self._adopt(month)
-
-    def create(self, ids_per_shard: int) -> None:
-        """Fix the width of the id ranges. It cannot change once a batch has been applied."""
-        if self.applied:
-            raise InvalidInput(f"{self._folders.root} already holds trips")
-        storage.write_note(self._spark, self._layout_path, {"ids_per_shard": ids_per_shard})
-        self.ids_per_shard = ids_per_shard
+        self.batches = BatchLog(spark, path)
 
     def merge(self, month: date, versions: DataFrame) -> None:
-        """Insert, replace or void trips by id. A month that has been applied changes nothing."""
-        if month in self.applied:
+        """Insert, replace or delete trips by id from a month's arrivals. A second time changes nothing."""
+        if not self.batches.is_due(month):
             return
-        if self.applied and month < self.applied[-1]:
-            raise InvalidInput(f"The batch of {month} comes after that of {self.applied[-1]}")
-        id_range = F.call_function("div", F.col("trip_id"), F.lit(self.ids_per_shard))
-        shard = F.pmod(id_range, F.lit(MOST_SHARDS))
-        touched = versions.agg(F.collect_set(shard)).first()[0]
-        merged = newest_versions(self._stored(touched).unionByName(versions))
-        self._folders.write(month, merged.withColumn("shard", shard), partition_by=["shard"])
-        self._adopt(month)
+        ids = versions.select("trip_id")
+        outdated = self._months_holding(ids)
+        untouched = self._stored(outdated).join(ids.distinct(), "trip_id", "left_anti")
+        merged = untouched.unionByName(valid_trips(newest_versions(versions)))
+        folder = self.batches.path(month)
+        write_table(merged.withColumn(PARTITION_COLUMN, month_of("received_at")), folder, [PARTITION_COLUMN])
+        kept = {part: batch for part, batch in self._copies.items() if part not in outdated}
+        written = storage.partition_values(self.batches.spark, folder, PARTITION_COLUMN)
+        self.batches.commit(month, copies=kept | dict.fromkeys(written, str(month)))
 
     def read(self) -> DataFrame:
-        """The trips whose newest version is valid."""
-        return valid_trips(self._stored(list(self._shard_paths)))
+        """The table after the last batch."""
+        return self._stored(list(self._copies))
 
-    def _adopt(self, month: date) -> None:
-        folder = self._folders.path(month)
-        for shard in storage.partition_values(self._spark, folder, "shard"):
-            self._shard_paths[int(shard)] = f"{folder}/shard={shard}"
-        self.applied.append(month)
+    @property
+    def _copies(self) -> dict[str, str]:
+        """For each partition, the batch that wrote its newest copy."""
+        return self.batches.state.get("copies", {})
 
-    def _stored(self, shards: list[int]) -> DataFrame:
-        paths = [self._shard_paths[shard] for shard in shards if shard in self._shard_paths]
-        if not paths:
-            return literal_table(self._spark, [], VERSIONS)
-        return self._spark.read.schema(VERSIONS).parquet(*paths)
+    def _months_holding(self, ids: DataFrame) -> list[str]:
+        if not self._copies:
+            return []
+        # Ids are mostly handed out in order, so their range lets the scan skip old months' files.
+        id_range = ids.agg(F.min("trip_id"), F.max("trip_id")).first()
+        matches = self.read().where(F.col("trip_id").between(*id_range)).join(ids.distinct(), "trip_id", "semi")
+        return [str(month) for month in matches.agg(F.collect_set(month_of("received_at"))).first()[0]]
+
+    def _stored(self, months: list[str]) -> DataFrame:
+        if not months:
+            return literal_table(self.batches.spark, [], VERSIONS)
+        paths = [f"{self.batches.path(self._copies[month])}/{PARTITION_COLUMN}={month}" for month in months]
+        return self.batches.spark.read.schema(VERSIONS).parquet(*paths)
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
@@ -98,11 +90,8 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 def upsert_trips(spark: SparkSession, trips_path: str, output_path: str, before: date | None = None) -> DataFrame:
     """Merge each month of arrivals not applied yet into the table of current trips; return it."""
     table = CurrentTrips(spark, output_path)
-    arrivals = unapplied_arrivals(read_trips(spark, trips_path), table.applied, before)
-    if not table.applied:
-        lowest, highest = arrivals.agg(F.min("trip_id"), F.max("trip_id")).fillna(0).first()
-        table.create(max(FEWEST_IDS_PER_SHARD, (highest - lowest) // SHARDS_AT_FIRST_LOAD))
-    versions = arrivals.withColumn("parsed_datetime", readable_time(F.col("lpep_pickup_datetime")))
+    arrivals = table.batches.pending(read_trips(spark, trips_path), before)
+    versions = arrivals.withColumn("parsed_datetime", readable_time("lpep_pickup_datetime"))
     for month, batch in split_into_batches(versions.select(*VERSIONS.names, BATCH_COLUMN)):
         table.merge(month, batch)
     return table.read()

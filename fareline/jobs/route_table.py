@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.errors import InvalidInput
 from fareline.functions.measures import mean_of
 from fareline.operators.routes import ROUTE, route_totals, weighted_history
 from fareline.operators.trips import timed_trips
-from fareline.sources.batches import BATCH_COLUMN, BatchFolders, split_into_batches, unapplied_arrivals
+from fareline.sources.batches import BATCH_COLUMN, BatchLog, split_into_batches
 from fareline.sources.schemas import BIGINT, DATE, DOUBLE, ROUTE_DISTANCES, STRING, schema
+from fareline.sources.sinks import write_table
 from fareline.sources.tables import literal_table, read_trips, read_weather
 
 STORED = schema(ROUTE_DISTANCES, miles=DOUBLE, new_rows=BIGINT, action=STRING, batch_month=DATE, part=STRING)
@@ -27,20 +27,16 @@ class RouteTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._folders = BatchFolders(spark, path)
-        self.applied = self._folders.finished()
+        self.batches = BatchLog(spark, path)
 
     def merge(self, month: date, totals: DataFrame) -> None:
         """Add a month's ``route_totals`` to the table. A month that has been applied counts once."""
-        if month in self.applied:
+        if not self.batches.is_due(month):
             return
-        if self.applied and month < self.applied[-1]:
-            raise InvalidInput(f"The batch of {month} comes after that of {self.applied[-1]}")
         arrived = totals.withColumn("new_rows", F.col("history_rows"))
         rows, new_rows = F.sum("history_rows"), F.sum("new_rows")
         merged = (
-            self._stored(self.applied[-1:])
+            self._stored(self.batches.applied[-1:])
             .select(*totals.columns)
             .unionByName(arrived, allowMissingColumns=True)
             .groupBy(*ROUTE)
@@ -53,23 +49,23 @@ class RouteTable:
                 F.when(new_rows > 0, CHANGED).otherwise(UNCHANGED).alias("part"),
             )
         )
-        self._folders.write(month, merged, partition_by=["part"])
-        self.applied.append(month)
+        write_table(merged, self.batches.path(month), partition_by=["part"])
+        self.batches.commit(month)
 
     def read(self) -> DataFrame:
         """The mean distance per route after the last batch."""
-        return self._stored(self.applied[-1:]).select(*ROUTE_DISTANCES.names)
+        return self._stored(self.batches.applied[-1:]).select(*ROUTE_DISTANCES.names)
 
     def change_log(self) -> DataFrame:
         """One row per batch and route that it changed, with the values stored after the merge."""
-        changes = self._stored(self.applied).where(F.col("part") == CHANGED)
+        changes = self._stored(self.batches.applied).where(F.col("part") == CHANGED)
         return changes.select(BATCH_COLUMN, *ROUTE, "action", "new_rows", "history_rows", "avg_distance")
 
     def _stored(self, months: list[date]) -> DataFrame:
         if not months:
-            return literal_table(self._spark, [], STORED)
-        reader = self._spark.read.schema(STORED).option("basePath", self._folders.root)
-        return reader.parquet(*map(self._folders.path, months))
+            return literal_table(self.batches.spark, [], STORED)
+        reader = self.batches.spark.read.schema(STORED).option("basePath", self.batches.root)
+        return reader.parquet(*map(self.batches.path, months))
 
 
 def merge_routes(
@@ -77,7 +73,7 @@ def merge_routes(
 ) -> DataFrame:
     """Merge each month of arrivals not applied yet into the route table; return the change log."""
     table = RouteTable(spark, output_path)
-    arrivals = unapplied_arrivals(read_trips(spark, trips_path), table.applied, before)
+    arrivals = table.batches.pending(read_trips(spark, trips_path), before)
     history = weighted_history(timed_trips(arrivals), read_weather(spark, weather_path))
     for month, totals in split_into_batches(route_totals(history, BATCH_COLUMN)):
         table.merge(month, totals)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fareline.models import estimators
 from fareline.models.features import LABEL, TRIP_FEATURES, WEATHER_FEATURES, FeatureSet, known_zones
-from fareline.models.training import score, side_by_side, training_set, validation_folds
+from fareline.models.training import Folds, TrainingSet, score, side_by_side
 from fareline.operators.sampling import held_out_side, training_side
 from fareline.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema
 from fareline.sources.tables import literal_table
@@ -57,23 +57,9 @@ def compare_learners(
     reported as such and does not stop the others.
     """
     spark = split_rows.sparkSession
-    with (
-        _sides(split_rows, TRIP_FEATURES) as (train, test),
-        training_set(train, TRIP_FEATURES) as examples,
-        validation_folds(train, TRIP_FEATURES) as folds,
-    ):
-
-        def attempt(name: str, learner: Estimator) -> _Attempt:
-            try:
-                steps = [partial(folds.mean_rmse, learner), partial(examples.fit, learner.copy())]
-                cv_rmse, model = side_by_side(spark, steps)
-                tested = score(model, test)
-            except Exception as error:
-                log.exception("Training the %s model failed", name)
-                return _Attempt(error=f"{type(error).__name__}: {error}".split("\n\tat ")[0])
-            return _Attempt(model, measures=(cv_rmse, tested.rmse, tested.r2))
-
-        results = side_by_side(spark, [partial(attempt, *named) for named in learners.items()])
+    with _sides(split_rows, TRIP_FEATURES) as (train, test):
+        examples, folds = TrainingSet(train, TRIP_FEATURES), Folds(train, TRIP_FEATURES)
+        results = side_by_side(spark, [partial(_attempt, one, examples, folds, test) for one in learners.values()])
         counts = (examples.rows, examples.encoding.transform(test).count())
     attempts = dict(zip(learners, results, strict=True))
     report = [
@@ -86,10 +72,8 @@ def compare_learners(
 
 def train_weather_forest(split_rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit and test the weather-aware forest. Returns it with a one-row report."""
-    with (
-        _sides(split_rows, WEATHER_FEATURES) as (train, test),
-        training_set(train, WEATHER_FEATURES) as examples,
-    ):
+    with _sides(split_rows, WEATHER_FEATURES) as (train, test):
+        examples = TrainingSet(train, WEATHER_FEATURES)
         model = examples.fit(estimators.weather_forest())
         tested = score(model, test)
     report = (examples.rows, tested.rows, len(known_zones(model)), tested.rmse, tested.r2)
@@ -106,11 +90,11 @@ def search_forests(
     spark = split_rows.sparkSession
     grid = sorted(product(sizes, depths))
     with _sides(split_rows, TRIP_FEATURES) as (train, test):
-        with validation_folds(train, TRIP_FEATURES) as folds:
-            errors = side_by_side(spark, [partial(folds.mean_rmse, estimators.forest(*point)) for point in grid])
+        folds = Folds(train, TRIP_FEATURES)
+        errors = side_by_side(spark, [partial(folds.mean_rmse, estimators.forest(*point)) for point in grid])
         best = grid[_first_lowest(errors)]
-        with training_set(train, TRIP_FEATURES) as examples:
-            winner = examples.fit(estimators.forest(*best))
+        examples = TrainingSet(train, TRIP_FEATURES)
+        winner = examples.fit(estimators.forest(*best))
         tested = score(winner, test)
     report = []
     for point, error in zip(grid, errors, strict=True):
@@ -125,8 +109,8 @@ def weather_uplift(split_rows: DataFrame, learners: Mapping[str, Estimator]) ->
     report, trip_r2 = [], {}
     with _sides(split_rows, WEATHER_FEATURES) as (train, test):
         for feature_set, features in {"trip": TRIP_FEATURES, "weather": WEATHER_FEATURES}.items():
-            with training_set(train, features) as examples:
-                models = side_by_side(spark, [partial(examples.fit, learner) for learner in learners.values()])
+            examples = TrainingSet(train, features)
+            models = side_by_side(spark, [partial(examples.fit, learner) for learner in learners.values()])
             for name, model in zip(learners, models, strict=True):
                 tested = score(model, test)
                 without_weather = trip_r2.setdefault(name, tested.r2)
@@ -137,10 +121,8 @@ def weather_uplift(split_rows: DataFrame, learners: Mapping[str, Estimator]) ->
 
 def boosting_curve(split_rows: DataFrame) -> DataFrame:
     """Training and held-out error of one boosted model after each of its trees, one pass per side."""
-    with (
-        _sides(split_rows, TRIP_FEATURES) as (train, test),
-        training_set(train, TRIP_FEATURES) as examples,
-    ):
+    with _sides(split_rows, TRIP_FEATURES) as (train, test):
+        examples = TrainingSet(train, TRIP_FEATURES)
         trees = examples.fit(estimators.boosted()).stages[-1]
 
         def errors_on(encoded: DataFrame) -> list[float]:
@@ -158,6 +140,18 @@ def boosting_curve(split_rows: DataFrame) -> DataFrame:
     return literal_table(split_rows.sparkSession, report, ERROR_CURVE)
 
 
+def _attempt(learner: Estimator, examples: TrainingSet, folds: Folds, test: DataFrame) -> _Attempt:
+    try:
+        steps = [partial(folds.mean_rmse, learner), partial(examples.fit, learner)]
+        cv_rmse, model = side_by_side(test.sparkSession, steps)
+        tested = score(model, test)
+    except Exception as error:
+        log.exception("Training %s failed", type(learner).__name__)
+        without_stack_trace = str(error).split("\n\tat ")[0]
+        return _Attempt(error=f"{type(error).__name__}: {without_stack_trace}")
+    return _Attempt(model, measures=(cv_rmse, tested.rmse, tested.r2))
+
+
 @contextmanager
 def _sides(split_rows: DataFrame, features: FeatureSet) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The training and the held-out rows, cut to the model's columns and read from the source once."""

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.sampling import training_side
@@ -44,13 +44,16 @@ WEATHER_QUOTE_FEATURES = FeatureSet((*BASIC_QUOTE_FEATURES.numbers, "prcp"), has
 
 
 def trip_model_rows(zoned: DataFrame) -> DataFrame:
-    """The trips that have every trip feature and a positive total."""
-    return _complete(zoned.where(F.col(LABEL) > 0), TRIP_FEATURES)
+    """The trips with a positive total, a readable pickup time, a passenger count and a named zone."""
+    return zoned.where((F.col(LABEL) > 0) & _has_passengers_and_zone() & F.col("hour").isNotNull())
 
 
 def weather_model_rows(pairs: DataFrame) -> DataFrame:
-    """The trip and report pairs that have every feature and a total; refunds stay."""
-    return _complete(pairs, WEATHER_FEATURES)
+    """The trip and report pairs with a total, a passenger count and a named zone; refunds stay.
+
+    A pair always has a pickup time and filled readings.
+    """
+    return pairs.where(F.col(LABEL).isNotNull() & _has_passengers_and_zone())
 
 
 def known_zones(model: PipelineModel) -> list[str]:
@@ -64,46 +67,51 @@ def known_zones(model: PipelineModel) -> list[str]:
 
 
 def zone_index(rows: DataFrame) -> DataFrame:
-    """The encoding that ``rows`` lead to, as a table: zone names by falling count, ties by name."""
+    """The ``zones`` names in ``rows``, numbered by falling count with ties by name, and their slots."""
     counts = rows.groupBy("pu_zone").agg(F.count("*").alias("row_count"))
     # One entry per name in the zone lookup.
     ranking = F.sort_array(F.collect_list(F.struct(-F.col("row_count"), "pu_zone", "row_count")))
     has_slot = F.col("zone_index") < F.col("zones") - 1
     return (
-        counts.agg(ranking.alias("ranking"), F.count("*").alias("zones"))
+        counts.agg(ranking.alias("ranking"), F.count("*").cast("int").alias("zones"))
         .select("zones", F.posexplode("ranking").alias("zone_index", "zone"))
         .select(
             "zone.pu_zone",
             "zone.row_count",
             "zone_index",
             F.when(has_slot, F.col("zone_index")).alias("one_hot_slot"),
+            "zones",
         )
     )
 
 
-def feature_vectors(split_rows: DataFrame, features: FeatureSet) -> DataFrame:
-    """Each row's vector as plain arrays of non-zero positions and values, for tools outside MLlib."""
-    encoded = features.fit_encoding(training_side(split_rows)).transform(split_rows)
-    # MLlib stores short vectors densely, without size or positions. The generator keeps Spark from
-    # assembling the vector again for each of its uses.
-    stored = encoded.select("trip_id", "split", LABEL, F.inline(F.array(F.unwrap_udt("features"))))
-    values = F.col("values")
-    positions = F.coalesce("indices", F.sequence(F.lit(0), F.size(values) - 1))
-    return stored.select(
+def feature_vectors(split_rows: DataFrame, features: FeatureSet, zones: DataFrame) -> DataFrame:
+    """Each row's vector as plain arrays of non-zero positions and values, for tools outside MLlib.
+
+    These are the vectors of ``FeatureSet.fit_encoding``, written without the detour through
+    MLlib's vector objects. Rows of zones that never train are skipped.
+    """
+    first_slot = len(features.numbers)
+    encoding = zone_index(training_side(split_rows)).select(
+        "pu_zone",
+        (F.col("one_hot_slot") + first_slot).alias("zone_position"),
+        (F.col("zones") - 1 + first_slot).alias("size"),
+    )
+    numbers = [F.nullif(F.col(name).cast("double"), F.lit(0.0)) for name in features.numbers]
+    positions = [F.when(number.isNotNull(), position) for position, number in enumerate(numbers)]
+    zone_flag = F.when(F.col("zone_position").isNotNull(), 1.0)
+    return split_rows.join(broadcast_if_small(encoding, bounded_by=zones), "pu_zone").select(
         "trip_id",
         "split",
         F.col(LABEL).alias("label"),
-        F.coalesce("size", F.size(values)).alias("size"),
-        F.filter(positions, lambda _, index: values[index] != 0).alias("feature_positions"),
-        F.filter(values, lambda value: value != 0).alias("feature_values"),
+        "size",
+        F.array_compact(F.array(*positions, "zone_position")).alias("feature_positions"),
+        F.array_compact(F.array(*numbers, zone_flag)).alias("feature_values"),
     )
 
 
-def _complete(rows: DataFrame, features: FeatureSet) -> DataFrame:
-    # Unlike dropna, these filters reach the Parquet scan.
-    for name in (LABEL, *features.columns):
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
+def _has_passengers_and_zone() -> Column:
+    return F.col("passenger_count").isNotNull() & F.col("pu_zone").isNotNull()
 
 
 def _fit_zone_stages(rows: DataFrame) -> list[Transformer]:

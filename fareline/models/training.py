@@ -1,10 +1,8 @@
 """Fitting, scoring and cross-validating models."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
 from functools import partial
 from statistics import fmean
 from typing import Any, NamedTuple
@@ -18,7 +16,7 @@ from fareline.errors import InvalidInput
 from fareline.functions.measures import r_squared, rmse
 from fareline.models.features import LABEL, FeatureSet
 from fareline.operators.sampling import FOLDS
-from fareline.sources.workspace import cached
+from fareline.sources.workspace import cached, checkpointed
 
 # Trees make one pass per level. Tiny tasks would be all overhead, and huge ones would not fit in
 # memory: MLlib keeps four bytes per row and feature, about a kilobyte with one-hot zones.
@@ -48,41 +46,54 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> lis
     return [step.result() for step in running]
 
 
-@dataclass(frozen=True)
 class TrainingSet:
-    """Rows that were encoded once, for any number of learners."""
+    """Rows, which may carry a ``weight``, encoded once for any number of learners.
 
-    rows: int
-    encoding: PipelineModel
-    examples: DataFrame
+    Equal rows are merged into one weighted example, so a flood of copies costs no more than one row.
+    The examples are placed and ordered by their values, which makes a forest's random draws
+    independent of the input's file layout. They are then checkpointed, so the hundreds of passes
+    that trees make carry no lineage, and a lost executor reads the same examples again.
+    """
 
-    def fit(self, estimator: Estimator) -> PipelineModel:
+    def __init__(self, rows: DataFrame, features: FeatureSet) -> None:
+        weight = F.sum("weight") if "weight" in rows.columns else F.count("*")
+        self.rows: int = rows.agg(weight).first()[0] or 0
+        self.encoding = features.fit_encoding(rows)
+        values = [*features.columns, LABEL]
+        merged = (
+            rows.groupBy(*values)
+            .agg(weight.cast("double").alias("weight"))
+            .repartition(_task_count(rows.sparkSession, self.rows), *values)
+            .sortWithinPartitions(*values)
+        )
+        self.examples = checkpointed(self.encoding.transform(merged).select("features", LABEL, "weight"))
+
+    def fit(self, learner: Estimator) -> PipelineModel:
         """Fit a learner. The result includes the encoding, so it scores plain rows."""
         if not self.rows:
             raise InvalidInput("There are no rows to train on")
-        return PipelineModel([*self.encoding.stages, estimator.fit(self.examples)])
+        return PipelineModel([*self.encoding.stages, learner.copy().fit(self.examples)])
 
 
-@contextmanager
-def training_set(rows: DataFrame, features: FeatureSet) -> Iterator[TrainingSet]:
-    """Encode ``rows``, which may carry a ``weight``, and keep them cached for the length of a block.
+class Folds:
+    """The validation folds named in a ``fold`` column, each with its own zone encoding.
 
-    Equal rows are merged into one weighted example, so a flood of copies costs no more than one row.
-    The examples are then placed and ordered by their values. That makes a forest's random draws
-    independent of the input's file layout, and the same again when a lost partition is recomputed.
+    MLlib's ``CrossValidator`` would encode the rows anew for every learner and take the folds one
+    after another. Here learners share the encoded folds, and the folds are fitted side by side.
     """
-    weight = F.sum("weight") if "weight" in rows.columns else F.count("*")
-    total = rows.agg(weight).first()[0] or 0
-    encoding = features.fit_encoding(rows)
-    values = [*features.columns, LABEL]
-    merged = (
-        rows.groupBy(*values)
-        .agg(weight.cast("double").alias("weight"))
-        .repartition(_task_count(rows.sparkSession, total), *values)
-        .sortWithinPartitions(*values)
-    )
-    with cached(encoding.transform(merged).select("features", LABEL, "weight")) as examples:
-        yield TrainingSet(total, encoding, examples)
+
+    def __init__(self, training_rows: DataFrame, features: FeatureSet) -> None:
+        self._rows = training_rows
+        others = [training_rows.where(F.col("fold") != fold) for fold in range(FOLDS)]
+        self._others = side_by_side(self._rows.sparkSession, [partial(TrainingSet, o, features) for o in others])
+
+    def mean_rmse(self, learner: Estimator) -> float | None:
+        """The learner's cross-validated error; None if a fold has nothing to validate on."""
+        errors = side_by_side(self._rows.sparkSession, [partial(self._rmse, learner, n) for n in range(FOLDS)])
+        return None if None in errors else fmean(errors)
+
+    def _rmse(self, learner: Estimator, fold: int) -> float | None:
+        return score(self._others[fold].fit(learner), self._rows.where(F.col("fold") == fold)).rmse
 
 
 def fit_each(
@@ -90,9 +101,10 @@ def fit_each(
 ) -> dict[str, PipelineModel]:
     """Fit several learners on all of ``rows``, which are read from their source once."""
     needed = [name for name in rows.columns if name in (*features.columns, LABEL, "weight")]
-    with cached(rows.select(*needed)) as kept, training_set(kept, features) as examples:
-        fits = [partial(examples.fit, learner) for learner in learners.values()]
-        return dict(zip(learners, side_by_side(rows.sparkSession, fits), strict=True))
+    with cached(rows.select(*needed)) as kept:
+        examples = TrainingSet(kept, features)
+    fits = [partial(examples.fit, learner) for learner in learners.values()]
+    return dict(zip(learners, side_by_side(rows.sparkSession, fits), strict=True))
 
 
 def fit(rows: DataFrame, features: FeatureSet, learner: Estimator) -> PipelineModel:
@@ -100,40 +112,6 @@ def fit(rows: DataFrame, features: FeatureSet, learner: Estimator) -> PipelineMo
     return fit_each(rows, features, {"model": learner})["model"]
 
 
-@dataclass(frozen=True)
-class Folds:
-    """For each fold, the encoded rows of the other folds and its own rows to validate on."""
-
-    parts: list[tuple[TrainingSet, DataFrame]]
-
-    def mean_rmse(self, estimator: Estimator) -> float | None:
-        """The learner's cross-validated error; None if a fold has nothing to validate on."""
-
-        def validate(others: TrainingSet, own: DataFrame) -> float | None:
-            return score(others.fit(estimator.copy()), own).rmse
-
-        spark = self.parts[0][1].sparkSession
-        errors = side_by_side(spark, [partial(validate, *part) for part in self.parts])
-        return None if None in errors else fmean(errors)
-
-
-@contextmanager
-def validation_folds(training_rows: DataFrame, features: FeatureSet) -> Iterator[Folds]:
-    """Prepare the folds named in the ``fold`` column, each with its own zone encoding.
-
-    MLlib's ``CrossValidator`` would encode the rows anew for every learner and take the folds one
-    after another. Here learners share the encoded folds, and the folds are fitted side by side.
-    """
-    with ExitStack() as stack:
-
-        def prepare(fold: int) -> tuple[TrainingSet, DataFrame]:
-            in_fold = F.col("fold") == fold
-            others = stack.enter_context(training_set(training_rows.where(~in_fold), features))
-            return others, training_rows.where(in_fold)
-
-        yield Folds(side_by_side(training_rows.sparkSession, [partial(prepare, n) for n in range(FOLDS)]))
-
-
 def _task_count(spark: SparkSession, rows: int) -> int:
     worthwhile = min(spark.sparkContext.defaultParallelism, rows // FEWEST_ROWS_PER_TASK)
     return max(1, worthwhile, math.ceil(rows / MOST_ROWS_PER_TASK))

@@ -7,15 +7,9 @@ the declared schema, and only the lines that pass are handed to it.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, NumericType
-
-from fareline.functions.parsing import (
-    INTEGER_PATTERN,
-    NUMBER_PATTERN,
-    is_finite,
-    readable_integer,
-    readable_number,
-)
+from pyspark.sql.types import DataType, IntegralType, NumericType
+
+from fareline.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN, readable_integer, readable_number
 from fareline.sources.schemas import METER_RECORD
 
 OK, HEADER, BLANK, FIELD_COUNT, BAD_NUMBER = "ok", "header", "blank", "field_count", "bad_number"
@@ -26,25 +20,25 @@ _ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add to each ``line_text`` its ``status`` and the typed trip fields, null unless it is ok."""
     text = F.col("line_text")
-    typed = {field.name: F.col("fields")[field.name].try_cast(field.dataType) for field in METER_RECORD}
-    out_of_range = F.lit(False)
-    for field in METER_RECORD:
-        if isinstance(field.dataType, NumericType):
-            given = F.col("fields")[field.name].isNotNull()
-            out_of_range |= given & ~is_finite(F.col(field.name).cast("double")).eqNullSafe(True)
+    well_formed = _matches(text, [_field_pattern(field.dataType) for field in METER_RECORD])
+    typed = {field.name: f"try_cast(fields.{field.name} AS {field.dataType.typeName()})" for field in METER_RECORD}
+    in_range = " AND ".join(
+        f"(fields.{field.name} IS NULL OR abs(double({typed[field.name]})) < double('inf'))"
+        for field in METER_RECORD
+        if isinstance(field.dataType, NumericType)
+    )
     status = (
-        F.when(F.col("fields").isNotNull(), F.when(out_of_range, BAD_NUMBER).otherwise(OK))
+        F.when(F.col("fields").isNotNull() & F.expr(in_range), OK)
         .when(_is_header(text), HEADER)
         .when(F.trim(text) == "", BLANK)
         .when(_has_all_fields(text), BAD_NUMBER)
         .otherwise(FIELD_COUNT)
     )
-    well_formed = _matches(text, [_field_pattern(field.dataType) for field in METER_RECORD])
+    fields = [f"if(status = '{OK}', {value}, NULL) AS {name}" for name, value in typed.items()]
     return (
         lines.withColumn("fields", _once(F.when(well_formed, _fields(text))))
-        .withColumns(typed)
         .withColumn("status", _once(status))
-        .select(*lines.columns, "status", *(F.when(F.col("status") == OK, F.col(n)).alias(n) for n in typed))
+        .selectExpr(*lines.columns, "status", *fields)
     )
 
 
@@ -79,11 +73,11 @@ def load_report(lines: DataFrame) -> DataFrame:
 
 def column_types(lines: DataFrame) -> DataFrame:
     """Each column's narrowest type over all complete lines, and how many values need which type."""
-    text, value = F.col("line_text"), F.col("value")
+    text = F.col("line_text")
     kind = (
-        F.when(value.isNull(), "empty")
-        .when(readable_integer(value).isNotNull(), "integer")
-        .when(readable_number(value).isNotNull(), "decimal")
+        F.when(F.col("value").isNull(), "empty")
+        .when(readable_integer("value").isNotNull(), "integer")
+        .when(readable_number("value").isNotNull(), "decimal")
         .otherwise("text")
     )
     kinds = ("empty", "integer", "decimal", "text")
@@ -133,7 +127,7 @@ def _matches(text: Column, field_patterns: list[str]) -> Column:
 
 
 def _field_pattern(kind: DataType) -> str:
-    if isinstance(kind, IntegralType | DoubleType):
+    if isinstance(kind, NumericType):
         number = INTEGER_PATTERN if isinstance(kind, IntegralType) else NUMBER_PATTERN
         return f'(?:{number}|"(?:{number})?+")?+'
     return _ANY_FIELD

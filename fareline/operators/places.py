@@ -56,7 +56,7 @@ def with_location(rows: DataFrame, places: DataFrame, text: str, location: str =
         "match_kind": F.coalesce("indexed_kind", F.lit("fallback")),
     }
     return (
-        rows.join(broadcast_if_small(index), place_key(F.col(text)) == F.col("indexed_text"), "left")
+        rows.join(broadcast_if_small(index), place_key(text) == F.col("indexed_text"), "left")
         .withColumns(resolved)
         .drop(*index.columns)
     )
@@ -71,7 +71,7 @@ def resolve_requests(requests: DataFrame, places: DataFrame, zones: DataFrame) -
 
 def unresolved_texts(requests: DataFrame, places: DataFrame) -> DataFrame:
     """The non-blank place texts that match no zone, ranked by how often they are typed."""
-    texts = F.array(*(place_key(F.col(field)) for field in PLACE_FIELDS))
+    texts = F.array(*(place_key(field) for field in PLACE_FIELDS))
     is_first_in_request = F.array_position("texts", F.col("place_text")) == F.col("position") + 1
     usage = (
         requests.select("requested_at", texts.alias("texts"))

@@ -55,12 +55,11 @@ def missing_arguments() -> Column:
 
 def validate(requests: DataFrame) -> DataFrame:
     """Add ``status``, the first rule of its tool that a call breaks, and ``missing_arguments``."""
-    distance = F.col("distance_text")
-    bad_distance = calls(*TOOLS_TAKING_DISTANCE) & distance.isNotNull() & readable_number(distance).isNull()
+    unreadable = F.col("distance_text").isNotNull() & readable_number("distance_text").isNull()
     status = (
         F.when(calls_unknown_tool(), "unknown_tool")
         .when(F.col("missing_arguments").isNotNull(), "missing_argument")
-        .when(bad_distance, "bad_distance")
+        .when(calls(*TOOLS_TAKING_DISTANCE) & unreadable, "bad_distance")
         .otherwise("ok")
     )
     return requests.withColumn("missing_arguments", missing_arguments()).withColumn("status", status)
@@ -92,7 +91,7 @@ def with_route(requests: DataFrame, places: DataFrame, routes: DataFrame) -> Dat
     """
     located = with_location(requests, places, "origin", "pulocationid")
     located = with_location(located, places, "destination", "dolocationid")
-    stated = F.when(calls(*TOOLS_TAKING_DISTANCE), readable_number(F.col("distance_text")))
+    stated = F.when(calls(*TOOLS_TAKING_DISTANCE), readable_number("distance_text"))
     source = (
         F.when(stated.isNotNull(), "request")
         .when(F.col("avg_distance").isNotNull(), "history")

@@ -23,7 +23,7 @@ def timed_trips(raw: DataFrame) -> DataFrame:
 
     A trip with an unreadable pickup time stays, with nulls, and counts as off peak.
     """
-    pickup = F.col("lpep_pickup_datetime")
+    pickup = "lpep_pickup_datetime"
     parts = {
         "parsed_datetime": readable_time(pickup),
         "join_date": readable_date(pickup),
@@ -35,7 +35,7 @@ def timed_trips(raw: DataFrame) -> DataFrame:
 
 def with_duration(trips: DataFrame) -> DataFrame:
     """The trips that took a plausible time, with that time as ``seconds``."""
-    seconds = seconds_between(F.col("parsed_datetime"), readable_time(F.col("lpep_dropoff_datetime")))
+    seconds = seconds_between(F.col("parsed_datetime"), readable_time("lpep_dropoff_datetime"))
     # Filters are not pushed through a generator, so the two times are parsed only once.
     measured = trips.withColumn("seconds", F.explode(F.array(seconds)))
     return measured.where(F.col("seconds").between(1, LONGEST_PLAUSIBLE_TRIP_SECONDS))
@@ -88,7 +88,7 @@ def cleaning_funnel(raw: DataFrame, zones: DataFrame) -> DataFrame:
         "bad_fare": F.col("fare_amount") > 0,
         "bad_distance": F.col("trip_distance") > 0,
         "no_passenger_count": F.col("passenger_count").isNotNull(),
-        "no_pickup_time": is_readable_time(F.col("lpep_pickup_datetime")),
+        "no_pickup_time": is_readable_time("lpep_pickup_datetime"),
         "no_pickup_zone": F.col("pu_zone").isNotNull(),
         "bad_total": F.col("total_amount") > 0,
     }

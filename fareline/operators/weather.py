@@ -20,7 +20,7 @@ CLASSIFICATION_DECIMALS = 6
 
 def readings(weather: DataFrame) -> DataFrame:
     """One row per report with its readings as numbers, null where unreadable (such as ``T``)."""
-    numbers = [readable_number(F.col(measure)).alias(measure) for measure in MEASURES]
+    numbers = [readable_number(measure).alias(measure) for measure in MEASURES]
     return weather.select("station", "weather_date", *numbers)
 
 

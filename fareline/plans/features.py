@@ -37,7 +37,7 @@ def integrated_half_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_zone_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zone names numbered by frequency, each with its one-hot slot."""
-    return features.zone_index(_model_rows(DataFolder(spark, data_dir)))
+    return features.zone_index(_model_rows(DataFolder(spark, data_dir))).drop("zones")
 
 
 PICKUP_ZONE_INDEX_SQL = statement("""
@@ -69,7 +69,8 @@ def _vectors_sql(rows: str, numbers: str) -> str:
 
 def trip_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip-only models' sparse vectors, with the zone encoding learned from the training rows."""
-    return features.feature_vectors(split_trips(DataFolder(spark, data_dir)), features.TRIP_FEATURES)
+    data = DataFolder(spark, data_dir)
+    return features.feature_vectors(split_trips(data), features.TRIP_FEATURES, data.zones)
 
 
 TRIP_FEATURE_VECTORS_SQL = _vectors_sql("trip_model_rows", "trip_distance, passenger_count, hour, day_of_week")
@@ -77,7 +78,8 @@ TRIP_FEATURE_VECTORS_SQL = _vectors_sql("trip_model_rows", "trip_distance, passe
 
 def weather_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather model's sparse vectors, with the zone encoding learned from the training rows."""
-    return features.feature_vectors(split_pairs(DataFolder(spark, data_dir)), features.WEATHER_FEATURES)
+    data = DataFolder(spark, data_dir)
+    return features.feature_vectors(split_pairs(data), features.WEATHER_FEATURES, data.zones)
 
 
 WEATHER_FEATURE_VECTORS_SQL = _vectors_sql(

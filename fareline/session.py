@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A lookup too large to broadcast is joined by shuffle; its hot keys must then be split.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches per zone or per day fit in memory, so there is no need to sort the input for them.

@@ -1,8 +1,8 @@
 """Tables that are kept up to date in monthly batches."""
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,57 +15,67 @@ from fareline.sources.workspace import work_folder
 BATCH_COLUMN = "batch_month"
 
 
-@dataclass(frozen=True)
-class BatchFolders:
-    """One folder per applied batch.
+class BatchLog:
+    """The batches that were applied to a table, one folder each.
 
-    A batch only ever writes its own folder, and counts once Spark has marked that write finished.
-    So a failure leaves the table as it was, and the next attempt replaces the leftovers.
+    A batch only ever writes its own folder, and counts once its commit note is there. So a failure
+    leaves the table as it was, and the next attempt replaces the leftovers.
     """
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
+        notes = {month: storage.read_note(spark, self._note_path(month)) for month in _months_below(spark, root)}
+        self.applied = [month for month, note in notes.items() if note]
+        self.state: dict[str, Any] = notes[self.applied[-1]]["state"] if self.applied else {}
 
-    def path(self, month: date) -> str:
+    def path(self, month: date | str) -> str:
         """The folder of a batch."""
-        return f"{self.root}/{BATCH_COLUMN}={month.isoformat()}"
-
-    def finished(self) -> list[date]:
-        """The batches that were applied to the end, oldest first."""
-        return [month for month in self.started() if storage.is_finished(self.spark, self.path(month))]
-
-    def started(self) -> list[date]:
-        """The batches that have a folder, oldest first."""
-        return [date.fromisoformat(day) for day in storage.partition_values(self.spark, self.root, BATCH_COLUMN)]
-
-    def write(self, month: date, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Store what a batch changed."""
-        write_table(rows, self.path(month), partition_by)
-
-
-def unapplied_arrivals(raw: DataFrame, applied: Sequence[date], before: date | None = None) -> DataFrame:
-    """The raw trips that arrived after the last applied month, with their ``batch_month``.
-
-    ``before`` holds back its own month and later ones, which may still be receiving trips. Both
-    limits are plain comparisons, so the scan can skip the files of other months.
-    """
-    arrived = F.col("received_at")
-    raw = raw.where(arrived.isNotNull())
-    if applied:
-        raw = raw.where(arrived >= _month_start(applied[-1] + timedelta(days=31)))
-    if before:
-        raw = raw.where(arrived < _month_start(before))
-    return raw.withColumn(BATCH_COLUMN, month_of("received_at"))
+        return f"{self.root}/{BATCH_COLUMN}={month}"
+
+    def is_due(self, month: date) -> bool:
+        """Whether a batch has yet to be applied. Batches must come oldest first."""
+        if month in self.applied:
+            return False
+        if self.applied and month < self.applied[-1]:
+            raise InvalidInput(f"The batch of {month} cannot follow that of {self.applied[-1]}")
+        return True
+
+    def commit(self, month: date, **state: Any) -> None:
+        """Declare a batch's folder complete, with whatever the table must remember about itself."""
+        storage.write_note(self.spark, self._note_path(month), {"state": state})
+        self.applied.append(month)
+        self.state = state
+
+    def pending(self, raw: DataFrame, before: date | None = None) -> DataFrame:
+        """The raw trips that arrived after the last applied month, with their ``batch_month``.
+
+        ``before`` holds back its own month and later ones, which may still be receiving trips.
+        Both limits are plain comparisons, so the scan can skip the files of other months.
+        """
+        arrived = F.col("received_at")
+        raw = raw.where(arrived.isNotNull())
+        if self.applied:
+            raw = raw.where(arrived >= _month_start(self.applied[-1] + timedelta(days=31)))
+        if before:
+            raw = raw.where(arrived < _month_start(before))
+        return raw.withColumn(BATCH_COLUMN, month_of("received_at"))
+
+    def _note_path(self, month: date) -> str:
+        return f"{self.path(month)}/_commit.json"
 
 
 def split_into_batches(rows: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     """Each ``batch_month`` with its rows, oldest first. The source is read once for all of them."""
     spark = rows.sparkSession
-    landed = BatchFolders(spark, work_folder(spark, "monthly-batches"))
-    write_table(rows, landed.root, partition_by=[BATCH_COLUMN])
+    landed = work_folder(spark, "monthly-batches")
+    write_table(rows, landed, partition_by=[BATCH_COLUMN])
     schema = rows.drop(BATCH_COLUMN).schema
-    for month in landed.started():
-        yield month, spark.read.schema(schema).parquet(landed.path(month))
+    for month in _months_below(spark, landed):
+        yield month, spark.read.schema(schema).parquet(f"{landed}/{BATCH_COLUMN}={month}")
+
+
+def _months_below(spark: SparkSession, root: str) -> list[date]:
+    return [date.fromisoformat(day) for day in storage.partition_values(spark, root, BATCH_COLUMN)]
 
 
 def _month_start(day: date) -> Column:

@@ -1,11 +1,12 @@
 """Readers for the input tables, from Parquet or from headed CSV."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, StringType, StructType
 
 from fareline.errors import InvalidInput
 from fareline.functions.parsing import readable_number
@@ -85,12 +86,9 @@ def read_aliases(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A handful of constant rows, such as a training report, without starting Python workers."""
-    structs = [
-        F.struct(*(F.lit(value).cast(column.dataType) for value, column in zip(row, schema, strict=True)))
-        for row in rows
-    ]
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs).cast(f"array<{schema.simpleString()}>")))
+    """A few constant rows, such as a training report, of known size and without Python workers."""
+    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    return spark.tvf.inline(F.from_json(F.lit(records), ArrayType(schema), {"mode": "FAILFAST"}))
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -167,7 +165,7 @@ def _typed(name: str, stored: DataType | None, declared: DataType) -> Column:
     if stored is None:
         return F.lit(None).cast(declared)
     if isinstance(stored, StringType) and isinstance(declared, DoubleType):
-        return readable_number(F.col(name))
+        return readable_number(name)
     if isinstance(stored, StringType) and isinstance(declared, IntegralType):
         # Data-frame tools write an integer column that has gaps as 1.0, 2.0 and so on.
         return F.regexp_replace(name, r"\.0+$", "").try_cast(declared)

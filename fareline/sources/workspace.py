@@ -16,16 +16,29 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """A fresh location in the cluster's shared folder, which outlives any executor."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for data that must outlive any executor.
+
+    Only a local session may leave it unset; it then gets a temporary folder.
+    """
     context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if not context.getCheckpointDir():
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="fareline-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/fareline/{label}-{uuid.uuid4().hex}"
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fareline-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A fresh location in the shared folder."""
+    return f"{shared_folder(spark)}/fareline/{label}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, keeping their partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

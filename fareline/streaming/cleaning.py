@@ -52,7 +52,7 @@ def loaded_per_day(intake: DataFrame) -> DataFrame:
     valid_amount = F.sum(F.when(is_valid_trip(), F.col("total_amount")))
     return (
         intake.where(F.col("outcome") == ACCEPTED)
-        .groupBy(readable_date(F.col("lpep_pickup_datetime")).alias("join_date"))
+        .groupBy(readable_date("lpep_pickup_datetime").alias("join_date"))
         .agg(
             F.count("*").alias("loaded_rows"),
             F.count_if(is_valid_trip()).alias("valid_trips"),

@@ -11,26 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareline.functions.labels import month_of, time_bin
+from fareline.functions.labels import time_bin
 from fareline.functions.parsing import is_readable_time
 from fareline.operators.trips import timed_trips
-from fareline.sources.schemas import BIGINT, DATE, INT, STRING, TRIPS, WALL_CLOCK, schema
+from fareline.sources.schemas import BIGINT, INT, STRING, TRIPS, WALL_CLOCK, schema
 from fareline.sources.sinks import replace_partitions
 from fareline.sources.tables import read_if_present
-from fareline.sources.workspace import cached
-from fareline.streaming.runner import UNTIL_CAUGHT_UP, Pace, dates_in, read_dates
+from fareline.streaming.arrivals import ArrivalLog
+from fareline.streaming.runner import UNTIL_CAUGHT_UP, Pace
 
 ALLOWED_DELAY_HOURS = 24
 TIMELY, LATE, FUTURE_DATED = "timely", "late", "future_dated"
 
-PICKUPS = schema(
-    trip_id=BIGINT,
-    pulocationid=BIGINT,
-    parsed_datetime=WALL_CLOCK,
-    received_at=WALL_CLOCK,
-    join_date=DATE,
-    hour=INT,
-)
+PICKUPS = schema(trip_id=BIGINT, pulocationid=BIGINT, hour=INT)
+SET_ASIDE = schema(trip_id=BIGINT, pulocationid=BIGINT, parsed_datetime=WALL_CLOCK, received_at=WALL_CLOCK)
 HOURLY_DEMAND = schema(window_start=WALL_CLOCK, pulocationid=BIGINT, time_bin=STRING, trips=BIGINT)
 
 
@@ -38,29 +32,32 @@ def start_hourly_demand(
     spark: SparkSession, trips_path: str, output_path: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep the hourly pickup counts current, and set late and future-dated records aside."""
-    pickups = with_timing(timed_trips(pace.watch(spark, trips_path, TRIPS)))
+    pickups = classify_pickups(pace.watch(spark, trips_path, TRIPS))
+    log = ArrivalLog(spark, f"{output_path}/pickups")
 
     def count_batch(arrived: DataFrame, batch: int) -> None:
-        with cached(arrived):
-            logged = arrived.withColumns({"month": month_of("join_date"), "batch": F.lit(batch)})
-            replace_partitions(logged, f"{output_path}/pickups", ["timing", "month", "batch"])
-            dates = dates_in(arrived.where(F.col("timing") == TIMELY), "join_date")
-        touched = read_dates(spark, f"{output_path}/pickups/timing={TIMELY}", PICKUPS, dates)
+        log.append(arrived, batch)
+        touched = log.on_dates(log.dates_of(batch, TIMELY), TIMELY, PICKUPS)
         replace_partitions(hourly_counts(touched), f"{output_path}/hourly_demand", ["join_date"])
 
     return pace.start(pickups.writeStream.foreachBatch(count_batch), output_path)
 
 
-def with_timing(trips: DataFrame) -> DataFrame:
-    """The pickups with a known time and place, and whether each arrived in time."""
-    delay = F.col("received_at") - F.col("parsed_datetime")
-    timing = (
-        F.when(F.col("received_at") < F.col("parsed_datetime"), FUTURE_DATED)
-        .when(delay <= F.make_dt_interval(hours=F.lit(ALLOWED_DELAY_HOURS)), TIMELY)
+def classify_pickups(raw: DataFrame) -> DataFrame:
+    """The valid trips with a known pickup time and place; ``kind`` says if each arrived in time."""
+    picked_up, received = F.col("parsed_datetime"), F.col("received_at")
+    kind = (
+        F.when(received < picked_up, FUTURE_DATED)
+        .when(received <= picked_up + F.make_dt_interval(hours=F.lit(ALLOWED_DELAY_HOURS)), TIMELY)
         .otherwise(LATE)
     )
-    known = trips.where(F.col("pulocationid").isNotNull() & is_readable_time(F.col("lpep_pickup_datetime")))
-    return known.select(*PICKUPS.names, timing.alias("timing"))
+    parts = {"join_date": picked_up.cast("date"), "hour": F.hour(picked_up), "kind": kind}
+    return (
+        timed_trips(raw)
+        .where(F.col("pulocationid").isNotNull() & is_readable_time("lpep_pickup_datetime"))
+        .select(*SET_ASIDE.names)
+        .withColumns(parts)
+    )
 
 
 def hourly_counts(pickups: DataFrame) -> DataFrame:
@@ -81,6 +78,6 @@ def read_hourly_demand(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def read_set_aside(spark: SparkSession, output_path: str) -> DataFrame:
-    """The late and future-dated records, with the reason in ``timing``."""
-    logged = read_if_present(spark, f"{output_path}/pickups", schema(PICKUPS, timing=STRING))
-    return logged.where(F.col("timing") != TIMELY)
+    """The late and future-dated records, with the reason in ``kind``."""
+    logged = read_if_present(spark, f"{output_path}/pickups", schema(SET_ASIDE, kind=STRING))
+    return logged.where(F.col("kind") != TIMELY)

@@ -1,16 +1,12 @@
 """What the streaming jobs share: file sources, triggers and checkpoints."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fareline.sources import storage
-from fareline.sources.tables import literal_table
 
 # By default a batch takes at most this much input per core, so a backlog is committed in steps.
 BYTES_PER_CORE = 1024**3
@@ -54,22 +50,3 @@ UNTIL_CAUGHT_UP = Pace()
 def appending(rows: DataFrame, table_path: str, *partition_by: str) -> DataStreamWriter:
     """A writer that appends each batch to a Parquet table exactly once."""
     return rows.writeStream.format("parquet").option("path", table_path).partitionBy(*partition_by)
-
-
-def dates_in(rows: DataFrame, column: str) -> list[date]:
-    """The distinct dates of a batch. The calendar bounds their number, however large the batch."""
-    return rows.agg(F.collect_set(column)).first()[0]
-
-
-def read_dates(spark: SparkSession, path: str, schema: StructType, dates: Iterable[date]) -> DataFrame:
-    """The rows with one of the ``join_date`` values, from a table partitioned by ``month`` first.
-
-    Only those months' folders are listed, so the cost of a batch does not grow with the table.
-    """
-    wanted = {day.replace(day=1).isoformat() for day in dates}
-    folders = [f"{path}/month={month}" for month in storage.partition_values(spark, path, "month") if month in wanted]
-    if not folders:
-        return literal_table(spark, [], schema)
-    rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
-    return rows.where(f"join_date IN ({listed})")

@@ -5,19 +5,20 @@ of a date in one task. This job logs both sides as tables instead, and each batc
 pairs that are new: its trips with all reports so far, and earlier trips with its reports.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareline.functions.labels import month_of, rain_condition
+from fareline.functions.labels import rain_condition
 from fareline.functions.parsing import is_readable_time
 from fareline.operators.trips import timed_trips
 from fareline.operators.weather import MEASURES, filled_readings
 from fareline.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TRIPS, WEATHER, schema
 from fareline.sources.sinks import replace_partitions
 from fareline.sources.tables import read_if_present
-from fareline.sources.workspace import broadcast_if_small, cached
-from fareline.streaming.runner import UNTIL_CAUGHT_UP, Pace, dates_in, read_dates
+from fareline.sources.workspace import broadcast_if_small
+from fareline.streaming.arrivals import ArrivalLog
+from fareline.streaming.runner import UNTIL_CAUGHT_UP, Pace
 
 TRIP_SIDE = schema(
     trip_id=BIGINT,
@@ -40,25 +41,19 @@ def start_weather_integration(
     """Append each trip and report pair once to the integrated table, and keep daily rain totals."""
     trips = (
         timed_trips(pace.watch(spark, trips_path, TRIPS))
-        .where(is_readable_time(F.col("lpep_pickup_datetime")))
-        .select(F.lit("trips").alias("side"), "join_date", *TRIP_SIDE.names)
+        .where(is_readable_time("lpep_pickup_datetime"))
+        .select(F.lit("trips").alias("kind"), "join_date", *TRIP_SIDE.names)
     )
     reports = (
         filled_readings(pace.watch(spark, weather_path, WEATHER))
         .where(F.col("weather_date").isNotNull())
-        .select(F.lit("reports").alias("side"), F.col("weather_date").alias("join_date"), *REPORT_SIDE.names)
+        .select(F.lit("reports").alias("kind"), F.col("weather_date").alias("join_date"), *REPORT_SIDE.names)
     )
+    log = ArrivalLog(spark, f"{output_path}/arrivals")
 
     def pair_batch(arrived: DataFrame, batch: int) -> None:
-        with cached(arrived):
-            logged = arrived.withColumns({"month": month_of("join_date"), "batch": F.lit(batch)})
-            replace_partitions(logged, f"{output_path}/arrivals", ["side", "month", "batch"])
-            dates = dates_in(arrived, "join_date")
-        sides = [
-            read_dates(spark, f"{output_path}/arrivals/side={side}", schema(columns, join_date=DATE, batch=BIGINT), dates)
-            for side, columns in (("trips", TRIP_SIDE), ("reports", REPORT_SIDE))
-        ]
-        pairs = new_pairs(*sides, batch).withColumn("batch", F.lit(batch))
+        log.append(arrived, batch)
+        pairs = new_pairs(log, batch).withColumn("batch", F.lit(batch))
         replace_partitions(pairs, f"{output_path}/integrated", ["batch"])
         totals = _daily_totals(read_if_present(spark, f"{output_path}/integrated/batch={batch}", PAIRS))
         replace_partitions(totals.withColumn("batch", F.lit(batch)), f"{output_path}/daily_totals", ["batch"])
@@ -67,15 +62,18 @@ def start_weather_integration(
     return pace.start(arrivals.writeStream.foreachBatch(pair_batch), output_path)
 
 
-def new_pairs(trips: DataFrame, reports: DataFrame, batch: int) -> DataFrame:
+def new_pairs(log: ArrivalLog, batch: int) -> DataFrame:
     """The pairs of logged trips and reports whose later half arrived in ``batch``."""
 
-    def pairs(some_trips: DataFrame, some_reports: DataFrame) -> DataFrame:
-        return some_trips.join(broadcast_if_small(some_reports), "join_date").select(*PAIRS.names)
+    def pairs(new_kind: str, which_trips: Column, which_reports: Column) -> DataFrame:
+        dates = log.dates_of(batch, new_kind)
+        trips = log.on_dates(dates, "trips", TRIP_SIDE).where(which_trips)
+        reports = log.on_dates(dates, "reports", REPORT_SIDE).where(which_reports)
+        return trips.join(broadcast_if_small(reports), "join_date").select(*PAIRS.names)
 
     came_in = F.col("batch")
-    of_new_trips = pairs(trips.where(came_in == batch), reports.where(came_in <= batch))
-    of_new_reports = pairs(trips.where(came_in < batch), reports.where(came_in == batch))
+    of_new_trips = pairs("trips", came_in == batch, came_in <= batch)
+    of_new_reports = pairs("reports", came_in < batch, came_in == batch)
     return of_new_trips.unionByName(of_new_reports)
 
 
