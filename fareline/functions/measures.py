@@ -33,11 +33,6 @@ def mean_to_two_decimals(total_millionths: str, count: str) -> Column:
     return F.when(total < 0, -hundredths).otherwise(hundredths) / 100
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Seconds between two wall-clock times, unaffected by clock changes in the session's zone."""
-    return (end - start).cast("bigint")
-
-
 def miles_per_hour(miles: Column, seconds: Column) -> Column:
     """Speed; null when no time has passed."""
     return F.try_divide(miles, seconds / SECONDS_PER_HOUR)

@@ -61,6 +61,12 @@ def readable_time(text: str) -> Column:
     return _from_meter_time(text, "make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, {second})")
 
 
+def readable_seconds(text: str) -> Column:
+    """A meter time as seconds since 1970 on the wall clock, which is cheaper to subtract than a timestamp."""
+    hours = "(unix_date(make_date({year}, {month}, {day})) * 24L + {hour})"
+    return _from_meter_time(text, hours + " * 3600 + {minute} * 60 + {second}")
+
+
 def place_key(text: str) -> Column:
     """Typed place text in the form in which it is looked up: trimmed and lower-cased."""
     return F.lower(F.btrim(text, F.lit(WHITE_SPACE)))

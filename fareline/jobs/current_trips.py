@@ -5,19 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.labels import month_of
 from fareline.functions.parsing import readable_time
 from fareline.operators.trips import valid_trips
-from fareline.sources import storage
-from fareline.sources.batches import BATCH_COLUMN, BatchLog, split_into_batches
+from fareline.sources.batches import BATCH_COLUMN, MonthlyBatches
 from fareline.sources.schemas import BIGINT, DOUBLE, WALL_CLOCK, schema
-from fareline.sources.sinks import write_table
-from fareline.sources.tables import literal_table, read_trips
+from fareline.sources.tables import read_received_trips
+from fareline.sources.workspace import broadcast_if_small
+
+VERSION_KEY = schema(trip_id=BIGINT, received_at=WALL_CLOCK)
 
 # After the id, the columns stand in the order in which they decide between two versions of a trip.
 VERSIONS = schema(
-    trip_id=BIGINT,
-    received_at=WALL_CLOCK,
+    VERSION_KEY,
     total_amount=DOUBLE,
     fare_amount=DOUBLE,
     trip_distance=DOUBLE,
@@ -26,72 +25,57 @@ VERSIONS = schema(
     parsed_datetime=WALL_CLOCK,
 )
 
-PARTITION_COLUMN = "received_month"
-
 
 class CurrentTrips:
-    """The valid trips in their newest version, partitioned by the month in which that arrived.
+    """The valid trips in their newest version.
 
-    A batch adds its own month and rewrites only the earlier months that hold a trip which it
-    replaces or voids. It writes these into its own folder and notes where each month's newest copy
-    lies, so readers of the previous state are not disturbed.
+    A batch inserts its newest valid version of each trip, and deletes the stored version of every
+    trip that it corrects or voids. A deletion is stored as that version's key and takes effect on
+    reading: few trips are sent again, and rewriting whole months for them would cost far more.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.batches = BatchLog(spark, path)
+        self.batches = MonthlyBatches(spark, path)
+
+    def stage(self, raw: DataFrame, before: date | None = None) -> list[date]:
+        """Prepare a batch for each month of the raw trips not applied yet; return those months."""
+        unseen = self.batches.unseen(raw, before)
+        self.batches.stage(newest_versions(unseen.withColumn("parsed_datetime", readable_time("lpep_pickup_datetime"))))
+        return self.batches.due(before)
 
-    def merge(self, month: date, versions: DataFrame) -> None:
-        """Insert, replace or delete trips by id from a month's arrivals. A second time changes nothing."""
-        if not self.batches.is_due(month):
+    def merge(self, month: date) -> None:
+        """Insert, replace or delete trips by id from a staged month. A second time changes nothing."""
+        if month in self.batches.applied:
             return
-        ids = versions.select("trip_id")
-        outdated = self._months_holding(ids)
-        untouched = self._stored(outdated).join(ids.distinct(), "trip_id", "left_anti")
-        merged = untouched.unionByName(valid_trips(newest_versions(versions)))
-        folder = self.batches.path(month)
-        write_table(merged.withColumn(PARTITION_COLUMN, month_of("received_at")), folder, [PARTITION_COLUMN])
-        kept = {part: batch for part, batch in self._copies.items() if part not in outdated}
-        written = storage.partition_values(self.batches.spark, folder, PARTITION_COLUMN)
-        self.batches.commit(month, copies=kept | dict.fromkeys(written, str(month)))
+        ids = self.batches.arrivals([month], VERSIONS).select("trip_id")
+        # Ids are mostly handed out in order, so their range lets the scan skip old months' files.
+        id_range = ids.agg(F.min("trip_id"), F.max("trip_id")).first()
+        nearby = self._inserted().where(F.col("trip_id").between(*id_range))
+        self.batches.commit(month, nearby.join(ids, "trip_id", "left_semi").select(*VERSION_KEY.names))
 
     def read(self) -> DataFrame:
         """The table after the last batch."""
-        return self._stored(list(self._copies))
-
-    @property
-    def _copies(self) -> dict[str, str]:
-        """For each partition, the batch that wrote its newest copy."""
-        return self.batches.state.get("copies", {})
-
-    def _months_holding(self, ids: DataFrame) -> list[str]:
-        if not self._copies:
-            return []
-        # Ids are mostly handed out in order, so their range lets the scan skip old months' files.
-        id_range = ids.agg(F.min("trip_id"), F.max("trip_id")).first()
-        matches = self.read().where(F.col("trip_id").between(*id_range)).join(ids.distinct(), "trip_id", "semi")
-        return [str(month) for month in matches.agg(F.collect_set(month_of("received_at"))).first()[0]]
+        deleted = self.batches.merged(self.batches.applied, VERSION_KEY)
+        current = self._inserted().join(broadcast_if_small(deleted), VERSION_KEY.names, "left_anti")
+        return current.select(*VERSIONS.names)
 
-    def _stored(self, months: list[str]) -> DataFrame:
-        if not months:
-            return literal_table(self.batches.spark, [], VERSIONS)
-        paths = [f"{self.batches.path(self._copies[month])}/{PARTITION_COLUMN}={month}" for month in months]
-        return self.batches.spark.read.schema(VERSIONS).parquet(*paths)
+    def _inserted(self) -> DataFrame:
+        return valid_trips(self.batches.arrivals(self.batches.applied, VERSIONS))
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
-    """Per trip id, the version received last; ties go to the greatest values, nulls lowest.
+    """Per batch and trip id, the version received last; ties go to the greatest values, nulls lowest.
 
     Spark applies the limit of one per id before the shuffle too, so a much-repeated id is no burden.
     """
-    newest_first = Window.partitionBy("trip_id").orderBy(*(F.desc(name) for name in VERSIONS.names[1:]))
-    return versions.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1).drop("age")
+    newest_first = Window.partitionBy(BATCH_COLUMN, "trip_id").orderBy(*map(F.desc, VERSIONS.names[1:]))
+    ranked = versions.select(BATCH_COLUMN, *VERSIONS.names, F.row_number().over(newest_first).alias("age"))
+    return ranked.where(F.col("age") == 1).drop("age")
 
 
 def upsert_trips(spark: SparkSession, trips_path: str, output_path: str, before: date | None = None) -> DataFrame:
     """Merge each month of arrivals not applied yet into the table of current trips; return it."""
     table = CurrentTrips(spark, output_path)
-    arrivals = table.batches.pending(read_trips(spark, trips_path), before)
-    versions = arrivals.withColumn("parsed_datetime", readable_time("lpep_pickup_datetime"))
-    for month, batch in split_into_batches(versions.select(*VERSIONS.names, BATCH_COLUMN)):
-        table.merge(month, batch)
+    for month in table.stage(read_received_trips(spark, trips_path), before):
+        table.merge(month)
     return table.read()

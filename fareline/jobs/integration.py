@@ -1,7 +1,10 @@
 """Joining the cleaned trips to the weather."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline.concurrency import side_by_side
 from fareline.jobs.cleaning import read_cleaned_trips
 from fareline.operators import insights
 from fareline.operators.weather import integrate
@@ -21,13 +24,17 @@ INSIGHTS = {
 
 def integrate_weather(spark: SparkSession, weather_path: str, warehouse: Warehouse) -> DataFrame:
     """Write the integrated table and the weather insights on its rows; return the table."""
-    pairs = integrate(read_cleaned_trips(spark, warehouse), read_weather(spark, weather_path))
-    write_table(pairs, warehouse.integrated_data)
-    integrated = read_integrated(spark, warehouse)
+    integrated = publish_integrated(read_cleaned_trips(spark, warehouse), read_weather(spark, weather_path), warehouse)
     publish_insights(insights.integrated_totals(integrated), warehouse)
     return integrated
 
 
+def publish_integrated(zoned: DataFrame, weather: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write one row per trip and report of its pickup date, and return what was written."""
+    write_table(integrate(zoned, weather), warehouse.integrated_data)
+    return read_integrated(zoned.sparkSession, warehouse)
+
+
 def read_integrated(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The stored trip and report pairs."""
     return read_output(spark, warehouse.integrated_data, schemas.INTEGRATED)
@@ -36,5 +43,5 @@ def read_integrated(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 def publish_insights(pair_totals: DataFrame, warehouse: Warehouse) -> None:
     """Write each insight as headed CSV. The totals are computed once for all of them."""
     totals = materialize(pair_totals, "pair-totals")
-    for name, insight in INSIGHTS.items():
-        write_csv(insight(totals), warehouse.insight(name))
+    writes = [partial(write_csv, insight(totals), warehouse.insight(name)) for name, insight in INSIGHTS.items()]
+    side_by_side(totals.sparkSession, writes)

@@ -7,11 +7,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fareline.concurrency import side_by_side
 from fareline.errors import MissingInput
 from fareline.jobs.integration import read_integrated
 from fareline.models.desk import Desk
 from fareline.models.quotes import QUOTE_FEATURES, WEATHER, fit_quote_model, price_grid, quote_model_rows
-from fareline.models.training import score, side_by_side
+from fareline.models.training import score
 from fareline.operators.places import place_index
 from fareline.operators.routes import paired_history, route_distances
 from fareline.operators.sampling import exact_sample

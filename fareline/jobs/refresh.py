@@ -6,12 +6,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline.concurrency import side_by_side
 from fareline.errors import MissingInput
 from fareline.jobs.cleaning import clean_trips, read_cleaned_trips
 from fareline.jobs.integration import integrate_weather, read_integrated
 from fareline.jobs.training import train_fare_models, train_weather_model
 from fareline.models.estimators import FARE_MODELS
-from fareline.models.training import side_by_side
 from fareline.sources import schemas, storage
 from fareline.sources.sinks import load_model, read_csv_output
 from fareline.sources.tables import literal_table

@@ -8,73 +8,66 @@ from pyspark.sql import functions as F
 from fareline.functions.measures import mean_of
 from fareline.operators.routes import ROUTE, route_totals, weighted_history
 from fareline.operators.trips import timed_trips
-from fareline.sources.batches import BATCH_COLUMN, BatchLog, split_into_batches
-from fareline.sources.schemas import BIGINT, DATE, DOUBLE, ROUTE_DISTANCES, STRING, schema
-from fareline.sources.sinks import write_table
-from fareline.sources.tables import literal_table, read_trips, read_weather
+from fareline.sources.batches import BATCH_COLUMN, MonthlyBatches
+from fareline.sources.schemas import BIGINT, DOUBLE, ROUTE_DISTANCES, STRING, schema
+from fareline.sources.tables import read_received_trips, read_weather
 
-STORED = schema(ROUTE_DISTANCES, miles=DOUBLE, new_rows=BIGINT, action=STRING, batch_month=DATE, part=STRING)
-
-CHANGED, UNCHANGED = "changed", "unchanged"
+TOTALS = schema(pulocationid=BIGINT, dolocationid=BIGINT, history_rows=BIGINT, miles=DOUBLE)
+STORED = schema(TOTALS, avg_distance=DOUBLE, new_rows=BIGINT, action=STRING)
 
 
 class RouteTable:
     """Each route's count and sum of distances, which merge exactly, beside its mean.
 
-    A batch's folder holds the whole table after that batch, in two parts: the routes that it
-    changed and the others. The changed parts of all batches are the change log, so the table and
-    its log are committed by the same write.
+    A batch stores the whole table as it stands after the merge, with an ``action`` on the routes
+    that it changed. Those rows of all batches are the change log, so the table and its log are
+    committed by the same write and cannot disagree.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.batches = BatchLog(spark, path)
+        self.batches = MonthlyBatches(spark, path)
+
+    def stage(self, raw: DataFrame, weather: DataFrame, before: date | None = None) -> list[date]:
+        """Sum up the routes of each month of the raw trips not applied yet; return those months."""
+        history = weighted_history(timed_trips(self.batches.unseen(raw, before)), weather)
+        self.batches.stage(route_totals(history, BATCH_COLUMN))
+        return self.batches.due(before)
 
-    def merge(self, month: date, totals: DataFrame) -> None:
-        """Add a month's ``route_totals`` to the table. A month that has been applied counts once."""
-        if not self.batches.is_due(month):
+    def merge(self, month: date) -> None:
+        """Add a staged month to the table. A month that has been applied counts once."""
+        if month in self.batches.applied:
             return
-        arrived = totals.withColumn("new_rows", F.col("history_rows"))
+        arrived = self.batches.arrivals([month], TOTALS).withColumn("new_rows", F.col("history_rows"))
         rows, new_rows = F.sum("history_rows"), F.sum("new_rows")
         merged = (
-            self._stored(self.batches.applied[-1:])
-            .select(*totals.columns)
+            self.batches.merged(self.batches.applied[-1:], TOTALS)
             .unionByName(arrived, allowMissingColumns=True)
             .groupBy(*ROUTE)
             .agg(
                 rows.alias("history_rows"),
-                mean_of(F.sum("miles"), rows).alias("avg_distance"),
                 F.sum("miles").alias("miles"),
+                mean_of(F.sum("miles"), rows).alias("avg_distance"),
                 new_rows.alias("new_rows"),
                 F.when(new_rows == rows, "insert").when(new_rows < rows, "update").alias("action"),
-                F.when(new_rows > 0, CHANGED).otherwise(UNCHANGED).alias("part"),
             )
         )
-        write_table(merged, self.batches.path(month), partition_by=["part"])
-        self.batches.commit(month)
+        self.batches.commit(month, merged)
 
     def read(self) -> DataFrame:
         """The mean distance per route after the last batch."""
-        return self._stored(self.batches.applied[-1:]).select(*ROUTE_DISTANCES.names)
+        return self.batches.merged(self.batches.applied[-1:], STORED).select(*ROUTE_DISTANCES.names)
 
     def change_log(self) -> DataFrame:
         """One row per batch and route that it changed, with the values stored after the merge."""
-        changes = self._stored(self.batches.applied).where(F.col("part") == CHANGED)
+        changes = self.batches.merged(self.batches.applied, STORED).dropna(subset="action")
         return changes.select(BATCH_COLUMN, *ROUTE, "action", "new_rows", "history_rows", "avg_distance")
 
-    def _stored(self, months: list[date]) -> DataFrame:
-        if not months:
-            return literal_table(self.batches.spark, [], STORED)
-        reader = self.batches.spark.read.schema(STORED).option("basePath", self.batches.root)
-        return reader.parquet(*map(self.batches.path, months))
-
 
 def merge_routes(
     spark: SparkSession, trips_path: str, weather_path: str, output_path: str, before: date | None = None
 ) -> DataFrame:
     """Merge each month of arrivals not applied yet into the route table; return the change log."""
     table = RouteTable(spark, output_path)
-    arrivals = table.batches.pending(read_trips(spark, trips_path), before)
-    history = weighted_history(timed_trips(arrivals), read_weather(spark, weather_path))
-    for month, totals in split_into_batches(route_totals(history, BATCH_COLUMN)):
-        table.merge(month, totals)
+    for month in table.stage(read_received_trips(spark, trips_path), read_weather(spark, weather_path), before):
+        table.merge(month)
     return table.change_log()

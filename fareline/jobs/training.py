@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline.concurrency import side_by_side
 from fareline.jobs.cleaning import read_cleaned_trips
 from fareline.jobs.integration import read_integrated
 from fareline.models import experiments
 from fareline.models.estimators import FARE_MODELS, fare_learners
 from fareline.models.features import trip_model_rows, weather_model_rows
-from fareline.models.training import side_by_side
 from fareline.operators.sampling import with_random_split, with_stable_split
 from fareline.sources.sinks import load_model, save_model
 from fareline.sources.warehouse import Warehouse

@@ -15,9 +15,10 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.concurrency import side_by_side
 from fareline.models import estimators
 from fareline.models.features import LABEL, TRIP_FEATURES, WEATHER_FEATURES, FeatureSet, known_zones
-from fareline.models.training import Folds, TrainingSet, score, side_by_side
+from fareline.models.training import Folds, Score, TrainingSet, score
 from fareline.operators.sampling import held_out_side, training_side
 from fareline.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema
 from fareline.sources.tables import literal_table
@@ -58,7 +59,7 @@ def compare_learners(
     """
     spark = split_rows.sparkSession
     with _sides(split_rows, TRIP_FEATURES) as (train, test):
-        examples, folds = TrainingSet(train, TRIP_FEATURES), Folds(train, TRIP_FEATURES)
+        examples, folds = _whole_and_folded(train)
         results = side_by_side(spark, [partial(_attempt, one, examples, folds, test) for one in learners.values()])
         counts = (examples.rows, examples.encoding.transform(test).count())
     attempts = dict(zip(learners, results, strict=True))
@@ -90,10 +91,9 @@ def search_forests(
     spark = split_rows.sparkSession
     grid = sorted(product(sizes, depths))
     with _sides(split_rows, TRIP_FEATURES) as (train, test):
-        folds = Folds(train, TRIP_FEATURES)
+        examples, folds = _whole_and_folded(train)
         errors = side_by_side(spark, [partial(folds.mean_rmse, estimators.forest(*point)) for point in grid])
         best = grid[_first_lowest(errors)]
-        examples = TrainingSet(train, TRIP_FEATURES)
         winner = examples.fit(estimators.forest(*best))
         tested = score(winner, test)
     report = []
@@ -106,16 +106,20 @@ def search_forests(
 def weather_uplift(split_rows: DataFrame, learners: Mapping[str, Estimator]) -> DataFrame:
     """What the weather features add to each learner, with rows, split and settings held equal."""
     spark = split_rows.sparkSession
-    report, trip_r2 = [], {}
     with _sides(split_rows, WEATHER_FEATURES) as (train, test):
-        for feature_set, features in {"trip": TRIP_FEATURES, "weather": WEATHER_FEATURES}.items():
-            examples = TrainingSet(train, features)
-            models = side_by_side(spark, [partial(examples.fit, learner) for learner in learners.values()])
-            for name, model in zip(learners, models, strict=True):
-                tested = score(model, test)
-                without_weather = trip_r2.setdefault(name, tested.r2)
-                gain = None if tested.r2 is None else tested.r2 - without_weather
-                report.append((name, feature_set, examples.rows, *tested, gain))
+
+        def scores_with(features: FeatureSet) -> dict[str, Score]:
+            models = TrainingSet(train, features).fit_each(learners)
+            return {name: score(model, test) for name, model in models.items()}
+
+        train_rows = train.count()
+        runs = [partial(scores_with, TRIP_FEATURES), partial(scores_with, WEATHER_FEATURES)]
+        scores = dict(zip(("trip", "weather"), side_by_side(spark, runs), strict=True))
+    report = []
+    for feature_set, name in product(scores, learners):
+        tested = scores[feature_set][name]
+        gain = None if tested.r2 is None else tested.r2 - scores["trip"][name].r2
+        report.append((name, feature_set, train_rows, *tested, gain))
     return literal_table(spark, report, UPLIFT)
 
 
@@ -125,13 +129,13 @@ def boosting_curve(split_rows: DataFrame) -> DataFrame:
         examples = TrainingSet(train, TRIP_FEATURES)
         trees = examples.fit(estimators.boosted()).stages[-1]
 
-        def errors_on(encoded: DataFrame) -> list[float]:
+        def errors_on(rows: DataFrame) -> list[float]:
+            encoded = examples.encoding.transform(rows).withColumn("weight", F.lit(1))
             return [math.sqrt(loss) for loss in trees.evaluateEachIteration(encoded, "squared")]
 
-        held_out = examples.encoding.transform(test).withColumn("weight", F.lit(1.0))
-        test_rows = held_out.count()
-        train_errors = errors_on(examples.examples)
-        test_errors = errors_on(held_out) if test_rows else [None] * len(train_errors)
+        test_rows = examples.encoding.transform(test).count()
+        train_errors = errors_on(train)
+        test_errors = errors_on(test) if test_rows else [None] * len(train_errors)
     best = _first_lowest(test_errors)
     report = [
         (index + 1, examples.rows, test_rows, *errors, index == best)
@@ -159,5 +163,11 @@ def _sides(split_rows: DataFrame, features: FeatureSet) -> Iterator[tuple[DataFr
         yield training_side(rows), held_out_side(rows)
 
 
+def _whole_and_folded(train: DataFrame) -> tuple[TrainingSet, Folds]:
+    steps = [partial(TrainingSet, train, TRIP_FEATURES), partial(Folds, train, TRIP_FEATURES)]
+    examples, folds = side_by_side(train.sparkSession, steps)
+    return examples, folds
+
+
 def _first_lowest(errors: Sequence[float | None]) -> int:
     return min(range(len(errors)), key=lambda index: math.inf if errors[index] is None else errors[index])

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +57,11 @@ def weather_model_rows(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col(LABEL).isNotNull() & _has_passengers_and_zone())
 
 
+def row_weight(rows: DataFrame) -> Column:
+    """How many rows each row stands for: its ``weight`` if the table has that column, else one."""
+    return F.col("weight") if "weight" in rows.columns else F.lit(1)
+
+
 def known_zones(model: PipelineModel) -> list[str]:
     """The zone names that a model learned, in slot order. The last has no slot: it is all zeros."""
     return [
@@ -69,7 +74,7 @@ def known_zones(model: PipelineModel) -> list[str]:
 
 def zone_index(rows: DataFrame) -> DataFrame:
     """The ``zones`` names in ``rows``, numbered by falling count with ties by name, and their slots."""
-    counts = rows.groupBy("pu_zone").agg(F.count("*").alias("row_count"))
+    counts = rows.groupBy("pu_zone").agg(F.sum(row_weight(rows)).alias("row_count"))
     # One entry per name in the zone lookup.
     ranking = F.sort_array(F.collect_list(F.struct(-F.col("row_count"), "pu_zone", "row_count")))
     has_slot = F.col("zone_index") < F.col("zones") - 1
@@ -98,16 +103,17 @@ def feature_vectors(split_rows: DataFrame, features: FeatureSet, zones: DataFram
         (F.col("one_hot_slot") + first_slot).alias("zone_position"),
         (F.col("zones") - 1 + first_slot).alias("size"),
     )
-    numbers = [F.nullif(F.col(name).cast("double"), F.lit(0.0)) for name in features.numbers]
-    positions = [F.when(number.isNotNull(), position) for position, number in enumerate(numbers)]
-    zone_flag = F.when(F.col("zone_position").isNotNull(), 1.0)
+    entries = [(F.lit(position), F.col(name).cast("double")) for position, name in enumerate(features.numbers)]
+    entries.append((F.col("zone_position"), F.col("zone_position").isNotNull().cast("double")))
+    positions = F.array(*(F.when(value != 0, position).otherwise(-1) for position, value in entries))
+    values = F.array(*(value for _, value in entries))
     return split_rows.join(broadcast_if_small(encoding, bounded_by=zones), "pu_zone").select(
         "trip_id",
         "split",
         F.col(LABEL).alias("label"),
         "size",
-        F.array_compact(F.array(*positions, "zone_position")).alias("feature_positions"),
-        F.array_compact(F.array(*numbers, zone_flag)).alias("feature_values"),
+        F.array_remove(positions, -1).alias("feature_positions"),
+        F.array_remove(values, 0.0).alias("feature_values"),
     )
 
 
@@ -116,12 +122,13 @@ def _has_passengers_and_zone() -> Column:
 
 
 def _fit_zone_stages(rows: DataFrame) -> list[Transformer]:
-    naming = SQLTransformer(
-        statement=f"SELECT *, concat('{_CATEGORY_PREFIX}', pu_zone) AS zone_category FROM __THIS__"
+    # The names are the model's vocabulary; there are no more of them than the zone lookup has.
+    zones = sorted(zone_index(rows).select("zone_index", "pu_zone").collect())
+    naming = SQLTransformer(statement=f"SELECT *, concat('{_CATEGORY_PREFIX}', pu_zone) AS zone_category FROM __THIS__")
+    indexer = StringIndexerModel.from_labels(
+        [_CATEGORY_PREFIX + zone.pu_zone for zone in zones], "zone_category", "zone_index", handleInvalid="skip"
     )
-    named = naming.transform(rows.select("pu_zone"))
-    indexer = StringIndexer(inputCol="zone_category", outputCol="zone_index", handleInvalid="skip").fit(named)
-    if len(indexer.labels) < 2:
+    if len(zones) < 2:
         return [naming, indexer]
-    encoder = OneHotEncoder(inputCol="zone_index", outputCol="zone_slots").fit(indexer.transform(named))
-    return [naming, indexer, encoder]
+    indexed = indexer.transform(naming.transform(rows))
+    return [naming, indexer, OneHotEncoder(inputCol="zone_index", outputCol="zone_slots").fit(indexed)]

@@ -12,7 +12,7 @@ from fareline.functions import replies
 from fareline.functions.formatting import signed_dollars
 from fareline.models import estimators
 from fareline.models.features import BASIC_QUOTE_FEATURES, WEATHER_QUOTE_FEATURES
-from fareline.models.training import fit
+from fareline.models.training import TrainingSet
 from fareline.operators import requests as tools
 from fareline.operators.routes import ROUTE
 
@@ -28,7 +28,7 @@ def quote_model_rows(history: DataFrame, name: str) -> DataFrame:
 
 def fit_quote_model(history: DataFrame, name: str) -> PipelineModel:
     """Fit the basic or the weather quote model."""
-    return fit(quote_model_rows(history, name), QUOTE_FEATURES[name], _LEARNERS[name]())
+    return TrainingSet(quote_model_rows(history, name), QUOTE_FEATURES[name]).fit(_LEARNERS[name]())
 
 
 def with_estimate(

@@ -1,27 +1,26 @@
 """Fitting, scoring and cross-validating models."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from functools import partial
 from statistics import fmean
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.concurrency import side_by_side
 from fareline.errors import InvalidInput
-from fareline.functions.measures import r_squared, rmse
-from fareline.models.features import LABEL, FeatureSet
+from fareline.functions.measures import mean_of, millionths, r_squared, rmse
+from fareline.models.features import LABEL, FeatureSet, row_weight
 from fareline.operators.sampling import FOLDS
 from fareline.sources.workspace import cached, checkpointed
 
 # Trees make one pass per level. Tiny tasks would be all overhead, and huge ones would not fit in
-# memory: MLlib keeps four bytes per row and feature, about a kilobyte with one-hot zones.
-FEWEST_ROWS_PER_TASK = 5_000
-MOST_ROWS_PER_TASK = 250_000
+# memory: MLlib keeps four bytes per example and feature, about a kilobyte with one-hot zones.
+FEWEST_EXAMPLES_PER_TASK = 5_000
+MOST_EXAMPLES_PER_TASK = 250_000
 
 
 class Score(NamedTuple):
@@ -39,40 +38,37 @@ def score(model: PipelineModel, rows: DataFrame) -> Score:
     return Score(*measures.first())
 
 
-def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Run independent Spark actions at once, so that one's pauses between jobs do not idle the cluster."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
-
-
 class TrainingSet:
-    """Rows, which may carry a ``weight``, encoded once for any number of learners.
+    """Rows, which may carry a ``weight``, read and encoded once for any number of learners.
 
-    Equal rows are merged into one weighted example, so a flood of copies costs no more than one row.
-    The examples are placed and ordered by their values, which makes a forest's random draws
-    independent of the input's file layout. They are then checkpointed, so the hundreds of passes
-    that trees make carry no lineage, and a lost executor reads the same examples again.
+    Rows with equal inputs are merged into one example with their weight and their mean total. That
+    changes the squared error of any model by a constant only, and it makes the number of examples
+    level off as trips accumulate. The examples are placed and ordered by their values, so a
+    forest's random draws do not depend on the input's file layout. They are then checkpointed: the
+    hundreds of passes that trees make carry no lineage, and a lost executor reads the same again.
     """
 
     def __init__(self, rows: DataFrame, features: FeatureSet) -> None:
-        weight = F.sum("weight") if "weight" in rows.columns else F.count("*")
-        self.rows: int = rows.agg(weight).first()[0] or 0
-        self.encoding = features.fit_encoding(rows)
-        values = [*features.columns, LABEL]
-        merged = (
-            rows.groupBy(*values)
-            .agg(weight.cast("double").alias("weight"))
-            .repartition(_task_count(rows.sparkSession, self.rows), *values)
-            .sortWithinPartitions(*values)
-        )
-        self.examples = checkpointed(self.encoding.transform(merged).select("features", LABEL, "weight"))
+        inputs, weight = features.columns, row_weight(rows)
+        mean_total = mean_of(F.sum(millionths(LABEL) * weight), F.sum(weight))
+        with cached(rows.groupBy(*inputs).agg(F.sum(weight).alias("weight"), mean_total.alias(LABEL))) as merged:
+            size = merged.agg(F.count("*").alias("examples"), F.sum("weight").alias("rows")).first()
+            self.rows: int = size.rows or 0
+            self.encoding = features.fit_encoding(merged)
+            tasks = _task_count(rows.sparkSession, size.examples)
+            placed = merged.repartition(tasks, F.xxhash64(*inputs)).sortWithinPartitions(*inputs)
+            self._examples = checkpointed(self.encoding.transform(placed).select("features", LABEL, "weight"))
 
     def fit(self, learner: Estimator) -> PipelineModel:
         """Fit a learner. The result includes the encoding, so it scores plain rows."""
         if not self.rows:
             raise InvalidInput("There are no rows to train on")
-        return PipelineModel([*self.encoding.stages, learner.copy().fit(self.examples)])
+        return PipelineModel([*self.encoding.stages, learner.copy().fit(self._examples)])
+
+    def fit_each(self, learners: Mapping[str, Estimator]) -> dict[str, PipelineModel]:
+        """Fit several learners side by side."""
+        fits = [partial(self.fit, learner) for learner in learners.values()]
+        return dict(zip(learners, side_by_side(self._examples.sparkSession, fits), strict=True))
 
 
 class Folds:
@@ -83,35 +79,19 @@ class Folds:
     """
 
     def __init__(self, training_rows: DataFrame, features: FeatureSet) -> None:
-        self._rows = training_rows
+        self._spark, self._rows = training_rows.sparkSession, training_rows
         others = [training_rows.where(F.col("fold") != fold) for fold in range(FOLDS)]
-        self._others = side_by_side(self._rows.sparkSession, [partial(TrainingSet, o, features) for o in others])
+        self._others = side_by_side(self._spark, [partial(TrainingSet, rows, features) for rows in others])
 
     def mean_rmse(self, learner: Estimator) -> float | None:
         """The learner's cross-validated error; None if a fold has nothing to validate on."""
-        errors = side_by_side(self._rows.sparkSession, [partial(self._rmse, learner, n) for n in range(FOLDS)])
+        errors = side_by_side(self._spark, [partial(self._rmse, learner, fold) for fold in range(FOLDS)])
         return None if None in errors else fmean(errors)
 
     def _rmse(self, learner: Estimator, fold: int) -> float | None:
         return score(self._others[fold].fit(learner), self._rows.where(F.col("fold") == fold)).rmse
 
 
-def fit_each(
-    rows: DataFrame, features: FeatureSet, learners: Mapping[str, Estimator]
-) -> dict[str, PipelineModel]:
-    """Fit several learners on all of ``rows``, which are read from their source once."""
-    needed = [name for name in rows.columns if name in (*features.columns, LABEL, "weight")]
-    with cached(rows.select(*needed)) as kept:
-        examples = TrainingSet(kept, features)
-    fits = [partial(examples.fit, learner) for learner in learners.values()]
-    return dict(zip(learners, side_by_side(rows.sparkSession, fits), strict=True))
-
-
-def fit(rows: DataFrame, features: FeatureSet, learner: Estimator) -> PipelineModel:
-    """Fit a single learner on all of ``rows``."""
-    return fit_each(rows, features, {"model": learner})["model"]
-
-
-def _task_count(spark: SparkSession, rows: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, rows // FEWEST_ROWS_PER_TASK)
-    return max(1, worthwhile, math.ceil(rows / MOST_ROWS_PER_TASK))
+def _task_count(spark: SparkSession, examples: int) -> int:
+    worthwhile = min(spark.sparkContext.defaultParallelism, examples // FEWEST_EXAMPLES_PER_TASK)
+    return max(1, worthwhile, math.ceil(examples / MOST_EXAMPLES_PER_TASK))

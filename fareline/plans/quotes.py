@@ -4,17 +4,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline.concurrency import side_by_side
 from fareline.jobs import quoting
-from fareline.jobs.cleaning import clean_trips, publish_zone_metrics
-from fareline.jobs.integration import integrate_weather, publish_insights
+from fareline.jobs.cleaning import publish_zone_metrics
+from fareline.jobs.integration import publish_insights, publish_integrated
 from fareline.models import quotes
 from fareline.models.quotes import BASIC, WEATHER
-from fareline.models.training import side_by_side
 from fareline.operators.insights import pair_totals
 from fareline.operators.places import place_index
 from fareline.operators.requests import model_inputs, with_route
 from fareline.operators.routes import paired_history, route_distances, weighted_history
-from fareline.operators.trips import timed_trips, with_zone
+from fareline.operators.trips import timed_trips, with_zone, zoned_trips
 from fareline.operators.weather import pair_with_reports
 from fareline.plans.sql_views import number_sql, statement
 from fareline.sources.tables import DataFolder
@@ -23,10 +23,9 @@ from fareline.sources.workspace import materialize, work_folder
 
 
 def quote_model_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and integrate the trips, save both quote models and the route distances, report the fit."""
+    """Write the integrated table, save both quote models and the route distances, report the fit."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(work_folder(spark, "quote-models"))
-    clean_trips(spark, data.path("taxi_trips"), data.path("taxi_zones"), warehouse)
-    integrate_weather(spark, data.path("daily_weather"), warehouse)
+    publish_integrated(zoned_trips(data.trips, data.zones), data.weather, warehouse)
     return quoting.build_quote_models(spark, warehouse)
 
 

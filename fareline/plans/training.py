@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from fareline.jobs import refresh, training
 from fareline.jobs.cleaning import clean_trips
-from fareline.jobs.integration import integrate_weather
+from fareline.jobs.integration import publish_integrated
 from fareline.models import diagnostics, estimators, experiments
 from fareline.models.features import TRIP_FEATURES, WEATHER_FEATURES
-from fareline.models.training import fit, fit_each
+from fareline.models.training import TrainingSet
 from fareline.operators.sampling import held_out_side, training_side
+from fareline.operators.trips import zoned_trips
 from fareline.plans.features import split_pairs, split_trips
 from fareline.plans.sql_views import statement
 from fareline.sources.sinks import load_model, save_model
@@ -27,10 +28,9 @@ def fare_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and integrate the trips, then train, test and save the weather-aware forest."""
+    """Write the integrated table, then train, test and save the weather-aware forest."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(work_folder(spark, "weather-model"))
-    clean_trips(spark, data.path("taxi_trips"), data.path("taxi_zones"), warehouse)
-    integrate_weather(spark, data.path("daily_weather"), warehouse)
+    publish_integrated(zoned_trips(data.trips, data.zones), data.weather, warehouse)
     return training.train_weather_model(spark, warehouse)
 
 
@@ -55,7 +55,7 @@ FULL_REFRESH_RUN_SQL = statement("""
 def saved_fare_models_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out trip scored by the three trip-only models, as loaded back from storage."""
     rows, warehouse = split_trips(DataFolder(spark, data_dir)), Warehouse(work_folder(spark, "fare-models"))
-    fitted = fit_each(training_side(rows), TRIP_FEATURES, estimators.fare_learners())
+    fitted = TrainingSet(training_side(rows), TRIP_FEATURES).fit_each(estimators.fare_learners())
     training.save_fare_models(spark, fitted, warehouse)
     models = {f"{name}_prediction": model for name, model in training.load_fare_models(spark, warehouse).items()}
     return diagnostics.with_predictions(held_out_side(rows), models).select("trip_id", "total_amount", *models)
@@ -90,8 +90,8 @@ def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_fare_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's price per mile, passenger, hour and weekday, and each zone's premium."""
-    model = fit(training_side(split_trips(DataFolder(spark, data_dir))), TRIP_FEATURES, estimators.linear())
-    return diagnostics.coefficients(spark, model, TRIP_FEATURES)
+    examples = TrainingSet(training_side(split_trips(DataFolder(spark, data_dir))), TRIP_FEATURES)
+    return diagnostics.coefficients(spark, examples.fit(estimators.linear()), TRIP_FEATURES)
 
 
 def fare_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +107,4 @@ def weather_model_feature_importance(spark: SparkSession, data_dir: str) -> Data
 
 
 def _weather_forest(split_rows: DataFrame) -> PipelineModel:
-    return fit(training_side(split_rows), WEATHER_FEATURES, estimators.weather_forest())
+    return TrainingSet(training_side(split_rows), WEATHER_FEATURES).fit(estimators.weather_forest())

@@ -1,53 +1,36 @@
 """Tables that are kept up to date in monthly batches."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareline.errors import InvalidInput
 from fareline.functions.labels import month_of
 from fareline.sources import storage
-from fareline.sources.sinks import write_table
-from fareline.sources.workspace import work_folder
+from fareline.sources.schemas import DATE, schema
+from fareline.sources.sinks import replace_partitions, write_table
+from fareline.sources.tables import read_partitions
 
 BATCH_COLUMN = "batch_month"
 
 
-class BatchLog:
-    """The batches that were applied to a table, one folder each.
+class MonthlyBatches:
+    """The batches of one table: what arrived in each month, and what merging it produced.
 
-    A batch only ever writes its own folder, and counts once its commit note is there. So a failure
-    leaves the table as it was, and the next attempt replaces the leftovers.
+    Arrivals are staged in ``arrivals/batch_month=<m>``, any number of months by one scan of the
+    source. A batch counts as applied once its write to ``merged/batch_month=<m>`` has finished.
+    No batch touches another's files, so a failure leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root
-        notes = {month: storage.read_note(spark, self._note_path(month)) for month in _months_below(spark, root)}
-        self.applied = [month for month, note in notes.items() if note]
-        self.state: dict[str, Any] = notes[self.applied[-1]]["state"] if self.applied else {}
-
-    def path(self, month: date | str) -> str:
-        """The folder of a batch."""
-        return f"{self.root}/{BATCH_COLUMN}={month}"
-
-    def is_due(self, month: date) -> bool:
-        """Whether a batch has yet to be applied. Batches must come oldest first."""
-        if month in self.applied:
-            return False
-        if self.applied and month < self.applied[-1]:
-            raise InvalidInput(f"The batch of {month} cannot follow that of {self.applied[-1]}")
-        return True
-
-    def commit(self, month: date, **state: Any) -> None:
-        """Declare a batch's folder complete, with whatever the table must remember about itself."""
-        storage.write_note(self.spark, self._note_path(month), {"state": state})
-        self.applied.append(month)
-        self.state = state
+        self._spark, self._arrivals, self._merged = spark, f"{root}/arrivals", f"{root}/merged"
+        begun = self._months_below(self._merged)
+        self.applied = [month for month in begun if storage.is_finished(spark, _folder(self._merged, month))]
 
-    def pending(self, raw: DataFrame, before: date | None = None) -> DataFrame:
+    def unseen(self, raw: DataFrame, before: date | None = None) -> DataFrame:
         """The raw trips that arrived after the last applied month, with their ``batch_month``.
 
         ``before`` holds back its own month and later ones, which may still be receiving trips.
@@ -61,22 +44,40 @@ class BatchLog:
             raw = raw.where(arrived < _month_start(before))
         return raw.withColumn(BATCH_COLUMN, month_of("received_at"))
 
-    def _note_path(self, month: date) -> str:
-        return f"{self.path(month)}/_commit.json"
+    def stage(self, rows: DataFrame) -> None:
+        """Store what was made of the ``unseen`` trips, replacing what a failed run left of those months."""
+        replace_partitions(rows, self._arrivals, [BATCH_COLUMN])
+
+    def due(self, before: date | None = None) -> list[date]:
+        """The staged months that have yet to be applied, oldest first."""
+        limit = before.replace(day=1) if before else date.max
+        return [month for month in self._months_below(self._arrivals) if month < limit and month not in self.applied]
+
+    def commit(self, month: date, merged: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Apply the oldest due batch by storing the outcome of its merge."""
+        if [month] != self.due()[:1]:
+            raise InvalidInput(f"The batch of {month} is not the next one due")
+        write_table(merged, _folder(self._merged, month), partition_by)
+        self.applied.append(month)
+
+    def arrivals(self, months: Iterable[date], columns: StructType) -> DataFrame:
+        """The rows staged for the months, with their ``batch_month``."""
+        return self._read(self._arrivals, months, columns)
+
+    def merged(self, months: Iterable[date], columns: StructType) -> DataFrame:
+        """The rows committed for the months, with their ``batch_month``."""
+        return self._read(self._merged, months, columns)
 
+    def _read(self, table: str, months: Iterable[date], columns: StructType) -> DataFrame:
+        folders = [_folder(table, month) for month in months]
+        return read_partitions(self._spark, table, folders, schema(columns, batch_month=DATE))
 
-def split_into_batches(rows: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each ``batch_month`` with its rows, oldest first. The source is read once for all of them."""
-    spark = rows.sparkSession
-    landed = work_folder(spark, "monthly-batches")
-    write_table(rows, landed, partition_by=[BATCH_COLUMN])
-    schema = rows.drop(BATCH_COLUMN).schema
-    for month in _months_below(spark, landed):
-        yield month, spark.read.schema(schema).parquet(f"{landed}/{BATCH_COLUMN}={month}")
+    def _months_below(self, table: str) -> list[date]:
+        return [date.fromisoformat(day) for day in storage.partition_values(self._spark, table, BATCH_COLUMN)]
 
 
-def _months_below(spark: SparkSession, root: str) -> list[date]:
-    return [date.fromisoformat(day) for day in storage.partition_values(spark, root, BATCH_COLUMN)]
+def _folder(table: str, month: date) -> str:
+    return f"{table}/{BATCH_COLUMN}={month}"
 
 
 def _month_start(day: date) -> Column:

@@ -43,6 +43,7 @@ TRIP_LAYOUT = Layout(
     schemas.TRIPS,
     ("lpep_pickup_datetime", "pulocationid", "dolocationid", "trip_distance", "fare_amount", "total_amount"),
 )
+RECEIVED_TRIP_LAYOUT = Layout(schemas.TRIPS, ("trip_id", "received_at", *TRIP_LAYOUT.required))
 ZONE_LAYOUT = Layout(schemas.ZONES, ("locationid", "borough", "zone_name"), {"zone": "zone_name"})
 ALIAS_LAYOUT = Layout(schemas.ALIASES, ("alias_text", "zone_name"))
 WEATHER_LAYOUT = Layout(
@@ -63,6 +64,11 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return _conform(found, TRIP_LAYOUT)
 
 
+def read_received_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Raw trips that must carry their record number and arrival time, as monthly batches need them."""
+    return _conform(_load(spark, path, RECEIVED_TRIP_LAYOUT), RECEIVED_TRIP_LAYOUT)
+
+
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
     """The zone lookup."""
     return _conform(_load(spark, path, ZONE_LAYOUT), ZONE_LAYOUT)
@@ -98,6 +104,13 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_partitions(spark: SparkSession, table: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """Some partition folders of a Parquet table, without listing the others."""
+    if not folders:
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders).select(*schema.names)
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """A folder that holds the input tables as ``<name>.parquet`` in their declared schemas."""

@@ -12,7 +12,7 @@ from fareline.functions.labels import month_of
 from fareline.sources import storage
 from fareline.sources.schemas import BIGINT, DATE, schema
 from fareline.sources.sinks import replace_partitions
-from fareline.sources.tables import literal_table
+from fareline.sources.tables import read_partitions
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,4 @@ class ArrivalLog:
         return {date.fromisoformat(month): f"{folder}/month={month}" for month in months}
 
     def _read(self, folders: list[str], columns: StructType) -> DataFrame:
-        stored = schema(columns, join_date=DATE, batch=BIGINT)
-        if not folders:
-            return literal_table(self.spark, [], stored)
-        reader = self.spark.read.schema(stored).option("basePath", self.root)
-        return reader.parquet(*folders).select(*stored.names)
+        return read_partitions(self.spark, self.root, folders, schema(columns, join_date=DATE, batch=BIGINT))
