@@ -15,13 +15,19 @@ def clean_trips(spark: SparkSession, trips_path: str, zones_path: str, warehouse
 
     The summary is written first and then supplies the borough means, so no trip is ever shuffled.
     """
-    raw, zones = read_trips(spark, trips_path), read_zones(spark, zones_path)
-    require_unique_ids(zones)
+    raw, zones = read_trips(spark, trips_path), read_checked_zones(spark, zones_path)
     summary = publish_borough_summary(with_zone(valid_trips(raw), zones), warehouse)
     write_table(with_fare_deviation(zoned_trips(raw, zones), zones, summary), warehouse.cleaned_trips)
     return read_cleaned_trips(spark, warehouse)
 
 
+def read_checked_zones(spark: SparkSession, zones_path: str) -> DataFrame:
+    """The zone lookup, after making sure that joining it cannot multiply trips."""
+    zones = read_zones(spark, zones_path)
+    require_unique_ids(zones)
+    return zones
+
+
 def read_cleaned_trips(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The stored cleaned trips."""
     return read_output(spark, warehouse.cleaned_trips, schemas.CLEANED_TRIPS)
@@ -30,7 +36,12 @@ def read_cleaned_trips(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 def publish_borough_summary(zoned: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write trips and mean total per pickup borough as headed CSV, and return what was written."""
     write_csv(borough_summary(zoned), warehouse.borough_summary)
-    return read_csv_output(zoned.sparkSession, warehouse.borough_summary, schemas.BOROUGH_SUMMARY)
+    return read_borough_summary(zoned.sparkSession, warehouse)
+
+
+def read_borough_summary(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The stored borough summary."""
+    return read_csv_output(spark, warehouse.borough_summary, schemas.BOROUGH_SUMMARY)
 
 
 def publish_zone_metrics(zoned: DataFrame, warehouse: Warehouse) -> DataFrame:

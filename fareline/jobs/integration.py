@@ -43,5 +43,5 @@ def read_integrated(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 def publish_insights(pair_totals: DataFrame, warehouse: Warehouse) -> None:
     """Write each insight as headed CSV. The totals are computed once for all of them."""
     totals = materialize(pair_totals, "pair-totals")
-    writes = [partial(write_csv, insight(totals), warehouse.insight(name)) for name, insight in INSIGHTS.items()]
+    writes = [partial(write_csv, insight(totals), warehouse.report(name)) for name, insight in INSIGHTS.items()]
     side_by_side(totals.sparkSession, writes)

@@ -1,30 +1,22 @@
-"""Building what the fare tools need, and serving batches of calls from it."""
+"""Building what the fare tools need: the quote models, the route distances and the price table."""
 
-import logging
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from fareline.concurrency import side_by_side
-from fareline.errors import MissingInput
 from fareline.jobs.integration import read_integrated
-from fareline.models.desk import Desk
 from fareline.models.quotes import QUOTE_FEATURES, WEATHER, fit_quote_model, price_grid, quote_model_rows
 from fareline.models.training import score
-from fareline.operators.places import place_index
 from fareline.operators.routes import paired_history, route_distances
 from fareline.operators.sampling import exact_sample
-from fareline.operators.zones import require_unique_ids
 from fareline.sources import schemas
 from fareline.sources.schemas import BIGINT, DOUBLE, INT, STRING
-from fareline.sources.sinks import load_model, read_csv_output, read_output, save_model, write_table
-from fareline.sources.tables import literal_table, read_aliases, read_requests, read_zones
+from fareline.sources.sinks import load_model, read_output, save_model, write_table
+from fareline.sources.tables import literal_table
 from fareline.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 BUILD_REPORT = schemas.schema(
     model=STRING, feature_count=INT, train_rows=BIGINT, routes=BIGINT, train_rmse=DOUBLE, train_r2=DOUBLE
 )
@@ -70,46 +62,3 @@ def build_price_grid(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     grid = price_grid(read_route_distances(spark, warehouse), load_model(spark, warehouse.quote_model(WEATHER)))
     write_table(grid, warehouse.price_grid)
     return read_output(spark, warehouse.price_grid, grid.schema)
-
-
-def answer_requests(
-    spark: SparkSession,
-    requests_path: str,
-    zones_path: str,
-    warehouse: Warehouse,
-    output_path: str,
-    aliases_path: str | None = None,
-) -> DataFrame:
-    """Write a status and a reply for every tool call in a batch; return the replies."""
-    desk = open_desk(read_zones(spark, zones_path), read_aliases(spark, aliases_path), warehouse)
-    answers = desk.answer(read_requests(spark, requests_path))
-    write_table(answers, output_path)
-    return read_output(spark, output_path, answers.schema)
-
-
-def open_desk(zones: DataFrame, aliases: DataFrame, warehouse: Warehouse) -> Desk:
-    """Gather what has been built so far. What is missing only fails the calls that need it."""
-    spark = zones.sparkSession
-    require_unique_ids(zones)
-
-    def table(read, path: str, schema: StructType) -> DataFrame:
-        try:
-            return read(spark, path, schema)
-        except MissingInput as missing:
-            log.warning("Serving without a table. %s", missing)
-            return literal_table(spark, [], schema)
-
-    models = {}
-    for name in QUOTE_FEATURES:
-        try:
-            models[name] = load_model(spark, warehouse.quote_model(name))
-        except MissingInput as missing:
-            log.warning("Serving without the %s model. %s", name, missing)
-    return Desk(
-        zones=zones,
-        places=place_index(zones, aliases),
-        zone_metrics=table(read_output, warehouse.zone_metrics, schemas.ZONE_METRICS),
-        routes=table(read_output, warehouse.route_distances, schemas.ROUTE_DISTANCES),
-        weather_stats=table(read_csv_output, warehouse.weather_stats, schemas.WEATHER_STATS),
-        models=models,
-    )

@@ -1,5 +1,6 @@
 """The full refresh: cleaning, fare training, weather integration and weather training, in order."""
 
+import logging
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -8,19 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.concurrency import side_by_side
 from fareline.errors import MissingInput
-from fareline.jobs.cleaning import clean_trips, read_cleaned_trips
-from fareline.jobs.integration import integrate_weather, read_integrated
+from fareline.jobs.cleaning import clean_trips, read_borough_summary, read_cleaned_trips
+from fareline.jobs.integration import INSIGHTS, integrate_weather, read_integrated
 from fareline.jobs.training import train_fare_models, train_weather_model
 from fareline.models.estimators import FARE_MODELS
 from fareline.sources import schemas, storage
-from fareline.sources.sinks import load_model, read_csv_output
+from fareline.sources.sinks import load_model
 from fareline.sources.tables import literal_table
 from fareline.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 INVENTORY = schemas.schema(output=schemas.STRING, stage=schemas.INT, item_count=schemas.BIGINT)
 
 
 class _Stage(NamedTuple):
+    name: str
     run: Callable[[], DataFrame]
     outputs: list[str]
 
@@ -33,8 +37,22 @@ def refresh(
     warehouse: Warehouse,
     last_stage: int = 4,
     start_over: bool = False,
+) -> DataFrame:
+    """Clean, train, integrate and train again, continuing a run that stopped; return the inventory."""
+    run_stages(spark, trips_path, zones_path, weather_path, warehouse, last_stage, start_over)
+    return inventory(spark, warehouse)
+
+
+def run_stages(
+    spark: SparkSession,
+    trips_path: str,
+    zones_path: str,
+    weather_path: str,
+    warehouse: Warehouse,
+    last_stage: int = 4,
+    start_over: bool = False,
 ) -> list[int]:
-    """Run the stages up to ``last_stage``, continuing a run that stopped; return those that ran.
+    """Run the stages that are due, up to ``last_stage``; return their numbers.
 
     A stage is skipped only if an unfinished run over the same input locations completed it, and its
     outputs and those of all earlier stages are still whole. After a finished run, or with
@@ -42,15 +60,7 @@ def refresh(
     """
     inputs = [trips_path, zones_path, weather_path]
     storage.require_present(spark, *inputs)
-    stages = [
-        _Stage(
-            partial(clean_trips, spark, trips_path, zones_path, warehouse),
-            [warehouse.cleaned_trips, warehouse.borough_summary],
-        ),
-        _Stage(partial(train_fare_models, spark, warehouse), _fare_model_paths(warehouse)),
-        _Stage(partial(integrate_weather, spark, weather_path, warehouse), [warehouse.integrated_data]),
-        _Stage(partial(train_weather_model, spark, warehouse), [warehouse.weather_model]),
-    ]
+    stages = _stages(spark, trips_path, zones_path, weather_path, warehouse)
 
     def record(finished: int) -> None:
         storage.write_note(spark, warehouse.refresh_progress, {"inputs": inputs, "finished_stages": finished})
@@ -59,19 +69,20 @@ def refresh(
     resumes = not start_over and progress.get("inputs") == inputs and progress["finished_stages"] < len(stages)
     kept = _leading_whole_stages(spark, stages[: progress["finished_stages"]]) if resumes else 0
     record(kept)
-    due = list(range(kept + 1, min(last_stage, len(stages)) + 1))
-    for number in due:
-        stages[number - 1].run()
+    due = dict(enumerate(stages[kept:last_stage], kept + 1))
+    for number, stage in due.items():
+        log.info("Stage %d of %d: %s", number, len(stages), stage.name)
+        stage.run()
         record(number)
-    return due
+    return list(due)
 
 
 def inventory(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """What a refresh has stored: rows per table and models that load. Unfinished output counts as 0."""
 
-    def rows_of(read: Callable[..., DataFrame], *where: object) -> int:
+    def rows_of(read: Callable[[SparkSession, Warehouse], DataFrame]) -> int:
         try:
-            return read(spark, *where).count()
+            return read(spark, warehouse).count()
         except MissingInput:
             return 0
 
@@ -79,18 +90,36 @@ def inventory(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
         finished = [path for path in paths if storage.is_finished(spark, path)]
         return len(side_by_side(spark, [partial(load_model, spark, path) for path in finished]))
 
-    outputs = [
-        ("cleaned_trips", 1, rows_of(read_cleaned_trips, warehouse)),
-        ("borough_summary", 1, rows_of(read_csv_output, warehouse.borough_summary, schemas.BOROUGH_SUMMARY)),
-        ("fare_models", 2, models_at(*_fare_model_paths(warehouse))),
-        ("integrated_data", 3, rows_of(read_integrated, warehouse)),
-        ("weather_model", 4, models_at(warehouse.weather_model)),
-    ]
-    return literal_table(spark, outputs, INVENTORY)
+    counters = {
+        ("cleaned_trips", 1): partial(rows_of, read_cleaned_trips),
+        ("borough_summary", 1): partial(rows_of, read_borough_summary),
+        ("fare_models", 2): partial(models_at, *map(warehouse.fare_model, FARE_MODELS)),
+        ("integrated_data", 3): partial(rows_of, read_integrated),
+        ("weather_model", 4): partial(models_at, warehouse.weather_model),
+    }
+    counts = side_by_side(spark, counters.values())
+    return literal_table(spark, [(*output, count) for output, count in zip(counters, counts, strict=True)], INVENTORY)
 
 
-def _fare_model_paths(warehouse: Warehouse) -> list[str]:
-    return [warehouse.fare_model(name) for name in FARE_MODELS]
+def _stages(spark: SparkSession, trips: str, zones: str, weather: str, warehouse: Warehouse) -> list[_Stage]:
+    return [
+        _Stage(
+            "cleaning",
+            partial(clean_trips, spark, trips, zones, warehouse),
+            [warehouse.cleaned_trips, warehouse.borough_summary],
+        ),
+        _Stage(
+            "fare training",
+            partial(train_fare_models, spark, warehouse),
+            [warehouse.fare_model(name) for name in FARE_MODELS],
+        ),
+        _Stage(
+            "weather integration",
+            partial(integrate_weather, spark, weather, warehouse),
+            [warehouse.integrated_data, *map(warehouse.report, INSIGHTS)],
+        ),
+        _Stage("weather training", partial(train_weather_model, spark, warehouse), [warehouse.weather_model]),
+    ]
 
 
 def _leading_whole_stages(spark: SparkSession, stages: list[_Stage]) -> int:

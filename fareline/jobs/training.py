@@ -7,41 +7,68 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.concurrency import side_by_side
-from fareline.jobs.cleaning import read_cleaned_trips
+from fareline.jobs.cleaning import read_checked_zones, read_cleaned_trips
 from fareline.jobs.integration import read_integrated
 from fareline.models import experiments
+from fareline.models.diagnostics import with_predictions
 from fareline.models.estimators import FARE_MODELS, fare_learners
-from fareline.models.features import trip_model_rows, weather_model_rows
+from fareline.models.features import TRIP_FEATURES, trip_model_rows, weather_model_rows
 from fareline.operators.sampling import with_random_split, with_stable_split
-from fareline.sources.sinks import load_model, save_model
+from fareline.operators.trips import zoned_trips
+from fareline.sources.sinks import load_model, read_output, save_model, write_csv, write_table
+from fareline.sources.tables import read_trips
 from fareline.sources.warehouse import Warehouse
 
 SPLITS = {"stable": with_stable_split, "random": with_random_split}
 
 
 def train_fare_models(spark: SparkSession, warehouse: Warehouse, split: str = "stable") -> DataFrame:
-    """Cross-validate, test and save the three trip-only models; return their comparison."""
+    """Cross-validate, test and save the three trip-only models; store and return their comparison.
+
+    A model that fails to train is reported as failed, and its earlier version stays in place.
+    """
     rows = SPLITS[split](trip_model_rows(read_cleaned_trips(spark, warehouse)))
     models, report = experiments.compare_learners(rows, fare_learners())
     save_fare_models(spark, models, warehouse)
+    write_csv(report, warehouse.report("fare_models"))
     return report
 
 
 def train_weather_model(spark: SparkSession, warehouse: Warehouse, split: str = "stable") -> DataFrame:
-    """Train, test and save the weather-aware forest; return its report."""
+    """Train, test and save the weather-aware forest; store and return its report."""
     rows = SPLITS[split](weather_model_rows(read_integrated(spark, warehouse)))
     model, report = experiments.train_weather_forest(rows)
     save_model(spark, model, warehouse.weather_model)
+    write_csv(report, warehouse.report("weather_model"))
     return report
 
 
 def tune_forest(spark: SparkSession, warehouse: Warehouse, split: str = "stable") -> DataFrame:
-    """Search forest sizes and depths, and save the best forest; return the report per setting."""
-    winner, report = experiments.search_forests(SPLITS[split](trip_model_rows(read_cleaned_trips(spark, warehouse))))
-    save_model(spark, winner, warehouse.tuned_forest)
+    """Search forest sizes and depths and save the best forest; store and return the report per setting."""
+    return publish_best_forest(SPLITS[split](trip_model_rows(read_cleaned_trips(spark, warehouse))), warehouse)
+
+
+def publish_best_forest(split_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Save the winner of a forest search with the search's report, and return the report."""
+    winner, report = experiments.search_forests(split_rows)
+    save_model(split_rows.sparkSession, winner, warehouse.tuned_forest)
+    write_csv(report, warehouse.report("forest_search"))
     return report
 
 
+def score_trips(
+    spark: SparkSession, trips_path: str, zones_path: str, warehouse: Warehouse, output_path: str
+) -> DataFrame:
+    """Write new trips with the total that each saved trip-only model expects of them; return the table.
+
+    Only valid trips with all of the models' inputs, from zones that the models know, can be scored.
+    """
+    zoned = zoned_trips(read_trips(spark, trips_path), read_checked_zones(spark, zones_path))
+    scored = with_predictions(zoned.dropna(subset=TRIP_FEATURES.columns), load_fare_models(spark, warehouse))
+    write_table(scored, output_path)
+    return read_output(spark, output_path, scored.schema)
+
+
 def save_fare_models(spark: SparkSession, models: Mapping[str, PipelineModel], warehouse: Warehouse) -> None:
     """Save each trip-only model under its own name."""
     saves = [partial(save_model, spark, model, warehouse.fare_model(name)) for name, model in models.items()]

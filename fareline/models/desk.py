@@ -25,7 +25,7 @@ class Desk:
     places: DataFrame
     zone_metrics: DataFrame
     routes: DataFrame
-    weather_stats: DataFrame
+    weather_reply: str
     models: Mapping[str, PipelineModel]
 
     def triage(self, requests: DataFrame, require_arguments: bool = False) -> DataFrame:
@@ -73,15 +73,17 @@ class Desk:
             tools.ZONE_METRICS: replies.zone_figures(
                 F.col("matched_zone"), F.col("trip_count"), F.col("avg_fare")
             ),
-            tools.WEATHER_STATS: self._weather_sentence(),
+            tools.WEATHER_STATS: F.lit(self.weather_reply),
         }
         reply = F.coalesce("message", *(F.when(tools.calls(tool), text) for tool, text in answers.items()))
         return rows.select("request_id", "tool_name", "status", reply.alias("reply"))
 
-    def _weather_sentence(self) -> Column:
-        sentence = replies.weather_stats(F.col("distance_change_pct"), F.col("peak_temp_bin"))
-        known = self.weather_stats.dropna().select(sentence)
-        return F.coalesce(known.scalar(), F.lit(replies.NO_WEATHER_DATA))
+
+def weather_reply(weather_stats: DataFrame) -> str:
+    """The weather tool's answer, which is the same for every caller, from the one row of statistics."""
+    sentence = replies.weather_stats(F.col("distance_change_pct"), F.col("peak_temp_bin"))
+    known = weather_stats.dropna().select(sentence).first()
+    return known[0] if known else replies.NO_WEATHER_DATA
 
 
 def _problem(applies: Column, status: str, message: Column) -> Column:

@@ -17,9 +17,9 @@ IMPORTANCES = schema(feature=STRING, importance=DOUBLE, importance_rank=INT)
 
 
 def with_predictions(rows: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
-    """Add each model's prediction under its key, in one pass. Rows of unlearned zones are skipped."""
-    for column, model in models.items():
-        rows = model.transform(rows).select(*rows.columns, F.col("prediction").alias(column))
+    """Add ``<name>_prediction`` for each model, in one pass. Rows of unlearned zones are skipped."""
+    for name, model in models.items():
+        rows = model.transform(rows).select(*rows.columns, F.col("prediction").alias(f"{name}_prediction"))
     return rows
 
 

@@ -4,17 +4,23 @@
 to each row where it lies, without a shuffle, and so works on streams too.
 """
 
+from functools import partial, reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.concurrency import side_by_side
 from fareline.functions import replies
 from fareline.functions.formatting import signed_dollars
+from fareline.functions.measures import r_squared, rmse
 from fareline.models import estimators
-from fareline.models.features import BASIC_QUOTE_FEATURES, WEATHER_QUOTE_FEATURES
+from fareline.models.features import BASIC_QUOTE_FEATURES, LABEL, WEATHER_QUOTE_FEATURES
 from fareline.models.training import TrainingSet
 from fareline.operators import requests as tools
-from fareline.operators.routes import ROUTE
+from fareline.operators.routes import DEFAULT_MILES, ROUTE, route_distances, with_route_mean
+from fareline.operators.sampling import held_out_side, training_side
+from fareline.sources.workspace import materialize
 
 BASIC, WEATHER = "basic", "weather"
 QUOTE_FEATURES = {BASIC: BASIC_QUOTE_FEATURES, WEATHER: WEATHER_QUOTE_FEATURES}
@@ -108,3 +114,36 @@ def price_grid(routes: DataFrame, weather: PipelineModel) -> DataFrame:
         .select(*ROUTE, "hour", "is_rain", F.col("avg_distance").alias("distance"))
     )
     return with_estimate(grid, weather, "estimate", F.col("hour"), F.when(F.col("is_rain"), tools.RAIN_INCHES))
+
+
+def backtest(split_history: DataFrame) -> DataFrame:
+    """How far each quote model is from the totals of held-out trips, with and without their distance.
+
+    Models and route means are learned from the training side. ``distance_basis`` is ``stated`` where
+    the quote is told the distance driven, and ``assumed`` where it falls back as it does for most callers.
+    """
+    train, test = training_side(split_history), held_out_side(split_history)
+    fits = [partial(fit_quote_model, train, name) for name in QUOTE_FEATURES]
+    learn_routes = partial(materialize, route_distances(train), "route-distances")
+    routes, *models = side_by_side(train.sparkSession, [learn_routes, *fits])
+    assumed = F.coalesce("avg_distance", F.lit(DEFAULT_MILES))
+    distances = F.create_map(F.lit("stated"), "trip_distance", F.lit("assumed"), assumed)
+    asked = with_route_mean(test, routes).select(
+        *test.drop("trip_distance").columns, F.explode(distances).alias("distance_basis", "trip_distance")
+    )
+    actual, quoted = F.col(LABEL), F.col("prediction")
+    quotes = [
+        model.transform(quote_model_rows(asked, name)).withColumn("model", F.lit(name))
+        for name, model in zip(QUOTE_FEATURES, models, strict=True)
+    ]
+    return (
+        reduce(DataFrame.unionByName, quotes)
+        .groupBy("model", "distance_basis")
+        .agg(
+            F.count("*").alias("test_rows"),
+            F.avg(quoted - actual).alias("mean_error"),
+            F.avg(F.abs(quoted - actual)).alias("mean_abs_error"),
+            rmse(actual, quoted).alias("rmse"),
+            r_squared(actual, quoted).alias("r2"),
+        )
+    )

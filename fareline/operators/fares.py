@@ -21,6 +21,11 @@ def mean_fare_by_location(raw: DataFrame) -> DataFrame:
     return located.groupBy("pulocationid").agg(F.avg("total_amount").alias("avg_fare"))
 
 
+def mean_fare_by_borough(zoned: DataFrame) -> DataFrame:
+    """Mean total per pickup borough; unknown boroughs share one null row."""
+    return zoned.groupBy("pu_borough").agg(F.avg("total_amount").alias("avg_fare"))
+
+
 def fare_volatility(zoned: DataFrame, zones: DataFrame) -> DataFrame:
     """How far totals stray from their borough's mean, in and outside rush hour."""
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.parsing import readable_number
 from fareline.operators.places import with_location
-from fareline.operators.routes import DEFAULT_MILES, ROUTE
+from fareline.operators.routes import DEFAULT_MILES, ROUTE, with_route_mean
 from fareline.operators.zones import with_zone_name
 from fareline.sources.workspace import broadcast_if_small
 
@@ -97,7 +97,7 @@ def with_route(requests: DataFrame, places: DataFrame, routes: DataFrame) -> Dat
         .when(F.col("avg_distance").isNotNull(), "history")
         .otherwise("default")
     )
-    return located.join(broadcast_if_small(routes.select(*ROUTE, "avg_distance")), ROUTE, "left").select(
+    return with_route_mean(located, routes).select(
         *requests.columns,
         *ROUTE,
         F.coalesce(stated, "avg_distance", F.lit(DEFAULT_MILES)).alias("distance"),

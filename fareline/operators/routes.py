@@ -13,6 +13,7 @@ from fareline.operators.sampling import TEST, with_stable_split
 from fareline.operators.weather import daily_means, join_on_date
 from fareline.sources import schemas
 from fareline.sources.tables import literal_table
+from fareline.sources.workspace import broadcast_if_small
 
 ROUTE = ["pulocationid", "dolocationid"]
 
@@ -52,6 +53,11 @@ def route_distances(history: DataFrame) -> DataFrame:
     return route_totals(history).select(*ROUTE, "history_rows", mean.alias("avg_distance"))
 
 
+def with_route_mean(rows: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add ``avg_distance`` from a stored table of route distances; null for routes that it lacks."""
+    return rows.join(broadcast_if_small(routes.select(*ROUTE, "avg_distance")), ROUTE, "left")
+
+
 def distance_backtest(history: DataFrame) -> DataFrame:
     """How far the distance that quotes assume is from the distance driven on held-out trips.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.errors import InvalidInput
 from fareline.sources.workspace import materialize
 
 SEED = 42
@@ -59,7 +60,7 @@ def exact_sample(rows: DataFrame, fraction: float, seed: int = SEED) -> DataFram
     that holds it is sorted. The draws are stored first, so a retried task cannot change them.
     """
     if not 0 <= fraction <= 1:
-        raise ValueError(f"The fraction must lie between 0 and 1, not {fraction}")
+        raise InvalidInput(f"The fraction must lie between 0 and 1, not {fraction}")
     drawn = materialize(rows.withColumn("draw", F.rand(seed)), "sample-draws")
     draw = F.col("draw")
     start, width, slice_rows = 0.0, 1.0, drawn.count()

@@ -19,6 +19,8 @@ from fareline.plans import (
     weather,
     zones,
 )
+from fareline.sources.sinks import read_output, write_table
+from fareline.sources.storage import require_present
 
 TOPICS = (
     trips,
@@ -46,3 +48,13 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Run a named query over a folder of tables, and store its result as Parquet if asked to."""
+    require_present(spark, data_dir)
+    result = named_queries()[name](spark, data_dir)
+    if output_path is None:
+        return result
+    write_table(result, output_path)
+    return read_output(spark, output_path, result.schema)

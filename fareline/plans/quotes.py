@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.concurrency import side_by_side
-from fareline.jobs import quoting
+from fareline.jobs import quoting, serving
 from fareline.jobs.cleaning import publish_zone_metrics
 from fareline.jobs.integration import publish_insights, publish_integrated
 from fareline.models import quotes
@@ -14,6 +14,7 @@ from fareline.operators.insights import pair_totals
 from fareline.operators.places import place_index
 from fareline.operators.requests import model_inputs, with_route
 from fareline.operators.routes import paired_history, route_distances, weighted_history
+from fareline.operators.sampling import with_stable_split
 from fareline.operators.trips import timed_trips, with_zone, zoned_trips
 from fareline.operators.weather import pair_with_reports
 from fareline.plans.sql_views import number_sql, statement
@@ -29,6 +30,11 @@ def quote_model_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quoting.build_quote_models(spark, warehouse)
 
 
+def quote_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both quote models' error on held-out trips, when told the distance and when they must assume it."""
+    return quotes.backtest(with_stable_split(_history(DataFolder(spark, data_dir), WEATHER)))
+
+
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare requests as model inputs: both zones, the distance and its source, hour and rain."""
     return model_inputs(_routed_requests(DataFolder(spark, data_dir)))
@@ -85,14 +91,8 @@ def route_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_mixed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all that the six tools need, then store a status and a reply for every logged call."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(work_folder(spark, "desk"))
-    trips = timed_trips(data.trips)
-    preparations = [
-        partial(publish_for_quotes, data, warehouse, BASIC, WEATHER),
-        partial(publish_zone_metrics, with_zone(trips, data.zones), warehouse),
-        partial(publish_insights, pair_totals(trips, data.weather), warehouse),
-    ]
-    side_by_side(spark, preparations)
-    return quoting.answer_requests(
+    publish_for_all_tools(data, warehouse)
+    return serving.answer_requests(
         spark,
         data.path("fare_requests"),
         data.path("taxi_zones"),
@@ -102,6 +102,17 @@ def answer_mixed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_for_all_tools(data: DataFolder, warehouse: Warehouse) -> None:
+    """Store all that the six tools answer from, straight from the input tables."""
+    trips = timed_trips(data.trips)
+    steps = [
+        partial(publish_for_quotes, data, warehouse, BASIC, WEATHER),
+        partial(publish_zone_metrics, with_zone(trips, data.zones), warehouse),
+        partial(publish_insights, pair_totals(trips, data.weather), warehouse),
+    ]
+    side_by_side(data.spark, steps)
+
+
 def publish_for_quotes(data: DataFolder, warehouse: Warehouse, *models: str) -> None:
     """Save the named quote models and the route distances straight from the input tables."""
     steps = [partial(quoting.publish_quote_model, _history(data, name), name, warehouse) for name in models]

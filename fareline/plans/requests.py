@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.jobs.cleaning import publish_zone_metrics
 from fareline.jobs.intake import screen_requests
-from fareline.jobs.quoting import open_desk
+from fareline.jobs.serving import open_desk
 from fareline.operators import places, requests
 from fareline.operators.trips import timed_trips, with_zone
 from fareline.operators.zones import rush_metrics
@@ -13,7 +13,7 @@ from fareline.sources.tables import DataFolder
 from fareline.sources.warehouse import Warehouse
 from fareline.sources.workspace import work_folder
 
-FARE_TOOLS_SQL = "('predict_fare_basic', 'predict_fare_weather', 'compare_models', 'optimize_travel_time')"
+_FARE_TOOLS = "('predict_fare_basic', 'predict_fare_weather', 'compare_models', 'optimize_travel_time')"
 
 
 def validate_fare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def validate_fare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 VALIDATE_FARE_REQUESTS_SQL = statement(f"""
     SELECT request_id,
         CASE WHEN NOT coalesce(
-                tool_name IN {FARE_TOOLS_SQL} OR tool_name IN ('get_zone_metrics', 'get_weather_impact_stats'),
+                tool_name IN {_FARE_TOOLS} OR tool_name IN ('get_zone_metrics', 'get_weather_impact_stats'),
                 false
             ) THEN 'unknown_tool'
             WHEN missing <> '' THEN 'missing_argument'
@@ -36,8 +36,8 @@ VALIDATE_FARE_REQUESTS_SQL = statement(f"""
         nullif(missing, '') AS missing_arguments
     FROM (
         SELECT *, concat_ws(',',
-            if(tool_name IN {FARE_TOOLS_SQL} AND origin IS NULL, 'origin', NULL),
-            if(tool_name IN {FARE_TOOLS_SQL} AND destination IS NULL, 'destination', NULL),
+            if(tool_name IN {_FARE_TOOLS} AND origin IS NULL, 'origin', NULL),
+            if(tool_name IN {_FARE_TOOLS} AND destination IS NULL, 'destination', NULL),
             if(tool_name = 'predict_fare_weather' AND travel_hour IS NULL, 'travel_hour', NULL),
             if(tool_name = 'predict_fare_weather' AND weather IS NULL, 'weather', NULL),
             if(tool_name = 'get_zone_metrics' AND zone_name IS NULL, 'zone_name', NULL)
@@ -118,7 +118,7 @@ def request_status_without_models(spark: SparkSession, data_dir: str) -> DataFra
 
 REQUEST_STATUS_WITHOUT_MODELS_SQL = statement(f"""
     SELECT request_id,
-        CASE WHEN tool_name IN {FARE_TOOLS_SQL} THEN 'model_not_loaded'
+        CASE WHEN tool_name IN {_FARE_TOOLS} THEN 'model_not_loaded'
             WHEN tool_name = 'get_weather_impact_stats' THEN 'ok'
             WHEN tool_name = 'get_zone_metrics' THEN if(has_data, 'ok', 'no_data')
             ELSE 'tool_not_found' END AS status,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.models.quotes import BASIC
-from fareline.plans.quotes import publish_for_quotes
+from fareline.plans.quotes import publish_for_all_tools, publish_for_quotes
 from fareline.plans.sql_views import statement, time_sql
 from fareline.sources.exports import unpack_exports
 from fareline.sources.tables import DataFolder
@@ -51,7 +51,7 @@ def stream_borough_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data, output = DataFolder(spark, data_dir), work_folder(spark, "borough-stream")
     stream = boroughs.start_borough_summary(spark, data.path("taxi_trips"), data.path("taxi_zones"), output)
     stream.awaitTermination()
-    return boroughs.read_borough_summary(spark, output)
+    return boroughs.read_streamed_summary(spark, output)
 
 
 STREAM_BOROUGH_SUMMARY_SQL = statement("""
@@ -100,3 +100,13 @@ def stream_fare_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, zones, aliases = (data.path(table) for table in ("fare_requests", "taxi_zones", "zone_aliases"))
     quotes.start_fare_quotes(spark, requests, zones, warehouse, output, aliases).awaitTermination()
     return quotes.read_streamed_quotes(spark, output).drop("reply")
+
+
+def stream_tool_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls to all six tools answered as they arrive, from models and tables stored beforehand."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "reply-stream")
+    warehouse = Warehouse(work_folder(spark, "desk"))
+    publish_for_all_tools(data, warehouse)
+    requests, zones, aliases = (data.path(table) for table in ("fare_requests", "taxi_zones", "zone_aliases"))
+    quotes.start_tool_replies(spark, requests, zones, warehouse, output, aliases).awaitTermination()
+    return quotes.read_streamed_replies(spark, output)

@@ -38,9 +38,8 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh in two sittings, the trip stages first and the weather stages on resuming; list the outputs."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(work_folder(spark, "refresh"))
     inputs = [data.path(table) for table in ("taxi_trips", "taxi_zones", "daily_weather")]
-    refresh.refresh(spark, *inputs, warehouse, last_stage=2)
-    refresh.refresh(spark, *inputs, warehouse)
-    return refresh.inventory(spark, warehouse)
+    refresh.run_stages(spark, *inputs, warehouse, last_stage=2)
+    return refresh.refresh(spark, *inputs, warehouse)
 
 
 FULL_REFRESH_RUN_SQL = statement("""
@@ -57,8 +56,8 @@ def saved_fare_models_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, warehouse = split_trips(DataFolder(spark, data_dir)), Warehouse(work_folder(spark, "fare-models"))
     fitted = TrainingSet(training_side(rows), TRIP_FEATURES).fit_each(estimators.fare_learners())
     training.save_fare_models(spark, fitted, warehouse)
-    models = {f"{name}_prediction": model for name, model in training.load_fare_models(spark, warehouse).items()}
-    return diagnostics.with_predictions(held_out_side(rows), models).select("trip_id", "total_amount", *models)
+    scored = diagnostics.with_predictions(held_out_side(rows), training.load_fare_models(spark, warehouse))
+    return scored.select("trip_id", "total_amount", *(f"{name}_prediction" for name in fitted))
 
 
 def saved_weather_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +71,8 @@ def saved_weather_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the fare forest's size and depth by cross-validation; refit, test and save the winner."""
-    winner, report = experiments.search_forests(split_trips(DataFolder(spark, data_dir)))
-    save_model(spark, winner, Warehouse(work_folder(spark, "forest-search")).tuned_forest)
-    return report
+    warehouse = Warehouse(work_folder(spark, "forest-search"))
+    return training.publish_best_forest(split_trips(DataFolder(spark, data_dir)), warehouse)
 
 
 def weather_feature_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,6 +98,17 @@ AVG_FARE_BY_PICKUP_LOCATION_SQL = statement("""
 """)
 
 
+def avg_fare_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total of the valid trips per pickup borough, straight from the tables with nothing stored."""
+    data = DataFolder(spark, data_dir)
+    return fares.mean_fare_by_borough(with_zone(valid_trips(data.trips), data.zones))
+
+
+AVG_FARE_BY_BOROUGH_SQL = statement("""
+    SELECT pu_borough, avg(total_amount) AS avg_fare FROM zoned_trips GROUP BY pu_borough
+""")
+
+
 def borough_fare_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far totals stray from their borough's mean, in and outside rush hour."""
     data = DataFolder(spark, data_dir)

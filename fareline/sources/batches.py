@@ -1,6 +1,6 @@
 """Tables that are kept up to date in monthly batches."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,11 +53,11 @@ class MonthlyBatches:
         limit = before.replace(day=1) if before else date.max
         return [month for month in self._months_below(self._arrivals) if month < limit and month not in self.applied]
 
-    def commit(self, month: date, merged: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def commit(self, month: date, merged: DataFrame) -> None:
         """Apply the oldest due batch by storing the outcome of its merge."""
         if [month] != self.due()[:1]:
             raise InvalidInput(f"The batch of {month} is not the next one due")
-        write_table(merged, _folder(self._merged, month), partition_by)
+        write_table(merged, _folder(self._merged, month))
         self.applied.append(month)
 
     def arrivals(self, months: Iterable[date], columns: StructType) -> DataFrame:

@@ -116,3 +116,5 @@ WEATHER_STATS = schema(
 )
 
 ROUTE_DISTANCES = schema(pulocationid=BIGINT, dolocationid=BIGINT, history_rows=BIGINT, avg_distance=DOUBLE)
+
+REPLIES = schema(request_id=BIGINT, tool_name=STRING, status=STRING, reply=STRING)

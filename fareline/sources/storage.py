@@ -1,11 +1,14 @@
 """File metadata and small marker files, on whatever file system Spark is set up for."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from fareline.errors import MissingInput
+from fareline.errors import InvalidInput, MissingInput
 
 FINISHED_MARKER = "_SUCCESS"
 
@@ -54,6 +57,14 @@ def require_present(spark: SparkSession, *paths: str) -> None:
         raise MissingInput(f"Missing input: {', '.join(missing)}")
 
 
+def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Stop if replacing ``output`` would take one of the inputs with it."""
+    replaced = _qualified(spark, output)
+    inside = [path for path in inputs if _qualified(spark, path).startswith(replaced)]
+    if inside:
+        raise InvalidInput(f"The output {output} would replace the input {', '.join(inside)}")
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether the output at ``path`` was written to the end."""
     return exists(spark, f"{path}/{FINISHED_MARKER}")
@@ -96,6 +107,23 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder below ``parent`` for the length of a block. Only it is removed."""
+    folder = f"{parent}/fareline-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -27,7 +27,7 @@ class Warehouse:
 
     @property
     def weather_stats(self) -> str:
-        return self.insight("weather_stats")
+        return self.report("weather_stats")
 
     @property
     def weather_model(self) -> str:
@@ -49,8 +49,8 @@ class Warehouse:
     def refresh_progress(self) -> str:
         return f"{self.root}/refresh_progress.json"
 
-    def insight(self, name: str) -> str:
-        return f"{self.root}/insights/{name}"
+    def report(self, name: str) -> str:
+        return f"{self.root}/reports/{name}"
 
     def fare_model(self, name: str) -> str:
         return f"{self.root}/fare_models/{name}"

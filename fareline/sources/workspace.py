@@ -8,12 +8,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.errors import MissingInput
+from fareline.sources import storage
 from fareline.sources.sinks import read_output, write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+WORKSPACE_SETTING = "spark.fareline.workspace"
+BROADCAST_LIMIT_SETTING = "spark.fareline.broadcastLimitBytes"
 
 # Stored, compressed size. It leaves ample room for the table to grow when it is decoded.
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,14 +29,30 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not context.getCheckpointDir():
         if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+            raise MissingInput(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fareline-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A fresh location in the shared folder."""
-    return f"{shared_folder(spark)}/fareline/{label}-{uuid.uuid4().hex}"
+    workspace = spark.conf.get(WORKSPACE_SETTING, None) or f"{shared_folder(spark)}/fareline"
+    return f"{workspace}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def private_workspace(spark: SparkSession) -> Iterator[None]:
+    """Put the session's work folders into a new folder that is gone after the block.
+
+    DataFrames are lazy and may still point into work folders, so use them up within the block.
+    """
+    outer = spark.conf.get(WORKSPACE_SETTING, "")
+    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
+        spark.conf.set(WORKSPACE_SETTING, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(WORKSPACE_SETTING, outer)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -59,11 +79,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
-    """Mark ``lookup`` for broadcast if its stored size is within the limit; else it is shuffled.
+    """Mark ``lookup`` for broadcast if its stored size is within the limit.
+
+    A larger one is joined by shuffle, where adaptive execution splits the hot keys.
 
     ``bounded_by`` names a stored table that is known to be at least as large, and is measured
     instead: a table of borough means is bounded by the zone lookup, however many trips fed it.
     """
     measured = lookup if bounded_by is None else bounded_by
     size = measured._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(size) <= BROADCAST_LIMIT_BYTES else lookup
+    limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES))
+    return F.broadcast(lookup) if int(size) <= int(limit) else lookup

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fareline.jobs.cleaning import read_checked_zones
 from fareline.operators.trips import valid_trips, with_zone
-from fareline.operators.zones import require_unique_ids
 from fareline.sources.schemas import BOROUGH_SUMMARY, TRIPS, WALL_CLOCK, schema
 from fareline.sources.sinks import replace_partitions
-from fareline.sources.tables import read_if_present, read_zones
+from fareline.sources.tables import read_if_present
 from fareline.streaming.runner import UNTIL_CAUGHT_UP, Pace
 
 SUMMARY = schema(BOROUGH_SUMMARY, last_received_at=WALL_CLOCK)
@@ -18,8 +18,7 @@ def start_borough_summary(
     spark: SparkSession, trips_path: str, zones_path: str, output_path: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """After each batch of trips, upsert the boroughs that it changed into the stored summary."""
-    zones = read_zones(spark, zones_path)
-    require_unique_ids(zones)
+    zones = read_checked_zones(spark, zones_path)
     running = (
         with_zone(valid_trips(pace.watch(spark, trips_path, TRIPS)), zones)
         .groupBy("pu_borough")
@@ -38,6 +37,6 @@ def start_borough_summary(
     return pace.start(running.writeStream.outputMode("update").foreachBatch(upsert), output_path)
 
 
-def read_borough_summary(spark: SparkSession, output_path: str) -> DataFrame:
+def read_streamed_summary(spark: SparkSession, output_path: str) -> DataFrame:
     """The summary as of the last batch."""
     return read_if_present(spark, f"{output_path}/summary", SUMMARY)

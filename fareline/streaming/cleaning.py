@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareline.functions.labels import is_valid_trip
 from fareline.functions.parsing import readable_date
+from fareline.jobs.cleaning import read_checked_zones
 from fareline.jobs.intake import ACCEPTED, sorted_lines
 from fareline.operators.trips import zoned_trips
-from fareline.operators.zones import require_unique_ids
 from fareline.sources.exports import read_export_lines
 from fareline.sources.schemas import METER_RECORD, STRING, TRIPS, ZONED_TRIPS, schema
 from fareline.sources.storage import require_present
-from fareline.sources.tables import read_if_present, read_zones
+from fareline.sources.tables import read_if_present
 from fareline.streaming.runner import UNTIL_CAUGHT_UP, Pace, appending
 
 INTAKE = schema(schema(file_name=STRING, line_text=STRING, status=STRING), METER_RECORD, outcome=STRING)
@@ -22,9 +22,7 @@ def start_trip_cleaning(
     spark: SparkSession, trips_path: str, zones_path: str, output_path: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append arriving valid trips, with their times and zones, to the cleaned trip table."""
-    zones = read_zones(spark, zones_path)
-    require_unique_ids(zones)
-    cleaned = zoned_trips(pace.watch(spark, trips_path, TRIPS), zones)
+    cleaned = zoned_trips(pace.watch(spark, trips_path, TRIPS), read_checked_zones(spark, zones_path))
     return pace.start(appending(cleaned, f"{output_path}/cleaned_trips"), output_path)
 
 

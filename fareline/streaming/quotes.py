@@ -1,13 +1,20 @@
-"""Quoting basic fares as the requests arrive. The job keeps no state."""
+"""Answering tool calls as they arrive. Neither job keeps any state.
+
+Both take the models and tables as they are at the start, so rebuilding those does not disturb a
+running stream; restart it to pick up the new ones.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.jobs.quoting import read_route_distances
+from fareline.jobs.serving import open_desk
 from fareline.models.quotes import BASIC, basic_quotes
 from fareline.operators.places import place_index
 from fareline.operators.requests import with_route
-from fareline.sources.schemas import BIGINT, DOUBLE, REQUESTS, STRING, schema
+from fareline.sources.schemas import BIGINT, DOUBLE, REPLIES, REQUESTS, STRING, schema
 from fareline.sources.sinks import load_model
 from fareline.sources.tables import read_aliases, read_if_present, read_zones
 from fareline.sources.warehouse import Warehouse
@@ -28,10 +35,7 @@ def start_fare_quotes(
     aliases_path: str | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Append a quote for each arriving basic request, from the saved model and route distances.
-
-    Both are taken as they are at the start, so rebuilding them does not disturb a running stream.
-    """
+    """Append a quote for each arriving basic request, from the saved model and route distances."""
     model = load_model(spark, warehouse.quote_model(BASIC))
     routes = materialize(read_route_distances(spark, warehouse), "route-distances")
     places = place_index(read_zones(spark, zones_path), read_aliases(spark, aliases_path))
@@ -42,3 +46,28 @@ def start_fare_quotes(
 def read_streamed_quotes(spark: SparkSession, output_path: str) -> DataFrame:
     """The quotes given so far."""
     return read_if_present(spark, f"{output_path}/quotes", QUOTES)
+
+
+def start_tool_replies(
+    spark: SparkSession,
+    requests_path: str,
+    zones_path: str,
+    warehouse: Warehouse,
+    output_path: str,
+    aliases_path: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Append a status and a reply for each arriving call to any of the six tools."""
+    desk = open_desk(read_zones(spark, zones_path), read_aliases(spark, aliases_path), warehouse)
+    desk = replace(
+        desk,
+        zone_metrics=materialize(desk.zone_metrics, "zone-metrics"),
+        routes=materialize(desk.routes, "route-distances"),
+    )
+    answers = desk.answer(pace.watch(spark, requests_path, REQUESTS))
+    return pace.start(appending(answers, f"{output_path}/replies"), output_path)
+
+
+def read_streamed_replies(spark: SparkSession, output_path: str) -> DataFrame:
+    """The replies given so far."""
+    return read_if_present(spark, f"{output_path}/replies", REPLIES)

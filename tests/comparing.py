@@ -5,8 +5,11 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from fareline.plans.sql_views import statement
+
 TABLES = ("taxi_trips", "taxi_zones", "zone_aliases", "daily_weather", "fare_requests", "trip_csv_lines")
 
 SPARK_TYPES = {
@@ -31,8 +34,19 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    return open_tables(data_dir).sql(sql).fetchall()
+def sql_rows(data_dir: str, select: str) -> list[tuple]:
+    """The rows of a statement over the input tables and the shared views."""
+    return open_tables(data_dir).execute(statement(select)).fetchall()
+
+
+def sql_frame(data_dir: str, select: str) -> pd.DataFrame:
+    """The same as a pandas frame."""
+    return open_tables(data_dir).execute(statement(select)).df()
+
+
+def frame_of(result: DataFrame) -> pd.DataFrame:
+    """A Spark result as a pandas frame."""
+    return result.toArrow().to_pandas()
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
