@@ -1,9 +1,16 @@
-"""Numbers as they appear in replies."""
+"""Numbers and sentences as they appear in replies."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def filled(template: str, *values: Column) -> Column:
+    """The template with each ``{}`` replaced by the next value; it is split here, not for every row."""
+    first, *rest = template.split("{}")
+    parts = [part for value, text in zip(values, rest, strict=True) for part in (value.cast("string"), F.lit(text))]
+    return F.concat(F.lit(first), *parts)
+
+
 def fixed(number: Column, decimals: int) -> Column:
     """A double with a fixed number of decimals and no grouping, digit for digit as C's ``%.nf``."""
     return F.call_function("format_number", number, F.lit("0." + "0" * decimals))

@@ -1,9 +1,11 @@
 """Strict readers for raw text. Unreadable text gives null and never fails a job.
 
-Each takes the name of a text column. Nearly every query uses them, so they are written as SQL
+The readers take the name of a text column. Nearly every query uses them, so they are written as SQL
 expressions, which reach the JVM in one call instead of one per operator.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ WHITE_SPACE = (
 )
 
 
+def finite(number: Column) -> Column:
+    """The number, or null if it is infinite or NaN, which Spark would rank above every amount."""
+    return F.when(F.abs(number) < math.inf, number)
+
+
 def readable_number(text: str) -> Column:
     """A finite decimal number with optional sign, point and exponent; spaces around it are ignored."""
     number = f"try_cast({text} AS DOUBLE)"

@@ -1,0 +1,13 @@
+"""Steering how often Spark evaluates an expression."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a column that later filters read instead of working it out again.
+
+    Spark pushes a filter down by copying the expressions behind it, which doubles the cost of
+    parsing. It does not push filters through a generator, and this one yields exactly one row.
+    """
+    return F.explode(F.array(value))

@@ -5,56 +5,61 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fareline.functions.formatting import dollars, fixed, signed_dollars
+from fareline.functions.formatting import dollars, filled, fixed, signed_dollars
 
 # The reply formats that callers of the tools rely on.
-BASIC_FARE = "GBT Estimate: %s (%s miles)"
-WEATHER_FARE = "Weather Adjusted Fare: %s"
-ZONE_FIGURES = "📊 %s: %s rush-hour trips, Avg Fare %s"
-NO_ZONE_DATA = "No data for %s (ID: %s)"
-WEATHER_STATS = "Rain %s trip distance by %s%%. Demand peaks at %sF."
-COMPARISON = "Clear (GBT): %s | Rain (RF): %s | Impact: %s"
-HOURLY_PRICE = "%s:00 -> %s"
-TOOL_ERROR = "Tool Error: %s"
+BASIC_FARE = "GBT Estimate: {} ({} miles)"
+WEATHER_FARE = "Weather Adjusted Fare: {}"
+ZONE_FIGURES = "📊 {}: {} rush-hour trips, Avg Fare {}"
+NO_ZONE_DATA = "No data for {} (ID: {})"
+WEATHER_STATS = "Rain {} trip distance by {}%. Demand peaks at {}F."
+COMPARISON = "Clear (GBT): {} | Rain (RF): {} | Impact: {}"
+HOURLY_PRICE = "{}:00 -> {}"
+TOOL_ERROR = "Tool Error: {}"
 TOOL_NOT_FOUND = "Tool not found"
 
-MODEL_NOT_LOADED = TOOL_ERROR % "Model not loaded"
-MISSING_ARGUMENTS = TOOL_ERROR % "Missing arguments: %s"
+MODEL_NOT_LOADED = TOOL_ERROR.format("Model not loaded")
+MISSING_ARGUMENTS = TOOL_ERROR.format("Missing arguments: {}")
 NO_WEATHER_DATA = "No data on the impact of weather"
 
 
+def missing_arguments(names: Column) -> Column:
+    """The answer to a call that lacks required arguments."""
+    return filled(MISSING_ARGUMENTS, names)
+
+
 def basic_fare(estimate: Column, distance: Column) -> Column:
     """The answer to a request for a basic fare."""
-    return F.format_string(BASIC_FARE, dollars(estimate), fixed(distance, 1))
+    return filled(BASIC_FARE, dollars(estimate), fixed(distance, 1))
 
 
 def weather_fare(estimate: Column) -> Column:
     """The answer to a request for a fare in some weather."""
-    return F.format_string(WEATHER_FARE, dollars(estimate))
+    return filled(WEATHER_FARE, dollars(estimate))
 
 
 def zone_figures(zone: Column, trips: Column, avg_fare: Column) -> Column:
     """A zone's rush-hour figures."""
-    return F.format_string(ZONE_FIGURES, zone, trips, F.coalesce(dollars(avg_fare), F.lit("unknown")))
+    return filled(ZONE_FIGURES, zone, trips, F.coalesce(dollars(avg_fare), F.lit("unknown")))
 
 
 def no_zone_data(zone: Column, location: Column) -> Column:
     """The answer for a zone without rush-hour trips."""
-    return F.format_string(NO_ZONE_DATA, F.coalesce(zone, F.lit("an unnamed zone")), location)
+    return filled(NO_ZONE_DATA, F.coalesce(zone, F.lit("an unnamed zone")), location)
 
 
 def weather_stats(distance_change_pct: Column, peak_band: Column) -> Column:
     """The weather statistics as a sentence."""
     direction = F.when(distance_change_pct < 0, "decreases").otherwise("increases")
-    return F.format_string(WEATHER_STATS, direction, fixed(F.abs(distance_change_pct), 1), peak_band)
+    return filled(WEATHER_STATS, direction, fixed(F.abs(distance_change_pct), 1), peak_band)
 
 
 def comparison(clear: Column, rain: Column) -> Column:
     """Both models' prices and their difference."""
-    return F.format_string(COMPARISON, dollars(clear), dollars(rain), signed_dollars(rain - clear))
+    return filled(COMPARISON, dollars(clear), dollars(rain), signed_dollars(rain - clear))
 
 
 def hourly_prices(prices: Mapping[int, Column]) -> Column:
     """The price at each candidate hour."""
-    offers = [F.format_string(HOURLY_PRICE, F.lit(hour), dollars(price)) for hour, price in prices.items()]
+    offers = [filled(HOURLY_PRICE, F.lit(hour), dollars(price)) for hour, price in prices.items()]
     return F.concat_ws(" | ", *offers)

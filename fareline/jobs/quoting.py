@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.concurrency import side_by_side
 from fareline.jobs.integration import read_integrated
-from fareline.models.quotes import QUOTE_FEATURES, WEATHER, fit_quote_model, price_grid, quote_model_rows
+from fareline.models.quote_training import QUOTE_FEATURES, fit_quote_model, quote_model_rows
+from fareline.models.quotes import WEATHER, price_grid
 from fareline.models.training import score
 from fareline.operators.routes import paired_history, route_distances
 from fareline.operators.sampling import exact_sample

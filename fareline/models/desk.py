@@ -2,18 +2,26 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions import replies
-from fareline.models.quotes import BASIC, WEATHER, with_estimate
+from fareline.models import quotes
+from fareline.models.quotes import BASIC, WEATHER
 from fareline.operators import requests as tools
+from fareline.sources.schemas import REPLIES
 
-TOOLS_NEEDING = {
-    BASIC: (tools.BASIC_FARE, tools.COMPARE_MODELS),
-    WEATHER: (tools.WEATHER_FARE, tools.COMPARE_MODELS, tools.TRAVEL_TIME),
+OK = "ok"
+
+# For each fare tool, the function that prices its calls and the models which that takes.
+PRICING = {
+    tools.BASIC_FARE: (quotes.basic_quotes, [BASIC]),
+    tools.WEATHER_FARE: (quotes.weather_quotes, [WEATHER]),
+    tools.COMPARE_MODELS: (quotes.rain_comparisons, [BASIC, WEATHER]),
+    tools.TRAVEL_TIME: (quotes.hourly_quotes, [WEATHER]),
 }
 
 
@@ -33,50 +41,53 @@ class Desk:
 
         Missing arguments fall back on defaults, unless ``require_arguments`` rejects such calls.
         """
-        unserved = [tool for name, needing in TOOLS_NEEDING.items() if name not in self.models for tool in needing]
-        missing = tools.missing_arguments()
-        problems = [
-            _problem(tools.calls_unknown_tool(), "tool_not_found", F.lit(replies.TOOL_NOT_FOUND)),
-            _problem(
-                missing.isNotNull() & F.lit(require_arguments),
-                "missing_argument",
-                F.format_string(replies.MISSING_ARGUMENTS, missing),
-            ),
-            _problem(tools.calls(*unserved), "model_not_loaded", F.lit(replies.MODEL_NOT_LOADED)),
-            _problem(
-                tools.calls(tools.ZONE_METRICS) & ~F.col("has_data"),
-                "no_data",
-                replies.no_zone_data(F.col("matched_zone"), F.col("locationid")),
-            ),
-        ]
+        no_data = _problem(
+            tools.calls(tools.ZONE_METRICS) & ~F.col("has_data"),
+            "no_data",
+            replies.no_zone_data(F.col("matched_zone"), F.col("locationid")),
+        )
         return (
             tools.with_zone_metrics(requests, self.places, self.zones, self.zone_metrics)
-            .withColumn("problem", F.coalesce(*problems))
-            .withColumns({"status": F.coalesce("problem.status", F.lit("ok")), "message": F.col("problem.message")})
+            .withColumn("problem", F.coalesce(self._refusal(require_arguments), no_data))
+            .withColumns({"status": F.coalesce("problem.status", F.lit(OK)), "message": F.col("problem.message")})
             .drop("problem")
         )
 
     def answer(self, requests: DataFrame, require_arguments: bool = True) -> DataFrame:
-        """One row per call with its ``status`` and ``reply``, from a single pass over the calls."""
-        rows = tools.with_route(self.triage(requests, require_arguments), self.places, self.routes)
-        basic, weather = self.models.get(BASIC), self.models.get(WEATHER)
-        first_hour, rain = tools.quoted_hours()[0], tools.quoted_rain()
-        rows = with_estimate(rows, basic, "basic_estimate", first_hour, rain)
-        rows = with_estimate(rows, weather, "weather_estimate", first_hour, rain)
-        for hour in tools.CANDIDATE_HOURS:
-            rows = with_estimate(rows, weather, f"at_{hour}", F.lit(hour), rain)
-        answers = {
-            tools.BASIC_FARE: replies.basic_fare(F.col("basic_estimate"), F.col("distance")),
-            tools.WEATHER_FARE: replies.weather_fare(F.col("weather_estimate")),
-            tools.COMPARE_MODELS: replies.comparison(F.col("basic_estimate"), F.col("weather_estimate")),
-            tools.TRAVEL_TIME: replies.hourly_prices({h: F.col(f"at_{h}") for h in tools.CANDIDATE_HOURS}),
-            tools.ZONE_METRICS: replies.zone_figures(
-                F.col("matched_zone"), F.col("trip_count"), F.col("avg_fare")
-            ),
-            tools.WEATHER_STATS: F.lit(self.weather_reply),
-        }
-        reply = F.coalesce("message", *(F.when(tools.calls(tool), text) for tool, text in answers.items()))
-        return rows.select("request_id", "tool_name", "status", reply.alias("reply"))
+        """One row per call with its ``status`` and ``reply``. Nothing is shuffled, so this works on streams.
+
+        Each fare tool picks out its own calls. Reading the requests again for that costs far less
+        than taking every call past every model.
+        """
+        is_priced = tools.calls(*PRICING) & self._refusal(require_arguments).isNull()
+        routed = tools.with_route(requests.where(is_priced), self.places, self.routes)
+        parts = [self._priced(routed, tool) for tool in PRICING if self._can_price(tool)]
+        parts.append(self._looked_up(requests.where(~is_priced), require_arguments))
+        return reduce(DataFrame.unionByName, (part.select(*REPLIES.names) for part in parts))
+
+    def _can_price(self, tool: str) -> bool:
+        _, needed = PRICING[tool]
+        return all(name in self.models for name in needed)
+
+    def _priced(self, routed: DataFrame, tool: str) -> DataFrame:
+        price, needed = PRICING[tool]
+        priced = price(routed, *(self.models[name] for name in needed))
+        return priced.withColumns({"tool_name": F.lit(tool), "status": F.lit(OK)})
+
+    def _looked_up(self, requests: DataFrame, require_arguments: bool) -> DataFrame:
+        figures = replies.zone_figures(F.col("matched_zone"), F.col("trip_count"), F.col("avg_fare"))
+        found = F.when(tools.calls(tools.ZONE_METRICS), figures).otherwise(self.weather_reply)
+        return self.triage(requests, require_arguments).withColumn("reply", F.coalesce("message", found))
+
+    def _refusal(self, require_arguments: bool) -> Column:
+        """Why a call is turned away before anything is looked up; null if it is not."""
+        unserved = [tool for tool in PRICING if not self._can_price(tool)]
+        reasons = [_problem(tools.calls_unknown_tool(), "tool_not_found", F.lit(replies.TOOL_NOT_FOUND))]
+        if require_arguments:
+            missing = tools.missing_arguments()
+            reasons.append(_problem(missing.isNotNull(), "missing_argument", replies.missing_arguments(missing)))
+        reasons.append(_problem(tools.calls(*unserved), "model_not_loaded", F.lit(replies.MODEL_NOT_LOADED)))
+        return F.coalesce(*reasons)
 
 
 def weather_reply(weather_stats: DataFrame) -> str:

@@ -4,103 +4,80 @@
 to each row where it lies, without a shuffle, and so works on streams too.
 """
 
-from functools import partial, reduce
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.concurrency import side_by_side
 from fareline.functions import replies
 from fareline.functions.formatting import signed_dollars
-from fareline.functions.measures import r_squared, rmse
-from fareline.models import estimators
-from fareline.models.features import BASIC_QUOTE_FEATURES, LABEL, WEATHER_QUOTE_FEATURES
-from fareline.models.training import TrainingSet
 from fareline.operators import requests as tools
-from fareline.operators.routes import DEFAULT_MILES, ROUTE, route_distances, with_route_mean
-from fareline.operators.sampling import held_out_side, training_side
-from fareline.sources.workspace import materialize
+from fareline.operators.routes import ROUTE
 
 BASIC, WEATHER = "basic", "weather"
-QUOTE_FEATURES = {BASIC: BASIC_QUOTE_FEATURES, WEATHER: WEATHER_QUOTE_FEATURES}
-_LEARNERS = {BASIC: estimators.basic_quote_trees, WEATHER: estimators.weather_quote_forest}
-
+QUOTE_MODELS = (BASIC, WEATHER)
 
-def quote_model_rows(history: DataFrame, name: str) -> DataFrame:
-    """All of the history as the basic or the weather quote model sees it: unknown inputs are 0."""
-    return history.fillna(0, subset=QUOTE_FEATURES[name].columns)
+_PRICE_AT = {hour: f"price_at_{hour}" for hour in tools.CANDIDATE_HOURS}
 
 
-def fit_quote_model(history: DataFrame, name: str) -> PipelineModel:
-    """Fit the basic or the weather quote model."""
-    return TrainingSet(quote_model_rows(history, name), QUOTE_FEATURES[name]).fit(_LEARNERS[name]())
+def with_estimate(routed: DataFrame, model: PipelineModel, name: str, **assumed: Column | float) -> DataFrame:
+    """Add the column ``name``: the price of each row's route and distance.
 
-
-def with_estimate(
-    routed: DataFrame, model: PipelineModel | None, name: str, hour: Column, prcp: Column
-) -> DataFrame:
-    """Add the column ``name``: the price of each row's route and distance; null without a model."""
-    if model is None:
-        return routed.withColumn(name, F.lit(None).cast("double"))
-    scenario = routed.select(
-        F.struct("*").alias("asked"),
-        *ROUTE,
-        F.col("distance").alias("trip_distance"),
-        hour.alias("hour"),
-        F.lit(tools.QUOTE_WEEKDAY).alias("day_of_week"),
-        F.coalesce(prcp, F.lit(0.0)).alias("prcp"),
-    )
-    return model.transform(scenario).select("asked.*", F.col("prediction").alias(name))
+    ``assumed`` supplies the ``hour`` and, for the weather model, the ``prcp`` if the rows have none.
+    """
+    inputs = {"trip_distance": F.col("distance"), "day_of_week": tools.QUOTE_WEEKDAY, **assumed}
+    asked = routed.withColumns({column: F.lit(value) for column, value in inputs.items()})
+    return model.transform(asked).select(*routed.columns, F.col("prediction").alias(name))
 
 
 def basic_quotes(routed: DataFrame, basic: PipelineModel) -> DataFrame:
     """The estimate and reply for each request for a basic fare."""
-    asked = routed.where(tools.calls(tools.BASIC_FARE))
-    reply = replies.basic_fare(F.col("estimate"), F.col("distance"))
-    priced = with_estimate(asked, basic, "estimate", F.lit(tools.DEFAULT_HOUR), F.lit(None))
-    return priced.select("request_id", *ROUTE, "distance", "estimate", reply.alias("reply"))
+    priced = with_estimate(_rides(routed, tools.BASIC_FARE), basic, "estimate", hour=tools.DEFAULT_HOUR)
+    return priced.withColumn("reply", replies.basic_fare(F.col("estimate"), F.col("distance")))
 
 
 def weather_quotes(routed: DataFrame, weather: PipelineModel) -> DataFrame:
     """The estimate and reply for each request for a fare at a given hour and weather."""
-    asked = tools.model_inputs(routed.where(tools.calls(tools.WEATHER_FARE)))
-    reply = replies.weather_fare(F.col("estimate"))
-    priced = with_estimate(asked, weather, "estimate", F.col("hour"), F.col("prcp"))
-    return priced.select("request_id", *ROUTE, "distance", "hour", "prcp", "estimate", reply.alias("reply"))
+    asked = _rides(routed, tools.WEATHER_FARE, tools.wanted_hour().alias("hour"), tools.quoted_rain().alias("prcp"))
+    return with_estimate(asked, weather, "estimate").withColumn("reply", replies.weather_fare(F.col("estimate")))
 
 
 def rain_comparisons(routed: DataFrame, basic: PipelineModel, weather: PipelineModel) -> DataFrame:
     """Each comparison request priced by the basic model, and by the weather model in rain and dry.
 
-    ``impact`` is what the caller is told, and mixes rain with the gap between two models.
+    ``impact`` is what the reply tells the caller, and mixes rain with the gap between two models.
     ``rain_effect`` asks one model twice, and so is the effect of rain alone.
     """
-    hour = F.lit(tools.COMPARISON_HOUR)
-    priced = routed.where(tools.calls(tools.COMPARE_MODELS)).select("request_id", *ROUTE, "distance")
-    priced = with_estimate(priced, basic, "basic_estimate", hour, F.lit(None))
-    priced = with_estimate(priced, weather, "rain_estimate", hour, F.lit(tools.RAIN_INCHES))
-    priced = with_estimate(priced, weather, "dry_estimate", hour, F.lit(0.0))
-    impact = F.col("rain_estimate") - F.col("basic_estimate")
+    hour = tools.COMPARISON_HOUR
+    priced = with_estimate(_rides(routed, tools.COMPARE_MODELS), basic, "basic_estimate", hour=hour)
+    priced = with_estimate(priced, weather, "rain_estimate", hour=hour, prcp=tools.RAIN_INCHES)
+    priced = with_estimate(priced, weather, "dry_estimate", hour=hour, prcp=0.0)
+    plain, in_rain = F.col("basic_estimate"), F.col("rain_estimate")
     return priced.withColumns(
         {
-            "impact": impact,
-            "rain_effect": F.col("rain_estimate") - F.col("dry_estimate"),
-            "impact_text": signed_dollars(impact),
+            "impact": in_rain - plain,
+            "rain_effect": in_rain - F.col("dry_estimate"),
+            "impact_text": signed_dollars(in_rain - plain),
+            "reply": replies.comparison(plain, in_rain),
         }
     )
 
 
+def hourly_quotes(routed: DataFrame, weather: PipelineModel) -> DataFrame:
+    """Each travel-time request with a ``price_at_<hour>`` for every candidate hour, and its reply."""
+    priced = _rides(routed, tools.TRAVEL_TIME)
+    for hour, price in _PRICE_AT.items():
+        priced = with_estimate(priced, weather, price, hour=hour, prcp=0.0)
+    return priced.withColumn("reply", replies.hourly_prices({hour: F.col(price) for hour, price in _PRICE_AT.items()}))
+
+
 def cheapest_hours(routed: DataFrame, weather: PipelineModel) -> DataFrame:
-    """Each travel-time request priced at every candidate hour, with the cheapest marked, ties too."""
-    priced = routed.where(tools.calls(tools.TRAVEL_TIME))
-    prices = {hour: f"at_{hour}" for hour in tools.CANDIDATE_HOURS}
-    for hour, price in prices.items():
-        priced = with_estimate(priced, weather, price, F.lit(hour), F.lit(0.0))
-    offers = [F.struct(F.lit(hour).alias("hour"), F.col(price).alias("estimate")) for hour, price in prices.items()]
-    is_cheapest = F.col("estimate") == F.least(*prices.values())
-    return priced.select("*", F.inline(F.array(*offers))).select(
-        "request_id", "hour", *ROUTE, "distance", "estimate", is_cheapest.alias("is_cheapest")
+    """One row per travel-time request and candidate hour, with the cheapest marked, ties too."""
+    offers = [F.struct(F.lit(hour).alias("hour"), F.col(price).alias("estimate")) for hour, price in _PRICE_AT.items()]
+    is_cheapest = F.col("estimate") == F.least(*_PRICE_AT.values())
+    return (
+        hourly_quotes(routed, weather)
+        .select("*", F.inline(F.array(*offers)))
+        .select("request_id", "hour", *ROUTE, "distance", "estimate", is_cheapest.alias("is_cheapest"))
     )
 
 
@@ -113,37 +90,8 @@ def price_grid(routes: DataFrame, weather: PipelineModel) -> DataFrame:
         .withColumn("is_rain", F.explode(F.lit([False, True])))
         .select(*ROUTE, "hour", "is_rain", F.col("avg_distance").alias("distance"))
     )
-    return with_estimate(grid, weather, "estimate", F.col("hour"), F.when(F.col("is_rain"), tools.RAIN_INCHES))
-
+    return with_estimate(grid, weather, "estimate", prcp=F.when(F.col("is_rain"), tools.RAIN_INCHES).otherwise(0.0))
 
-def backtest(split_history: DataFrame) -> DataFrame:
-    """How far each quote model is from the totals of held-out trips, with and without their distance.
 
-    Models and route means are learned from the training side. ``distance_basis`` is ``stated`` where
-    the quote is told the distance driven, and ``assumed`` where it falls back as it does for most callers.
-    """
-    train, test = training_side(split_history), held_out_side(split_history)
-    fits = [partial(fit_quote_model, train, name) for name in QUOTE_FEATURES]
-    learn_routes = partial(materialize, route_distances(train), "route-distances")
-    routes, *models = side_by_side(train.sparkSession, [learn_routes, *fits])
-    assumed = F.coalesce("avg_distance", F.lit(DEFAULT_MILES))
-    distances = F.create_map(F.lit("stated"), "trip_distance", F.lit("assumed"), assumed)
-    asked = with_route_mean(test, routes).select(
-        *test.drop("trip_distance").columns, F.explode(distances).alias("distance_basis", "trip_distance")
-    )
-    actual, quoted = F.col(LABEL), F.col("prediction")
-    quotes = [
-        model.transform(quote_model_rows(asked, name)).withColumn("model", F.lit(name))
-        for name, model in zip(QUOTE_FEATURES, models, strict=True)
-    ]
-    return (
-        reduce(DataFrame.unionByName, quotes)
-        .groupBy("model", "distance_basis")
-        .agg(
-            F.count("*").alias("test_rows"),
-            F.avg(quoted - actual).alias("mean_error"),
-            F.avg(F.abs(quoted - actual)).alias("mean_abs_error"),
-            rmse(actual, quoted).alias("rmse"),
-            r_squared(actual, quoted).alias("r2"),
-        )
-    )
+def _rides(routed: DataFrame, tool: str, *more: Column) -> DataFrame:
+    return routed.where(tools.calls(tool)).select("request_id", *ROUTE, "distance", *more)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
 
 from fareline.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN, readable_integer, readable_number
+from fareline.functions.planning import computed_once
 from fareline.sources.schemas import METER_RECORD
 
 OK, HEADER, BLANK, FIELD_COUNT, BAD_NUMBER = "ok", "header", "blank", "field_count", "bad_number"
@@ -36,8 +37,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     fields = [f"if(status = '{OK}', {value}, NULL) AS {name}" for name, value in typed.items()]
     return (
-        lines.withColumn("fields", _once(F.when(well_formed, _fields(text))))
-        .withColumn("status", _once(status))
+        lines.withColumn("fields", computed_once(F.when(well_formed, _fields(text))))
+        .withColumn("status", computed_once(status))
         .selectExpr(*lines.columns, "status", *fields)
     )
 
@@ -84,7 +85,7 @@ def column_types(lines: DataFrame) -> DataFrame:
     values = F.array(*(F.col("fields")[name] for name in METER_RECORD.names))
     counts = (
         lines.where(~_is_header(text) & _has_all_fields(text))
-        .select(_once(_fields(text)).alias("fields"))
+        .select(computed_once(_fields(text)).alias("fields"))
         .select(F.posexplode(values).alias("index", "value"))
         .select("index", kind.alias("kind"))
         .groupBy("index")
@@ -105,11 +106,6 @@ def column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _once(value: Column) -> Column:
-    # Filters are not pushed through a generator, so none gets its own copy of the costly expression.
-    return F.explode(F.array(value))
-
-
 def _fields(text: Column) -> Column:
     return F.from_csv(text, ", ".join(f"{name} string" for name in METER_RECORD.names), {"escape": '"'})
 

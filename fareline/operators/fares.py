@@ -9,7 +9,7 @@ from fareline.operators.trips import join_boroughs, with_fare_deviation
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A quantile's position is off by at most the size of its group divided by this.
-QUANTILE_ACCURACY = 5000
+QUANTILE_ACCURACY = 2000
 
 # Buckets of trip ids per place on a top list; more buckets give a tighter cut-off.
 BUCKETS_PER_PLACE = 16

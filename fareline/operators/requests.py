@@ -65,10 +65,15 @@ def validate(requests: DataFrame) -> DataFrame:
     return requests.withColumn("missing_arguments", missing_arguments()).withColumn("status", status)
 
 
+def wanted_hour() -> Column:
+    """The hour that a call asks for, unchecked, or the default."""
+    return F.coalesce("travel_hour", F.lit(DEFAULT_HOUR))
+
+
 def quoted_hours() -> Column:
     """The hours of day at which a call is priced."""
     return (
-        F.when(calls(WEATHER_FARE), F.array(F.coalesce("travel_hour", F.lit(DEFAULT_HOUR))))
+        F.when(calls(WEATHER_FARE), F.array(wanted_hour()))
         .when(calls(COMPARE_MODELS), F.lit([COMPARISON_HOUR]))
         .when(calls(TRAVEL_TIME), F.lit(list(CANDIDATE_HOURS)))
         .otherwise(F.lit([DEFAULT_HOUR]))

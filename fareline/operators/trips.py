@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fareline.functions.labels import is_valid_trip, month_of, time_bin
 from fareline.functions.measures import SECONDS_PER_HOUR
 from fareline.functions.parsing import is_readable_time, readable_date, readable_hour, readable_seconds, readable_time
+from fareline.functions.planning import computed_once
 from fareline.sources.workspace import broadcast_if_small
 
 LONGEST_PLAUSIBLE_TRIP_SECONDS = 3 * SECONDS_PER_HOUR
@@ -36,8 +37,7 @@ def timed_trips(raw: DataFrame) -> DataFrame:
 def with_duration(trips: DataFrame) -> DataFrame:
     """The trips that took a plausible time, with that time as ``seconds``."""
     seconds = readable_seconds("lpep_dropoff_datetime") - readable_seconds("lpep_pickup_datetime")
-    # Filters are not pushed through a generator, so the two times are parsed only once.
-    measured = trips.withColumn("seconds", F.explode(F.array(seconds)))
+    measured = trips.withColumn("seconds", computed_once(seconds))
     return measured.where(F.col("seconds").between(1, LONGEST_PLAUSIBLE_TRIP_SECONDS))
 
 

@@ -9,6 +9,7 @@ from fareline.jobs import quoting, serving
 from fareline.jobs.cleaning import publish_zone_metrics
 from fareline.jobs.integration import publish_insights, publish_integrated
 from fareline.models import quotes
+from fareline.models.quote_training import backtest, fit_quote_model
 from fareline.models.quotes import BASIC, WEATHER
 from fareline.operators.insights import pair_totals
 from fareline.operators.places import place_index
@@ -32,7 +33,7 @@ def quote_model_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both quote models' error on held-out trips, when told the distance and when they must assume it."""
-    return quotes.backtest(with_stable_split(_history(DataFolder(spark, data_dir), WEATHER)))
+    return backtest(with_stable_split(_history(DataFolder(spark, data_dir), WEATHER)))
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def quote_weather_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_rain_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comparison request priced by the basic model, and by the weather model in rain and dry."""
-    return quotes.rain_comparisons(*_requests_and_models(spark, data_dir, BASIC, WEATHER))
+    return quotes.rain_comparisons(*_requests_and_models(spark, data_dir, BASIC, WEATHER)).drop("reply")
 
 
 def cheapest_travel_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,5 +134,5 @@ def _routed_requests(data: DataFolder) -> DataFrame:
 
 def _requests_and_models(spark: SparkSession, data_dir: str, *models: str) -> list:
     data = DataFolder(spark, data_dir)
-    fits = [partial(quotes.fit_quote_model, _history(data, name), name) for name in models]
+    fits = [partial(fit_quote_model, _history(data, name), name) for name in models]
     return side_by_side(spark, [partial(_routed_requests, data), *fits])

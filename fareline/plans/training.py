@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fareline.jobs import refresh, training
 from fareline.jobs.cleaning import clean_trips
 from fareline.jobs.integration import publish_integrated
-from fareline.models import diagnostics, estimators, experiments
+from fareline.models import diagnostics, estimators, experiments, tariff
 from fareline.models.features import TRIP_FEATURES, WEATHER_FEATURES
 from fareline.models.training import TrainingSet
 from fareline.operators.sampling import held_out_side, training_side
@@ -88,8 +88,7 @@ def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_fare_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's price per mile, passenger, hour and weekday, and each zone's premium."""
-    examples = TrainingSet(training_side(split_trips(DataFolder(spark, data_dir))), TRIP_FEATURES)
-    return diagnostics.coefficients(spark, examples.fit(estimators.linear()), TRIP_FEATURES)
+    return tariff.linear_coefficients(training_side(split_trips(DataFolder(spark, data_dir))), TRIP_FEATURES)
 
 
 def fare_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

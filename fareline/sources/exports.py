@@ -1,6 +1,6 @@
 """Raw CSV trip exports as files of text lines."""
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -25,11 +25,14 @@ def read_export_lines(reader: DataFrameReader | DataStreamReader, folder: str) -
     Pass ``spark.read`` for the files that are there and ``spark.readStream`` to watch for more.
     Reading by line keeps the files splittable and an unclosed quote away from the next line.
     """
+    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     # The path is a URI, and the folder name in it was escaped once more when it was written.
-    escaped = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+$", 1)
-    unpacked = F.try_url_decode(F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
-    plain = F.try_url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return reader.text(folder, recursiveFileLookup=True).select(
-        F.when(escaped != "", unpacked).otherwise(plain).alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
+    unpacked = _unescaped(_unescaped(F.substring_index(parent, "=", -1)))
+    name = F.when(parent.startswith("file_name="), unpacked).otherwise(_unescaped(F.col("_metadata.file_name")))
+    lines = reader.text(folder, recursiveFileLookup=True)
+    return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
+
+
+def _unescaped(name: Column) -> Column:
+    # Outside a query string, a plus is a plus.
+    return F.when(name.contains("%"), F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)

@@ -4,12 +4,12 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StructField, StructType
 
 from fareline.errors import InvalidInput
-from fareline.functions.parsing import readable_number
+from fareline.functions.parsing import finite
 from fareline.sources import schemas, storage
 
 # Short names for New York City zones, used when no alias table is given.
@@ -38,6 +38,12 @@ class Layout:
     required: tuple[str, ...]
     synonyms: Mapping[str, str] = field(default_factory=dict)
 
+    def declared_names(self, header: Iterable[str]) -> list[str]:
+        """A source's column names as this library knows them: lower-cased, with synonyms replaced."""
+        names = [name.strip().lower() for name in header]
+        renamed = {old: new for old, new in self.synonyms.items() if new not in names}
+        return [renamed.get(name, name) for name in names]
+
 
 TRIP_LAYOUT = Layout(
     schemas.TRIPS,
@@ -120,7 +126,7 @@ class DataFolder:
 
     def path(self, table: str) -> str:
         """Where a table lies."""
-        return f"{self.root.rstrip('/')}/{table}.parquet"
+        return f"{self.root}/{table}.parquet"
 
     @property
     def trips(self) -> DataFrame:
@@ -153,33 +159,39 @@ class DataFolder:
 def _load(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The source under the declared column names. Only a header or a footer is read to find them."""
     storage.require_present(spark, path)
-    if ".csv" in (storage.first_data_file(spark, path) or "").lower():
-        found = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    else:
-        found = spark.read.parquet(path)
-    names = [name.strip().lower() for name in found.columns]
-    renamed = {old: new for old, new in layout.synonyms.items() if new not in names}
-    found = found.toDF(*(renamed.get(name, name) for name in names))
-    missing = [name for name in layout.required if name not in found.columns]
+    is_csv = ".csv" in (storage.first_data_file(spark, path) or "").lower()
+    found = _read_csv(spark, path, layout) if is_csv else spark.read.parquet(path)
+    names = layout.declared_names(found.columns)
+    missing = [name for name in layout.required if name not in names]
     if missing:
         raise InvalidInput(f"{path} lacks the columns {', '.join(missing)}")
-    return found
+    return found.toDF(*names)
+
+
+def _read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Amounts are parsed by the reader; other columns stay text for ``_conform``, which forgives more."""
+    options = {"header": True, "escape": '"', "enforceSchema": False}
+    header = spark.read.csv(path, **options).columns
+    doubles = {column.name for column in layout.schema if column.dataType == schemas.DOUBLE}
+    amounts = [title for title, name in zip(header, layout.declared_names(header), strict=True) if name in doubles]
+    columns = [StructField(title, schemas.DOUBLE if title in amounts else schemas.STRING) for title in header]
+    parsed = spark.read.csv(path, StructType(columns), **options)
+    return parsed.withColumns({title: finite(parsed[title]) for title in amounts})
 
 
 def _conform(found: DataFrame, layout: Layout) -> DataFrame:
     """Give declared columns their types, add absent ones as nulls, and carry the others along."""
     stored = {column.name: column.dataType for column in found.schema}
-    return found.withColumns(
-        {column.name: _typed(column.name, stored.get(column.name), column.dataType) for column in layout.schema}
-    )
+    typed = {column.name: _typed(column.name, stored.get(column.name), column.dataType) for column in layout.schema}
+    return found.withColumns({name: F.expr(value) for name, value in typed.items() if value != name})
 
 
-def _typed(name: str, stored: DataType | None, declared: DataType) -> Column:
-    if stored is None:
-        return F.lit(None).cast(declared)
-    if isinstance(stored, StringType) and isinstance(declared, DoubleType):
-        return readable_number(name)
-    if isinstance(stored, StringType) and isinstance(declared, IntegralType):
+def _typed(name: str, stored: DataType | None, declared: DataType) -> str:
+    """SQL for a column in its declared type; a value that does not fit it is null."""
+    value = "NULL" if stored is None else name
+    if stored == schemas.STRING and isinstance(declared, IntegralType):
         # Data-frame tools write an integer column that has gaps as 1.0, 2.0 and so on.
-        return F.regexp_replace(name, r"\.0+$", "").try_cast(declared)
-    return F.col(name).try_cast(declared)
+        value = f"if(endswith({name}, '.0'), left({name}, length({name}) - 2), {name})"
+    if stored != declared:
+        value = f"try_cast({value} AS {declared.simpleString()})"
+    return value

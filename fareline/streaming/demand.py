@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.functions.labels import time_bin
-from fareline.functions.parsing import is_readable_time
-from fareline.operators.trips import timed_trips
+from fareline.functions.parsing import readable_time
+from fareline.functions.planning import computed_once
+from fareline.operators.trips import valid_trips
 from fareline.sources.schemas import BIGINT, INT, STRING, TRIPS, WALL_CLOCK, schema
 from fareline.sources.sinks import replace_partitions
 from fareline.sources.tables import read_if_present
@@ -53,8 +54,9 @@ def classify_pickups(raw: DataFrame) -> DataFrame:
     )
     parts = {"join_date": picked_up.cast("date"), "hour": F.hour(picked_up), "kind": kind}
     return (
-        timed_trips(raw)
-        .where(F.col("pulocationid").isNotNull() & is_readable_time("lpep_pickup_datetime"))
+        valid_trips(raw)
+        .withColumn("parsed_datetime", computed_once(readable_time("lpep_pickup_datetime")))
+        .where(F.col("pulocationid").isNotNull() & picked_up.isNotNull())
         .select(*SET_ASIDE.names)
         .withColumns(parts)
     )

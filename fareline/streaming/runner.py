@@ -11,6 +11,9 @@ from fareline.sources import storage
 # By default a batch takes at most this much input per core, so a backlog is committed in steps.
 BYTES_PER_CORE = 1024**3
 
+# Spark would pass over a file that is a week older than the newest one; a late delivery must count.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -25,9 +28,10 @@ class Pace:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader whose batches are bounded."""
+        reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
         if self.files_per_batch:
-            return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+            return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
     def watch(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """A folder that Parquet files arrive in, or a single such file, as a stream."""

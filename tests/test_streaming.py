@@ -1,5 +1,6 @@
 """Whatever the arrival order, batch borders and restarts, a stream ends with what SQL says of all rows."""
 
+import os
 from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
@@ -126,6 +127,14 @@ def test_each_export_is_loaded_once(spark, awkward_dir, inbox, output):
     assert rows_of(quarantined, "file_name", "line_text", "status") == in_order(sql_rows(awkward_dir, damaged))
 
 
+def test_a_file_that_was_written_long_before_it_is_delivered_still_counts(spark, inbox, zones, output):
+    write_file(Path(inbox, "recent.parquet"), [trip(1)])
+    cleaning.start_trip_cleaning(spark, inbox, zones, output).awaitTermination()
+    os.utime(write_file(Path(inbox, "old.parquet"), [trip(2)]), (1000, 1000))
+    cleaning.start_trip_cleaning(spark, inbox, zones, output).awaitTermination()
+    assert rows_of(cleaning.read_streamed_trips(spark, output), "trip_id") == [(1,), (2,)]
+
+
 def test_a_missing_inbox_is_named(spark, tmp_path, output):
     with pytest.raises(MissingInput, match="nowhere"):
         demand.start_hourly_demand(spark, str(tmp_path / "nowhere"), output)
