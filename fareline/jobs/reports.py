@@ -1,0 +1,15 @@
+"""Reading back the reports that the weather and training jobs store."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fareline.jobs.integration import INSIGHTS
+from fareline.jobs.training import FARE_MODELS_REPORT, FOREST_SEARCH_REPORT, WEATHER_MODEL_REPORT
+from fareline.sources.sinks import read_csv_output
+from fareline.sources.warehouse import Warehouse
+
+REPORTS = (*INSIGHTS, FARE_MODELS_REPORT, WEATHER_MODEL_REPORT, FOREST_SEARCH_REPORT)
+
+
+def read_report(spark: SparkSession, warehouse: Warehouse, report: str) -> DataFrame:
+    """A stored weather insight or training report, as the text that was written."""
+    return read_csv_output(spark, warehouse.report(report))

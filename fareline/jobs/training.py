@@ -21,6 +21,8 @@ from fareline.sources.warehouse import Warehouse
 
 SPLITS = {"stable": with_stable_split, "random": with_random_split}
 
+FARE_MODELS_REPORT, WEATHER_MODEL_REPORT, FOREST_SEARCH_REPORT = "fare_models", "weather_model", "forest_search"
+
 
 def train_fare_models(spark: SparkSession, warehouse: Warehouse, split: str = "stable") -> DataFrame:
     """Cross-validate, test and save the three trip-only models; store and return their comparison.
@@ -30,7 +32,7 @@ def train_fare_models(spark: SparkSession, warehouse: Warehouse, split: str = "s
     rows = SPLITS[split](trip_model_rows(read_cleaned_trips(spark, warehouse)))
     models, report = experiments.compare_learners(rows, fare_learners())
     save_fare_models(spark, models, warehouse)
-    write_csv(report, warehouse.report("fare_models"))
+    write_csv(report, warehouse.report(FARE_MODELS_REPORT))
     return report
 
 
@@ -39,7 +41,7 @@ def train_weather_model(spark: SparkSession, warehouse: Warehouse, split: str =
     rows = SPLITS[split](weather_model_rows(read_integrated(spark, warehouse)))
     model, report = experiments.train_weather_forest(rows)
     save_model(spark, model, warehouse.weather_model)
-    write_csv(report, warehouse.report("weather_model"))
+    write_csv(report, warehouse.report(WEATHER_MODEL_REPORT))
     return report
 
 
@@ -52,7 +54,7 @@ def publish_best_forest(split_rows: DataFrame, warehouse: Warehouse) -> DataFram
     """Save the winner of a forest search with the search's report, and return the report."""
     winner, report = experiments.search_forests(split_rows)
     save_model(split_rows.sparkSession, winner, warehouse.tuned_forest)
-    write_csv(report, warehouse.report("forest_search"))
+    write_csv(report, warehouse.report(FOREST_SEARCH_REPORT))
     return report
 
 

@@ -7,20 +7,21 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.concurrency import side_by_side
 from fareline.errors import InvalidInput
 from fareline.functions.measures import mean_of, millionths, r_squared, rmse
-from fareline.models.features import LABEL, FeatureSet, row_weight
+from fareline.models.features import LABEL, FeatureSet, known_zones, row_weight
 from fareline.operators.sampling import FOLDS
 from fareline.sources.workspace import cached, checkpointed
 
 # Trees make one pass per level. Tiny tasks would be all overhead, and huge ones would not fit in
-# memory: MLlib keeps four bytes per example and feature, about a kilobyte with one-hot zones.
+# memory, where MLlib keeps every feature of every example, the zeros of one-hot zones included.
 FEWEST_EXAMPLES_PER_TASK = 5_000
-MOST_EXAMPLES_PER_TASK = 250_000
+MOST_BYTES_PER_TASK = 256 * 1024 * 1024
+BYTES_PER_EXAMPLE, BYTES_PER_FEATURE = 200, 4
 
 
 class Score(NamedTuple):
@@ -55,7 +56,8 @@ class TrainingSet:
             size = merged.agg(F.count("*").alias("examples"), F.sum("weight").alias("rows")).first()
             self.rows: int = size.rows or 0
             self.encoding = features.fit_encoding(merged)
-            tasks = _task_count(rows.sparkSession, size.examples)
+            width = len(features.numbers) + len(known_zones(self.encoding))
+            tasks = task_count(size.examples, width, rows.sparkSession.sparkContext.defaultParallelism)
             placed = merged.repartition(tasks, F.xxhash64(*inputs)).sortWithinPartitions(*inputs)
             self._examples = checkpointed(self.encoding.transform(placed).select("features", LABEL, "weight"))
 
@@ -92,6 +94,8 @@ class Folds:
         return score(self._others[fold].fit(learner), self._rows.where(F.col("fold") == fold)).rmse
 
 
-def _task_count(spark: SparkSession, examples: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, examples // FEWEST_EXAMPLES_PER_TASK)
-    return max(1, worthwhile, math.ceil(examples / MOST_EXAMPLES_PER_TASK))
+def task_count(examples: int, width: int, cores: int) -> int:
+    """How many tasks share the examples: whole waves of the cores, unless there is too little to share."""
+    needed = math.ceil(examples * (BYTES_PER_EXAMPLE + BYTES_PER_FEATURE * width) / MOST_BYTES_PER_TASK)
+    whole_waves = cores * math.ceil(needed / cores)
+    return max(1, needed, min(whole_waves, examples // FEWEST_EXAMPLES_PER_TASK))

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
 
+from fareline.functions.barriers import computed_once
 from fareline.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN, readable_integer, readable_number
-from fareline.functions.planning import computed_once
 from fareline.sources.schemas import METER_RECORD
 
 OK, HEADER, BLANK, FIELD_COUNT, BAD_NUMBER = "ok", "header", "blank", "field_count", "bad_number"

@@ -5,10 +5,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.functions.barriers import computed_once
 from fareline.functions.labels import is_valid_trip, month_of, time_bin
 from fareline.functions.measures import SECONDS_PER_HOUR
 from fareline.functions.parsing import is_readable_time, readable_date, readable_hour, readable_seconds, readable_time
-from fareline.functions.planning import computed_once
 from fareline.sources.workspace import broadcast_if_small
 
 LONGEST_PLAUSIBLE_TRIP_SECONDS = 3 * SECONDS_PER_HOUR

@@ -17,9 +17,9 @@ def stream_trip_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     data, output = DataFolder(spark, data_dir), work_folder(spark, "trip-stream")
     stream = cleaning.start_trip_cleaning(spark, data.path("taxi_trips"), data.path("taxi_zones"), output)
     stream.awaitTermination()
+    places = ["pu_zone", "pu_borough", "do_zone", "do_borough"]
     return cleaning.read_streamed_trips(spark, output).select(
-        *("trip_id", "received_at", "parsed_datetime", "time_bin"),
-        *("pu_zone", "pu_borough", "do_zone", "do_borough", "trip_distance", "total_amount"),
+        "trip_id", "received_at", "parsed_datetime", "time_bin", *places, "trip_distance", "total_amount"
     )
 
 

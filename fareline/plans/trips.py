@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.jobs import cleaning
 from fareline.operators import fares
+from fareline.operators.routes import ROUTE
 from fareline.operators.trips import cleaning_funnel, timed_trips, valid_trips, with_zone, zoned_trips
 from fareline.plans.sql_views import statement
+from fareline.sources.schemas import CLEANED_TRIPS, TRIPS
 from fareline.sources.sinks import read_csv_output, write_csv
 from fareline.sources.tables import DataFolder
 from fareline.sources.warehouse import Warehouse
@@ -16,12 +18,8 @@ def trip_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job: valid trips with times, zones and their deviation from the borough mean."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(work_folder(spark, "cleaning"))
     cleaned = cleaning.clean_trips(spark, data.path("taxi_trips"), data.path("taxi_zones"), warehouse)
-    return cleaned.select(
-        *("trip_id", "pulocationid", "dolocationid", "passenger_count"),
-        *("trip_distance", "fare_amount", "total_amount"),
-        *("parsed_datetime", "join_date", "hour", "day_of_week", "time_bin"),
-        *("pu_zone", "pu_borough", "do_zone", "do_borough", "borough_avg_fare", "fare_deviation"),
-    )
+    added = [name for name in CLEANED_TRIPS.names if name not in TRIPS.names]
+    return cleaned.select("trip_id", *ROUTE, "passenger_count", "trip_distance", "fare_amount", "total_amount", *added)
 
 
 TRIP_CLEANING_JOB_SQL = statement("""
@@ -48,8 +46,7 @@ def cleaned_trips_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips as a recipient reads them from a CSV hand-over that has replaced an earlier one."""
     data, path = DataFolder(spark, data_dir), work_folder(spark, "trip-export")
     handed_over = zoned_trips(data.trips, data.zones).select(
-        *("trip_id", "parsed_datetime", "pulocationid", "dolocationid", "passenger_count"),
-        *("trip_distance", "total_amount", "pu_zone", "do_zone"),
+        "trip_id", "parsed_datetime", *ROUTE, "passenger_count", "trip_distance", "total_amount", "pu_zone", "do_zone"
     )
     write_csv(handed_over, path)
     write_csv(handed_over, path)

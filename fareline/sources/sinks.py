@@ -44,11 +44,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     _replacing(rows).options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(path)
 
 
-def read_csv_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files written by ``write_csv`` back with the values that were written."""
+def read_csv_output(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read files written by ``write_csv`` back with the values that were written; as text without a schema."""
     storage.require_finished(spark, path)
     # With a null marker that never occurs, a bare empty field is null and a quoted one stays "".
-    return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, nullValue="\0").csv(path)
+    return spark.read.options(**CSV_DIALECT, multiLine=True, nullValue="\0").csv(path, schema)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:

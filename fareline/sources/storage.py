@@ -39,20 +39,22 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [name.removeprefix(prefix) for name in children(spark, path) if name.startswith(prefix)]
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of one data file at or below ``path``, found without listing the rest."""
-    file_system, location = _locate(spark, path)
-    files = file_system.listFiles(location, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name
+def first_data_file(spark: SparkSession, pattern: str) -> str | None:
+    """The name of one data file of an input, found without listing the folders' other files."""
+    file_system, location = _locate(spark, pattern)
+    for match in file_system.globStatus(location) or []:
+        files = file_system.listFiles(match.getPath(), True)
+        while files.hasNext():
+            name = files.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
     return None
 
 
-def require_present(spark: SparkSession, *paths: str) -> None:
-    """Stop, naming them, if any of the inputs do not exist."""
-    missing = [path for path in paths if not exists(spark, path)]
+def require_present(spark: SparkSession, *patterns: str) -> None:
+    """Stop, naming them, if any of the inputs do not exist. An input may be a pattern such as ``*.csv``."""
+    located = {pattern: _locate(spark, pattern) for pattern in patterns}
+    missing = [pattern for pattern, (file_system, location) in located.items() if not file_system.globStatus(location)]
     if missing:
         raise MissingInput(f"Missing input: {', '.join(missing)}")
 

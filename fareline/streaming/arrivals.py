@@ -19,7 +19,8 @@ from fareline.sources.tables import read_partitions
 class ArrivalLog:
     """Rows with a ``kind`` and a ``join_date``, stored as ``kind=<k>/month=<m>/batch=<n>``.
 
-    Looking back opens only the months asked for, so a batch does not get slower as the log grows.
+    Looking back opens only the months asked for. Their files are sorted by date, so the scan skips
+    the pages of other dates.
     """
 
     spark: SparkSession
@@ -28,7 +29,8 @@ class ArrivalLog:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Log a batch. A batch that is replayed after a failure replaces its earlier attempt."""
         placed = rows.withColumns({"month": month_of("join_date"), "batch": F.lit(batch)})
-        replace_partitions(placed, self.root, ["kind", "month", "batch"])
+        folders = ["kind", "month", "batch"]
+        replace_partitions(placed.sortWithinPartitions(*folders, "join_date"), self.root, folders)
 
     def dates_of(self, batch: int, kind: str) -> set[date]:
         """The dates that a batch brought rows for. The calendar bounds them, however large it is."""

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fareline.functions.barriers import computed_once
 from fareline.functions.labels import time_bin
 from fareline.functions.parsing import readable_time
-from fareline.functions.planning import computed_once
 from fareline.operators.trips import valid_trips
 from fareline.sources.schemas import BIGINT, INT, STRING, TRIPS, WALL_CLOCK, schema
 from fareline.sources.sinks import replace_partitions

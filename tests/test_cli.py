@@ -65,6 +65,8 @@ def test_from_csv_files_to_answers(spark, fareline, tmp_path):
     house = ("--warehouse", tmp_path / "warehouse")
     steps = [
         (["refresh", "--trips", trips, "--zones", zones, "--weather", weather, "--last-stage", 3], "|600 "),
+        (["report", "--name", "rain_impact"], "|Rainy "),
+        (["report", "--name", "fare_models"], "|boosted|ok "),
         (["train-weather", "--split", "random"], "r2"),
         (["score", "--trips", trips, "--zones", zones, "--output", tmp_path / "scored"], "boosted_prediction"),
         (["zone-metrics"], "Central Park"),

@@ -41,6 +41,14 @@ def test_published_zone_and_weather_files_are_read_under_their_own_headers(spark
     assert rows_of(weather, "weather_date", "tavg", "prcp", "snow") == [(date(2024, 3, 5), "41", "T", None)]
 
 
+def test_an_input_may_be_a_pattern(spark, tmp_path):
+    for name, text in {"a.csv": "jfk", "b.csv": "lga", "notes.txt": "skip"}.items():
+        (tmp_path / name).write_text(f"alias_text,zone_name\n{text},Airport\n")
+    assert rows_of(tables.read_aliases(spark, f"{tmp_path}/*.csv"), "alias_text") == [("jfk",), ("lga",)]
+    with pytest.raises(MissingInput):
+        tables.read_aliases(spark, f"{tmp_path}/*.parquet")
+
+
 def test_absent_columns_are_named(spark, tmp_path):
     (tmp_path / "zones.csv").write_text("LocationID\n1\n")
     with pytest.raises(InvalidInput, match="borough, zone_name"):
