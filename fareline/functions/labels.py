@@ -27,6 +27,11 @@ def time_bin(hour: Column) -> Column:
     return F.when(hour.isin(*RUSH_HOURS), RUSH_HOUR).otherwise(OFF_PEAK)
 
 
+def by_time_bin() -> dict[str, Column]:
+    """For reports that set the two time bins side by side: each one's column prefix and its rows."""
+    return {"rush": F.col("time_bin") == RUSH_HOUR, "off_peak": F.col("time_bin") == OFF_PEAK}
+
+
 def is_rainy() -> Column:
     """Whether ``prcp`` exceeds the rain threshold; the threshold itself is still clear."""
     return F.col("prcp") > RAIN_THRESHOLD_INCHES

@@ -8,13 +8,14 @@ SECONDS_PER_HOUR = 3600
 
 
 def millionths(amount: str) -> Column:
-    """Dollars or miles as a whole number of millionths.
+    """Dollars or miles in millionths: a whole number for any amount with up to six decimals.
 
-    Doubles add whole numbers exactly, so sums of these do not depend on the order of the rows,
-    at a fraction of the cost of decimal arithmetic. A sum beyond nine billion dollars or miles
-    has ordinary double precision; it never overflows.
+    Doubles add whole numbers exactly, so sums of these do not depend on the order of the rows, at a
+    fraction of the cost of decimal arithmetic. Finer amounts, and sums beyond nine billion dollars
+    or miles, keep ordinary double precision.
     """
-    return F.rint(F.col(amount) * MILLION)
+    scaled = f"{amount} * {MILLION}"
+    return F.expr(f"if(rint({scaled}) / {MILLION} = {amount}, rint({scaled}), {scaled})")
 
 
 def mean_of(total_millionths: Column, count: Column) -> Column:

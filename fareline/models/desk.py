@@ -15,6 +15,10 @@ from fareline.operators import requests as tools
 from fareline.sources.schemas import REPLIES
 
 OK = "ok"
+TOOL_NOT_FOUND = "tool_not_found"
+MISSING_ARGUMENT = "missing_argument"
+MODEL_NOT_LOADED = "model_not_loaded"
+NO_DATA = "no_data"
 
 # For each fare tool, the function that prices its calls and the models which that takes.
 PRICING = {
@@ -41,28 +45,31 @@ class Desk:
 
         Missing arguments fall back on defaults, unless ``require_arguments`` rejects such calls.
         """
-        no_data = _problem(
-            tools.calls(tools.ZONE_METRICS) & ~F.col("has_data"),
-            "no_data",
-            replies.no_zone_data(F.col("matched_zone"), F.col("locationid")),
-        )
+        no_data = F.when(tools.calls(tools.ZONE_METRICS) & ~F.col("has_data"), NO_DATA)
+        explanation = replies.no_zone_data(F.col("matched_zone"), F.col("locationid"))
         return (
             tools.with_zone_metrics(requests, self.places, self.zones, self.zone_metrics)
-            .withColumn("problem", F.coalesce(self._refusal(require_arguments), no_data))
-            .withColumns({"status": F.coalesce("problem.status", F.lit(OK)), "message": F.col("problem.message")})
-            .drop("problem")
+            .withColumn("status", F.coalesce(self._refusal(require_arguments), no_data, F.lit(OK)))
+            .withColumn("message", F.when(F.col("status") == NO_DATA, explanation).otherwise(_refusal_message()))
         )
 
     def answer(self, requests: DataFrame, require_arguments: bool = True) -> DataFrame:
         """One row per call with its ``status`` and ``reply``. Nothing is shuffled, so this works on streams.
 
-        Each fare tool picks out its own calls. Reading the requests again for that costs far less
-        than taking every call past every model.
+        Each tool picks out its own calls. Reading the requests again for that costs far less than
+        taking every call past every lookup and every model.
         """
-        is_priced = tools.calls(*PRICING) & self._refusal(require_arguments).isNull()
-        routed = tools.with_route(requests.where(is_priced), self.places, self.routes)
-        parts = [self._priced(routed, tool) for tool in PRICING if self._can_price(tool)]
-        parts.append(self._looked_up(requests.where(~is_priced), require_arguments))
+        refusal = self._refusal(require_arguments)
+        needs_lookups = refusal.isNull() & ~tools.calls(tools.WEATHER_STATS)
+        accepted = requests.where(needs_lookups)
+        routed = tools.with_route(accepted, self.places, self.routes)
+        answered_outright = (
+            requests.where(~needs_lookups)
+            .withColumn("status", F.coalesce(refusal, F.lit(OK)))
+            .withColumn("reply", F.coalesce(_refusal_message(), F.lit(self.weather_reply)))
+        )
+        parts = [answered_outright, self._zones_described(accepted)]
+        parts += [self._priced(routed, tool) for tool in PRICING if self._can_price(tool)]
         return reduce(DataFrame.unionByName, (part.select(*REPLIES.names) for part in parts))
 
     def _can_price(self, tool: str) -> bool:
@@ -74,20 +81,17 @@ class Desk:
         priced = price(routed, *(self.models[name] for name in needed))
         return priced.withColumns({"tool_name": F.lit(tool), "status": F.lit(OK)})
 
-    def _looked_up(self, requests: DataFrame, require_arguments: bool) -> DataFrame:
+    def _zones_described(self, requests: DataFrame) -> DataFrame:
         figures = replies.zone_figures(F.col("matched_zone"), F.col("trip_count"), F.col("avg_fare"))
-        found = F.when(tools.calls(tools.ZONE_METRICS), figures).otherwise(self.weather_reply)
-        return self.triage(requests, require_arguments).withColumn("reply", F.coalesce("message", found))
+        asked = requests.where(tools.calls(tools.ZONE_METRICS))
+        return self.triage(asked).withColumn("reply", F.coalesce("message", figures))
 
     def _refusal(self, require_arguments: bool) -> Column:
-        """Why a call is turned away before anything is looked up; null if it is not."""
-        unserved = [tool for tool in PRICING if not self._can_price(tool)]
-        reasons = [_problem(tools.calls_unknown_tool(), "tool_not_found", F.lit(replies.TOOL_NOT_FOUND))]
+        """The status of a call that is turned away before anything is looked up; null for the others."""
+        status = F.when(tools.calls_unknown_tool(), TOOL_NOT_FOUND)
         if require_arguments:
-            missing = tools.missing_arguments()
-            reasons.append(_problem(missing.isNotNull(), "missing_argument", replies.missing_arguments(missing)))
-        reasons.append(_problem(tools.calls(*unserved), "model_not_loaded", F.lit(replies.MODEL_NOT_LOADED)))
-        return F.coalesce(*reasons)
+            status = status.when(tools.missing_arguments().isNotNull(), MISSING_ARGUMENT)
+        return status.when(tools.calls(*(tool for tool in PRICING if not self._can_price(tool))), MODEL_NOT_LOADED)
 
 
 def weather_reply(weather_stats: DataFrame) -> str:
@@ -97,5 +101,10 @@ def weather_reply(weather_stats: DataFrame) -> str:
     return known[0] if known else replies.NO_WEATHER_DATA
 
 
-def _problem(applies: Column, status: str, message: Column) -> Column:
-    return F.when(applies, F.struct(F.lit(status).alias("status"), message.alias("message")))
+def _refusal_message() -> Column:
+    status = F.col("status")
+    return (
+        F.when(status == TOOL_NOT_FOUND, replies.TOOL_NOT_FOUND)
+        .when(status == MISSING_ARGUMENT, replies.missing_arguments(tools.missing_arguments()))
+        .when(status == MODEL_NOT_LOADED, replies.MODEL_NOT_LOADED)
+    )

@@ -23,6 +23,9 @@ FEWEST_EXAMPLES_PER_TASK = 5_000
 MOST_BYTES_PER_TASK = 256 * 1024 * 1024
 BYTES_PER_EXAMPLE, BYTES_PER_FEATURE = 200, 4
 
+# A forest draws whole examples for each tree, so none may stand for more than this share of the rows.
+HEAVIEST_SHARE = 1e-4
+
 
 class Score(NamedTuple):
     """How well a model predicts some rows. Undefined measures are None."""
@@ -58,7 +61,8 @@ class TrainingSet:
             self.encoding = features.fit_encoding(merged)
             width = len(features.numbers) + len(known_zones(self.encoding))
             tasks = task_count(size.examples, width, rows.sparkSession.sparkContext.defaultParallelism)
-            placed = merged.repartition(tasks, F.xxhash64(*inputs)).sortWithinPartitions(*inputs)
+            divided = _divide_heavy(merged, max(1.0, self.rows * HEAVIEST_SHARE))
+            placed = divided.repartition(tasks, F.xxhash64(*inputs, "part")).sortWithinPartitions(*inputs)
             self._examples = checkpointed(self.encoding.transform(placed).select("features", LABEL, "weight"))
 
     def fit(self, learner: Estimator) -> PipelineModel:
@@ -99,3 +103,10 @@ def task_count(examples: int, width: int, cores: int) -> int:
     needed = math.ceil(examples * (BYTES_PER_EXAMPLE + BYTES_PER_FEATURE * width) / MOST_BYTES_PER_TASK)
     whole_waves = cores * math.ceil(needed / cores)
     return max(1, needed, min(whole_waves, examples // FEWEST_EXAMPLES_PER_TASK))
+
+
+def _divide_heavy(examples: DataFrame, heaviest: float) -> DataFrame:
+    """Cut each example that is too heavy into equal parts; this adds ten thousand examples at most."""
+    parts = F.ceil(F.col("weight") / heaviest)
+    numbered = examples.withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
+    return numbered.withColumn("weight", F.col("weight") / parts)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.labels import RUSH_HOUR
+from fareline.functions.labels import by_time_bin
+from fareline.functions.measures import millionths
 from fareline.operators.trips import join_boroughs, with_fare_deviation
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -80,13 +81,10 @@ def top_deviations(zoned: DataFrame, zones: DataFrame, places: int = 20) -> Data
 
 def rush_premium(zoned: DataFrame) -> DataFrame:
     """What a mile from each pickup zone costs in rush hour and off peak."""
-    in_rush = F.col("time_bin") == RUSH_HOUR
-    sides = {"rush": in_rush, "off_peak": ~in_rush}
+    sides, paid, miles = by_time_bin(), millionths("total_amount"), millionths("trip_distance")
     counts = [F.count_if(side).alias(f"{name}_trips") for name, side in sides.items()]
     prices = [
-        F.try_divide(
-            F.sum(F.when(side, F.col("total_amount"))), F.sum(F.when(side, F.col("trip_distance")))
-        ).alias(f"{name}_per_mile")
+        F.try_divide(F.sum(F.when(side, paid)), F.sum(F.when(side, miles))).alias(f"{name}_per_mile")
         for name, side in sides.items()
     ]
     return (

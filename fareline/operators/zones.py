@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.errors import InvalidInput
-from fareline.functions.labels import RUSH_HOUR
+from fareline.functions.labels import RUSH_HOUR, by_time_bin
 from fareline.functions.measures import miles_per_hour
 from fareline.operators.trips import with_duration
 from fareline.sources.workspace import broadcast_if_small
@@ -92,13 +92,10 @@ def weekly_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def congestion(zoned: DataFrame) -> DataFrame:
     """How much slower trips from each pickup zone run in rush hour than off peak."""
-    in_rush = F.col("time_bin") == RUSH_HOUR
-    sides = {"rush": in_rush, "off_peak": ~in_rush}
+    sides, miles, seconds = by_time_bin(), F.col("trip_distance"), F.col("seconds")
     counts = [F.count_if(side).alias(f"{name}_trips") for name, side in sides.items()]
     speeds = [
-        miles_per_hour(
-            F.sum(F.when(side, F.col("trip_distance"))), F.sum(F.when(side, F.col("seconds")))
-        ).alias(f"{name}_mph")
+        miles_per_hour(F.sum(F.when(side, miles)), F.sum(F.when(side, seconds))).alias(f"{name}_mph")
         for name, side in sides.items()
     ]
     return (

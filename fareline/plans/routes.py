@@ -60,7 +60,7 @@ def route_cheapest_observed_hour(spark: SparkSession, data_dir: str) -> DataFram
 
 ROUTE_CHEAPEST_OBSERVED_HOUR_SQL = statement("""
     WITH prices AS (
-        SELECT pulocationid, dolocationid, hour, count(*) AS n, sum(total_amount::DECIMAL(18, 6)) AS paid
+        SELECT pulocationid, dolocationid, hour, count(*) AS n, sum(total_amount::DECIMAL(28, 12)) AS paid
         FROM valid_trips
         WHERE total_amount > 0 AND hour IS NOT NULL AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL
         GROUP BY ALL

@@ -92,7 +92,7 @@ ZONE_RUSH_PREMIUM_SQL = statement("""
         sum(total_amount) FILTER (NOT rush) / sum(trip_distance) FILTER (NOT rush) AS off_peak_per_mile,
         rush_per_mile / nullif(off_peak_per_mile, 0) AS premium_ratio
     FROM (
-        SELECT pu_zone, trip_distance, total_amount::DECIMAL(24, 6) AS total_amount,
+        SELECT pu_zone, trip_distance, total_amount::DECIMAL(28, 12) AS total_amount,
             time_bin = 'Rush_Hour' AS rush
         FROM zoned_trips WHERE total_amount IS NOT NULL
     )

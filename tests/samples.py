@@ -164,7 +164,12 @@ def _awkward_trips(draw: random.Random, days: list[date]) -> list[dict]:
             )
         )
     flood = trip(1000, "03/09/2024 05:00:00 PM", pulocationid=2, received_at=datetime(2024, 3, 9, 18))
-    return trips + trips[:30] + [flood] * 315
+    extremes = [
+        trip(1001, "01/01/0024 12:00:00 AM"),
+        trip(1002, "12/31/9999 11:59:59 PM"),
+        trip(1003, "03/09/2024 05:00:00 PM", dolocationid=9, trip_distance=1 / 3000, total_amount=1 / 7),
+    ]
+    return trips + trips[:30] + extremes + [flood] * 315
 
 
 def _awkward_reports(draw: random.Random, days: list[date]) -> list[dict]:
