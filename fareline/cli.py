@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareline import __version__
 from fareline.errors import InputError
 from fareline.jobs import cleaning, current_trips, intake, integration, quoting, refresh, route_table, serving, training
-from fareline.jobs.reports import REPORTS, read_report
+from fareline.jobs.handover import REPORTS, TABLES, export_table, read_report
 from fareline.operators.requests import ALL_TOOLS
 from fareline.plans import catalog
 from fareline.session import open_session
@@ -38,7 +38,7 @@ COMMANDS: dict[str, Job] = {
     "train-weather": training.train_weather_model,
     "inventory": refresh.inventory,
     "report": read_report,
-    "export": cleaning.export_cleaned_trips,
+    "export": export_table,
     "tune-forest": training.tune_forest,
     "score": training.score_trips,
     "zone-metrics": cleaning.build_zone_metrics,
@@ -89,6 +89,7 @@ OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     "distance_text": ("--distance", {"help": "miles; default: the route's mean"}),
     "travel_hour": ("--hour", {"type": int, "help": "the hour of the ride, from 0 to 23"}),
     "weather": ("--conditions", {"help": "the weather during the ride, as free text"}),
+    "table": ("--table", {"choices": TABLES, "help": "default: cleaned_trips"}),
     "report": ("--name", {"choices": REPORTS}),
     "name": ("--name", {"choices": catalog.named_queries(), "metavar": "NAME", "help": "see --list-queries"}),
     "data_dir": ("--data", {"help": "a folder with the input tables as <table>.parquet"}),

@@ -53,9 +53,3 @@ def publish_zone_metrics(zoned: DataFrame, warehouse: Warehouse) -> DataFrame:
 def build_zone_metrics(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Write the rush-hour figures per zone from the stored cleaned trips."""
     return publish_zone_metrics(read_cleaned_trips(spark, warehouse), warehouse)
-
-
-def export_cleaned_trips(spark: SparkSession, warehouse: Warehouse, output_path: str) -> DataFrame:
-    """Hand the stored cleaned trips over as headed CSV, replacing an earlier export."""
-    write_csv(read_cleaned_trips(spark, warehouse), output_path)
-    return read_csv_output(spark, output_path, schemas.CLEANED_TRIPS)

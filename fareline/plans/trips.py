@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.jobs import cleaning
+from fareline.jobs.handover import export_rows
 from fareline.operators import fares
 from fareline.operators.routes import ROUTE
 from fareline.operators.trips import cleaning_funnel, timed_trips, valid_trips, with_zone, zoned_trips
 from fareline.plans.sql_views import statement
 from fareline.sources.schemas import CLEANED_TRIPS, TRIPS
-from fareline.sources.sinks import read_csv_output, write_csv
 from fareline.sources.tables import DataFolder
 from fareline.sources.warehouse import Warehouse
 from fareline.sources.workspace import work_folder
@@ -48,9 +48,8 @@ def cleaned_trips_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     handed_over = zoned_trips(data.trips, data.zones).select(
         "trip_id", "parsed_datetime", *ROUTE, "passenger_count", "trip_distance", "total_amount", "pu_zone", "do_zone"
     )
-    write_csv(handed_over, path)
-    write_csv(handed_over, path)
-    return read_csv_output(spark, path, handed_over.schema)
+    export_rows(handed_over, path)
+    return export_rows(handed_over, path)
 
 
 CLEANED_TRIPS_CSV_EXPORT_SQL = statement("""

@@ -1,8 +1,12 @@
-"""The Spark session of the command line. Library functions work with any session."""
+"""Spark sessions and their settings. Library functions work with any session."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# The defaults of the command line.
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
@@ -22,3 +26,17 @@ def open_session(master: str | None = None, settings: dict[str, str] | None = No
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def changed_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    earlier = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)

@@ -33,10 +33,10 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     writer.partitionBy(*partition_by).parquet(path)
 
 
-def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table written by ``write_table``, refusing one that is half-written."""
+def read_output(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read the declared columns, or all, of a table written by ``write_table``; refuse a half-written one."""
     storage.require_finished(spark, path)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.load(path, "parquet", schema)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

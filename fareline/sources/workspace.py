@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.errors import MissingInput
+from fareline.session import changed_setting
 from fareline.sources import storage
 from fareline.sources.sinks import read_output, write_table
 
@@ -46,13 +47,8 @@ def private_workspace(spark: SparkSession) -> Iterator[None]:
 
     DataFrames are lazy and may still point into work folders, so use them up within the block.
     """
-    outer = spark.conf.get(WORKSPACE_SETTING, "")
-    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
-        spark.conf.set(WORKSPACE_SETTING, folder)
-        try:
-            yield
-        finally:
-            spark.conf.set(WORKSPACE_SETTING, outer)
+    with storage.temporary_folder(spark, shared_folder(spark)) as own, changed_setting(spark, WORKSPACE_SETTING, own):
+        yield
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

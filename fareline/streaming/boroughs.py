@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareline.jobs.cleaning import read_checked_zones
 from fareline.operators.trips import valid_trips, with_zone
+from fareline.session import changed_setting
 from fareline.sources.schemas import BOROUGH_SUMMARY, TRIPS, WALL_CLOCK, schema
 from fareline.sources.sinks import replace_partitions
 from fareline.sources.tables import read_if_present
@@ -13,6 +14,9 @@ from fareline.streaming.runner import UNTIL_CAUGHT_UP, Pace
 
 SUMMARY = schema(BOROUGH_SUMMARY, last_received_at=WALL_CLOCK)
 
+# Only each task's sums per borough reach the state, so it needs few stores however large the cluster is.
+STATE_STORES = 4
+
 
 def start_borough_summary(
     spark: SparkSession, trips_path: str, zones_path: str, output_path: str, pace: Pace = UNTIL_CAUGHT_UP
@@ -34,7 +38,8 @@ def start_borough_summary(
         key = F.coalesce(F.concat(F.lit("name-"), F.md5("pu_borough")), F.lit("unknown"))
         replace_partitions(changed.withColumn("borough_key", key), f"{output_path}/summary", ["borough_key"])
 
-    return pace.start(running.writeStream.outputMode("update").foreachBatch(upsert), output_path)
+    with changed_setting(spark, "spark.sql.shuffle.partitions", str(STATE_STORES)):
+        return pace.start(running.writeStream.outputMode("update").foreachBatch(upsert), output_path)
 
 
 def read_streamed_summary(spark: SparkSession, output_path: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The Spark session and the data that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from fareline.session import open_session
+from fareline.session import changed_setting, open_session
 from fareline.sources.tables import DataFolder
 from fareline.sources.warehouse import Warehouse
 from tests import samples
@@ -71,16 +72,10 @@ def warehouse(tmp_path):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of a test."""
-    earlier = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+
+        def change(settings):
+            for key, value in settings.items():
+                changes.enter_context(changed_setting(spark, key, value))
+
+        yield change

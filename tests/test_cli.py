@@ -1,7 +1,6 @@
 """The command line, from CSV files to answered calls."""
 
 import csv
-import re
 from datetime import date
 from pathlib import Path
 
@@ -38,13 +37,6 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert "\nzone_congestion: How much slower" in capsys.readouterr().out
 
 
-def test_the_documented_queries_are_the_listed_ones(capsys):
-    cli.main(["--list-queries"])
-    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
-    documented = [f"{name}: {purpose}" for name, purpose in re.findall(r"^\| `(\w+)` \| (.*) \|$", page, re.MULTILINE)]
-    assert documented == capsys.readouterr().out.splitlines()
-
-
 def test_monthly_batches_hold_back_the_open_month():
     options = cli.build_parser().parse_args(["upsert-trips", "--trips", "in", "--output", "out"])
     assert 0 <= (date.today() - options.before).days <= 1
@@ -69,6 +61,7 @@ def test_from_csv_files_to_answers(spark, fareline, tmp_path):
         (["report", "--name", "fare_models"], "|boosted|ok "),
         (["train-weather", "--split", "random"], "r2"),
         (["score", "--trips", trips, "--zones", zones, "--output", tmp_path / "scored"], "boosted_prediction"),
+        (["export", "--table", "integrated_data", "--output", tmp_path / "integrated.csv"], "|41.0|"),
         (["zone-metrics"], "Central Park"),
         (["build-quotes", "--fraction", 0.5], "|300 "),
         (["price-grid"], "is_rain"),

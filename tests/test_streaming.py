@@ -71,6 +71,15 @@ def test_the_borough_summary(spark, awkward_dir, inbox, zones, output):
     assert_matches_sql(boroughs.read_streamed_summary(spark, output), awkward_dir, queries.STREAM_BOROUGH_SUMMARY_SQL)
 
 
+def test_the_borough_state_does_not_grow_with_the_cluster(spark, inbox, zones, output, configure):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    deliver_trips(inbox, 0)
+    stream = boroughs.start_borough_summary(spark, inbox, zones, output)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numStateStoreInstances == boroughs.STATE_STORES
+
+
 def test_hourly_demand(spark, awkward_dir, inbox, output):
     run_with_a_crash(
         lambda: demand.start_hourly_demand(spark, inbox, output, FILE_BY_FILE),

@@ -8,6 +8,7 @@ import pytest
 
 from fareline.errors import InvalidInput, MissingInput
 from fareline.jobs import cleaning
+from fareline.jobs.handover import export_table
 from fareline.operators.fares import top_deviations
 from fareline.operators.trips import timed_trips, with_duration, zoned_trips
 from fareline.plans import trips as queries
@@ -61,12 +62,13 @@ def test_a_rerun_replaces_both_outputs(spark, tables, warehouse):
     assert summary.read_text() == "pu_borough,trips,avg_fare\nSouth,1,10.0\n"
 
 
-def test_columns_beyond_the_declared_ones_are_carried_along(spark, tables, warehouse):
+def test_columns_beyond_the_declared_ones_are_carried_along(spark, tables, warehouse, tmp_path):
     folder = tables()
     wider = schemas.schema(schemas.TRIPS, mta_tax=schemas.DOUBLE)
     write_file(Path(folder, "taxi_trips.parquet"), [trip(mta_tax=0.5, tip_amount=2.0)], wider)
     clean(spark, folder, warehouse)
     assert rows_of(spark.read.parquet(warehouse.cleaned_trips), "mta_tax", "tip_amount") == [(0.5, 2.0)]
+    assert rows_of(export_table(spark, warehouse, str(tmp_path / "export")), "mta_tax") == [(0.5,)]
 
 
 def test_repeated_location_ids_stop_the_job_before_it_writes(spark, tables, warehouse):
@@ -83,7 +85,7 @@ def test_a_missing_input_is_named(spark, tmp_path, warehouse):
 
 def test_the_export_and_the_zone_metrics_come_from_the_stored_trips(spark, awkward_dir, warehouse, tmp_path):
     cleaned = clean(spark, awkward_dir, warehouse)
-    assert rows_of(cleaning.export_cleaned_trips(spark, warehouse, str(tmp_path / "export"))) == rows_of(cleaned)
+    assert rows_of(export_table(spark, warehouse, str(tmp_path / "export"))) == rows_of(cleaned)
     metrics = cleaning.build_zone_metrics(spark, warehouse)
     assert_same_rows(metrics.collect(), sql_rows(awkward_dir, "SELECT * FROM rush_figures"))
 
