@@ -25,6 +25,9 @@ _LEAP_DAY = rf"02/29/(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
 _CLOCK = r"(?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]"
 _METER_TIME = rf"(?:(?:{_MONTH_AND_DAY})/(?!0000)\d\d\d\d|{_LEAP_DAY}) {_CLOCK}"
 
+# Options for Spark's CSV reader and writer under which the only escape is a doubled quote (RFC 4180).
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
 
 from fareline.functions.barriers import computed_once
-from fareline.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN, readable_integer, readable_number
+from fareline.functions.parsing import CSV_QUOTING, INTEGER_PATTERN, NUMBER_PATTERN, readable_integer, readable_number
 from fareline.sources.schemas import METER_RECORD
 
 OK, HEADER, BLANK, FIELD_COUNT, BAD_NUMBER = "ok", "header", "blank", "field_count", "bad_number"
@@ -107,7 +107,7 @@ def column_types(lines: DataFrame) -> DataFrame:
 
 
 def _fields(text: Column) -> Column:
-    return F.from_csv(text, ", ".join(f"{name} string" for name in METER_RECORD.names), {"escape": '"'})
+    return F.from_csv(text, ", ".join(f"{name} string" for name in METER_RECORD.names), CSV_QUOTING)
 
 
 def _is_header(text: Column) -> Column:

@@ -1,17 +1,19 @@
 """Writers that replace earlier output, and the readers that take that output back."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from fareline.functions.parsing import CSV_QUOTING
 from fareline.sources import storage
 
-# RFC 4180 quoting, with spaces and microseconds kept.
+# Spaces and microseconds are kept.
 CSV_DIALECT = {
+    **CSV_QUOTING,
     "header": "true",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -48,7 +50,7 @@ def read_csv_output(spark: SparkSession, path: str, schema: StructType | None =
     """Read files written by ``write_csv`` back with the values that were written; as text without a schema."""
     storage.require_finished(spark, path)
     # With a null marker that never occurs, a bare empty field is null and a quoted one stays "".
-    return spark.read.options(**CSV_DIALECT, multiLine=True, nullValue="\0").csv(path, schema)
+    return spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(path, schema)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:

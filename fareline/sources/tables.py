@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, StructField, StructType
 
 from fareline.errors import InvalidInput
-from fareline.functions.parsing import finite
+from fareline.functions.parsing import CSV_QUOTING, finite
 from fareline.sources import schemas, storage
 
 # Short names for New York City zones, used when no alias table is given.
@@ -170,7 +170,7 @@ def _load(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
 def _read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Amounts are parsed by the reader; other columns stay text for ``_conform``, which forgives more."""
-    options = {"header": True, "escape": '"', "enforceSchema": False}
+    options = {**CSV_QUOTING, "header": True, "enforceSchema": False}
     header = spark.read.csv(path, **options).columns
     doubles = {column.name for column in layout.schema if column.dataType == schemas.DOUBLE}
     amounts = [title for title, name in zip(header, layout.declared_names(header), strict=True) if name in doubles]

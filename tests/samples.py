@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -63,6 +64,11 @@ def call(request_id: int, tool: str | None, **arguments) -> dict:
     return {"request_id": request_id, "requested_at": datetime(2024, 3, 5, 12), "tool_name": tool} | arguments
 
 
+def troublesome_texts(characters: str, longest: int = 4) -> list[str]:
+    """Every text of up to ``longest`` of the characters."""
+    return ["".join(text) for length in range(longest + 1) for text in product(characters, repeat=length)]
+
+
 def csv_line(**fields: str) -> str:
     """A sound export line, with some fields replaced by raw text."""
     record = trip() | fields

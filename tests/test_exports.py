@@ -8,7 +8,7 @@ from fareline.operators.requests import WEATHER_STATS
 from fareline.sources import schemas
 from fareline.sources.exports import read_export_lines, unpack_exports
 from tests.comparing import in_order, rows_of
-from tests.samples import CSV_HEADER, call, csv_line, export_lines, frame, write_file
+from tests.samples import CSV_HEADER, call, csv_line, export_lines, frame, troublesome_texts, write_file
 
 
 def lines_of(spark, files):
@@ -38,9 +38,13 @@ def test_each_kind_of_damage_has_its_status(spark):
 
 
 def test_text_fields_lose_their_quoting_and_nothing_else(spark):
-    flags = {'"a,""b"""': 'a,"b"', " N ": " N ", '" "': " ", '""': None, '""""': '"', "\\": "\\", '"\\"': "\\"}
-    lines = lines_of(spark, {"a": [csv_line(store_and_fwd_flag=flag) for flag in flags]})
-    assert [row.store_and_fwd_flag for row in classify_lines(lines).orderBy("line_no").collect()] == [*flags.values()]
+    texts = troublesome_texts('a,"\\ \t#\0\ufeff')
+    quoted = {'"' + text.replace('"', '""') + '"': text for text in texts}
+    bare = {text: text for text in texts if not set(text) & set(',"')}
+    expected = {csv_line(store_and_fwd_flag=field): text or None for field, text in (quoted | bare).items()}
+    parsed = classify_lines(lines_of(spark, {"a": list(expected)})).collect()
+    assert {(row.status, row.total_amount) for row in parsed} == {("ok", 10.0)}
+    assert {row.line_text: row.store_and_fwd_flag for row in parsed} == expected
 
 
 def test_quarantine_keeps_file_line_text_and_reason(spark, tmp_path):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions import formatting, labels, measures, parsing
 from fareline.sources.schemas import DOUBLE, INT, STRING, schema
-from tests.samples import frame
+from tests.samples import frame, troublesome_texts
 
 
 def evaluate(spark, expression, values, kind=STRING):
@@ -67,6 +67,18 @@ def test_integers(spark):
     assert evaluate(spark, parsing.readable_integer("x"), expected) == list(expected.values())
 
 
+@pytest.mark.parametrize(("reader", "kind"), [(parsing.readable_number, float), (parsing.readable_integer, int)])
+def test_every_short_mix_of_number_characters_is_read_like_python(spark, reader, kind):
+    def in_python(text):
+        try:
+            return kind(text)
+        except ValueError:
+            return None
+
+    texts = troublesome_texts("+-.e10 ", longest=5)
+    assert evaluate(spark, reader("x"), texts) == list(map(in_python, texts))
+
+
 def test_long_junk_is_rejected(spark):
     assert evaluate(spark, parsing.readable_number("x"), ["1" * 1_000_000 + "x", " " * 1_000_000]) == [None, None]
 
@@ -89,7 +101,7 @@ def test_temperature_bands_are_cut_toward_zero(spark):
 
 @pytest.mark.parametrize("decimals", [1, 2])
 def test_fixed_decimals_match_printf(spark, decimals):
-    numbers = [0.0, 0.125, 0.25, 0.35, 1.005, 2.675, -0.04, -3.14159, 1234567.891, 1e15]
+    numbers = [*(thousandths / 1000 for thousandths in range(-1000, 20_000, 5)), 1e-9, 1234567.891, 1e15]
     written = evaluate(spark, formatting.fixed(F.col("x"), decimals), numbers, DOUBLE)
     assert written == [f"{number:.{decimals}f}" for number in numbers]
 

@@ -12,7 +12,7 @@ from fareline.errors import InvalidInput, MissingInput
 from fareline.sources import sinks, storage, tables, workspace
 from fareline.sources.schemas import BIGINT, DATE, DOUBLE, STRING, WALL_CLOCK, schema
 from tests.comparing import rows_of
-from tests.samples import frame
+from tests.samples import frame, troublesome_texts
 
 
 def test_csv_trips_are_found_by_header_whatever_the_case_and_order(spark, tmp_path):
@@ -68,6 +68,15 @@ def test_csv_output_reads_back_unchanged_and_replaces_a_plain_file(spark, tmp_pa
     assert rows_of(sinks.read_csv_output(spark, str(path), columns)) == rows_of(written)
 
 
+def test_any_text_survives_the_csv_round_trip_in_any_position(spark, tmp_path):
+    columns = schema(first=STRING, number=BIGINT, last=STRING)
+    texts = troublesome_texts('a,"\\ \r\n#\0\ufeff')
+    rows = [{"first": text, "number": number, "last": text} for number, text in enumerate(texts)]
+    sinks.write_csv(frame(spark, rows, columns), str(tmp_path / "texts"))
+    read = sinks.read_csv_output(spark, str(tmp_path / "texts"), columns).orderBy("number")
+    assert [row.asDict() for row in read.collect()] == rows
+
+
 def test_replacing_a_table_does_not_depend_on_the_clusters_overwrite_mode(spark, tmp_path, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     rows, path = spark.range(3).selectExpr("id", "id AS part"), str(tmp_path / "table")
