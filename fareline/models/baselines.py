@@ -4,10 +4,8 @@ Both the fit and the held-out error follow from a few sums, so each baseline sca
 """
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fareline.functions.measures import spread
@@ -46,7 +44,7 @@ def cross_validated_tariff(split_rows: DataFrame) -> DataFrame:
                 F.sqrt(_mean_squared_error(slope, intercept, own)).alias("rmse"),
             )
         )
-    mean_error = reduce(add, (fold["rmse"] for fold in folds)) / len(folds)
+    mean_error = sum(fold["rmse"] for fold in folds) / len(folds)
     moments = _moments(split_rows, F.concat(F.lit("fold_"), "fold"), ("fold_0", "fold_1"))
     return moments.select(F.inline(F.array(*folds)), mean_error.alias("cv_rmse"))
 
@@ -57,35 +55,18 @@ def mean_baselines(split_rows: DataFrame) -> DataFrame:
     A group without training rows is predicted by the overall mean.
     """
     groupings = {"overall": F.lit(""), "borough": F.col("pu_borough"), "zone": F.col("pu_zone")}
-    trained, tested = (F.when(F.col("split") == side, F.col(LABEL)) for side in (TRAIN, TEST))
-    cells = split_rows.groupBy("pu_borough", "pu_zone").agg(
-        F.count(trained).alias("train_rows"),
-        F.sum(trained).alias("train_sum"),
-        F.count(tested).alias("rows"),
-        F.avg(tested).alias("mean"),
-        F.var_pop(tested).alias("variance"),
-        F.min(tested).alias("lowest"),
-        F.max(tested).alias("highest"),
-    )
     memberships = [F.struct(F.lit(name).alias("baseline"), key.alias("key")) for name, key in groupings.items()]
     group, everyone = Window.partitionBy("baseline", "key"), Window.partitionBy("baseline")
-    means = [F.try_divide(F.sum("train_sum").over(by), F.sum("train_rows").over(by)) for by in (group, everyone)]
-    rows = F.col("rows")
-    test_mean = F.try_divide(F.sum(rows * F.col("mean")).over(everyone), F.sum(rows).over(everyone))
-
-    def squared_distance_from(centre: str) -> Column:
-        per_row = F.col("variance") + F.pow(F.col("mean") - F.col(centre), 2)
-        return F.try_divide(F.sum(rows * per_row), F.sum(rows))
-
-    error = squared_distance_from("predicted")
-    variance = F.when(F.min("lowest") < F.max("highest"), squared_distance_from("test_mean"))
+    error = _mean_squared_distance_from("predicted")
+    variance = F.when(F.min("test_lowest") < F.max("test_highest"), _mean_squared_distance_from("test_mean"))
     scores = (
-        cells.select("*", F.inline(F.array(*memberships)))
-        .withColumn("test_mean", test_mean)
-        .withColumn("predicted", F.coalesce(*means))
+        _zone_cells(split_rows)
+        .select("*", F.inline(F.array(*memberships)))
+        .withColumn("test_mean", _pooled_mean(TEST, everyone))
+        .withColumn("predicted", F.coalesce(_pooled_mean(TRAIN, group), _pooled_mean(TRAIN, everyone)))
         .groupBy("baseline")
         .agg(
-            F.sum(rows).alias("test_rows"),
+            F.sum("test_rows").alias("test_rows"),
             F.sqrt(error).alias("rmse"),
             (1 - F.try_divide(error, variance)).alias("r2"),
         )
@@ -94,6 +75,30 @@ def mean_baselines(split_rows: DataFrame) -> DataFrame:
     return baselines.join(scores, "baseline", "left").fillna({"test_rows": 0})
 
 
+def _zone_cells(split_rows: DataFrame) -> DataFrame:
+    """One row per borough and zone name, with all that the mean baselines need to know of its totals."""
+    trained, tested = (F.when(F.col("split") == side, F.col(LABEL)) for side in (TRAIN, TEST))
+    return split_rows.groupBy("pu_borough", "pu_zone").agg(
+        F.count(trained).alias("train_rows"),
+        F.sum(trained).alias("train_sum"),
+        F.count(tested).alias("test_rows"),
+        F.sum(tested).alias("test_sum"),
+        F.var_pop(tested).alias("test_variance"),
+        F.min(tested).alias("test_lowest"),
+        F.max(tested).alias("test_highest"),
+    )
+
+
+def _pooled_mean(side: str, cells: WindowSpec) -> Column:
+    return F.try_divide(F.sum(f"{side}_sum").over(cells), F.sum(f"{side}_rows").over(cells))
+
+
+def _mean_squared_distance_from(centre: str) -> Column:
+    """Over the cells' held-out totals: their variance within each cell plus their mean's squared offset."""
+    offset = F.try_divide("test_sum", "test_rows") - F.col(centre)
+    return F.try_divide(F.sum(F.col("test_rows") * (F.col("test_variance") + offset * offset)), F.sum("test_rows"))
+
+
 def _moments(rows: DataFrame, part: Column, names: Iterable[str]) -> DataFrame:
     """One row with a column for each named part: its means and covariances, null if it is empty."""
     miles, total = F.col("trip_distance"), F.col(LABEL)

@@ -20,7 +20,6 @@ from fareline.plans import (
     zones,
 )
 from fareline.sources.sinks import read_output, write_table
-from fareline.sources.storage import require_present
 
 TOPICS = (
     trips,
@@ -52,7 +51,6 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Run a named query over a folder of tables, and store its result as Parquet if asked to."""
-    require_present(spark, data_dir)
     result = named_queries()[name](spark, data_dir)
     if output_path is None:
         return result

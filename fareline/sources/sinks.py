@@ -10,16 +10,18 @@ from pyspark.sql.types import StructType
 from fareline.functions.parsing import CSV_QUOTING
 from fareline.sources import storage
 
-# Spaces and microseconds are kept.
+# Spaces around a value belong to it.
 CSV_DIALECT = {
     **CSV_QUOTING,
     "header": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# The writer's own format ends at milliseconds. The reader takes this one unasked, and faster so.
+CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 # A quoted field may span lines, so each file is read by one task and must stay moderate in size.
 ROWS_PER_CSV_FILE = 1_000_000
 
@@ -43,7 +45,8 @@ def read_output(spark: SparkSession, path: str, schema: StructType | None = None
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the file or folder at ``path`` with a folder of headed CSV files."""
-    _replacing(rows).options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(path)
+    writer = _replacing(rows).options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_CSV_FILE)
+    writer.option("timestampNTZFormat", CSV_TIME_FORMAT).csv(path)
 
 
 def read_csv_output(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

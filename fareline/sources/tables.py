@@ -153,6 +153,7 @@ class DataFolder:
         return self._read("trip_csv_lines", schemas.CSV_LINES)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
+        storage.require_present(self.spark, self.path(table))
         return self.spark.read.schema(schema).parquet(self.path(table))
 
 

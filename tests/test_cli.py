@@ -93,6 +93,11 @@ def test_bad_input_gives_a_message_and_a_failing_status(fareline, tmp_path):
     assert (status, printed) == (1, f"fareline train-fares: Missing input: {tmp_path}/cleaned_trips\n")
 
 
+def test_a_query_names_the_table_that_it_lacks(fareline, tmp_path):
+    status, printed = fareline("query", "--name", "rain_impact", "--data", tmp_path)
+    assert status == 1 and "taxi_trips.parquet" in printed
+
+
 def test_an_output_may_not_replace_an_input(fareline, tables):
     requests = Path(tables(), "fare_requests.parquet")
     status, printed = fareline("screen", "--requests", requests, "--output", requests.parent)
