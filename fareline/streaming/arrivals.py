@@ -38,12 +38,15 @@ class ArrivalLog:
         rows = self._read([folder for folder in folders if storage.exists(self.spark, folder)], schema())
         return set(rows.agg(F.collect_set("join_date")).first()[0])
 
-    def on_dates(self, dates: Collection[date], kind: str, columns: StructType) -> DataFrame:
-        """All rows logged for the dates: ``columns``, ``join_date`` and the ``batch`` they came in."""
+    def in_months_of(self, dates: Collection[date], kind: str, columns: StructType) -> DataFrame:
+        """All rows logged for the dates' months: ``columns``, ``join_date`` and the ``batch`` they came in."""
         months = {day.replace(day=1) for day in dates}
-        folders = [folder for month, folder in self._month_folders(kind).items() if month in months]
+        return self._read([folder for month, folder in self._month_folders(kind).items() if month in months], columns)
+
+    def on_dates(self, dates: Collection[date], kind: str, columns: StructType) -> DataFrame:
+        """The same for just the dates."""
         listed = ", ".join(f"DATE '{day}'" for day in sorted(dates))
-        return self._read(folders, columns).where(f"join_date IN ({listed or 'NULL'})")
+        return self.in_months_of(dates, kind, columns).where(f"join_date IN ({listed or 'NULL'})")
 
     def _month_folders(self, kind: str) -> dict[date, str]:
         folder = f"{self.root}/kind={kind}"

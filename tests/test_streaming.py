@@ -89,6 +89,16 @@ def test_hourly_demand(spark, awkward_dir, inbox, output):
     assert_matches_sql(demand.read_hourly_demand(spark, output), awkward_dir, queries.STREAM_ZONE_HOURLY_DEMAND_SQL)
 
 
+def test_a_resent_id_counts_again_only_in_another_hour_or_zone(spark, inbox, output):
+    earlier_hour = "03/05/2024 09:59:59 AM"
+    deliveries = [[trip(5)], [trip(9, fare_amount=0.0)], [trip(5), trip(4), trip(5, earlier_hour)], [trip(4), trip(6)]]
+    for number, records in enumerate(deliveries):
+        write_file(Path(inbox, f"{number}.parquet"), records)
+        demand.start_hourly_demand(spark, inbox, output).awaitTermination()
+    counted = dict(rows_of(demand.read_hourly_demand(spark, output), "window_start", "trips"))
+    assert counted == {datetime(2024, 3, 5, 9): 1, datetime(2024, 3, 5, 10): 3}
+
+
 def test_a_running_demand_stream_counts_at_once_and_sets_untimely_records_aside(spark, inbox, output):
     received = {1: (5, 10, 0, 0), 2: (6, 10, 0, 0), 3: (6, 10, 0, 1), 4: (5, 9, 59, 59)}
     records = [trip(number, received_at=datetime(2024, 3, *moment)) for number, moment in received.items()]
