@@ -7,6 +7,7 @@ The packages build on each other in this order:
 - ``operators`` and ``models``: DataFrames in, DataFrames or fitted models out.
 - ``jobs`` and ``streaming``: locations in, stored outputs out.
 - ``plans``: named queries over a folder of tables.
+- ``cli``: the command line for the jobs and the named queries.
 """
 
 __version__ = "0.1.0"
