@@ -61,8 +61,8 @@ def require_present(spark: SparkSession, *patterns: str) -> None:
 
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     """Stop if replacing ``output`` would take one of the inputs with it."""
-    replaced = _qualified(spark, output)
-    inside = [path for path in inputs if _qualified(spark, path).startswith(replaced)]
+    replaced = f"{qualified(spark, output)}/"
+    inside = [path for path in inputs if f"{qualified(spark, path)}/".startswith(replaced)]
     if inside:
         raise InvalidInput(f"The output {output} would replace the input {', '.join(inside)}")
 
@@ -85,16 +85,21 @@ def mark_finished(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
-def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
-    """Store a few settings or a job's progress as a JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
+    """Store a few settings or a job's progress as a JSON file."""
+    write_bytes(spark, path, json.dumps(note).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read what ``write_note`` stored. A note that is absent, or was cut off, is empty."""
     file_system, location = _locate(spark, path)
@@ -121,9 +126,10 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, as every machine of the cluster understands it."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString().rstrip("/") + "/"
+    return file_system.makeQualified(location).toString().rstrip("/")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

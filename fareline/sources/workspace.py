@@ -35,10 +35,15 @@ def shared_folder(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def unique_name(label: str) -> str:
+    """A file name that no other run has used."""
+    return f"{label}-{uuid.uuid4().hex}"
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A fresh location in the shared folder."""
     workspace = spark.conf.get(WORKSPACE_SETTING, None) or f"{shared_folder(spark)}/fareline"
-    return f"{workspace}/{label}-{uuid.uuid4().hex}"
+    return f"{workspace}/{unique_name(label)}"
 
 
 @contextmanager
