@@ -7,14 +7,20 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the trees are grown. ``min_gain`` keeps them from learning single wrong labels."""
+    """How the trees are grown.
 
-    trees: int = 60
-    depth: int = 4
-    rate: float = 0.2
+    Each tree sees a random ``feature_share`` of the features, so that the model rests on all signs of a class
+    and not on the first that happens to fit. ``min_gain`` keeps it from learning single wrong labels.
+    """
+
+    trees: int = 100
+    depth: int = 3
+    rate: float = 0.1
     bins: int = 255
     l2: float = 1.0
-    min_gain: float = 5.0
+    min_gain: float = 1.5
+    feature_share: float = 0.35
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -55,13 +61,15 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boostin
     binned = np.array([np.searchsorted(own, column) for own, column in zip(edges, rows.T, strict=True)])
 
     log_odds, every_row = np.full(len(labels), base), np.arange(len(labels))
+    random = np.random.default_rng(settings.seed)
     for tree in range(settings.trees):
+        seen = random.permutation(len(binned))[: int(np.ceil(settings.feature_share * len(binned)))]
         predicted = sigmoid(log_odds)
         gradient, curvature = labels - predicted, predicted * (1 - predicted)
         place = np.zeros(len(labels), np.int64)
         for level in range(settings.depth):
-            feature, last_left = _best_splits(binned, place, 2**level, gradient, curvature, settings)
-            nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
+            choice, last_left = _best_splits(binned[seen], place, 2**level, gradient, curvature, settings)
+            feature, nodes = seen[choice], slice(2**level - 1, 2 ** (level + 1) - 1)
             features[tree, nodes], thresholds[tree, nodes] = feature, edges[feature, last_left]
             place = 2 * place + (binned[feature[place], every_row] > last_left[place])
         pull, weight = (np.bincount(place, values, inner_nodes + 1) for values in (gradient, curvature))
