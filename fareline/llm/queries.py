@@ -6,7 +6,7 @@ The folder holds ``documents``, ``pages``, ``embeddings``, ``labels`` and ``benc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import html_text, mixing, quality
+from fareline.llm import html_text, mixing, near_duplicates, quality, repeated_passages, similar_vectors
 from fareline.llm.boosting import FlatTrees
 from fareline.sources import storage
 
@@ -26,6 +26,23 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to repeated passages, with a digest of the words that stay."""
+    cleaned = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near copies, its group, and whether it is the one to keep."""
+    return similar_vectors.similar_vector_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def quality_model(documents: DataFrame, data_dir: str) -> FlatTrees | None:
     """The quality classifier, fitted on the folder's labels that are not held out."""
     labels = read_table(documents.sparkSession, data_dir, "labels")

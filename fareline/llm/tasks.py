@@ -3,7 +3,7 @@
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import fareline
+from fareline.llm.arrays import run_bounds
 from fareline.sources import storage
 from fareline.sources.workspace import shared_folder, unique_name
 
@@ -60,15 +61,15 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         yield slice(start, end)
 
 
-def map_texts(spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
-    """A column of type ``returns``, made by a function from an array of texts to one value for each."""
+def map_texts(spark: SparkSession, kernel: Callable[..., pa.Array], returns: str, text: Column, *more: Column) -> Column:
+    """A column of type ``returns``, made by a function from an array of texts, and of ``more``, to their values."""
     ship_library(spark)
 
     @F.arrow_udf(returns)
-    def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in slices(texts)])
+    def over_texts(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in slices(columns[0])])
 
-    return over_texts(text)
+    return over_texts(text, *more)
 
 
 def expand_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -81,3 +82,26 @@ def expand_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBa
                 yield kernel(batch[part])
 
     return rows.mapInArrow(over_batches, schema)
+
+
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], kernel: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """The rows that ``kernel`` makes of batches of whole groups, given with the bounds between the groups.
+
+    The keys are integers. Unlike ``applyInArrow``, this costs little for each of very many small groups.
+    """
+    ship_library(rows.sparkSession)
+
+    def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_group = []
+        for batch in filter(len, batches):
+            batch = pa.concat_batches([*last_group, batch])
+            bounds = run_bounds(*(batch[key].to_numpy() for key in keys))
+            last_group = [batch[bounds[-2] :]]
+            if len(bounds) > 2:
+                yield kernel(batch[: bounds[-2]], bounds[:-1])
+        for batch in last_group:
+            yield kernel(batch, np.array([0, len(batch)]))
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(over_groups, schema)
