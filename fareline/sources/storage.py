@@ -85,6 +85,13 @@ def mark_finished(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that this run wrote its final name."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Store a small file."""
     file_system, location = _locate(spark, path)
