@@ -3,7 +3,7 @@
 Nothing else in the library depends on this package. Its operators are:
 
 - ``html_text``: the main text of web pages.
-- ``warc`` and ``captures``: web archives, and the transactions that they record.
+- ``warc_writer``, ``warc_reader`` and ``captures``: web archives, and the transactions that they record.
 - ``near_duplicates``, ``repeated_passages`` and ``similar_vectors``: three kinds of deduplication.
 - ``decontamination``: copies of benchmark items.
 - ``personal_data`` and ``secret_scan``: what must not be trained on.

@@ -11,7 +11,7 @@ Only ids and sizes are shuffled, and a source of any size is spread over all tas
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.running_totals import with_running_totals
@@ -24,7 +24,7 @@ from fareline.sources.workspace import broadcast_if_small, materialize
 class Mix:
     """A training mix.
 
-    ``order`` has a row for each use of a document: doc_id, source, size, epoch (from 0), finish_time and
+    ``order`` has a row for each use of a document: doc_id, source, content, size, epoch (from 0), finish_time and
     position, the number of words before it. ``documents`` has a row for each input row: doc_id, source, size,
     source_size, target (its source's) and taken, the words that the mix takes of it, repeats counted.
     """
@@ -32,13 +32,24 @@ class Mix:
     order: DataFrame
     documents: DataFrame
 
+    def uses_of(
+        self, documents: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text"
+    ) -> DataFrame:
+        """The measured documents' own rows, once for each use, with size, epoch and position added or replaced."""
+        keyed = documents.select(F.col(id_col).alias("id"), _content(source_col, text_col), F.struct("*").alias("document"))
+        rows = keyed.dropDuplicates(["id", "content"]).withColumnRenamed("content", "own_content")
+        uses = rows.join(self.order, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("own_content") == F.col("content")))
+        added = ("size", "epoch", "position")
+        carried = [F.col("document")[name].alias(name) for name in documents.columns if name.lower() not in added]
+        return uses.select(*carried, *added)
+
 
 def measure_documents(
     documents: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text"
 ) -> DataFrame:
-    """Store each row's doc_id, source and size in words (0 for null), and a number ``row`` to tell repeats apart."""
+    """Store each row's doc_id, source and size in words (0 for null), a hash of its content and a ``row`` number."""
     size = map_texts(documents.sparkSession, count_words, "long", F.col(text_col).cast("string"))
-    sized = documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size"))
+    sized = documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), _content(source_col, text_col), size.alias("size"))
     return materialize(sized.withColumn("row", F.monotonically_increasing_id()), "document-sizes")
 
 
@@ -67,13 +78,13 @@ def mix_sources(
         budget = sizes.agg(F.sum("size")).first()[0] or 0
     sources = _source_targets(sizes, weights, budget, max_epochs)
 
-    shuffled = [F.col("source").asc_nulls_last(), F.xxhash64(F.lit(seed), "doc_id", "size"), "doc_id", "size", "row"]
+    shuffled = [F.col("source").asc_nulls_last(), F.xxhash64(F.lit(seed), "doc_id", "content"), "row"]
     queued = _with_source(with_running_totals(sizes.where("size > 0"), shuffled, {"through": F.col("size")}), sources)
     delivered = F.col("through") - F.col("words_before") + F.col("epoch") * F.col("source_size")
     turns = (
         queued.where("target > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .select("row", "doc_id", "source", "size", "epoch", (delivered / F.col("target")).alias("finish_time"))
+        .select("row", "doc_id", "source", "content", "size", "epoch", (delivered / F.col("target")).alias("finish_time"))
     )
     served = with_running_totals(turns, ["finish_time", "source"], {"through": F.col("size")})
     within_budget = served.where(2 * F.col("through") - F.col("size") <= 2 * budget)
@@ -113,3 +124,7 @@ def _source_targets(sizes: DataFrame, weights: DataFrame, budget: int, max_epoch
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     same_source = F.col("source").eqNullSafe(F.col("listed_source"))
     return rows.join(broadcast_if_small(sources), same_source).drop("listed_source")
+
+
+def _content(source_col: str, text_col: str) -> Column:
+    return F.xxhash64(source_col, text_col).alias("content")

@@ -87,7 +87,7 @@ def drop_near_duplicates(
     single = documents.join(broadcast_if_small(notable), id_col, "left_anti")
     repeated = notable.where("kept")
     if not repeated.isEmpty():
-        rows = documents.join(broadcast_if_small(repeated), id_col, "left_semi").groupBy(F.col(id_col).alias("id"))
+        rows = documents.join(broadcast_if_small(repeated), id_col, "left_semi").groupBy(id_col)
         first = rows.agg(F.min_by(F.struct("*"), F.xxhash64(text_col)).alias("document"))
         single = single.unionByName(first.select("document.*"))
     return single.to(documents.schema.toNullable())

@@ -3,12 +3,26 @@
 The folder holds ``documents``, ``pages``, ``embeddings``, ``labels`` and ``benchmark`` as ``<name>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import html_text, mixing, near_duplicates, quality, repeated_passages, similar_vectors
+from fareline.llm import (
+    captures,
+    decontamination,
+    html_text,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    repeated_passages,
+    similar_vectors,
+)
 from fareline.llm.boosting import FlatTrees
+from fareline.llm.personal_spans import CERTAIN_KINDS
+from fareline.llm.warc_reader import read_warc
+from fareline.llm.warc_writer import PAGE_ID_FIELD, write_warc
 from fareline.sources import storage
+from fareline.sources.workspace import work_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -43,6 +57,55 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_vectors.similar_vector_groups(read_table(spark, data_dir, "embeddings"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document holds a copy of a benchmark item, and of which it holds the closest."""
+    documents, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    best = F.get("matches", 0)
+    return decontamination.with_benchmark_matches(documents, benchmark).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        best["item_id"].alias("item_id"),
+        F.coalesce(best["score"], F.lit(0.0)).alias("score"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it is read back from web archives that store large repeated payloads once."""
+    archives = work_folder(spark, "archives")
+    write_warc(read_table(spark, data_dir, "pages"), archives)
+    resolved = captures.resolve_revisits(captures.assemble_captures(read_warc(spark, archives, payloads=False)))
+
+    def page_id(metadata: str) -> Column:
+        return F.regexp_extract(f"{metadata}.head", f"{PAGE_ID_FIELD}: (\\S+)", 1).try_cast("long")
+
+    return resolved.select(
+        page_id("metadata").alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        "response.record_type",
+        page_id("original_metadata").alias("refers_to"),
+        "target_uri",
+        "capture_id",
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of the certain spans, and a list of all."""
+    documents = read_table(spark, data_dir, "documents")
+    found = personal_data.with_personal_data(documents, personal_data.fit_span_model(documents))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    digest = F.sha2(listed(certain), 256)
+    return found.select("doc_id", *map(count, CERTAIN_KINDS), digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
 def quality_model(documents: DataFrame, data_dir: str) -> FlatTrees | None:
     """The quality classifier, fitted on the folder's labels that are not held out."""
     labels = read_table(documents.sparkSession, data_dir, "labels")
