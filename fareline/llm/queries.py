@@ -52,6 +52,23 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGE_REMOVAL_SQL = r"""
+    WITH words AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
+    ), windows AS (
+        SELECT *, if(count(*) OVER ahead = 35, md5(string_agg(word, ' ') OVER ahead), NULL) AS content
+        FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+    ), judged AS (
+        SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+        FROM (SELECT *, count(content) OVER (PARTITION BY content) > 1 AS repeated FROM windows)
+    )
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+    FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's number of near copies, its group, and whether it is the one to keep."""
     return similar_vectors.similar_vector_groups(read_table(spark, data_dir, "embeddings"))
@@ -85,11 +102,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "response.payload_digest",
         "response.record_type",
         page_id("original_metadata").alias("refers_to"),
-        "target_uri",
-        "capture_id",
     )
 
 
+ARCHIVED_PAGES_SQL = """
+    SELECT page_id, payload_bytes, payload_digest, if(original = page_id, 'response', 'revisit') AS record_type,
+        nullif(original, page_id) AS refers_to
+    FROM (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest,
+            if(payload_bytes >= 1000, max(page_id) OVER (PARTITION BY html), page_id) AS original
+        FROM pages
+    )
+"""
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document: counts and a digest of the certain spans, and a list of all."""
     documents = read_table(spark, data_dir, "documents")
