@@ -104,8 +104,8 @@ def placeholder_digits(candidate: Candidate, _: Gazetteers) -> int:
 
 
 def listed_start(candidate: Candidate, lists: Gazetteers) -> int:
-    """For a known given name or card network; against a name without one."""
-    if candidate.span.kind == "name" and len(candidate.words) > 1:
+    """For a known given name or card network; against a name without one. Places may be named after people."""
+    if candidate.span.kind == "name" and len(candidate.words) > 1 and candidate.words[-1] not in lists.impersonal:
         return -1 if lists.given_names.isdisjoint(candidate.words[:-1]) else 1
     return int(candidate.span.kind == "card" and candidate.digits.startswith(CARD_PREFIXES))
 
