@@ -11,3 +11,9 @@ class MissingInput(InputError):
 
 class InvalidInput(InputError):
     """An input exists but breaks a rule that the job relies on."""
+
+
+def summary_of(error: Exception) -> str:
+    """An error's type and message, without the JVM's stack trace."""
+    message = str(error).split("\n\tat ")[0]
+    return f"{type(error).__name__}: {message}"

@@ -49,3 +49,9 @@ def weather_quote_forest() -> RandomForestRegressor:
 def fare_learners() -> dict[str, Estimator]:
     """The three learners that compete on trip data alone, by model name."""
     return dict(zip(FARE_MODELS, (linear(), forest(), boosted()), strict=True))
+
+
+def passes(learner: Estimator) -> int:
+    """How often a learner reads its examples: once for each level of each round of trees."""
+    depth = learner.getMaxDepth() if learner.hasParam("maxDepth") else 1
+    return depth * (learner.getMaxIter() if isinstance(learner, GBTRegressor) else 1)

@@ -5,10 +5,10 @@
 
 import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import product
+from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.concurrency import side_by_side
+from fareline.errors import summary_of
 from fareline.models import estimators
-from fareline.models.features import LABEL, TRIP_FEATURES, WEATHER_FEATURES, FeatureSet, known_zones
-from fareline.models.training import Folds, Score, TrainingSet, score
+from fareline.models.features import TRIP_FEATURES, WEATHER_FEATURES, known_zones
+from fareline.models.training import Examples, Score, TrainingSet, run_fits, score
 from fareline.operators.sampling import held_out_side, training_side
 from fareline.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema
 from fareline.sources.tables import literal_table
-from fareline.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +45,8 @@ ERROR_CURVE = schema(schema(trees=INT), _ROW_COUNTS, train_rmse=DOUBLE, test_rms
 
 class _Attempt(NamedTuple):
     model: PipelineModel | None = None
+    tested: Score | None = None
     error: str | None = None
-    measures: tuple[float | None, ...] = (None, None, None)
 
 
 def compare_learners(
@@ -57,26 +57,32 @@ def compare_learners(
     Returns the fitted models by name and one report row per learner. A learner that fails is
     reported as such and does not stop the others.
     """
-    spark = split_rows.sparkSession
-    with _sides(split_rows, TRIP_FEATURES) as (train, test):
-        examples, folds = _whole_and_folded(train)
-        results = side_by_side(spark, [partial(_attempt, one, examples, folds, test) for one in learners.values()])
-        counts = (examples.rows, examples.encoding.transform(test).count())
-    attempts = dict(zip(learners, results, strict=True))
-    report = [
-        (name, "failed" if result.error else "ok", result.error, *counts, *result.measures)
-        for name, result in attempts.items()
-    ]
-    models = {name: result.model for name, result in attempts.items() if result.model}
+    spark, test = split_rows.sparkSession, held_out_side(split_rows)
+    examples = TrainingSet(training_side(split_rows), TRIP_FEATURES, folded=True)
+    trials = [(examples, test), *examples.folds()]
+    # The fits with the most passes take longest, so they start first.
+    names = sorted(learners, key=lambda name: -estimators.passes(learners[name]))
+    results = iter(run_fits(spark, [partial(_attempt, learners[name], *trial) for name in names for trial in trials]))
+    attempts = {name: [next(results) for _ in trials] for name in names}
+
+    scored = [refit.tested.rows for refit, *_ in attempts.values() if refit.tested]
+    counts = (examples.rows, scored[0] if scored else examples.encoding.transform(test).count())
+    models, report = {}, []
+    for name in learners:
+        refit, *folded = attempts[name]
+        if errors := [attempt.error for attempt in attempts[name] if attempt.error]:
+            report.append((name, "failed", errors[0], *counts, None, None, None))
+        else:
+            models[name], cv_rmse = refit.model, _mean([attempt.tested.rmse for attempt in folded])
+            report.append((name, "ok", None, *counts, cv_rmse, refit.tested.rmse, refit.tested.r2))
     return models, literal_table(spark, report, COMPARISON)
 
 
 def train_weather_forest(split_rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit and test the weather-aware forest. Returns it with a one-row report."""
-    with _sides(split_rows, WEATHER_FEATURES) as (train, test):
-        examples = TrainingSet(train, WEATHER_FEATURES)
-        model = examples.fit(estimators.weather_forest())
-        tested = score(model, test)
+    examples = TrainingSet(training_side(split_rows), WEATHER_FEATURES)
+    model = examples.fit(estimators.weather_forest())
+    tested = score(model, held_out_side(split_rows))
     report = (examples.rows, tested.rows, len(known_zones(model)), tested.rmse, tested.r2)
     return model, literal_table(split_rows.sparkSession, [report], WEATHER_REPORT)
 
@@ -90,12 +96,13 @@ def search_forests(
     """
     spark = split_rows.sparkSession
     grid = sorted(product(sizes, depths))
-    with _sides(split_rows, TRIP_FEATURES) as (train, test):
-        examples, folds = _whole_and_folded(train)
-        errors = side_by_side(spark, [partial(folds.mean_rmse, estimators.forest(*point)) for point in grid])
-        best = grid[_first_lowest(errors)]
-        winner = examples.fit(estimators.forest(*best))
-        tested = score(winner, test)
+    examples = TrainingSet(training_side(split_rows), TRIP_FEATURES, folded=True)
+    folds = examples.folds()
+    by_fold = iter(run_fits(spark, [partial(fold.rmse, estimators.forest(*point)) for point in grid for fold in folds]))
+    errors = [_mean([next(by_fold) for _ in folds]) for _ in grid]
+    best = grid[_first_lowest(errors)]
+    winner = examples.fit(estimators.forest(*best))
+    tested = score(winner, held_out_side(split_rows))
     report = []
     for point, error in zip(grid, errors, strict=True):
         verdict = (True, tested.rmse, tested.r2) if point == best else (False, None, None)
@@ -105,37 +112,35 @@ def search_forests(
 
 def weather_uplift(split_rows: DataFrame, learners: Mapping[str, Estimator]) -> DataFrame:
     """What the weather features add to each learner, with rows, split and settings held equal."""
-    spark = split_rows.sparkSession
-    with _sides(split_rows, WEATHER_FEATURES) as (train, test):
+    spark, train, test = split_rows.sparkSession, training_side(split_rows), held_out_side(split_rows)
+    prepared = side_by_side(spark, [partial(TrainingSet, train, features) for features in (TRIP_FEATURES, WEATHER_FEATURES)])
+    examples = dict(zip(("trip", "weather"), prepared, strict=True))
 
-        def scores_with(features: FeatureSet) -> dict[str, Score]:
-            models = TrainingSet(train, features).fit_each(learners)
-            return {name: score(model, test) for name, model in models.items()}
+    def test_score(feature_set: str, name: str) -> Score:
+        return score(examples[feature_set].fit(learners[name]), test)
 
-        train_rows = train.count()
-        runs = [partial(scores_with, TRIP_FEATURES), partial(scores_with, WEATHER_FEATURES)]
-        scores = dict(zip(("trip", "weather"), side_by_side(spark, runs), strict=True))
+    runs = list(product(examples, learners))
+    scores = dict(zip(runs, run_fits(spark, [partial(test_score, *run) for run in runs]), strict=True))
     report = []
-    for feature_set, name in product(scores, learners):
-        tested = scores[feature_set][name]
-        gain = None if tested.r2 is None else tested.r2 - scores["trip"][name].r2
-        report.append((name, feature_set, train_rows, *tested, gain))
+    for (feature_set, name), tested in scores.items():
+        gain = None if tested.r2 is None else tested.r2 - scores["trip", name].r2
+        report.append((name, feature_set, examples[feature_set].rows, *tested, gain))
     return literal_table(spark, report, UPLIFT)
 
 
 def boosting_curve(split_rows: DataFrame) -> DataFrame:
     """Training and held-out error of one boosted model after each of its trees, one pass per side."""
-    with _sides(split_rows, TRIP_FEATURES) as (train, test):
-        examples = TrainingSet(train, TRIP_FEATURES)
-        trees = examples.fit(estimators.boosted()).stages[-1]
+    train, test = training_side(split_rows), held_out_side(split_rows)
+    examples = TrainingSet(train, TRIP_FEATURES)
+    trees = examples.fit(estimators.boosted()).stages[-1]
 
-        def errors_on(rows: DataFrame) -> list[float]:
-            encoded = examples.encoding.transform(rows).withColumn("weight", F.lit(1))
-            return [math.sqrt(loss) for loss in trees.evaluateEachIteration(encoded, "squared")]
+    def errors_on(rows: DataFrame) -> list[float]:
+        encoded = examples.encoding.transform(rows).withColumn("weight", F.lit(1))
+        return [math.sqrt(loss) for loss in trees.evaluateEachIteration(encoded, "squared")]
 
-        test_rows = examples.encoding.transform(test).count()
-        train_errors = errors_on(train)
-        test_errors = errors_on(test) if test_rows else [None] * len(train_errors)
+    test_rows = examples.encoding.transform(test).count()
+    train_errors = errors_on(train)
+    test_errors = errors_on(test) if test_rows else [None] * len(train_errors)
     best = _first_lowest(test_errors)
     report = [
         (index + 1, examples.rows, test_rows, *errors, index == best)
@@ -144,29 +149,17 @@ def boosting_curve(split_rows: DataFrame) -> DataFrame:
     return literal_table(split_rows.sparkSession, report, ERROR_CURVE)
 
 
-def _attempt(learner: Estimator, examples: TrainingSet, folds: Folds, test: DataFrame) -> _Attempt:
+def _attempt(learner: Estimator, examples: Examples, test: DataFrame) -> _Attempt:
     try:
-        steps = [partial(folds.mean_rmse, learner), partial(examples.fit, learner)]
-        cv_rmse, model = side_by_side(test.sparkSession, steps)
-        tested = score(model, test)
+        model = examples.fit(learner)
+        return _Attempt(model, score(model, test))
     except Exception as error:
         log.exception("Training %s failed", type(learner).__name__)
-        without_stack_trace = str(error).split("\n\tat ")[0]
-        return _Attempt(error=f"{type(error).__name__}: {without_stack_trace}")
-    return _Attempt(model, measures=(cv_rmse, tested.rmse, tested.r2))
-
-
-@contextmanager
-def _sides(split_rows: DataFrame, features: FeatureSet) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The training and the held-out rows, cut to the model's columns and read from the source once."""
-    with cached(split_rows.select(*features.columns, LABEL, "split", "fold")) as rows:
-        yield training_side(rows), held_out_side(rows)
+        return _Attempt(error=summary_of(error))
 
 
-def _whole_and_folded(train: DataFrame) -> tuple[TrainingSet, Folds]:
-    steps = [partial(TrainingSet, train, TRIP_FEATURES), partial(Folds, train, TRIP_FEATURES)]
-    examples, folds = side_by_side(train.sparkSession, steps)
-    return examples, folds
+def _mean(errors: Sequence[float | None]) -> float | None:
+    return None if None in errors else fmean(errors)
 
 
 def _first_lowest(errors: Sequence[float | None]) -> int:

@@ -1,30 +1,25 @@
 """Fitting, scoring and cross-validating models."""
 
-import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
-from statistics import fmean
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.concurrency import side_by_side
 from fareline.errors import InvalidInput
-from fareline.functions.measures import mean_of, millionths, r_squared, rmse
+from fareline.functions.measures import r_squared, rmse
 from fareline.models.features import LABEL, FeatureSet, known_zones, row_weight
+from fareline.models.placement import Census
 from fareline.operators.sampling import FOLDS
-from fareline.sources.workspace import cached, checkpointed
+from fareline.sources.workspace import checkpointed
 
-# Trees make one pass per level. Tiny tasks would be all overhead, and huge ones would not fit in
-# memory, where MLlib keeps every feature of every example, the zeros of one-hot zones included.
-FEWEST_EXAMPLES_PER_TASK = 5_000
-MOST_BYTES_PER_TASK = 256 * 1024 * 1024
-BYTES_PER_EXAMPLE, BYTES_PER_FEATURE = 200, 4
-
-# A forest draws whole examples for each tree, so none may stand for more than this share of the rows.
-HEAVIEST_SHARE = 1e-4
+# Every running fit of trees holds its own binned copy of the examples on the executors.
+CONCURRENT_FITS_SETTING = "spark.fareline.concurrentFits"
+DEFAULT_CONCURRENT_FITS = 4
 
 
 class Score(NamedTuple):
@@ -42,71 +37,84 @@ def score(model: PipelineModel, rows: DataFrame) -> Score:
     return Score(*measures.first())
 
 
-class TrainingSet:
-    """Rows, which may carry a ``weight``, read and encoded once for any number of learners.
+def concurrent_fits(spark: SparkSession) -> int:
+    """How many models a job may fit at once."""
+    return int(spark.conf.get(CONCURRENT_FITS_SETTING, str(DEFAULT_CONCURRENT_FITS)))
+
+
+def run_fits(spark: SparkSession, fits: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Run steps that each fit a model, starting them in order as the limit allows."""
+    return side_by_side(spark, fits, at_most=concurrent_fits(spark))
+
+
+class Examples:
+    """Placed rows with their features, for any number of learners.
 
-    Rows with equal inputs are merged into one example with their weight and their mean total. That
-    changes the squared error of any model by a constant only, and it makes the number of examples
-    level off as trips accumulate. The examples are placed and ordered by their values, so a
-    forest's random draws do not depend on the input's file layout. They are then checkpointed: the
-    hundreds of passes that trees make carry no lineage, and a lost executor reads the same again.
+    They are checkpointed: the hundreds of passes that trees make carry no lineage, and the replacement of a
+    lost executor reads the same rows in the same order.
     """
 
-    def __init__(self, rows: DataFrame, features: FeatureSet) -> None:
-        inputs, weight = features.columns, row_weight(rows)
-        mean_total = mean_of(F.sum(millionths(LABEL) * weight), F.sum(weight))
-        with cached(rows.groupBy(*inputs).agg(F.sum(weight).alias("weight"), mean_total.alias(LABEL))) as merged:
-            size = merged.agg(F.count("*").alias("examples"), F.sum("weight").alias("rows")).first()
-            self.rows: int = size.rows or 0
-            self.encoding = features.fit_encoding(merged)
-            width = len(features.numbers) + len(known_zones(self.encoding))
-            tasks = task_count(size.examples, width, rows.sparkSession.sparkContext.defaultParallelism)
-            divided = _divide_heavy(merged, max(1.0, self.rows * HEAVIEST_SHARE))
-            placed = divided.repartition(tasks, F.xxhash64(*inputs, "part")).sortWithinPartitions(*inputs)
-            self._examples = checkpointed(self.encoding.transform(placed).select("features", LABEL, "weight"))
+    def __init__(self, placed: DataFrame, encoding: PipelineModel, is_weighted: bool, *kept: str) -> None:
+        self.encoding, self._is_weighted = encoding, is_weighted
+        self._examples = checkpointed(encoding.transform(placed).select("features", LABEL, "weight", *kept))
 
     def fit(self, learner: Estimator) -> PipelineModel:
         """Fit a learner. The result includes the encoding, so it scores plain rows."""
-        if not self.rows:
-            raise InvalidInput("There are no rows to train on")
-        return PipelineModel([*self.encoding.stages, learner.copy().fit(self._examples)])
+        examples = self._examples
+        if self._is_weighted and isinstance(learner, RandomForestRegressor):
+            # Each tree draws single rows, so a row that stands for several must be there as often.
+            copy = F.explode(F.sequence(F.lit(1), "weight"))
+            examples = examples.withColumn("copy", copy).withColumn("weight", F.lit(1))
+        return PipelineModel([*self.encoding.stages, learner.copy().fit(examples)])
 
-    def fit_each(self, learners: Mapping[str, Estimator]) -> dict[str, PipelineModel]:
-        """Fit several learners side by side."""
-        fits = [partial(self.fit, learner) for learner in learners.values()]
-        return dict(zip(learners, side_by_side(self._examples.sparkSession, fits), strict=True))
 
+class Fold(NamedTuple):
+    """The rows of one validation fold, and the other folds' examples with a zone encoding of their own."""
 
-class Folds:
-    """The validation folds named in a ``fold`` column, each with its own zone encoding.
+    others: Examples
+    validation: DataFrame
 
-    MLlib's ``CrossValidator`` would encode the rows anew for every learner and take the folds one
-    after another. Here learners share the encoded folds, and the folds are fitted side by side.
+    def rmse(self, learner: Estimator) -> float | None:
+        """The error on this fold of the learner fitted on the others; None with nothing to validate on."""
+        return score(self.others.fit(learner), self.validation).rmse
+
+
+class TrainingSet(Examples):
+    """All of some rows, which may carry a whole ``weight``, shuffled once and encoded once.
+
+    With ``folded``, the rows name their validation fold in a ``fold`` column.
     """
 
-    def __init__(self, training_rows: DataFrame, features: FeatureSet) -> None:
-        self._spark, self._rows = training_rows.sparkSession, training_rows
-        others = [training_rows.where(F.col("fold") != fold) for fold in range(FOLDS)]
-        self._others = side_by_side(self._spark, [partial(TrainingSet, rows, features) for rows in others])
+    def __init__(self, rows: DataFrame, features: FeatureSet, folded: bool = False) -> None:
+        self._spark, self._features = rows.sparkSession, features
+        for_folds = [*features.columns, "fold"] if folded else []
+        rows = rows.select(*(for_folds or features.columns), LABEL, row_weight(rows).alias("weight"))
+        census, encoding = side_by_side(self._spark, [partial(Census.of, rows), partial(features.fit_encoding, rows)])
+        self.rows: int = census.weight
+        placed = census.place(rows, width=len(features.numbers) + len(known_zones(encoding)))
+        super().__init__(placed, encoding, census.weight > census.rows, *for_folds)
 
-    def mean_rmse(self, learner: Estimator) -> float | None:
-        """The learner's cross-validated error; None if a fold has nothing to validate on."""
-        errors = side_by_side(self._spark, [partial(self._rmse, learner, fold) for fold in range(FOLDS)])
-        return None if None in errors else fmean(errors)
+    def fit(self, learner: Estimator) -> PipelineModel:
+        """Fit a learner on all the rows."""
+        if not self.rows:
+            raise InvalidInput("There are no rows to train on")
+        return super().fit(learner)
 
-    def _rmse(self, learner: Estimator, fold: int) -> float | None:
-        return score(self._others[fold].fit(learner), self._rows.where(F.col("fold") == fold)).rmse
+    def fit_each(self, learners: Mapping[str, Estimator]) -> dict[str, PipelineModel]:
+        """Fit several learners side by side."""
+        fits = [partial(self.fit, learner) for learner in learners.values()]
+        return dict(zip(learners, run_fits(self._spark, fits), strict=True))
 
+    def folds(self) -> list[Fold]:
+        """The validation folds, cut from the rows where they lie.
 
-def task_count(examples: int, width: int, cores: int) -> int:
-    """How many tasks share the examples: whole waves of the cores, unless there is too little to share."""
-    needed = math.ceil(examples * (BYTES_PER_EXAMPLE + BYTES_PER_FEATURE * width) / MOST_BYTES_PER_TASK)
-    whole_waves = cores * math.ceil(needed / cores)
-    return max(1, needed, min(whole_waves, examples // FEWEST_EXAMPLES_PER_TASK))
+        MLlib's ``CrossValidator`` would read and encode the rows anew for every learner; these are shared.
+        """
+        rows = self._examples.drop("features")
 
+        def fold(number: int) -> Fold:
+            others = rows.where(F.col("fold") != number)
+            examples = Examples(others, self._features.fit_encoding(others), self._is_weighted)
+            return Fold(examples, rows.where(F.col("fold") == number))
 
-def _divide_heavy(examples: DataFrame, heaviest: float) -> DataFrame:
-    """Cut each example that is too heavy into equal parts; this adds ten thousand examples at most."""
-    parts = F.ceil(F.col("weight") / heaviest)
-    numbered = examples.withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
-    return numbered.withColumn("weight", F.col("weight") / parts)
+        return side_by_side(self._spark, [partial(fold, number) for number in range(FOLDS)])
