@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.concurrency import side_by_side
-from fareline.errors import MissingInput
+from fareline.errors import MissingInput, summary_of
 from fareline.jobs.cleaning import clean_trips, read_borough_summary, read_cleaned_trips
 from fareline.jobs.integration import INSIGHTS, integrate_weather, read_integrated
 from fareline.jobs.training import train_fare_models, train_weather_model
@@ -56,7 +56,8 @@ def run_stages(
 
     A stage is skipped only if an unfinished run over the same input locations completed it, and its
     outputs and those of all earlier stages are still whole. After a finished run, or with
-    ``start_over``, every output is replaced.
+    ``start_over``, every output is replaced. A stage in which a model failed stays unfinished, though
+    the later ones still run.
     """
     inputs = [trips_path, zones_path, weather_path]
     storage.require_present(spark, *inputs)
@@ -73,7 +74,10 @@ def run_stages(
     for number, stage in due.items():
         log.info("Stage %d of %d: %s", number, len(stages), stage.name)
         stage.run()
-        record(number)
+        finished = _leading_whole_stages(spark, stages[:number])
+        if finished < number:
+            log.warning("The stage %s is unfinished, and the next run starts there", stages[finished].name)
+        record(finished)
     return list(due)
 
 
@@ -86,9 +90,15 @@ def inventory(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
         except MissingInput:
             return 0
 
+    def loads(path: str) -> bool:
+        try:
+            return bool(load_model(spark, path))
+        except Exception as error:
+            log.warning("A model does not load. %s", summary_of(error))
+            return False
+
     def models_at(*paths: str) -> int:
-        finished = [path for path in paths if storage.is_finished(spark, path)]
-        return len(side_by_side(spark, [partial(load_model, spark, path) for path in finished]))
+        return sum(side_by_side(spark, [partial(loads, path) for path in paths]))
 
     counters = {
         ("cleaned_trips", 1): partial(rows_of, read_cleaned_trips),

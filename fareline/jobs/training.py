@@ -16,6 +16,7 @@ from fareline.models.features import TRIP_FEATURES, trip_model_rows, weather_mod
 from fareline.operators.sampling import with_random_split, with_stable_split
 from fareline.operators.trips import zoned_trips
 from fareline.sources.sinks import load_model, read_output, save_model, write_csv, write_table
+from fareline.sources.storage import withdraw
 from fareline.sources.tables import read_trips
 from fareline.sources.warehouse import Warehouse
 
@@ -27,19 +28,29 @@ FARE_MODELS_REPORT, WEATHER_MODEL_REPORT, FOREST_SEARCH_REPORT = "fare_models",
 def train_fare_models(spark: SparkSession, warehouse: Warehouse, split: str = "stable") -> DataFrame:
     """Cross-validate, test and save the three trip-only models; store and return their comparison.
 
-    A model that fails to train is reported as failed, and its earlier version stays in place.
+    A model that fails to train is reported as failed. Its earlier version, which was made of other trips, is
+    withdrawn, so that it is neither counted nor used.
     """
     rows = SPLITS[split](trip_model_rows(read_cleaned_trips(spark, warehouse)))
     models, report = experiments.compare_learners(rows, fare_learners())
+    for name in set(FARE_MODELS) - set(models):
+        withdraw(spark, warehouse.fare_model(name))
     save_fare_models(spark, models, warehouse)
     write_csv(report, warehouse.report(FARE_MODELS_REPORT))
     return report
 
 
 def train_weather_model(spark: SparkSession, warehouse: Warehouse, split: str = "stable") -> DataFrame:
-    """Train, test and save the weather-aware forest; store and return its report."""
+    """Train, test and save the weather-aware forest; store and return its report.
+
+    If it fails to train, its earlier version is withdrawn.
+    """
     rows = SPLITS[split](weather_model_rows(read_integrated(spark, warehouse)))
-    model, report = experiments.train_weather_forest(rows)
+    try:
+        model, report = experiments.train_weather_forest(rows)
+    except Exception:
+        withdraw(spark, warehouse.weather_model)
+        raise
     save_model(spark, model, warehouse.weather_model)
     write_csv(report, warehouse.report(WEATHER_MODEL_REPORT))
     return report

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from fareline.errors import InvalidInput, MissingInput
 
-FINISHED_MARKER = "_SUCCESS"
+FINISHED_MARKER, WITHDRAWN_MARKER = "_SUCCESS", "_WITHDRAWN"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -68,8 +68,14 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether the output at ``path`` was written to the end."""
-    return exists(spark, f"{path}/{FINISHED_MARKER}")
+    """Whether the output at ``path`` was written to the end, and has not been withdrawn since."""
+    return exists(spark, f"{path}/{FINISHED_MARKER}") and not exists(spark, f"{path}/{WITHDRAWN_MARKER}")
+
+
+def withdraw(spark: SparkSession, path: str) -> None:
+    """Let an outdated output count as unfinished until it is replaced. Its files stay."""
+    if is_finished(spark, path):
+        write_bytes(spark, f"{path}/{WITHDRAWN_MARKER}", b"")
 
 
 def require_finished(spark: SparkSession, path: str) -> None:

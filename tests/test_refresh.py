@@ -1,4 +1,4 @@
-"""Which stages a refresh runs. The stages themselves are replaced by ones that only leave their marks."""
+"""Which stages a refresh runs, mostly with stages that only leave their marks, and what it then reports."""
 
 from pathlib import Path
 
@@ -6,7 +6,9 @@ import pytest
 
 from fareline.errors import MissingInput
 from fareline.jobs import refresh
+from fareline.jobs.training import load_fare_models
 from tests.comparing import rows_of
+from tests.samples import tariff_trips, trip
 
 
 @pytest.fixture
@@ -72,3 +74,25 @@ def test_missing_inputs_are_named_before_anything_runs(run, tmp_path, warehouse)
 
 def test_an_empty_warehouse_has_an_inventory_of_zeros(spark, warehouse):
     assert rows_of(refresh.inventory(spark, warehouse), "item_count") == [(0,)] * 5
+
+
+def test_models_that_are_damaged_or_failed_to_retrain_are_neither_counted_nor_used(spark, tables, warehouse):
+    def inputs(trips):
+        folder = tables(taxi_trips=trips)
+        return [f"{folder}/{table}.parquet" for table in ("taxi_trips", "taxi_zones", "daily_weather")]
+
+    def fare_models():
+        return dict(rows_of(refresh.inventory(spark, warehouse), "output", "item_count"))["fare_models"]
+
+    refresh.run_stages(spark, *inputs(tariff_trips(60)), warehouse, last_stage=2)
+    assert fare_models() == 3
+    for part in Path(warehouse.fare_model("forest"), "metadata").glob("part-*"):
+        part.write_text("deliberately unreadable")
+    assert fare_models() == 2
+
+    untrainable = inputs([trip(passenger_count=None)])
+    assert refresh.run_stages(spark, *untrainable, warehouse, last_stage=2) == [1, 2]
+    assert fare_models() == 0
+    with pytest.raises(MissingInput, match="Unfinished"):
+        load_fare_models(spark, warehouse)
+    assert refresh.run_stages(spark, *untrainable, warehouse, last_stage=2) == [2]
