@@ -77,6 +77,14 @@ def readable_seconds(text: str) -> Column:
     return _from_meter_time(text, hours + " * 3600 + {minute} * 60 + {second}")
 
 
+def as_meter_time(moment: Column) -> Column:
+    """A wall-clock timestamp as a meter writes it. ``date_format`` would move it through the session's time zone."""
+    day, hour = moment.cast("date"), F.hour(moment)
+    clock = (hour + 11) % 12 + 1, F.minute(moment), F.second(moment), F.when(hour < 12, "AM").otherwise("PM")
+    text = F.format_string("%02d/%02d/%04d %02d:%02d:%02d %s", F.month(day), F.day(day), F.year(day), *clock)
+    return F.when(moment.isNotNull(), text)
+
+
 def place_key(text: str) -> Column:
     """Typed place text in the form in which it is looked up: trimmed and lower-cased."""
     return F.lower(F.btrim(text, F.lit(WHITE_SPACE)))

@@ -10,12 +10,15 @@ from fareline.sources.tables import read_trips, read_zones
 from fareline.sources.warehouse import Warehouse
 
 
-def clean_trips(spark: SparkSession, trips_path: str, zones_path: str, warehouse: Warehouse) -> DataFrame:
+def clean_trips(
+    spark: SparkSession, trips_path: str, zones_path: str, warehouse: Warehouse, extra_types: str = ""
+) -> DataFrame:
     """Write the borough summary and the cleaned trips, with all input columns; return the latter.
 
     The summary is written first and then supplies the borough means, so no trip is ever shuffled.
+    Further CSV columns get their ``extra_types``, or else the narrowest type that fits all their values.
     """
-    raw, zones = read_trips(spark, trips_path), read_checked_zones(spark, zones_path)
+    raw, zones = read_trips(spark, trips_path, extra_types), read_checked_zones(spark, zones_path)
     summary = publish_borough_summary(with_zone(valid_trips(raw), zones), warehouse)
     write_table(with_fare_deviation(zoned_trips(raw, zones), zones, summary), warehouse.cleaned_trips)
     return read_cleaned_trips(spark, warehouse)

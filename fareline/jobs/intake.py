@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators.csv_lines import OK, data_lines
 from fareline.operators.requests import validate
-from fareline.sources.exports import read_export_lines
+from fareline.sources.exports import read_numbered_lines
 from fareline.sources.sinks import read_output, write_table
 from fareline.sources.storage import require_present
 from fareline.sources.tables import read_requests
@@ -32,7 +32,7 @@ def ingest_lines(lines: DataFrame, output_path: str) -> DataFrame:
 def ingest_exports(spark: SparkSession, exports_path: str, output_path: str) -> DataFrame:
     """Load a folder of raw CSV trip exports, quarantining damaged lines; return the intake."""
     require_present(spark, exports_path)
-    return ingest_lines(read_export_lines(spark.read, exports_path), output_path)
+    return ingest_lines(read_numbered_lines(spark, exports_path), output_path)
 
 
 def screen_requests(spark: SparkSession, requests_path: str, output_path: str) -> DataFrame:

@@ -15,7 +15,8 @@ from fareline.sources.schemas import METER_RECORD
 
 OK, HEADER, BLANK, FIELD_COUNT, BAD_NUMBER = "ok", "header", "blank", "field_count", "bad_number"
 
-_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+# A field is enclosed in quotes, or else bare; a bare one may hold quotes in pairs, which are then plain text.
+_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]++(?:"[^,"]*+"[^,"]*+)*+)?+'
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

@@ -2,33 +2,41 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.barriers import computed_once
 from fareline.functions.labels import is_valid_trip, month_of, time_bin
 from fareline.functions.measures import SECONDS_PER_HOUR
 from fareline.functions.parsing import is_readable_time, readable_date, readable_hour, readable_seconds, readable_time
+from fareline.sources.schemas import EXACT_TIMES
 from fareline.sources.workspace import broadcast_if_small
 
 LONGEST_PLAUSIBLE_TRIP_SECONDS = 3 * SECONDS_PER_HOUR
 
+PICKUP = "lpep_pickup_datetime"
+
 
 def valid_trips(raw: DataFrame) -> DataFrame:
     """The records with a positive fare and distance; repeats stay."""
     return raw.where(is_valid_trip())
 
 
+def pickup_time(raw: DataFrame) -> Column:
+    """The pickup time on the wall clock: the source's own timestamp if it had one, else what its text says."""
+    return F.col(EXACT_TIMES[PICKUP]) if EXACT_TIMES[PICKUP] in raw.columns else readable_time(PICKUP)
+
+
 def timed_trips(raw: DataFrame) -> DataFrame:
     """Valid trips with their pickup time, date, hour, weekday (Sunday is 1) and time bin.
 
     A trip with an unreadable pickup time stays, with nulls, and counts as off peak.
     """
-    pickup = "lpep_pickup_datetime"
+    time, is_exact = pickup_time(raw), EXACT_TIMES[PICKUP] in raw.columns
     parts = {
-        "parsed_datetime": readable_time(pickup),
-        "join_date": readable_date(pickup),
-        "hour": readable_hour(pickup),
+        "parsed_datetime": time,
+        "join_date": time.cast("date") if is_exact else readable_date(PICKUP),
+        "hour": F.hour(time) if is_exact else readable_hour(PICKUP),
     }
     classes = {"day_of_week": F.dayofweek("join_date"), "time_bin": time_bin(F.col("hour"))}
     return valid_trips(raw).withColumns(parts).withColumns(classes)
@@ -48,8 +56,8 @@ def with_zone(rows: DataFrame, zones: DataFrame, end: Literal["pu", "do"] = "pu"
         F.col("zone_name").alias(f"{end}_zone"),
         F.col("borough").alias(f"{end}_borough"),
     )
-    matches = F.col(f"{end}locationid") == F.col("listed_id")
-    return rows.join(broadcast_if_small(lookup), matches, "left").drop("listed_id")
+    matches = F.col(f"{end}locationid") == lookup["listed_id"]
+    return rows.drop(*lookup.columns[1:]).join(broadcast_if_small(lookup), matches, "left").drop(lookup["listed_id"])
 
 
 def zoned_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:

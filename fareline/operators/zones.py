@@ -9,13 +9,11 @@ from fareline.functions.measures import miles_per_hour
 from fareline.operators.trips import with_duration
 from fareline.sources.workspace import broadcast_if_small
 
-IDS_NAMED_IN_ERROR = 1000
-
 
 def require_unique_ids(zones: DataFrame) -> None:
     """Stop if a location id repeats, since joining such a lookup would multiply trips."""
     repeated = zones.dropna(subset="locationid").groupBy("locationid").count().where(F.col("count") > 1)
-    ids = [str(row.locationid) for row in repeated.orderBy("locationid").take(IDS_NAMED_IN_ERROR)]
+    ids = [str(row.locationid) for row in repeated.orderBy("locationid").collect()]
     if ids:
         raise InvalidInput(f"The zone lookup repeats the location ids {', '.join(ids)}")
 

@@ -65,7 +65,7 @@ def _csv_field_sql(position: int, kind: str) -> str:
     return {"VARCHAR": text, "DOUBLE": number_sql(text)}.get(kind) or integer_sql(text, kind)
 
 
-_CSV_FIELD = '"(?:[^"]|"")*"|[^,"]*'
+_CSV_FIELD = '"(?:[^"]|"")*"|(?:[^,"]+(?:"[^,"]*"[^,"]*)*)?'
 _TYPED_FIELDS = ", ".join(
     f"{_csv_field_sql(position, kind)} AS {name}" for position, (name, kind) in enumerate(CSV_COLUMNS.items(), 1)
 )

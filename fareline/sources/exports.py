@@ -1,9 +1,11 @@
 """Raw CSV trip exports as files of text lines."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from fareline.sources.workspace import broadcast_if_small, materialize
+
 
 def unpack_exports(lines: DataFrame, folder: str) -> None:
     """Restore archived lines to text files under ``folder/file_name=<name>/``, in line order.
@@ -33,6 +35,22 @@ def read_export_lines(reader: DataFrameReader | DataStreamReader, folder: str) -
     return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that are there, each with its ``line_no`` from 1.
+
+    Files are read in blocks. A first scan counts the lines of each block, so that no line has to be shuffled.
+    """
+    block, counter = ["file_path", "file_block_start"], F.monotonically_increasing_id().alias("counter")
+    lines = read_export_lines(spark.read, folder).select("*", *(f"_metadata.{name}" for name in block), counter)
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("counter").alias("last"))
+    # The consecutive parts of an unpacked export are one file.
+    export = F.regexp_replace("file_path", "(/file_name=[^/]*)/[^/]*$", "$1")
+    shift = F.sum("lines").over(Window.partitionBy(export).orderBy(*block)) - F.col("last")
+    shifts = materialize(blocks.select(*block, shift.alias("shift")), "line-numbers")
+    line_no = (F.col("counter") + F.col("shift")).alias("line_no")
+    return lines.join(broadcast_if_small(shifts), block).select("file_name", line_no, "line_text")
+
+
 def _unescaped(name: Column) -> Column:
     # Outside a query string, a plus is a plus.
     return F.when(name.contains("%"), F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)

@@ -44,6 +44,9 @@ METER_RECORD = schema(
 
 TRIPS = schema(schema(trip_id=BIGINT), METER_RECORD, received_at=WALL_CLOCK)
 
+# Where a source has a time as a timestamp, trips carry it along under this name beside its text.
+EXACT_TIMES = {"lpep_pickup_datetime": "lpep_pickup_timestamp", "lpep_dropoff_datetime": "lpep_dropoff_timestamp"}
+
 ZONES = schema(locationid=BIGINT, borough=STRING, zone_name=STRING, service_zone=STRING)
 
 ALIASES = schema(alias_text=STRING, zone_name=STRING)
@@ -117,4 +120,12 @@ WEATHER_STATS = schema(
 
 ROUTE_DISTANCES = schema(pulocationid=BIGINT, dolocationid=BIGINT, history_rows=BIGINT, avg_distance=DOUBLE)
 
-REPLIES = schema(request_id=BIGINT, tool_name=STRING, status=STRING, reply=STRING)
+REPLIES = schema(
+    request_id=BIGINT,
+    tool_name=STRING,
+    status=STRING,
+    pulocationid=BIGINT,
+    dolocationid=BIGINT,
+    distance=DOUBLE,
+    reply=STRING,
+)

@@ -4,12 +4,12 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DatetimeType, IntegralType, StructField, StructType
 
 from fareline.errors import InvalidInput
-from fareline.functions.parsing import CSV_QUOTING, finite
+from fareline.functions.parsing import CSV_QUOTING, as_meter_time, finite, readable_integer, readable_number
 from fareline.sources import schemas, storage
 
 # Short names for New York City zones, used when no alias table is given.
@@ -29,6 +29,8 @@ DEFAULT_ALIASES = {
     "tribeca": "TriBeCa",
 }
 
+_WIDENING = (schemas.INT, schemas.BIGINT, schemas.DOUBLE, schemas.STRING)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -62,17 +64,24 @@ REQUEST_LAYOUT = Layout(
 )
 
 
-def read_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Raw trips. A source without record numbers gets them from a hash of each record."""
+def read_trips(spark: SparkSession, path: str, extra_types: str | None = None) -> DataFrame:
+    """Raw trips. A source without record numbers gets them from a hash of each record.
+
+    Times that are stored as timestamps are kept under the names of ``schemas.EXACT_TIMES``. Further columns of a CSV
+    source stay text, unless ``extra_types`` is given, as in ``"mta_tax double"`` or empty: those that it does not
+    name then get the narrowest type that fits all their values, which takes one more scan.
+    """
     found = _load(spark, path, TRIP_LAYOUT)
     if "trip_id" not in found.columns:
         found = found.withColumn("trip_id", F.xxhash64(F.struct("*")))
-    return _conform(found, TRIP_LAYOUT)
+    if extra_types is not None and _is_csv(spark, path):
+        found = _with_extra_types(found, StructType.fromDDL(extra_types) if extra_types else StructType())
+    return _conform(_with_exact_times(found), TRIP_LAYOUT)
 
 
 def read_received_trips(spark: SparkSession, path: str) -> DataFrame:
     """Raw trips that must carry their record number and arrival time, as monthly batches need them."""
-    return _conform(_load(spark, path, RECEIVED_TRIP_LAYOUT), RECEIVED_TRIP_LAYOUT)
+    return _conform(_with_exact_times(_load(spark, path, RECEIVED_TRIP_LAYOUT)), RECEIVED_TRIP_LAYOUT)
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
@@ -160,8 +169,7 @@ class DataFolder:
 def _load(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The source under the declared column names. Only a header or a footer is read to find them."""
     storage.require_present(spark, path)
-    is_csv = ".csv" in (storage.first_data_file(spark, path) or "").lower()
-    found = _read_csv(spark, path, layout) if is_csv else spark.read.parquet(path)
+    found = _read_csv(spark, path, layout) if _is_csv(spark, path) else spark.read.parquet(path)
     names = layout.declared_names(found.columns)
     missing = [name for name in layout.required if name not in names]
     if missing:
@@ -169,6 +177,10 @@ def _load(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return found.toDF(*names)
 
 
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    return ".csv" in (storage.first_data_file(spark, path) or "").lower()
+
+
 def _read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Amounts are parsed by the reader; other columns stay text for ``_conform``, which forgives more."""
     options = {**CSV_QUOTING, "header": True, "enforceSchema": False}
@@ -180,6 +192,32 @@ def _read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return parsed.withColumns({title: finite(parsed[title]) for title in amounts})
 
 
+def _with_exact_times(found: DataFrame) -> DataFrame:
+    """Move times that are not text to their own columns, and write them as text in their place."""
+    typed = [name for name in schemas.EXACT_TIMES if name in found.columns and isinstance(found.schema[name].dataType, DatetimeType)]
+    exact = found.withColumns({schemas.EXACT_TIMES[name]: F.col(name).cast(schemas.WALL_CLOCK) for name in typed})
+    return exact.withColumns({name: as_meter_time(F.col(schemas.EXACT_TIMES[name])) for name in typed})
+
+
+def _with_extra_types(found: DataFrame, declared: StructType) -> DataFrame:
+    """Type the text columns that the trip schema does not know."""
+    quoted = {name: "`" + name.replace("`", "``") + "`" for name in found.columns if name not in schemas.TRIPS.names}
+    types = {column.name.lower(): column.dataType for column in declared}
+    if unknown := types.keys() - quoted.keys():
+        raise InvalidInput(f"The trips have no further columns named {', '.join(sorted(unknown))}")
+    if undeclared := [name for name in quoted if name not in types]:
+        widths = found.agg(*(F.max(_width_needed(quoted[name])) for name in undeclared)).first()
+        types |= {name: _WIDENING[-1 if width is None else width] for name, width in zip(undeclared, widths, strict=True)}
+    return found.withColumns({name: F.expr(_typed(quoted[name], schemas.STRING, kind)) for name, kind in types.items()})
+
+
+def _width_needed(text: str) -> Column:
+    """The index in ``_WIDENING`` of the first type that holds a value; null for a missing one."""
+    whole = readable_integer(text)
+    fits = [whole.try_cast("int"), whole, F.when(~F.col(text).rlike(r"^ *[+-]?\d+ *$"), readable_number(text)), F.col(text)]
+    return F.coalesce(*(F.when(value.isNotNull(), index) for index, value in enumerate(fits)))
+
+
 def _conform(found: DataFrame, layout: Layout) -> DataFrame:
     """Give declared columns their types, add absent ones as nulls, and carry the others along."""
     stored = {column.name: column.dataType for column in found.schema}

@@ -26,6 +26,8 @@ def test_each_kind_of_damage_has_its_status(spark):
         csv_line()[:-1]: "field_count",
         csv_line() * 5000: "field_count",
         csv_line(payment_type='"1'): "field_count",
+        csv_line(store_and_fwd_flag='a"b'): "field_count",
+        csv_line(passenger_count='1"2"3'): "bad_number",
         csv_line(passenger_count="two"): "bad_number",
         csv_line(passenger_count="1.0"): "bad_number",
         csv_line(passenger_count=str(2**31)): "bad_number",
@@ -40,7 +42,7 @@ def test_each_kind_of_damage_has_its_status(spark):
 def test_text_fields_lose_their_quoting_and_nothing_else(spark):
     texts = troublesome_texts('a,"\\ \t#\0\ufeff')
     quoted = {'"' + text.replace('"', '""') + '"': text for text in texts}
-    bare = {text: text for text in texts if not set(text) & set(',"')}
+    bare = {text: text for text in [*texts, 'a"b"c'] if "," not in text and text[:1] != '"' and text.count('"') % 2 == 0}
     expected = {csv_line(store_and_fwd_flag=field): text or None for field, text in (quoted | bare).items()}
     parsed = classify_lines(lines_of(spark, {"a": list(expected)})).collect()
     assert {(row.status, row.total_amount) for row in parsed} == {("ok", 10.0)}
@@ -78,6 +80,17 @@ def test_unpacked_exports_keep_their_names_and_the_order_of_their_lines(spark, t
     assert rows_of(read_export_lines(spark.read, folder)) == expected
 
 
+def test_lines_quarantined_from_files_can_be_located_however_the_files_are_split(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = [f"damaged {number}" if number % 37 == 0 else csv_line() if number % 5 else "" for number in range(1, 300)]
+    unpack_exports(lines_of(spark, {"parted.csv": lines}), str(tmp_path / "in"))
+    (tmp_path / "in" / "whole.csv").write_text("\n".join(lines))
+    intake = ingest_exports(spark, str(tmp_path / "in"), str(tmp_path / "out")).where("outcome = 'quarantined'")
+    expected = [(name, number, f"damaged {number}") for name in ("parted.csv", "whole.csv") for number in range(37, 300, 37)]
+    assert rows_of(intake, "file_name", "line_no", "line_text") == in_order(expected)
+
+
 def test_screened_requests_are_stored_apart(spark, tmp_path):
     calls = write_file(tmp_path / "calls.parquet", [call(1, WEATHER_STATS), call(2, "teleport")], schemas.REQUESTS)
     intake = screen_requests(spark, calls, str(tmp_path / "out"))

@@ -9,10 +9,12 @@ import pytest
 
 from fareline.concurrency import side_by_side
 from fareline.errors import InvalidInput, MissingInput
+from fareline.jobs.cleaning import clean_trips
+from fareline.operators.trips import with_duration
 from fareline.sources import sinks, storage, tables, workspace
-from fareline.sources.schemas import BIGINT, DATE, DOUBLE, STRING, WALL_CLOCK, schema
+from fareline.sources.schemas import BIGINT, DATE, DOUBLE, EXACT_TIMES, STRING, TRIPS, WALL_CLOCK, schema
 from tests.comparing import rows_of
-from tests.samples import frame, troublesome_texts
+from tests.samples import frame, trip, troublesome_texts, write_file
 
 
 def test_csv_trips_are_found_by_header_whatever_the_case_and_order(spark, tmp_path):
@@ -31,6 +33,38 @@ def test_csv_trips_are_found_by_header_whatever_the_case_and_order(spark, tmp_pa
     assert trips.select("trip_id").dropna().distinct().count() == 2
 
 
+def test_further_csv_columns_are_cleaned_with_declared_or_found_types(spark, empty_dir, warehouse, tmp_path):
+    path, zones = tmp_path / "trips.csv", f"{empty_dir}/taxi_zones.parquet"
+    path.write_text(
+        "MTA tax.usd,kind,record,Zip,huge,label,unused,listed_id,"
+        "lpep_pickup_datetime,pulocationid,dolocationid,trip_distance,fare_amount,total_amount\n"
+        f'1,2,{2**63 - 1},007,{2**64},"a, b",,5,,1,2,1,1,1\n'
+        "0.5,,3,008,1,4,,6,,1,2,1,1,1\n"
+    )
+    clean_trips(spark, str(path), zones, warehouse, extra_types="zip string")
+    stored = sinks.read_output(spark, warehouse.cleaned_trips)
+    assert [kind for _, kind in stored.dtypes[:8]] == ["double", "int", "bigint", *["string"] * 4, "int"]
+    assert sorted(row[:8] for row in stored.collect()) == [
+        (0.5, None, 3, "008", "1", "4", None, 6),
+        (1.0, 2, 2**63 - 1, "007", str(2**64), "a, b", None, 5),
+    ]
+    with pytest.raises(InvalidInput, match="absent"):
+        clean_trips(spark, str(path), zones, warehouse, extra_types="absent int")
+
+
+def test_times_that_are_timestamps_survive_cleaning(spark, empty_dir, warehouse, tmp_path):
+    # The first does not exist on the session's clock, and the last two are midnight and noon.
+    moments = [datetime(2024, 3, 10, 2, 30, 0, 250), datetime(1582, 10, 10), datetime(9999, 12, 31, 12)]
+    rows = [trip(number, moment, lpep_dropoff_datetime=moment.replace(minute=45)) for number, moment in enumerate(moments)]
+    typed = schema(**{column.name: WALL_CLOCK if column.name in EXACT_TIMES else column.dataType for column in TRIPS})
+    source = write_file(tmp_path / "trips.parquet", [*rows, trip(3, None, lpep_dropoff_datetime=None)], typed)
+    cleaned = clean_trips(spark, source, f"{empty_dir}/taxi_zones.parquet", warehouse)
+    expected = [(number, moment, moment.date(), moment.hour) for number, moment in enumerate(moments)]
+    assert rows_of(cleaned, "trip_id", "parsed_datetime", "join_date", "hour") == [*expected, (3, None, None, None)]
+    assert rows_of(with_duration(cleaned), "trip_id", "seconds") == [(0, 900), (1, 2700), (2, 2700)]
+    assert [text[11:] for _, text in rows_of(cleaned, "trip_id", "lpep_pickup_datetime")[:3]] == ["02:30:00 AM", "12:00:00 AM", "12:00:00 PM"]
+
+
 def test_published_zone_and_weather_files_are_read_under_their_own_headers(spark, tmp_path):
     (tmp_path / "zones.csv").write_text('"LocationID","Borough","Zone"\n4,"North","Mill ""Yards"", East "\n')
     with gzip.open(tmp_path / "weather.csv.gz", "wt") as packed:

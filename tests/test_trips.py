@@ -133,3 +133,9 @@ def test_quantiles_of_a_group_that_outgrows_the_sketch(spark, tables):
     draw = random.Random(5)
     raw = [trip(total_amount=round(draw.lognormvariate(5, 1), 2)) for _ in range(120_000)]
     assert_quantiles_in_place(spark, tables(taxi_trips=raw))
+
+
+def test_every_repeated_location_id_is_named(spark, tables, warehouse):
+    folder = tables(taxi_zones=[zone(number, "Twin") for number in range(1500)] * 2)
+    with pytest.raises(InvalidInput, match="ids 0, 1, .*, 1498, 1499$"):
+        clean(spark, folder, warehouse)
