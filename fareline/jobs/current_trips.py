@@ -2,21 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.parsing import readable_time
-from fareline.operators.trips import valid_trips
-from fareline.sources.batches import BATCH_COLUMN, MonthlyBatches
-from fareline.sources.schemas import BIGINT, DOUBLE, WALL_CLOCK, schema
-from fareline.sources.tables import read_received_trips
-from fareline.sources.workspace import broadcast_if_small
-
-VERSION_KEY = schema(trip_id=BIGINT, received_at=WALL_CLOCK)
+from fareline.operators.trips import pickup_time, valid_trips
+from fareline.sources.batches import Batch, MonthlyBatches
+from fareline.sources.deliveries import BATCH_COLUMN, Delivery, find_delivery
+from fareline.sources.schemas import BIGINT, DOUBLE, STRING, WALL_CLOCK, schema
+from fareline.sources.workspace import broadcast_if_small, materialize
 
 # After the id, the columns stand in the order in which they decide between two versions of a trip.
 VERSIONS = schema(
-    VERSION_KEY,
+    trip_id=BIGINT,
+    received_at=WALL_CLOCK,
     total_amount=DOUBLE,
     fare_amount=DOUBLE,
     trip_distance=DOUBLE,
@@ -24,58 +22,81 @@ VERSIONS = schema(
     dolocationid=BIGINT,
     parsed_datetime=WALL_CLOCK,
 )
+DELETIONS = schema(trip_id=BIGINT, deleted_from=STRING)
 
 
 class CurrentTrips:
     """The valid trips in their newest version.
 
-    A batch inserts its newest valid version of each trip, and deletes the stored version of every
-    trip that it corrects or voids. A deletion is stored as that version's key and takes effect on
-    reading: few trips are sent again, and rewriting whole months for them would cost far more.
+    The table is a list of files. A batch adds its own, and a list of the versions that lost to another, which takes
+    effect on reading. ``compact`` folds those lists into the files that they concern. Voided trips stay stored, so
+    that an older version which comes late cannot bring them back.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.batches = MonthlyBatches(spark, path)
 
-    def stage(self, raw: DataFrame, before: date | None = None) -> list[date]:
-        """Prepare a batch for each month of the raw trips not applied yet; return those months."""
-        unseen = self.batches.unseen(raw, before)
-        self.batches.stage(newest_versions(unseen.withColumn("parsed_datetime", readable_time("lpep_pickup_datetime"))))
-        return self.batches.due(before)
+    def stage(self, delivery: Delivery) -> None:
+        """Prepare a batch for each month of a delivery, with the newest version of each of its trips.
+
+        Spark applies the limit of one per id before the shuffle too, so a much-repeated id is no burden.
+        """
+        versions = delivery.trips.withColumn("parsed_datetime", pickup_time(delivery.raw))
+        ranked = versions.select(BATCH_COLUMN, *VERSIONS.names, _age([BATCH_COLUMN, "trip_id"]))
+        self.batches.stage(delivery, ranked.where(F.col("age") == 1).drop("age"))
 
-    def merge(self, month: date) -> None:
-        """Insert, replace or delete trips by id from a staged month. A second time changes nothing."""
-        if month in self.batches.applied:
+    def merge(self, batch: Batch) -> None:
+        """Insert, replace or delete trips by id from a staged batch. A second time changes nothing."""
+        if not self.batches.is_next(batch):
             return
-        ids = self.batches.arrivals([month], VERSIONS).select("trip_id")
-        # Ids are mostly handed out in order, so their range lets the scan skip old months' files.
-        id_range = ids.agg(F.min("trip_id"), F.max("trip_id")).first()
-        nearby = self._inserted().where(F.col("trip_id").between(*id_range))
-        self.batches.commit(month, nearby.join(ids, "trip_id", "left_semi").select(*VERSION_KEY.names))
+        state, arrived = self.batches.state, self.batches.read([batch.folder], VERSIONS)
+        files, deletions, highest_stored = state.get("files", []), state.get("deletions", []), state.get("highest_id")
+        # Ids are mostly handed out in order, so few of a batch are low enough to have been stored before.
+        is_suspect = F.col("trip_id") <= highest_stored
+        highest, suspects = arrived.agg(F.greatest(F.max("trip_id"), F.lit(highest_stored)), F.count_if(is_suspect)).first()
+        if suspects:
+            resent = materialize(arrived.where(is_suspect), "resent-trips")
+            rivals = self.batches.read(files, VERSIONS).join(broadcast_if_small(resent), "trip_id", "left_semi")
+            losers = rivals.unionByName(resent).select("trip_id", "file", _age(["trip_id"], "file")).where(F.col("age") > 1)
+            deletions = [*deletions, self.batches.write(losers.drop("age").toDF(*DELETIONS.names), "deletions")]
+        self.batches.commit(batch, files=files + self.batches.files_in(batch.folder), deletions=deletions, highest_id=highest)
+
+    def compact(self) -> None:
+        """Rewrite the files that have deleted versions, so that reading the table is a plain scan again."""
+        if not self.batches.state.get("deletions"):
+            return
+        affected = {row.file for row in self._deleted().select("file").distinct().collect()}
+        rewritten = self.batches.files_in(self.batches.write(self._versions_in(sorted(affected)), "trips"))
+        untouched = [file for file in self.batches.state["files"] if file not in affected]
+        self.batches.commit(None, files=untouched + rewritten, deletions=[])
 
     def read(self) -> DataFrame:
         """The table after the last batch."""
-        deleted = self.batches.merged(self.batches.applied, VERSION_KEY)
-        current = self._inserted().join(broadcast_if_small(deleted), VERSION_KEY.names, "left_anti")
-        return current.select(*VERSIONS.names)
-
-    def _inserted(self) -> DataFrame:
-        return valid_trips(self.batches.arrivals(self.batches.applied, VERSIONS))
+        return valid_trips(self._versions_in(self.batches.state.get("files", [])))
 
+    def _versions_in(self, files: list[str]) -> DataFrame:
+        versions = self.batches.read(files, VERSIONS)
+        if self.batches.state.get("deletions"):
+            versions = versions.join(broadcast_if_small(self._deleted()), ["trip_id", "file"], "left_anti")
+        return versions.select(*VERSIONS.names)
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """Per batch and trip id, the version received last; ties go to the greatest values, nulls lowest.
-
-    Spark applies the limit of one per id before the shuffle too, so a much-repeated id is no burden.
-    """
-    newest_first = Window.partitionBy(BATCH_COLUMN, "trip_id").orderBy(*map(F.desc, VERSIONS.names[1:]))
-    ranked = versions.select(BATCH_COLUMN, *VERSIONS.names, F.row_number().over(newest_first).alias("age"))
-    return ranked.where(F.col("age") == 1).drop("age")
+    def _deleted(self) -> DataFrame:
+        lists = self.batches.read(self.batches.state["deletions"], DELETIONS)
+        return lists.select("trip_id", F.col("deleted_from").alias("file"))
 
 
 def upsert_trips(spark: SparkSession, trips_path: str, output_path: str, before: date | None = None) -> DataFrame:
-    """Merge each month of arrivals not applied yet into the table of current trips; return it."""
+    """Merge the new files of a source into the table of current trips, month by month; return the table."""
     table = CurrentTrips(spark, output_path)
-    for month in table.stage(read_received_trips(spark, trips_path), before):
-        table.merge(month)
+    if delivery := find_delivery(spark, trips_path, table.batches.seen_files):
+        table.stage(delivery)
+    for batch in table.batches.due(before):
+        table.merge(batch)
+    table.compact()
     return table.read()
+
+
+def _age(among: list[str], *last_resort: str) -> Column:
+    """1 for the version received last; ties go to the greatest values, nulls lowest."""
+    newest_first = Window.partitionBy(*among).orderBy(*map(F.desc, VERSIONS.names[1:]), *last_resort)
+    return F.row_number().over(newest_first).alias("age")

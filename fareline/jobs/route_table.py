@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from fareline.functions.measures import mean_of
 from fareline.operators.routes import ROUTE, route_totals, weighted_history
 from fareline.operators.trips import timed_trips
-from fareline.sources.batches import BATCH_COLUMN, MonthlyBatches
-from fareline.sources.schemas import BIGINT, DOUBLE, ROUTE_DISTANCES, STRING, schema
-from fareline.sources.tables import read_received_trips, read_weather
+from fareline.sources.batches import Batch, MonthlyBatches
+from fareline.sources.deliveries import BATCH_COLUMN, Delivery, find_delivery
+from fareline.sources.schemas import BIGINT, DATE, DOUBLE, INT, ROUTE_DISTANCES, STRING, schema
+from fareline.sources.tables import read_weather
 
 TOTALS = schema(pulocationid=BIGINT, dolocationid=BIGINT, history_rows=BIGINT, miles=DOUBLE)
-STORED = schema(TOTALS, avg_distance=DOUBLE, new_rows=BIGINT, action=STRING)
+STAGED = schema(TOTALS, source_file=STRING, month=DATE)
+STORED = schema(TOTALS, avg_distance=DOUBLE, new_rows=BIGINT, action=STRING, batch_month=DATE, batch=INT)
 
 
 class RouteTable:
@@ -21,26 +23,33 @@ class RouteTable:
 
     A batch stores the whole table as it stands after the merge, with an ``action`` on the routes
     that it changed. Those rows of all batches are the change log, so the table and its log are
-    committed by the same write and cannot disagree.
+    committed together and cannot disagree.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.batches = MonthlyBatches(spark, path)
 
-    def stage(self, raw: DataFrame, weather: DataFrame, before: date | None = None) -> list[date]:
-        """Sum up the routes of each month of the raw trips not applied yet; return those months."""
-        history = weighted_history(timed_trips(self.batches.unseen(raw, before)), weather)
-        self.batches.stage(route_totals(history, BATCH_COLUMN))
-        return self.batches.due(before)
+    def stage(self, delivery: Delivery, weather: DataFrame) -> None:
+        """Sum up the routes of each month and file of a delivery, less what the files that it supersedes had brought."""
+        history = weighted_history(timed_trips(delivery.trips.withColumnRenamed(BATCH_COLUMN, "month")), weather)
+        totals = route_totals(history, "source_file", "month")
+        if delivery.superseded:
+            earlier = self.batches.read([batch.folder for batch in self.batches.staged], STAGED)
+            replaced = earlier.where(F.col("source_file").isin(delivery.superseded)).groupBy("source_file", "month", *ROUTE)
+            totals = totals.unionByName(replaced.agg(*((-F.sum(name)).alias(name) for name in ("history_rows", "miles"))))
+        self.batches.stage(delivery, totals.withColumn(BATCH_COLUMN, F.col("month")))
 
-    def merge(self, month: date) -> None:
-        """Add a staged month to the table. A month that has been applied counts once."""
-        if month in self.batches.applied:
+    def merge(self, batch: Batch) -> None:
+        """Add a staged batch to the table. A batch that has been applied counts once."""
+        if not self.batches.is_next(batch):
             return
-        arrived = self.batches.arrivals([month], TOTALS).withColumn("new_rows", F.col("history_rows"))
+        arrived = self.batches.read([batch.folder], TOTALS)
+        arrived = arrived.withColumns({"new_rows": F.col("history_rows"), "new_miles": F.col("miles")})
         rows, new_rows = F.sum("history_rows"), F.sum("new_rows")
+        action = F.when(rows == 0, "delete").when(new_rows == rows, "insert").otherwise("update")
         merged = (
-            self.batches.merged(self.batches.applied[-1:], TOTALS)
+            self._routes()
+            .select(*TOTALS.names)
             .unionByName(arrived, allowMissingColumns=True)
             .groupBy(*ROUTE)
             .agg(
@@ -48,26 +57,36 @@ class RouteTable:
                 F.sum("miles").alias("miles"),
                 mean_of(F.sum("miles"), rows).alias("avg_distance"),
                 new_rows.alias("new_rows"),
-                F.when(new_rows == rows, "insert").when(new_rows < rows, "update").alias("action"),
+                F.when((new_rows != 0) | (F.sum("new_miles") != 0), action).alias("action"),
             )
+            .withColumns({BATCH_COLUMN: F.lit(batch.month), "batch": F.lit(len(self.batches.commits))})
         )
-        self.batches.commit(month, merged)
+        self.batches.commit(batch, tables=[self.batches.write(merged, "routes")])
 
     def read(self) -> DataFrame:
         """The mean distance per route after the last batch."""
-        return self.batches.merged(self.batches.applied[-1:], STORED).select(*ROUTE_DISTANCES.names)
+        return self._routes().select(*ROUTE_DISTANCES.names)
 
     def change_log(self) -> DataFrame:
-        """One row per batch and route that it changed, with the values stored after the merge."""
-        changes = self.batches.merged(self.batches.applied, STORED).dropna(subset="action")
-        return changes.select(BATCH_COLUMN, *ROUTE, "action", "new_rows", "history_rows", "avg_distance")
+        """One row per batch and route that it changed, with the values stored after the merge.
+
+        ``batch`` numbers the batches as they were applied; a month with late files has more than one.
+        """
+        stored = self.batches.read([table for note in self.batches.commits for table in note["tables"]], STORED)
+        changes = stored.dropna(subset="action")
+        return changes.select("batch", BATCH_COLUMN, *ROUTE, "action", "new_rows", "history_rows", "avg_distance")
+
+    def _routes(self) -> DataFrame:
+        return self.batches.read(self.batches.state.get("tables", []), STORED).where(F.col("history_rows") > 0)
 
 
 def merge_routes(
     spark: SparkSession, trips_path: str, weather_path: str, output_path: str, before: date | None = None
 ) -> DataFrame:
-    """Merge each month of arrivals not applied yet into the route table; return the change log."""
+    """Merge the new files of a source into the route table, month by month; return the change log."""
     table = RouteTable(spark, output_path)
-    for month in table.stage(read_received_trips(spark, trips_path), read_weather(spark, weather_path), before):
-        table.merge(month)
+    if delivery := find_delivery(spark, trips_path, table.batches.seen_files):
+        table.stage(delivery, read_weather(spark, weather_path))
+    for batch in table.batches.due(before):
+        table.merge(batch)
     return table.change_log()

@@ -34,7 +34,7 @@ INCREMENTAL_TRIP_UPSERT_SQL = statement("""
 def route_distance_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of the route distance table, built up month by month."""
     data, table = DataFolder(spark, data_dir), work_folder(spark, "route-table")
-    return merge_routes(spark, data.path("taxi_trips"), data.path("daily_weather"), table)
+    return merge_routes(spark, data.path("taxi_trips"), data.path("daily_weather"), table).drop("batch")
 
 
 ROUTE_DISTANCE_MERGE_SQL = statement("""

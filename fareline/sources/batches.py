@@ -1,84 +1,121 @@
-"""Tables that are kept up to date in monthly batches."""
+"""Tables that are kept up to date in monthly batches, however late a month's files come."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareline.errors import InvalidInput
-from fareline.functions.labels import month_of
 from fareline.sources import storage
-from fareline.sources.schemas import DATE, schema
-from fareline.sources.sinks import replace_partitions, write_table
-from fareline.sources.tables import read_partitions
+from fareline.sources.deliveries import BATCH_COLUMN, Delivery, SeenFile
+from fareline.sources.schemas import TRIPS
+from fareline.sources.sinks import write_table
+from fareline.sources.tables import literal_table
 
-BATCH_COLUMN = "batch_month"
+
+class Batch(NamedTuple):
+    """The rows of one month of arrival that came with one delivery."""
+
+    month: date
+    delivery: int
+
+    @property
+    def folder(self) -> str:
+        """Where its rows are staged, below the table's root."""
+        return f"deliveries/{self.delivery}/{BATCH_COLUMN}={self.month}"
 
 
 class MonthlyBatches:
-    """The batches of one table: what arrived in each month, and what merging it produced.
+    """The deliveries and commits of one table.
 
-    Arrivals are staged in ``arrivals/batch_month=<m>``, any number of months by one scan of the
-    source. A batch counts as applied once its write to ``merged/batch_month=<m>`` has finished.
-    No batch touches another's files, so a failure leaves the table as it was.
+    A delivery is staged by one scan, as a batch for each month that it has rows of; a late file makes a follow-up
+    batch for a month that was applied before. Deliveries and commits are numbered, write only to their own folder,
+    and count from the moment that their note is stored. So a failure leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark, self._arrivals, self._merged = spark, f"{root}/arrivals", f"{root}/merged"
-        begun = self._months_below(self._merged)
-        self.applied = [month for month in begun if storage.is_finished(spark, _folder(self._merged, month))]
-
-    def unseen(self, raw: DataFrame, before: date | None = None) -> DataFrame:
-        """The raw trips that arrived after the last applied month, with their ``batch_month``.
-
-        ``before`` holds back its own month and later ones, which may still be receiving trips.
-        Both limits are plain comparisons, so the scan can skip the files of other months.
-        """
-        arrived = F.col("received_at")
-        raw = raw.where(arrived.isNotNull())
-        if self.applied:
-            raw = raw.where(arrived >= _month_start(self.applied[-1] + timedelta(days=31)))
-        if before:
-            raw = raw.where(arrived < _month_start(before))
-        return raw.withColumn(BATCH_COLUMN, month_of("received_at"))
-
-    def stage(self, rows: DataFrame) -> None:
-        """Store what was made of the ``unseen`` trips, replacing what a failed run left of those months."""
-        replace_partitions(rows, self._arrivals, [BATCH_COLUMN])
-
-    def due(self, before: date | None = None) -> list[date]:
-        """The staged months that have yet to be applied, oldest first."""
-        limit = before.replace(day=1) if before else date.max
-        return [month for month in self._months_below(self._arrivals) if month < limit and month not in self.applied]
-
-    def commit(self, month: date, merged: DataFrame) -> None:
-        """Apply the oldest due batch by storing the outcome of its merge."""
-        if [month] != self.due()[:1]:
-            raise InvalidInput(f"The batch of {month} is not the next one due")
-        write_table(merged, _folder(self._merged, month))
-        self.applied.append(month)
-
-    def arrivals(self, months: Iterable[date], columns: StructType) -> DataFrame:
-        """The rows staged for the months, with their ``batch_month``."""
-        return self._read(self._arrivals, months, columns)
-
-    def merged(self, months: Iterable[date], columns: StructType) -> DataFrame:
-        """The rows committed for the months, with their ``batch_month``."""
-        return self._read(self._merged, months, columns)
-
-    def _read(self, table: str, months: Iterable[date], columns: StructType) -> DataFrame:
-        folders = [_folder(table, month) for month in months]
-        return read_partitions(self._spark, table, folders, schema(columns, batch_month=DATE))
-
-    def _months_below(self, table: str) -> list[date]:
-        return [date.fromisoformat(day) for day in storage.partition_values(self._spark, table, BATCH_COLUMN)]
-
-
-def _folder(table: str, month: date) -> str:
-    return f"{table}/{BATCH_COLUMN}={month}"
-
-
-def _month_start(day: date) -> Column:
-    return F.lit(day.replace(day=1).isoformat()).cast("timestamp_ntz")
+        self._spark, self._root = spark, root
+        self._deliveries, self.commits = self._read_notes("deliveries"), self._read_notes("commits")
+
+    @property
+    def seen_files(self) -> dict[str, SeenFile]:
+        """The source files whose rows count, by path."""
+        seen = {}
+        for note in self._deliveries:
+            for path in note["superseded"]:
+                del seen[path]
+            seen |= {path: SeenFile(*facts) for path, facts in note["files"].items()}
+        return seen
+
+    @property
+    def staged(self) -> list[Batch]:
+        """All batches, oldest month first."""
+        listed = ((month, number) for number, note in enumerate(self._deliveries) for month in note["months"])
+        return sorted(Batch(date.fromisoformat(month), number) for month, number in listed)
+
+    @property
+    def state(self) -> dict[str, Any]:
+        """What the last commit noted."""
+        return self.commits[-1] if self.commits else {}
+
+    def stage(self, delivery: Delivery, rows: DataFrame) -> None:
+        """Store the ``rows`` that were made of a delivery, and set its trips without an arrival time aside."""
+        folder = f"{self._root}/deliveries/{len(self._deliveries)}"
+        write_table(rows, folder, [BATCH_COLUMN])
+        if delivery.undated:
+            write_table(delivery.raw.where(F.col("received_at").isNull()), f"{folder}/quarantined")
+        months = storage.partition_values(self._spark, folder, BATCH_COLUMN)
+        note = {"months": months, "files": delivery.files, "superseded": delivery.superseded, "undated": delivery.undated}
+        storage.write_note(self._spark, f"{folder}.json", note)
+        self._deliveries.append(note)
+
+    def quarantined(self) -> DataFrame:
+        """The delivered trips that have no arrival time, and so belong to no batch."""
+        numbers = [number for number, note in enumerate(self._deliveries) if note["undated"]]
+        return self.read([f"deliveries/{number}/quarantined" for number in numbers], TRIPS)
+
+    def due(self, before: date | None = None) -> list[Batch]:
+        """The batches that have yet to be applied, in order. ``before`` holds back its month and later ones."""
+        applied, limit = {note["batch"] for note in self.commits}, before.replace(day=1) if before else date.max
+        return [batch for batch in self.staged if batch.month < limit and batch.folder not in applied]
+
+    def is_next(self, batch: Batch) -> bool:
+        """Whether a batch is still to be applied; stops if an older one must come first."""
+        due = self.due()
+        if batch in due[1:]:
+            raise InvalidInput(f"The batch of {batch.month} is not the next one due")
+        return batch in due
+
+    def write(self, rows: DataFrame, name: str) -> str:
+        """Store rows for the next commit; return their folder below the root."""
+        folder = f"commits/{len(self.commits)}/{name}"
+        write_table(rows, f"{self._root}/{folder}")
+        return folder
+
+    def commit(self, batch: Batch | None, **changes: Any) -> None:
+        """Change the state at one stroke, marking ``batch`` as applied."""
+        note = self.state | changes | {"batch": batch and batch.folder}
+        storage.write_note(self._spark, f"{self._root}/commits/{len(self.commits)}.json", note)
+        self.commits.append(note)
+
+    def files_in(self, folder: str) -> list[str]:
+        """The data files of a folder, as paths below the root."""
+        names = storage.children(self._spark, f"{self._root}/{folder}")
+        return [f"{folder}/{name}" for name in names if name.endswith(".parquet")]
+
+    def read(self, paths: Iterable[str], columns: StructType) -> DataFrame:
+        """The rows of files or folders below the root, each with the path of its ``file``."""
+        located = [f"{self._root}/{path}" for path in paths]
+        if not located:
+            return literal_table(self._spark, [], columns).withColumn("file", F.lit(""))
+        file = F.substring_index("_metadata.file_path", "/", -4)
+        return self._spark.read.schema(columns).parquet(*located, recursiveFileLookup=True).withColumn("file", file)
+
+    def _read_notes(self, kind: str) -> list[dict[str, Any]]:
+        notes = []
+        while note := storage.read_note(self._spark, f"{self._root}/{kind}/{len(notes)}.json"):
+            notes.append(note)
+        return notes

@@ -9,7 +9,9 @@ from fareline.errors import InvalidInput
 from fareline.jobs.current_trips import CurrentTrips, upsert_trips
 from fareline.jobs.route_table import RouteTable, merge_routes
 from fareline.sources import schemas
+from fareline.sources.deliveries import Delivery, find_delivery
 from fareline.sources.tables import DataFolder
+from fareline.sources.workspace import BROADCAST_LIMIT_SETTING
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tests.samples import frame, report, trip, write_file
 
@@ -40,22 +42,73 @@ def files_below(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
-def test_repeats_corrections_voids_and_ties(spark, tmp_path):
+@pytest.fixture
+def staged(spark, tmp_path):
     table = CurrentTrips(spark, str(tmp_path))
-    assert table.stage(frame(spark, ARRIVALS)) == [MARCH, APRIL, MAY]
-    assert totals(table.read()) == []
-    for month in (MARCH, APRIL, APRIL, MARCH):
-        table.merge(month)
-    assert totals(table.read()) == AFTER_APRIL
-    table.merge(MAY)
-    assert totals(table.read()) == AFTER_MAY
+    table.stage(Delivery(frame(spark, ARRIVALS)))
+    return table
 
 
-def test_a_batch_cannot_be_skipped(spark, tmp_path):
-    table = CurrentTrips(spark, str(tmp_path))
-    table.stage(frame(spark, ARRIVALS))
+def test_repeats_corrections_voids_and_ties(staged):
+    march, april, may = staged.batches.due()
+    assert [march.month, april.month, may.month] == [MARCH, APRIL, MAY]
+    assert totals(staged.read()) == []
+    for batch in (march, april, april, march):
+        staged.merge(batch)
+    assert totals(staged.read()) == AFTER_APRIL
+    staged.merge(may)
+    assert totals(staged.read()) == AFTER_MAY
+
+
+def test_a_batch_cannot_be_skipped(staged):
     with pytest.raises(InvalidInput, match="2024-04-01"):
-        table.merge(APRIL)
+        staged.merge(staged.batches.due()[1])
+
+
+def test_a_compacted_table_is_a_plain_scan_and_a_crash_leaves_the_earlier_one(spark, staged, tmp_path, configure):
+    configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for batch in staged.batches.due():
+        staged.merge(batch)
+    staged.compact()
+    # Deliberately undone: the note is cut off, and the rewritten files are incomplete.
+    for written in [tmp_path / "commits/3.json", *(tmp_path / "commits/3").rglob("*.parquet")]:
+        written.write_text("")
+    reopened = CurrentTrips(spark, str(tmp_path))
+    assert totals(reopened.read()) == AFTER_MAY
+    reopened.compact()
+    plan = reopened.read()._jdf.queryExecution().executedPlan().toString()
+    assert totals(reopened.read()) == AFTER_MAY and "Exchange" not in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize("delivered", ["beside the first", "after archiving", "in the same file", "as a rewrite"])
+def test_a_late_delivery_ends_as_a_single_load_would_and_a_replay_changes_nothing(spark, tmp_path, delivered):
+    first = [version(1, 3, 10.0)]
+    late = [version(2, 3, 20.0), trip(1, received_at=datetime(2024, 3, 9), fare_amount=0.0), version(3, 4, 30.0)]
+    source, weather = tmp_path / "inbox", write_file(tmp_path / "weather.parquet", [report()], schemas.WEATHER)
+
+    def run():
+        merge_routes(spark, str(source), weather, str(tmp_path / "routes"))
+        current = upsert_trips(spark, str(source), str(tmp_path / "current"))
+        return totals(current), rows_of(RouteTable(spark, str(tmp_path / "routes")).read())
+
+    write_file(source / "first file.parquet", first)
+    assert run() == ([(1, 10.0)], [(1, 2, 1, 2.0)])
+    if delivered in ("after archiving", "as a rewrite"):
+        (source / "first file.parquet").unlink()
+    name = "first file.parquet" if delivered == "in the same file" else "second.parquet"
+    write_file(source / name, first + late if delivered in ("in the same file", "as a rewrite") else late)
+    assert run() == ([(2, 20.0), (3, 30.0)], [(1, 2, 3, 2.0)])
+    stored = files_below(tmp_path)
+    assert run() == ([(2, 20.0), (3, 30.0)], [(1, 2, 3, 2.0)]) and files_below(tmp_path) == stored
+
+
+def test_older_versions_that_come_late_lose_and_undated_ones_are_quarantined(spark, tmp_path):
+    source, output = tmp_path / "inbox", str(tmp_path / "current")
+    for name, records in {"newer": ARRIVALS[::-1][:-3], "older": [*ARRIVALS[:7], trip(9, received_at=None)]}.items():
+        write_file(source / f"{name}.parquet", records)
+        current = upsert_trips(spark, str(source), output)
+    assert totals(current) == AFTER_MAY
+    assert rows_of(CurrentTrips(spark, output).batches.quarantined(), "trip_id") == [(9,)]
 
 
 def test_a_later_run_adds_the_month_that_was_held_back_and_rewrites_nothing(spark, tmp_path):
@@ -70,7 +123,8 @@ def test_a_later_run_adds_the_month_that_was_held_back_and_rewrites_nothing(spar
 def test_a_half_written_batch_is_not_read_and_is_applied_again(spark, tmp_path):
     source, output = write_file(tmp_path / "trips.parquet", ARRIVALS), str(tmp_path / "current")
     upsert_trips(spark, source, output)
-    Path(output, f"merged/batch_month={MAY}/_SUCCESS").unlink()
+    for note in ("commits/2.json", "commits/3.json"):
+        Path(output, note).unlink()
     assert totals(CurrentTrips(spark, output).read()) == AFTER_APRIL
     assert totals(upsert_trips(spark, source, output)) == AFTER_MAY
 
@@ -83,15 +137,15 @@ def test_trips_without_arrival_times_are_refused(spark, tmp_path):
 
 def test_a_route_batch_counts_once_and_leaves_other_routes_alone(spark, tmp_path):
     raw = [version(1, 3, 9.0), version(2, 3, 9.0, dolocationid=3), version(3, 4, 9.0, trip_distance=5.0)]
-    table = RouteTable(spark, str(tmp_path))
-    months = table.stage(frame(spark, raw), frame(spark, [report()] * 2, schemas.WEATHER))
-    for month in months * 2:
-        table.merge(month)
+    table = RouteTable(spark, str(tmp_path / "routes"))
+    table.stage(find_delivery(spark, write_file(tmp_path / "trips.parquet", raw), {}), frame(spark, [report()] * 2, schemas.WEATHER))
+    for batch in table.batches.due() * 2:
+        table.merge(batch)
     assert rows_of(table.read()) == [(1, 2, 4, 3.5), (1, 3, 2, 2.0)]
     assert rows_of(table.change_log()) == [
-        (MARCH, 1, 2, "insert", 2, 2, 2.0),
-        (MARCH, 1, 3, "insert", 2, 2, 2.0),
-        (APRIL, 1, 2, "update", 2, 4, 3.5),
+        (0, MARCH, 1, 2, "insert", 2, 2, 2.0),
+        (0, MARCH, 1, 3, "insert", 2, 2, 2.0),
+        (1, APRIL, 1, 2, "update", 2, 4, 3.5),
     ]
 
 
@@ -99,6 +153,6 @@ def test_the_route_table_after_a_restart_equals_a_recomputation(spark, awkward_d
     data, output = DataFolder(spark, awkward_dir), str(tmp_path)
     inputs = data.path("taxi_trips"), data.path("daily_weather")
     merge_routes(spark, *inputs, output, before=APRIL)
-    Path(output, f"merged/batch_month={MARCH}/_SUCCESS").unlink()
+    max(Path(output).glob("commits/*.json")).unlink()
     merge_routes(spark, *inputs, output)
     assert_same_rows(RouteTable(spark, output).read().collect(), sql_rows(awkward_dir, "SELECT * FROM route_means"))
