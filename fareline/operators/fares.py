@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fareline.functions.labels import by_time_bin
 from fareline.functions.measures import millionths
 from fareline.operators.trips import join_boroughs, with_fare_deviation
+from fareline.sources.workspace import materialize_sketches
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -98,13 +99,9 @@ def rush_premium(zoned: DataFrame) -> DataFrame:
 def fare_quantiles(zoned: DataFrame) -> DataFrame:
     """Typical and high totals per pickup zone and time bin, from mergeable sketches."""
     sketch = F.percentile_approx("total_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        _charged(zoned)
-        .groupBy("pu_zone", "time_bin")
-        .agg(F.count("*").alias("trips"), sketch.alias("quantiles"))
-        .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)})
-        .drop("quantiles")
-    )
+    sketched = _charged(zoned).groupBy("pu_zone", "time_bin").agg(F.count("*").alias("trips"), sketch.alias("quantiles"))
+    named = {name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)}
+    return materialize_sketches(sketched, "fare-quantiles").withColumns(named).drop("quantiles")
 
 
 def _charged(trips: DataFrame) -> DataFrame:

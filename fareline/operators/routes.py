@@ -13,7 +13,7 @@ from fareline.operators.sampling import TEST, with_stable_split
 from fareline.operators.weather import daily_means, join_on_date
 from fareline.sources import schemas
 from fareline.sources.tables import literal_table
-from fareline.sources.workspace import broadcast_if_small
+from fareline.sources.workspace import broadcast_if_small, materialize_sketches
 
 ROUTE = ["pulocationid", "dolocationid"]
 
@@ -138,7 +138,8 @@ def distinct_routes(trips: DataFrame) -> DataFrame:
         trips.sparkSession, [("all", 0)], schemas.schema(period=schemas.STRING, trips=schemas.BIGINT)
     )
     return (
-        days.select(F.inline(F.array(*periods)), "trips", "sketch")
+        materialize_sketches(days, "route-sketches")
+        .select(F.inline(F.array(*periods)), "trips", "sketch")
         .unionByName(overall, allowMissingColumns=True)
         .groupBy("period", "period_start")
         .agg(

@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Training examples are checkpointed; Spark removes those files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Sketches per zone or per day fit in memory, so there is no need to sort the input for them.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
 
 

@@ -16,6 +16,10 @@ from fareline.sources.sinks import read_output, write_table
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 WORKSPACE_SETTING = "spark.fareline.workspace"
 BROADCAST_LIMIT_SETTING = "spark.fareline.broadcastLimitBytes"
+SKETCH_GROUPS_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
+# Enough for every zone and time bin, or for ten years of days, and still small in a task's memory.
+SKETCH_GROUPS = 4096
 
 # Stored, compressed size. It leaves ample room for the table to grow when it is decoded.
 DEFAULT_BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
@@ -69,6 +73,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return read_output(rows.sparkSession, path, rows.schema)
 
 
+def materialize_sketches(aggregated: DataFrame, label: str) -> DataFrame:
+    """The same for an aggregation with a sketch per group. By default Spark sorts its input beyond 128 groups."""
+    with changed_setting(aggregated.sparkSession, SKETCH_GROUPS_SETTING, str(SKETCH_GROUPS)):
+        return materialize(aggregated, label)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""

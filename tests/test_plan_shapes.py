@@ -7,6 +7,7 @@ import pytest
 
 from fareline.operators.trips import with_fare_deviation, zoned_trips
 from fareline.plans.catalog import named_queries
+from fareline.sources import workspace
 from fareline.sources.workspace import BROADCAST_LIMIT_SETTING
 from tests.comparing import assert_matches_sql
 
@@ -19,7 +20,6 @@ TRIP_SCANS = {
     "trip_cleaning_funnel": 1,
     "borough_fare_volatility": 2,
     "top_fare_deviations": 2,
-    "approx_fare_quantiles": 1,
     "location_traffic": 1,
     "borough_flow_matrix": 1,
     "zone_weekly_demand_profile": 1,
@@ -41,7 +41,6 @@ TRIP_SCANS = {
     "sampled_route_distances": 1,
     "route_distance_backtest": 1,
     "route_cheapest_observed_hour": 1,
-    "approx_distinct_routes": 1,
     "approx_busiest_routes": 1,
     "trips_with_daily_weather": 1,
     "stable_train_test_split": 1,
@@ -84,6 +83,25 @@ def test_trips_are_aggregated_before_they_move(spark, data_dir, as_if_large, nam
         assert not decisive or "Aggregate" in decisive[0], operators
 
 
+@pytest.mark.parametrize("name", ["approx_fare_quantiles", "approx_distinct_routes"])
+def test_sketches_scan_once_and_do_not_sort_in_a_default_session(spark, data_dir, as_if_large, monkeypatch, name):
+    def sorting_tasks(node):
+        own = node.metrics().get("numTasksFallBacked")
+        below = sum(sorting_tasks(node.children().apply(index)) for index in range(node.children().size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    def observe(sketched, _):
+        observed.append((len(sketched.collect()), physical_plan(sketched)))
+        return sketched
+
+    observed = []
+    monkeypatch.setattr(workspace, "materialize", observe)
+    QUERIES[name](spark, data_dir)
+    ((groups, plan),) = observed
+    assert groups > int(spark.conf.get(workspace.SKETCH_GROUPS_SETTING)) == 128
+    assert sorting_tasks(plan) == 0 and len(list(paths_from("taxi_trips", plan))) == 1
+
+
 def test_cleaning_shuffles_nothing_but_the_borough_sums(data, as_if_large):
     cleaned = with_fare_deviation(zoned_trips(data.trips, data.zones), data.zones)
     rows, sums = paths_from("taxi_trips", physical_plan(cleaned))
