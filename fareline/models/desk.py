@@ -1,18 +1,16 @@
 """Answering a mixed batch of tool calls. A call that cannot be served gets a status, not an exception."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions import replies
-from fareline.models import quotes
-from fareline.models.quotes import BASIC, WEATHER
+from fareline.models.quotes import BASIC, WEATHER, with_estimate
 from fareline.operators import requests as tools
-from fareline.sources.schemas import REPLIES
+from fareline.operators.routes import ROUTE
 
 OK = "ok"
 TOOL_NOT_FOUND = "tool_not_found"
@@ -20,18 +18,20 @@ MISSING_ARGUMENT = "missing_argument"
 MODEL_NOT_LOADED = "model_not_loaded"
 NO_DATA = "no_data"
 
-# For each fare tool, the function that prices its calls and the models which that takes.
-PRICING = {
-    tools.BASIC_FARE: (quotes.basic_quotes, [BASIC]),
-    tools.WEATHER_FARE: (quotes.weather_quotes, [WEATHER]),
-    tools.COMPARE_MODELS: (quotes.rain_comparisons, [BASIC, WEATHER]),
-    tools.TRAVEL_TIME: (quotes.hourly_quotes, [WEATHER]),
+MODELS_NEEDED = {
+    tools.BASIC_FARE: {BASIC},
+    tools.WEATHER_FARE: {WEATHER},
+    tools.COMPARE_MODELS: {BASIC, WEATHER},
+    tools.TRAVEL_TIME: {WEATHER},
 }
 
 
 @dataclass(frozen=True)
 class Desk:
-    """Everything that the tools answer from. ``models`` holds the quote models that are available."""
+    """Everything that the tools answer from.
+
+    ``models`` holds the quote models that are available, and ``failures`` says by name why a resource is not.
+    """
 
     zones: DataFrame
     places: DataFrame
@@ -39,59 +39,62 @@ class Desk:
     routes: DataFrame
     weather_reply: str
     models: Mapping[str, PipelineModel]
+    failures: Mapping[str, str] = field(default_factory=dict)
 
     def triage(self, requests: DataFrame, require_arguments: bool = False) -> DataFrame:
         """Add each call's ``status``, a ``message`` unless that is ``ok``, and its zone's figures.
 
         Missing arguments fall back on defaults, unless ``require_arguments`` rejects such calls.
         """
-        no_data = F.when(tools.calls(tools.ZONE_METRICS) & ~F.col("has_data"), NO_DATA)
-        explanation = replies.no_zone_data(F.col("matched_zone"), F.col("locationid"))
-        return (
-            tools.with_zone_metrics(requests, self.places, self.zones, self.zone_metrics)
-            .withColumn("status", F.coalesce(self._refusal(require_arguments), no_data, F.lit(OK)))
-            .withColumn("message", F.when(F.col("status") == NO_DATA, explanation).otherwise(_refusal_message()))
+        unpriced = [tool for tool, needed in MODELS_NEEDED.items() if not needed <= set(self.models)]
+        status = (
+            F.when(tools.calls_unknown_tool(), TOOL_NOT_FOUND)
+            .when(F.lit(require_arguments) & tools.missing_arguments().isNotNull(), MISSING_ARGUMENT)
+            .when(tools.calls(*unpriced), MODEL_NOT_LOADED)
+            .when(tools.calls(tools.ZONE_METRICS) & ~F.col("has_data"), NO_DATA)
+            .otherwise(OK)
         )
-
-    def answer(self, requests: DataFrame, require_arguments: bool = True) -> DataFrame:
-        """One row per call with its ``status`` and ``reply``. Nothing is shuffled, so this works on streams.
-
-        Each tool picks out its own calls. Reading the requests again for that costs far less than
-        taking every call past every lookup and every model.
-        """
-        refusal = self._refusal(require_arguments)
-        needs_lookups = refusal.isNull() & ~tools.calls(tools.WEATHER_STATS)
-        accepted = requests.where(needs_lookups)
-        routed = tools.with_route(accepted, self.places, self.routes)
-        answered_outright = (
-            requests.where(~needs_lookups)
-            .withColumn("status", F.coalesce(refusal, F.lit(OK)))
-            .withColumn("reply", F.coalesce(_refusal_message(), F.lit(self.weather_reply)))
+        message = (
+            F.when(F.col("status") == TOOL_NOT_FOUND, replies.TOOL_NOT_FOUND)
+            .when(F.col("status") == MISSING_ARGUMENT, replies.missing_arguments(tools.missing_arguments()))
+            .when(F.col("status") == MODEL_NOT_LOADED, replies.MODEL_NOT_LOADED)
+            .when(F.col("status") == NO_DATA, replies.no_zone_data(F.col("matched_zone"), F.col("locationid")))
         )
-        parts = [answered_outright, self._zones_described(accepted)]
-        parts += [self._priced(routed, tool) for tool in PRICING if self._can_price(tool)]
-        return reduce(DataFrame.unionByName, (part.select(*REPLIES.names) for part in parts))
-
-    def _can_price(self, tool: str) -> bool:
-        _, needed = PRICING[tool]
-        return all(name in self.models for name in needed)
+        described = tools.with_zone_metrics(requests, self.places, self.zones, self.zone_metrics)
+        return described.withColumn("status", status).withColumn("message", message)
 
-    def _priced(self, routed: DataFrame, tool: str) -> DataFrame:
-        price, needed = PRICING[tool]
-        priced = price(routed, *(self.models[name] for name in needed))
-        return priced.withColumns({"tool_name": F.lit(tool), "status": F.lit(OK)})
+    def answer(self, requests: DataFrame, require_arguments: bool = False) -> DataFrame:
+        """One row per call with its ``status`` and ``reply``, and the route and distance if it was priced.
 
-    def _zones_described(self, requests: DataFrame) -> DataFrame:
-        figures = replies.zone_figures(F.col("matched_zone"), F.col("trip_count"), F.col("avg_fare"))
-        asked = requests.where(tools.calls(tools.ZONE_METRICS))
-        return self.triage(asked).withColumn("reply", F.coalesce("message", figures))
-
-    def _refusal(self, require_arguments: bool) -> Column:
-        """The status of a call that is turned away before anything is looked up; null for the others."""
-        status = F.when(tools.calls_unknown_tool(), TOOL_NOT_FOUND)
-        if require_arguments:
-            status = status.when(tools.missing_arguments().isNotNull(), MISSING_ARGUMENT)
-        return status.when(tools.calls(*(tool for tool in PRICING if not self._can_price(tool))), MODEL_NOT_LOADED)
+        The calls are read once and resolved once, and nothing is shuffled, so this works on streams too.
+        """
+        routed = tools.with_route(self.triage(requests, require_arguments), self.places, self.routes)
+        hourly = {hour: F.col(f"weather_{turn}") for turn, hour in enumerate(tools.CANDIDATE_HOURS)}
+        basic, weather = F.col("basic_0"), F.col("weather_0")
+        texts = {
+            tools.BASIC_FARE: replies.basic_fare(basic, F.col("distance")),
+            tools.WEATHER_FARE: replies.weather_fare(weather),
+            tools.COMPARE_MODELS: replies.comparison(basic, weather),
+            tools.TRAVEL_TIME: replies.hourly_prices(hourly),
+            tools.ZONE_METRICS: replies.zone_figures(F.col("matched_zone"), F.col("trip_count"), F.col("avg_fare")),
+            tools.WEATHER_STATS: F.lit(self.weather_reply),
+        }
+        reply = F.coalesce("message", *(F.when(tools.calls(tool), text) for tool, text in texts.items()))
+        was_priced = (F.col("status") == OK) & tools.calls(*tools.FARE_TOOLS)
+        ride = [F.when(was_priced, F.col(name)).alias(name) for name in (*ROUTE, "distance")]
+        return self._with_prices(routed).select("request_id", "tool_name", "status", *ride, reply.alias("reply"))
+
+    def _with_prices(self, routed: DataFrame) -> DataFrame:
+        """Add ``<model>_<turn>``: that model's price at the first, second or third hour that a call is quoted for."""
+        rain = F.coalesce(tools.quoted_rain(), F.lit(0.0))
+        for name, turns in ((BASIC, 1), (WEATHER, len(tools.CANDIDATE_HOURS))):
+            for turn in range(turns):
+                if name in self.models:
+                    hour = F.coalesce(F.get(tools.quoted_hours(), turn), F.lit(tools.DEFAULT_HOUR))
+                    routed = with_estimate(routed, self.models[name], f"{name}_{turn}", hour=hour, prcp=rain)
+                else:
+                    routed = routed.withColumn(f"{name}_{turn}", F.lit(None).cast("double"))
+        return routed
 
 
 def weather_reply(weather_stats: DataFrame) -> str:
@@ -99,12 +102,3 @@ def weather_reply(weather_stats: DataFrame) -> str:
     sentence = replies.weather_stats(F.col("distance_change_pct"), F.col("peak_temp_bin"))
     known = weather_stats.dropna().select(sentence).first()
     return known[0] if known else replies.NO_WEATHER_DATA
-
-
-def _refusal_message() -> Column:
-    status = F.col("status")
-    return (
-        F.when(status == TOOL_NOT_FOUND, replies.TOOL_NOT_FOUND)
-        .when(status == MISSING_ARGUMENT, replies.missing_arguments(tools.missing_arguments()))
-        .when(status == MODEL_NOT_LOADED, replies.MODEL_NOT_LOADED)
-    )

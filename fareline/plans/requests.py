@@ -112,7 +112,7 @@ def request_status_without_models(spark: SparkSession, data_dir: str) -> DataFra
     """The status and message of every call when served before any quote model has been built."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(work_folder(spark, "desk"))
     publish_zone_metrics(with_zone(timed_trips(data.trips), data.zones), warehouse)
-    desk = open_desk(data.zones, data.aliases, warehouse)
+    desk = open_desk(spark, data.path("taxi_zones"), warehouse, data.path("zone_aliases"))
     return desk.triage(data.requests).select("request_id", "status", "message")
 
 

@@ -4,8 +4,6 @@ Both take the models and tables as they are at the start, so rebuilding those do
 running stream; restart it to pick up the new ones.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -58,12 +56,7 @@ def start_tool_replies(
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Append a status and a reply for each arriving call to any of the six tools."""
-    desk = open_desk(read_zones(spark, zones_path), read_aliases(spark, aliases_path), warehouse)
-    desk = replace(
-        desk,
-        zone_metrics=materialize(desk.zone_metrics, "zone-metrics"),
-        routes=materialize(desk.routes, "route-distances"),
-    )
+    desk = open_desk(spark, zones_path, warehouse, aliases_path)
     answers = desk.answer(pace.watch(spark, requests_path, REQUESTS))
     return pace.start(appending(answers, f"{output_path}/replies"), output_path)
 
