@@ -1,6 +1,6 @@
 """A stored log of what a stream has delivered, for jobs that must look back at earlier batches."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,50 +8,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareline.functions.labels import month_of
+from fareline.errors import MissingInput
 from fareline.sources import storage
-from fareline.sources.schemas import BIGINT, DATE, schema
+from fareline.sources.schemas import INT, STRING, schema
 from fareline.sources.sinks import replace_partitions
-from fareline.sources.tables import read_partitions
+from fareline.sources.tables import literal_table, read_partitions
+
+_ALL_DATES = "all"
+
+
+def dates_of(rows: DataFrame) -> list[date]:
+    """The different ``join_date`` values. The calendar bounds them, however many rows there are."""
+    return rows.agg(F.collect_set("join_date")).first()[0]
 
 
 @dataclass(frozen=True)
 class ArrivalLog:
-    """Rows with a ``kind`` and a ``join_date``, stored as ``kind=<k>/month=<m>/batch=<n>``.
+    """Rows with a ``join_date``, stored as ``day=<date>/level=<k>`` and compacted as they are appended.
+
+    The levels of a date work like the digits of a binary counter of its appends: an append goes to the lowest free
+    level and takes the levels below it along. So looking back at a date opens at most ten folders after a thousand
+    appends to it, and none of other dates. A level is only written while it is free, and a note of the counters
+    commits the append, so a replayed batch finds the log as it was.
 
-    Looking back opens only the months asked for. Their files are sorted by date, so the scan skips
-    the pages of other dates.
+    A small log may keep all dates together, without ``by_date``. ``combine`` shrinks the rows of a level.
     """
 
     spark: SparkSession
     root: str
+    columns: StructType
+    by_date: bool = True
+    combine: Callable[[DataFrame], DataFrame] | None = None
+
+    def append(self, rows: DataFrame, batch: int, dates: Collection[date]) -> None:
+        """Log a batch whose rows have exactly these dates. Every batch must be appended, even without rows."""
+        appends, days = self._appends_before(batch), self._days(dates)
+        free_levels = {day: _lowest_free_level(appends.get(day, 0)) for day in days}
+        if days:
+            carried = self._read((day, level) for day, free in free_levels.items() for level in range(free))
+            merged = rows.select(*self.columns.names).union(carried)
+            merged = self.combine(merged) if self.combine else merged
+            day = F.col("join_date").cast("string") if self.by_date else F.lit(_ALL_DATES)
+            levels = F.broadcast(literal_table(rows.sparkSession, free_levels.items(), schema(day=STRING, level=INT)))
+            placed = merged.withColumn("day", day).join(levels, "day").hint("rebalance", "day")
+            replace_partitions(placed, self.root, ["day", "level"])
+        appends |= {day: appends.get(day, 0) + 1 for day in days}
+        storage.write_note(self.spark, self._note_path(batch), {"batch": batch, "appends": appends})
+
+    def before(self, batch: int, dates: Collection[date]) -> DataFrame:
+        """The rows of these dates that the batches before ``batch`` logged; without ``by_date``, of other dates too."""
+        return self._live_rows(self._appends_before(batch), self._days(dates))
+
+    def everything(self) -> DataFrame:
+        """All rows as of the last append."""
+        notes = [storage.read_note(self.spark, self._note_path(batch)) for batch in (0, 1)]
+        appends = max(notes, key=lambda note: note.get("batch", -1)).get("appends", {})
+        return self._live_rows(appends, appends)
+
+    def _days(self, dates: Collection[date]) -> set[str]:
+        return {day.isoformat() if self.by_date else _ALL_DATES for day in dates}
+
+    def _note_path(self, batch: int) -> str:
+        return f"{self.root}/_appends-{batch % 2}.json"
+
+    def _appends_before(self, batch: int) -> dict[str, int]:
+        if batch == 0:
+            return {}
+        note = storage.read_note(self.spark, self._note_path(batch - 1))
+        if note.get("batch") != batch - 1:
+            raise MissingInput(f"The log {self.root} lacks batch {batch - 1}; start the stream on a new output")
+        return note["appends"]
+
+    def _live_rows(self, appends: dict[str, int], days: Iterable[str]) -> DataFrame:
+        counts = {day: appends.get(day, 0) for day in days}
+        return self._read((day, level) for day, count in counts.items() for level in range(count.bit_length()) if count >> level & 1)
+
+    def _read(self, levels: Iterable[tuple[str, int]]) -> DataFrame:
+        folders = [f"{self.root}/day={day}/level={level}" for day, level in levels]
+        return read_partitions(self.spark, self.root, folders, self.columns)
+
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Log a batch. A batch that is replayed after a failure replaces its earlier attempt."""
-        placed = rows.withColumns({"month": month_of("join_date"), "batch": F.lit(batch)})
-        folders = ["kind", "month", "batch"]
-        replace_partitions(placed.sortWithinPartitions(*folders, "join_date"), self.root, folders)
-
-    def dates_of(self, batch: int, kind: str) -> set[date]:
-        """The dates that a batch brought rows for. The calendar bounds them, however large it is."""
-        folders = [f"{folder}/batch={batch}" for folder in self._month_folders(kind).values()]
-        rows = self._read([folder for folder in folders if storage.exists(self.spark, folder)], schema())
-        return set(rows.agg(F.collect_set("join_date")).first()[0])
-
-    def in_months_of(self, dates: Collection[date], kind: str, columns: StructType) -> DataFrame:
-        """All rows logged for the dates' months: ``columns``, ``join_date`` and the ``batch`` they came in."""
-        months = {day.replace(day=1) for day in dates}
-        return self._read([folder for month, folder in self._month_folders(kind).items() if month in months], columns)
-
-    def on_dates(self, dates: Collection[date], kind: str, columns: StructType) -> DataFrame:
-        """The same for just the dates."""
-        listed = ", ".join(f"DATE '{day}'" for day in sorted(dates))
-        return self.in_months_of(dates, kind, columns).where(f"join_date IN ({listed or 'NULL'})")
-
-    def _month_folders(self, kind: str) -> dict[date, str]:
-        folder = f"{self.root}/kind={kind}"
-        months = storage.partition_values(self.spark, folder, "month")
-        return {date.fromisoformat(month): f"{folder}/month={month}" for month in months}
-
-    def _read(self, folders: list[str], columns: StructType) -> DataFrame:
-        return read_partitions(self.spark, self.root, folders, schema(columns, join_date=DATE, batch=BIGINT))
+def _lowest_free_level(appends: int) -> int:
+    return (~appends & appends + 1).bit_length() - 1

@@ -2,8 +2,8 @@
 
 A record is timely if it arrives within a day after its pickup. That is decided from the record
 itself and not by a watermark, which would silently drop timely records whenever files arrive out
-of order. Timely pickups are logged. Each batch adds those that it sees for the first time to the
-counts, so a resent record counts once and the newest hours are written at once.
+of order. Each batch logs the timely pickups that it sees for the first time and writes the counts
+of their dates anew, so a resent record counts once and the newest hours are written at once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.functions.barriers import computed_once
-from fareline.functions.labels import month_of, time_bin
+from fareline.functions.labels import time_bin
 from fareline.functions.parsing import readable_time
 from fareline.operators.trips import valid_trips
-from fareline.sources.schemas import BIGINT, INT, STRING, TRIPS, WALL_CLOCK, schema
+from fareline.sources.schemas import BIGINT, DATE, INT, STRING, TRIPS, WALL_CLOCK, schema
 from fareline.sources.sinks import read_output, replace_partitions, write_table
 from fareline.sources.tables import read_if_present
-from fareline.sources.workspace import broadcast_if_small
-from fareline.streaming.arrivals import ArrivalLog
+from fareline.sources.workspace import broadcast_if_small, cached
+from fareline.streaming.arrivals import ArrivalLog, dates_of
 from fareline.streaming.runner import UNTIL_CAUGHT_UP, Pace
 
 ALLOWED_DELAY_HOURS = 24
 TIMELY, LATE, FUTURE_DATED = "timely", "late", "future_dated"
 
 SLOT = ["join_date", "hour", "pulocationid"]
-PICKUPS = schema(trip_id=BIGINT, pulocationid=BIGINT, hour=INT)
-ADDITIONS = schema(pulocationid=BIGINT, hour=INT, trips=BIGINT)
+PICKUPS = schema(trip_id=BIGINT, join_date=DATE, hour=INT, pulocationid=BIGINT)
 SET_ASIDE = schema(trip_id=BIGINT, pulocationid=BIGINT, parsed_datetime=WALL_CLOCK, received_at=WALL_CLOCK)
 HOURLY_DEMAND = schema(window_start=WALL_CLOCK, pulocationid=BIGINT, time_bin=STRING, trips=BIGINT)
 
@@ -36,15 +35,18 @@ def start_hourly_demand(
 ) -> StreamingQuery:
     """Keep the hourly pickup counts current, and set late and future-dated records aside."""
     pickups = classify_pickups(pace.watch(spark, trips_path, TRIPS))
-    log, tally = ArrivalLog(spark, f"{output_path}/pickups"), ArrivalLog(spark, f"{output_path}/additions")
+    log = ArrivalLog(spark, f"{output_path}/pickups", PICKUPS)
 
     def count_batch(arrived: DataFrame, batch: int) -> None:
-        log.append(arrived, batch)
-        dates = log.dates_of(batch, TIMELY)
-        fresh = first_sightings(log.on_dates(dates, TIMELY, PICKUPS), batch, f"{output_path}/suspected_repeats")
-        tally.append(fresh.groupBy(*SLOT).agg(F.count("*").alias("trips"), F.lit(TIMELY).alias("kind")), batch)
-        counts = hourly_counts(tally.in_months_of(dates, TIMELY, ADDITIONS))
-        replace_partitions(counts, f"{output_path}/hourly_demand", ["month"])
+        with cached(arrived):
+            untimely = arrived.where(F.col("kind") != TIMELY).select(*SET_ASIDE.names, "kind", F.lit(batch).alias("batch"))
+            replace_partitions(untimely, f"{output_path}/set_aside", ["batch"])
+            timely = arrived.where(F.col("kind") == TIMELY).select(*PICKUPS.names)
+            earlier = log.before(batch, dates_of(timely))
+            with cached(first_sightings(timely, earlier, f"{output_path}/suspected_repeats")) as fresh:
+                changed = dates_of(fresh)
+                log.append(fresh, batch, changed)
+        replace_partitions(hourly_counts(log.before(batch + 1, changed)), f"{output_path}/hourly_demand", ["join_date"])
 
     return pace.start(pickups.writeStream.foreachBatch(count_batch), output_path)
 
@@ -67,29 +69,29 @@ def classify_pickups(raw: DataFrame) -> DataFrame:
     )
 
 
-def first_sightings(logged: DataFrame, batch: int, suspects_path: str) -> DataFrame:
-    """The distinct pickups of a batch that no earlier batch brought.
+def first_sightings(new: DataFrame, earlier: DataFrame, suspects_path: str) -> DataFrame:
+    """The distinct ``new`` pickups that are not among the ``earlier`` ones.
 
     Ids are mostly handed out in order, so few of a batch are low enough to have been seen before.
     Those are stored, which reveals their size, and only their earlier sightings are shuffled.
     """
-    new, earlier = logged.where(F.col("batch") == batch), logged.where(F.col("batch") < batch)
     low_ids = new.where(F.col("trip_id") <= earlier.agg(F.max("trip_id")).first()[0]).select("trip_id")
     write_table(low_ids.distinct(), suspects_path)
-    suspects = read_output(logged.sparkSession, suspects_path, low_ids.schema)
-    sightings = new.unionByName(earlier.join(broadcast_if_small(suspects), "trip_id", "left_semi"))
-    return sightings.groupBy(*SLOT, "trip_id").agg(F.min("batch").alias("batch")).where(F.col("batch") == batch)
+    suspects = read_output(new.sparkSession, suspects_path, low_ids.schema)
+    seen = earlier.join(broadcast_if_small(suspects), "trip_id", "left_semi").withColumn("seen", F.lit(True))
+    sightings = new.unionByName(seen, allowMissingColumns=True).groupBy(*PICKUPS.names).agg(F.count("seen").alias("seen"))
+    return sightings.where(F.col("seen") == 0).drop("seen")
 
 
-def hourly_counts(additions: DataFrame) -> DataFrame:
-    """The batches' additions summed per clock hour and location, gathered so that a month makes one file."""
+def hourly_counts(pickups: DataFrame) -> DataFrame:
+    """Distinct pickups counted per clock hour and location, gathered so that a date makes one file."""
     window_start = F.col("join_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hour"))
     return (
-        additions.groupBy(*SLOT)
-        .agg(F.sum("trips").alias("trips"))
+        pickups.groupBy(*SLOT)
+        .agg(F.count("*").alias("trips"))
         .withColumns({"window_start": window_start, "time_bin": time_bin(F.col("hour"))})
-        .select(*HOURLY_DEMAND.names, month_of("join_date").alias("month"))
-        .hint("rebalance", "month")
+        .select(*HOURLY_DEMAND.names, "join_date")
+        .hint("rebalance", "join_date")
     )
 
 
@@ -100,5 +102,4 @@ def read_hourly_demand(spark: SparkSession, output_path: str) -> DataFrame:
 
 def read_set_aside(spark: SparkSession, output_path: str) -> DataFrame:
     """The late and future-dated records, with the reason in ``kind``."""
-    logged = read_if_present(spark, f"{output_path}/pickups", schema(SET_ASIDE, kind=STRING))
-    return logged.where(F.col("kind") != TIMELY)
+    return read_if_present(spark, f"{output_path}/set_aside", schema(SET_ASIDE, kind=STRING))

@@ -5,7 +5,7 @@ of a date in one task. This job logs both sides as tables instead, and each batc
 pairs that are new: its trips with all reports so far, and earlier trips with its reports.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,10 +14,10 @@ from fareline.functions.parsing import is_readable_time
 from fareline.operators.trips import timed_trips
 from fareline.operators.weather import MEASURES, filled_readings
 from fareline.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TRIPS, WEATHER, schema
-from fareline.sources.sinks import replace_partitions
+from fareline.sources.sinks import read_output, replace_partitions, write_table
 from fareline.sources.tables import read_if_present
-from fareline.sources.workspace import broadcast_if_small
-from fareline.streaming.arrivals import ArrivalLog
+from fareline.sources.workspace import broadcast_if_small, cached
+from fareline.streaming.arrivals import ArrivalLog, dates_of
 from fareline.streaming.runner import UNTIL_CAUGHT_UP, Pace
 
 TRIP_SIDE = schema(
@@ -49,34 +49,27 @@ def start_weather_integration(
         .where(F.col("weather_date").isNotNull())
         .select(F.lit("reports").alias("kind"), F.col("weather_date").alias("join_date"), *REPORT_SIDE.names)
     )
-    log = ArrivalLog(spark, f"{output_path}/arrivals")
+    trip_log = ArrivalLog(spark, f"{output_path}/trips", schema(TRIP_SIDE, join_date=DATE))
+    report_log = ArrivalLog(spark, f"{output_path}/reports", schema(REPORT_SIDE, join_date=DATE), by_date=False)
 
     def pair_batch(arrived: DataFrame, batch: int) -> None:
-        log.append(arrived, batch)
-        pairs = new_pairs(log, batch).withColumn("batch", F.lit(batch))
-        replace_partitions(pairs, f"{output_path}/integrated", ["batch"])
-        totals = _daily_totals(read_if_present(spark, f"{output_path}/integrated/batch={batch}", PAIRS))
-        replace_partitions(totals.withColumn("batch", F.lit(batch)), f"{output_path}/daily_totals", ["batch"])
+        with cached(arrived):
+            new_trips = arrived.where(F.col("kind") == "trips").select(*trip_log.columns.names)
+            write_table(arrived.where(F.col("kind") == "reports"), f"{output_path}/new_reports")
+            new_reports = read_output(spark, f"{output_path}/new_reports", report_log.columns)
+            trip_dates, report_dates = dates_of(new_trips), dates_of(new_reports)
+            trip_log.append(new_trips, batch, trip_dates)
+            report_log.append(new_reports, batch, report_dates)
+            pairs = _pairs(new_trips, report_log.before(batch + 1, trip_dates))
+            pairs = pairs.union(_pairs(trip_log.before(batch, report_dates), new_reports))
+            replace_partitions(pairs.withColumn("batch", F.lit(batch)), f"{output_path}/integrated", ["batch"])
+        made = read_if_present(spark, f"{output_path}/integrated/batch={batch}", PAIRS)
+        _totals_log(spark, output_path).append(_daily_totals(made), batch, dates_of(made))
 
     arrivals = trips.unionByName(reports, allowMissingColumns=True)
     return pace.start(arrivals.writeStream.foreachBatch(pair_batch), output_path)
 
 
-def new_pairs(log: ArrivalLog, batch: int) -> DataFrame:
-    """The pairs of logged trips and reports whose later half arrived in ``batch``."""
-
-    def pairs(new_kind: str, which_trips: Column, which_reports: Column) -> DataFrame:
-        dates = log.dates_of(batch, new_kind)
-        trips = log.on_dates(dates, "trips", TRIP_SIDE).where(which_trips)
-        reports = log.on_dates(dates, "reports", REPORT_SIDE).where(which_reports)
-        return trips.join(broadcast_if_small(reports), "join_date").select(*PAIRS.names)
-
-    came_in = F.col("batch")
-    of_new_trips = pairs("trips", came_in == batch, came_in <= batch)
-    of_new_reports = pairs("reports", came_in < batch, came_in == batch)
-    return of_new_trips.unionByName(of_new_reports)
-
-
 def read_streamed_pairs(spark: SparkSession, output_path: str) -> DataFrame:
     """The pairs made so far."""
     return read_if_present(spark, f"{output_path}/integrated", PAIRS)
@@ -85,7 +78,8 @@ def read_streamed_pairs(spark: SparkSession, output_path: str) -> DataFrame:
 def read_daily_rain_figures(spark: SparkSession, output_path: str) -> DataFrame:
     """Pairs, mean distance and mean total per date and rain condition, from the batches' totals."""
     return (
-        read_if_present(spark, f"{output_path}/daily_totals", DAILY_TOTALS)
+        _totals_log(spark, output_path)
+        .everything()
         .groupBy("join_date", "condition")
         .agg(
             F.sum("pairs").alias("total_trips"),
@@ -95,6 +89,19 @@ def read_daily_rain_figures(spark: SparkSession, output_path: str) -> DataFrame:
     )
 
 
+def _pairs(trips: DataFrame, reports: DataFrame) -> DataFrame:
+    return trips.join(broadcast_if_small(reports), "join_date").select(*PAIRS.names)
+
+
+def _totals_log(spark: SparkSession, output_path: str) -> ArrivalLog:
+    keys, sums = DAILY_TOTALS.names[:2], DAILY_TOTALS.names[2:]
+
+    def add_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
+
+    return ArrivalLog(spark, f"{output_path}/daily_totals", DAILY_TOTALS, by_date=False, combine=add_up)
+
+
 def _daily_totals(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("join_date", rain_condition().alias("condition")).agg(
         F.count("*").alias("pairs"),

@@ -2,7 +2,7 @@
 
 import os
 from collections import defaultdict
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -11,9 +11,10 @@ from fareline.errors import MissingInput
 from fareline.plans import streams as queries
 from fareline.sources import schemas
 from fareline.streaming import boroughs, cleaning, demand, weather
+from fareline.streaming.arrivals import ArrivalLog
 from fareline.streaming.runner import Pace
 from tests.comparing import assert_matches_sql, in_order, rows_of, sql_rows
-from tests.samples import awkward_tables, trip, write_file
+from tests.samples import awkward_tables, frame, trip, write_file
 
 ROWS = awkward_tables()
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -129,6 +130,20 @@ def test_reports_that_arrive_before_with_and_after_their_trips(spark, awkward_di
     assert rows_of(pairs) == in_order(sql_rows(awkward_dir, f"SELECT {', '.join(pairs.columns)} FROM trip_pairs"))
 
 
+def test_looking_back_opens_no_more_files_as_batches_accumulate(spark, output):
+    columns, logged, opened = schemas.schema(trip_id=schemas.BIGINT, join_date=schemas.DATE), [], []
+    for batch in range(33):
+        # Eight batches a day; the last one is very late. Each opens the log anew, as after a restart.
+        day, log = date(2024, 3, 1) + timedelta(batch % 32 // 8), ArrivalLog(spark, output, columns)
+        rows = frame(spark, [{"trip_id": batch, "join_date": day}], columns)
+        for _ in range(2 if batch % 11 == 7 else 1):
+            log.append(rows, batch, [day])
+        opened.append(len(log.before(batch, [day]).inputFiles()))
+        logged.append((batch, day))
+    assert opened == [0, 1, 1, 2, 1, 2, 2, 3] * 4 + [1]
+    assert rows_of(log.everything()) == in_order(logged) and len(log.everything().inputFiles()) == 5
+
+
 def test_each_export_is_loaded_once(spark, awkward_dir, inbox, output):
     files = defaultdict(list)
     for line in ROWS["trip_csv_lines"]:
