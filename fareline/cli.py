@@ -13,7 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareline import __version__
 from fareline.errors import InputError
-from fareline.jobs import cleaning, current_trips, intake, integration, quoting, refresh, route_table, serving, training
+from fareline.jobs import (
+    cleaning,
+    current_trips,
+    forecasting,
+    intake,
+    integration,
+    quoting,
+    refresh,
+    retraining,
+    route_table,
+    serving,
+    training,
+)
 from fareline.jobs.handover import REPORTS, TABLES, export_table, read_report
 from fareline.operators.requests import ALL_TOOLS
 from fareline.plans import catalog
@@ -43,7 +55,10 @@ COMMANDS: dict[str, Job] = {
     "score": training.score_trips,
     "zone-metrics": cleaning.build_zone_metrics,
     "build-quotes": quoting.build_quote_models,
+    "retrain-quotes": retraining.retrain_basic_model,
     "price-grid": quoting.build_price_grid,
+    "train-demand": forecasting.train_demand_models,
+    "forecast-demand": forecasting.forecast_days,
     "screen": intake.screen_requests,
     "answer": serving.answer_requests,
     "ask": serving.answer_call,
@@ -74,6 +89,8 @@ OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     "fraction": ("--fraction", {"type": float, "help": "learn from this random share of the rows; default: all"}),
     "last_stage": ("--last-stage", {"type": int, "choices": range(1, 5), "help": "stop after this stage"}),
     "start_over": ("--start-over", {"action": "store_true", "help": "do not continue a run that stopped"}),
+    "extra_types": ("--extra-types", {"help": "types of further CSV columns, such as 'mta_tax double, zip string'"}),
+    "require_arguments": ("--require-arguments", {"action": "store_true", "help": "reject calls that lack an argument"}),
     "before": (
         "--before",
         {

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.jobs.integration import INSIGHTS
+from fareline.jobs.retraining import RETRAINING_REPORT
 from fareline.jobs.training import FARE_MODELS_REPORT, FOREST_SEARCH_REPORT, WEATHER_MODEL_REPORT
 from fareline.sources.sinks import read_csv_output, read_output, write_csv
 from fareline.sources.storage import require_apart
 from fareline.sources.warehouse import Warehouse
 
-REPORTS = (*INSIGHTS, FARE_MODELS_REPORT, WEATHER_MODEL_REPORT, FOREST_SEARCH_REPORT)
-TABLES = ("cleaned_trips", "integrated_data", "zone_metrics", "route_distances", "price_grid")
+REPORTS = (*INSIGHTS, FARE_MODELS_REPORT, WEATHER_MODEL_REPORT, FOREST_SEARCH_REPORT, RETRAINING_REPORT)
+TABLES = ("cleaned_trips", "integrated_data", "zone_metrics", "route_distances", "price_grid", "demand_forecasts")
 
 
 def read_report(spark: SparkSession, warehouse: Warehouse, report: str) -> DataFrame:

@@ -26,11 +26,11 @@ BUILD_REPORT = schemas.schema(
 def build_quote_models(spark: SparkSession, warehouse: Warehouse, fraction: float = 1.0) -> DataFrame:
     """Save both quote models and the route distances from the integrated table; report the fit.
 
-    All rows are used, unless ``fraction`` asks for a random share of them.
+    The models learn from all rows, unless ``fraction`` asks for a random share. The routes always come from all.
     """
     integrated = read_integrated(spark, warehouse)
     history = paired_history(integrated if fraction == 1 else exact_sample(integrated, fraction))
-    routes = publish_route_distances(history, warehouse).count()
+    routes = publish_route_distances(paired_history(integrated), warehouse).count()
 
     def build(name: str) -> tuple:
         fitted = score(publish_quote_model(history, name, warehouse), quote_model_rows(history, name))

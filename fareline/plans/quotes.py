@@ -3,9 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.concurrency import side_by_side
-from fareline.jobs import quoting, serving
+from fareline.jobs import quoting, retraining, serving
 from fareline.jobs.cleaning import publish_zone_metrics
 from fareline.jobs.integration import publish_insights, publish_integrated
 from fareline.models import quotes
@@ -16,7 +17,7 @@ from fareline.operators.places import place_index
 from fareline.operators.requests import model_inputs, with_route
 from fareline.operators.routes import paired_history, route_distances, weighted_history
 from fareline.operators.sampling import with_stable_split
-from fareline.operators.trips import timed_trips, with_zone, zoned_trips
+from fareline.operators.trips import timed_trips, with_zone
 from fareline.operators.weather import pair_with_reports
 from fareline.plans.sql_views import number_sql, statement
 from fareline.sources.tables import DataFolder
@@ -27,10 +28,17 @@ from fareline.sources.workspace import materialize, work_folder
 def quote_model_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the integrated table, save both quote models and the route distances, report the fit."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(work_folder(spark, "quote-models"))
-    publish_integrated(zoned_trips(data.trips, data.zones), data.weather, warehouse)
+    unzoned = timed_trips(data.trips).withColumn("pu_zone", F.lit(None).cast("string"))
+    publish_integrated(unzoned, data.weather, warehouse)
     return quoting.build_quote_models(spark, warehouse)
 
 
+def quote_model_retraining_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the basic quote model month by month, and promote each candidate that beats the serving one."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(work_folder(spark, "retraining"))
+    return retraining.retrain_basic_model(spark, data.path("taxi_trips"), data.path("daily_weather"), warehouse)
+
+
 def quote_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both quote models' error on held-out trips, when told the distance and when they must assume it."""
     return backtest(with_stable_split(_history(DataFolder(spark, data_dir), WEATHER)))

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.jobs import refresh, training
+from fareline.jobs import forecasting, refresh, training
 from fareline.jobs.cleaning import clean_trips
 from fareline.jobs.integration import publish_integrated
 from fareline.models import diagnostics, estimators, experiments, tariff
@@ -103,5 +103,12 @@ def weather_model_feature_importance(spark: SparkSession, data_dir: str) -> Data
     return diagnostics.feature_importance(spark, model, WEATHER_FEATURES)
 
 
+def zone_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a weekday and weather model of each zone's daily pickups, and forecast the latest fifth of the days."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(work_folder(spark, "demand"))
+    inputs = [data.path(table) for table in ("taxi_trips", "taxi_zones", "daily_weather")]
+    return forecasting.train_demand_models(spark, *inputs, warehouse)
+
+
 def _weather_forest(split_rows: DataFrame) -> PipelineModel:
     return TrainingSet(training_side(split_rows), WEATHER_FEATURES).fit(estimators.weather_forest())

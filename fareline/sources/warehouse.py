@@ -49,6 +49,21 @@ class Warehouse:
     def refresh_progress(self) -> str:
         return f"{self.root}/refresh_progress.json"
 
+    @property
+    def demand_models(self) -> str:
+        return f"{self.root}/demand_models"
+
+    @property
+    def demand_forecasts(self) -> str:
+        return f"{self.root}/demand_forecasts"
+
+    @property
+    def retraining_progress(self) -> str:
+        return f"{self.root}/retraining/progress.json"
+
+    def promoted_model(self, month: str) -> str:
+        return f"{self.root}/retraining/{month}"
+
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 

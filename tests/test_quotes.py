@@ -1,13 +1,20 @@
 """Quotes on the city's tables: their inputs against SQL, their estimates against each other."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
+from fareline.jobs.integration import publish_integrated
+from fareline.jobs.quoting import build_quote_models
 from fareline.operators import requests as tools
 from fareline.operators.routes import ROUTE
+from fareline.operators.trips import zoned_trips
 from fareline.plans import quotes as queries
 from fareline.plans import streams
+from fareline.sources import schemas
 from tests.comparing import assert_same_rows, frame_of, in_order, sql_frame, sql_rows
+from tests.samples import ZONES, frame, report, tariff_trips, trip
 
 
 def result_of(query):
@@ -128,3 +135,15 @@ def test_streamed_quotes_equal_batch_quotes(spark, data_dir, basic):
 def test_streamed_replies_equal_batch_replies(spark, data_dir, replies):
     streamed = frame_of(streams.stream_tool_replies(spark, data_dir))
     assert values(streamed, *replies.columns) == values(replies, *replies.columns)
+
+
+def test_the_models_are_built_without_the_zone_lookup(spark, tables):
+    folder = tables(taxi_trips=tariff_trips(60), daily_weather=[report()])
+    Path(folder, "taxi_zones.parquet").unlink()
+    assert queries.quote_model_build_job(spark, folder).count() == 2
+
+
+def test_routes_come_from_all_history_when_the_models_learn_from_a_sample(spark, warehouse):
+    trips = frame(spark, [trip(number, dolocationid=number) for number in range(40)])
+    publish_integrated(zoned_trips(trips, frame(spark, ZONES, schemas.ZONES)), frame(spark, [report()], schemas.WEATHER), warehouse)
+    assert {(row.train_rows, row.routes) for row in build_quote_models(spark, warehouse, 0.25).collect()} == {(10, 40)}
