@@ -1,6 +1,6 @@
 """Reading a web page as lines of text, from the events of the standard library's parser.
 
-A line is what a browser shows as one block. No tree is kept: a line only points to the element that it is in.
+A line is what a browser shows as one block. Of an element, only the range of lines that it encloses is kept.
 """
 
 import re
@@ -8,18 +8,24 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+def _names(listed: str) -> frozenset[str]:
+    return frozenset(listed.split())
+
+
+HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 # Blocks that are part of a running text, and blocks that divide a page into regions.
-TEXT_BLOCKS = HEADINGS | frozenset(
+TEXT_BLOCKS = HEADINGS | _names(
     "address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary "
-    "table tbody td tfoot th thead tr ul".split()
+    "table tbody tfoot th thead tr ul"
 )
-REGIONS = frozenset("article aside body center dialog div fieldset footer form header html main menu nav section".split())
-LINE_ENDS = TEXT_BLOCKS | REGIONS | {"hr"}
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
+REGIONS = _names("article aside center dialog div fieldset footer form header main menu nav section td")
+LINE_ENDS = TEXT_BLOCKS | REGIONS | _names("body hr html")
+VOID = _names("area base br col embed hr img input link meta param source track wbr")
+UNSEEN = _names(
+    "audio button canvas datalist iframe noscript object script select style svg template textarea title video"
 )
 # The open elements that a start tag ends, because their end tags are optional.
 IMPLIED_ENDS = {
@@ -31,18 +37,18 @@ IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Elements, ARIA roles and words in class names and ids that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
-FURNITURE_WORDS = frozenset(
+# Elements, ARIA roles and words in class names and ids that mark what surrounds an article, or the article itself.
+FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
+FURNITURE_ROLES = _names("alert alertdialog banner complementary contentinfo dialog form menu navigation search")
+FURNITURE_WORDS = _names(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright disclaimer foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo recommended related replies reply share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "cookies copyright crumbs disclaimer foot footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo recommended related replies reply share sharing side sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar widget"
 )
+CONTENT_WORDS = _names("article content entry main post story")
 # Class names such as "has-sidebar" or "tag-social" describe an element's setting or subject, not the element.
-DESCRIBING_WORDS = frozenset("category has no tag with without".split())
-HEADER_MARK = frozenset({"header"})
+DESCRIBING_WORDS = _names("category has no tag with without")
 
 _WHITE_SPACE = re.compile(r"[ \t-\r]{2,}|[\t-\r]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -50,70 +56,93 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 @dataclass(slots=True, eq=False)
-class Element:
-    """An element, with what it inherits from those around it. Regions and articles are given by number."""
+class Block:
+    """A block element, which encloses the lines ``start:end``.
+
+    ``role`` is "article", "main", "content" or empty. Blocks of one ``kind`` have the same tags and classes all the
+    way up, and ``marks`` are the reasons to take the block for furniture.
+    """
 
     tag: str
-    block: str = ""
-    region: int = 0
-    article: int = 0
-    in_main: bool = False
-    in_link: bool = False
-    unseen: bool = False
+    parent: "Block | None" = None
+    kind: int = 0
+    has_class: bool = False
+    role: str = ""
     marks: frozenset[str] = frozenset()
+    start: int = 0
+    end: int = 0
+
+    @property
+    def lines(self) -> slice:
+        """The block's lines, as an index into anything that is listed by line."""
+        return slice(self.start, self.end)
 
+    def encloses(self, other: "Block") -> bool:
+        """Whether all lines of the other block are among this one's."""
+        return self.start <= other.start and other.end <= self.end
 
-@dataclass(slots=True)
-class Line:
-    """The text of a block, the number of its characters that are links, and the tags spent on it."""
+
+class Line(NamedTuple):
+    """A block's text, how many of its characters are links, the tags spent on it, and the region that it is in."""
 
     text: str
     link_chars: int
     tags: int
-    element: Element
+    block: Block
+    region: Block
 
-    @property
-    def is_furniture(self) -> bool:
-        """Whether the markup sets the line apart from the article. An article's own headline is not."""
-        element = self.element
-        is_headline = element.marks == HEADER_MARK and element.block in HEADINGS and (element.article or element.in_main)
-        return bool(element.marks) and not is_headline
 
+class Page(NamedTuple):
+    """A page's visible lines, and the blocks that have any, outer ones first. The first block is the page itself."""
 
-def read_lines(html: str) -> list[Line]:
-    """The visible lines of a page, with character references decoded and white space collapsed."""
-    reader = _LineReader()
+    lines: list[Line]
+    blocks: list[Block]
+
+
+def read_page(html: str) -> Page:
+    """Parse a page, with character references decoded and white space collapsed."""
+    reader = _PageReader()
     # Browsers read "<![" as the start of a comment; some versions of the parser fail on it.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
-    reader.end_line()
-    return reader.lines
+    return reader.finish()
+
 
+class _Open(NamedTuple):
+    """An open element, with what its text inherits."""
 
-class _LineReader(HTMLParser):
+    tag: str
+    block: Block
+    region: Block
+    in_link: bool = False
+    unseen: bool = False
+
+
+class _PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = []
-        self._open, self._open_tags, self._numbered = [Element("")], Counter(), 0
+        whole = Block("")
+        self._lines, self._blocks = [], [whole]
+        self._open, self._open_tags = [_Open("", whole, whole)], Counter()
         self._pieces, self._link_chars, self._tags = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in LINE_ENDS:
-            self.end_line()
+            self._end_line()
             for ended in ("p", *IMPLIED_ENDS.get(tag, ())):
-                if self._open[-1].block == ended:
+                if self._open[-1].block.tag == ended:
                     self._close(ended)
         self._tags += 1
         if tag == "br":
             self._pieces.append(" ")
-        if tag not in VOID:
+        if tag not in VOID and tag not in ("html", "body"):
             self._open.append(self._element(tag, dict(attrs)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
         if tag in LINE_ENDS:
-            self.end_line()
+            self._end_line()
         if self._open_tags[tag]:
             self._close(tag)
 
@@ -123,51 +152,52 @@ class _LineReader(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if element.in_link else 0
 
-    def end_line(self) -> None:
+    def finish(self) -> Page:
+        self._end_line()
+        self._close("")
+        return Page(self._lines, [block for block in self._blocks if block.start < block.end])
+
+    def _end_line(self) -> None:
         if self._pieces:
-            text = _WHITE_SPACE.sub(" ", "".join(self._pieces)).strip(" ")
+            text, element = _WHITE_SPACE.sub(" ", "".join(self._pieces)).strip(" "), self._open[-1]
             if text and not text.isspace():
-                self.lines.append(Line(text, min(self._link_chars, len(text)), self._tags, self._open[-1]))
+                link_chars = min(self._link_chars, len(text))
+                self._lines.append(Line(text, link_chars, self._tags, element.block, element.region))
                 self._tags = 0
             self._pieces, self._link_chars = [], 0
 
     def _close(self, tag: str) -> None:
         while True:
-            if self._open[-1].tag in LINE_ENDS:
-                self.end_line()
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            if closed == tag:
+            element = self._open[-1]
+            if element.tag == element.block.tag:
+                self._end_line()
+                element.block.end = len(self._lines)
+            self._open_tags[self._open.pop().tag] -= 1
+            if element.tag == tag:
                 return
 
-    def _element(self, tag: str, attrs: dict[str, str | None]) -> Element:
-        parent, role = self._open[-1], attrs.get("role")
-        self._numbered += 1
-        is_block, is_main = tag in LINE_ENDS, tag == "main" or role == "main"
-        is_article = tag == "article" or role == "article" or attrs.get("itemprop") == "articleBody"
-        marks = _furniture_marks(tag, role, attrs.get("class"), attrs.get("id"))
-        hidden = "hidden" in attrs or ("style" in attrs and _HIDING_STYLE.search(attrs["style"] or "") is not None)
-        return Element(
-            tag,
-            block=tag if is_block else parent.block,
-            region=self._numbered if tag in REGIONS and tag not in ("html", "body") else parent.region,
-            article=parent.article or (self._numbered if is_article else 0),
-            in_main=parent.in_main or is_main,
-            in_link=parent.in_link or (tag == "a" and "href" in attrs),
-            unseen=parent.unseen or tag in UNSEEN or hidden or (bool(marks) and not is_block),
-            marks=frozenset() if is_main else parent.marks | marks,
-        )
+    def _element(self, tag: str, attrs: dict[str, str | None]) -> _Open:
+        outer, classes = self._open[-1], attrs.get("class")
+        role, marks = _purpose(tag, attrs.get("role") or attrs.get("itemprop"), classes, attrs.get("id"))
+        hidden = "hidden" in attrs or bool("style" in attrs and _HIDING_STYLE.search(attrs["style"] or ""))
+        unseen = outer.unseen or tag in UNSEEN or hidden
+        if tag not in LINE_ENDS:
+            in_link = outer.in_link or (tag == "a" and "href" in attrs)
+            return _Open(tag, outer.block, outer.region, in_link, unseen or bool(marks))
+        kind = hash((outer.block.kind, tag, classes))
+        block = Block(tag, outer.block, kind, bool(classes), role, marks, start=len(self._lines))
+        self._blocks.append(block)
+        return _Open(tag, block, block if tag in REGIONS else outer.region, outer.in_link, unseen)
 
 
 @lru_cache(maxsize=4096)
-def _furniture_marks(tag: str, role: str | None, classes: str | None, element_id: str | None) -> frozenset[str]:
-    if tag in ("html", "body"):
-        return frozenset()
-    marks = ({tag} & FURNITURE_TAGS) | ({role} & FURNITURE_ROLES)
+def _purpose(tag: str, role: str | None, classes: str | None, element_id: str | None) -> tuple[str, frozenset[str]]:
+    """What the markup says that an element is: its role as content, and its marks as furniture."""
+    words = set()
     # The id of a heading is usually made of its title, and so says nothing about its purpose.
-    names = [] if tag in HEADINGS else f"{classes or ''} {element_id or ''}".split()
-    for name in names:
-        words = {word.lower() for word in _NAME_WORDS.findall(name)}
-        if not words & DESCRIBING_WORDS:
-            marks |= words & FURNITURE_WORDS
-    return frozenset(marks)
+    for name in [] if tag in HEADINGS else f"{classes or ''} {element_id or ''}".split():
+        own = {word.lower() for word in _NAME_WORDS.findall(name)}
+        words |= set() if own & DESCRIBING_WORDS else own
+    marks = ({tag} & FURNITURE_TAGS) | ({role} & FURNITURE_ROLES) | (words & FURNITURE_WORDS)
+    declared = {tag, "article" if role == "articleBody" else role} & {"article", "main"}
+    return min(declared, default="content" if words & CONTENT_WORDS else ""), frozenset(marks)

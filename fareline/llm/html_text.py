@@ -5,13 +5,20 @@ ratios are smoothed with a Gaussian kernel, and two-means clustering finds the t
 sparse lines. The dense lines then select the regions of the page that are kept.
 """
 
+from bisect import bisect_left
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fareline.llm.html_lines import HEADINGS, TEXT_BLOCKS, Line, read_lines
+from fareline.llm.html_furniture import furniture_lines, is_link_list
+from fareline.llm.html_lines import HEADINGS, TEXT_BLOCKS, Block, Line, Page, read_page
 from fareline.llm.tasks import map_texts, text_of
 
+# A headline stands at most so many lines above its text.
+HEADLINE_REACH = 4
+
 
 def with_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text", sigma: float = 1.0) -> DataFrame:
     """Add each page's article as ``text_col``, replacing a column of that name. Nothing is shuffled.
@@ -31,22 +38,23 @@ def with_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "te
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
-    lines = read_lines(html)
-    ratios = np.array([text_to_tag_ratio(line) for line in lines])
-    if not ratios.any():
+    page = read_page(html)
+    if not page.lines:
         return ""
+    furniture = furniture_lines(page)
     # On a logarithmic scale, one huge paragraph cannot push the ordinary ones into the sparse cluster.
-    density = np.log1p(ratios)
+    density = np.log1p([text_to_tag_ratio(line) for line in page.lines]) * ~furniture
+    if not density.any():
+        return ""
     smoothed = gaussian_smooth(density, sigma)
-    threshold = two_means_threshold(smoothed)
-    is_dense = (np.minimum(smoothed, density) >= threshold) | (density == density.max())
-    dense = [line for line, chosen in zip(lines, is_dense, strict=True) if chosen]
-    return " ".join(line.text for line in _content_regions([line for line in lines if not line.is_furniture], dense))
+    dense = (np.minimum(smoothed, density) >= two_means_threshold(smoothed)) | (density == density.max())
+    chosen = _content_lines(page, dense & ~furniture, furniture)
+    return " ".join(page.lines[place].text for place in chosen if not is_link_list(page.lines[place]))
 
 
 def text_to_tag_ratio(line: Line) -> float:
-    """Characters per tag. Links and the page's furniture count as markup, not as text."""
-    return 0.0 if line.is_furniture else (len(line.text) - line.link_chars) / max(line.tags, 1)
+    """Characters per tag. The text of links counts as markup."""
+    return (len(line.text) - line.link_chars) / max(line.tags, 1)
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -67,32 +75,61 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[1 + np.argmax(below * (count - below) * gap**2)]
 
 
-def _content_regions(lines: list[Line], dense: list[Line]) -> list[Line]:
-    """Widen the dense lines to the regions that they stand in, so that headings and short paragraphs stay."""
-    half = sum(len(line.text) for line in dense) / 2
-    if sum(len(line.text) for line in dense if line.element.article) >= half or _has_headline(lines, dense):
-        articles = {line.element.article for line in dense} - {0}
-        return [line for line in lines if line.element.article in articles and not _is_link_list(line)]
-    if any(line.element.in_main for line in dense):
-        lines, dense = ([line for line in some if line.element.in_main] for some in (lines, dense))
-
-    chosen = {id(line) for line in dense}
-    regions = {line.element.region for line in dense}
-    kept = [
-        id(line) in chosen or (line.element.region in regions and (line.element.region or line.element.block in TEXT_BLOCKS))
-        for line in lines
-    ]
-    for place in reversed(range(len(lines) - 1)):
-        kept[place] = kept[place] or (kept[place + 1] and lines[place].element.block in HEADINGS)
-    return [line for line, keep in zip(lines, kept, strict=True) if keep and not _is_link_list(line)]
-
-
-def _has_headline(lines: list[Line], dense: list[Line]) -> bool:
-    """Whether an article element holds both dense lines and a main heading."""
-    articles = {line.element.article for line in dense} - {0}
-    return any(line.element.block == "h1" and line.element.article in articles for line in lines)
-
-
-def _is_link_list(line: Line) -> bool:
-    is_prose = line.element.block in HEADINGS or line.element.block == "p"
-    return not is_prose and line.link_chars > 0.7 * len(line.text)
+def _content_lines(page: Page, dense: np.ndarray, furniture: np.ndarray) -> list[int]:
+    """Widen the dense lines of the main region to the whole article, so that headings and short paragraphs stay."""
+    headlines = [place for place, line in enumerate(page.lines) if line.block.tag == "h1" and not furniture[place]]
+    seeds = _main_region(page, dense, headlines)
+    if article := _article_around(page, headlines) or _article_around(page, seeds[:1]):
+        return [place for place in range(article.start, article.end) if not furniture[place]]
+
+    first, last, core = seeds[0], seeds[-1], page.lines[seeds[0]]
+    for place in np.flatnonzero(~furniture[:first])[::-1]:
+        if first in headlines or not _continues(page.lines[place], dense[place], core):
+            break
+        first = place
+    for place in last + np.flatnonzero(~furniture[last:]):
+        if not _continues(page.lines[place], dense[place], core):
+            break
+        last = last if page.lines[place].block.tag in HEADINGS else place
+    above = [place for place in headlines if first - HEADLINE_REACH <= place <= last][-1:]
+    return sorted({*above, *(place for place in range(first, last + 1) if not furniture[place])})
+
+
+def _article_around(page: Page, places: list[int]) -> Block | None:
+    """The longest article element that holds one of some lines, given in order."""
+    lengths = np.array([len(line.text) for line in page.lines])
+    articles = [block for block in page.blocks if block.role == "article"]
+    holding = [block for block in articles if bisect_left(places, block.start) < bisect_left(places, block.end)]
+    return max(holding, key=lambda block: lengths[block.lines].sum(), default=None)
+
+
+def _main_region(page: Page, dense: np.ndarray, headlines: list[int]) -> list[int]:
+    """The dense lines of the region with the most dense text. Text counts more if it is marked or headed as content."""
+    weights = np.array([len(line.text) - line.link_chars for line in page.lines], float)
+    marked = np.zeros(len(weights), bool)
+    for block in page.blocks:
+        if block.role:
+            marked[block.lines] = True
+    places, votes = np.flatnonzero(dense), Counter[Block]()
+    for place in places:
+        votes[page.lines[place].region] += weights[place] * (4 if marked[place] else 1)
+    for headline in headlines[-1:]:
+        for place in places[(places > headline) & (places <= headline + HEADLINE_REACH)][:1]:
+            votes[page.lines[place].region] *= 4
+    ((region, _),) = votes.most_common(1)
+    return [place for place in places if page.lines[place].region is region]
+
+
+def _continues(line: Line, is_dense: bool, core: Line) -> bool:
+    """Whether a line next to the article is part of it, judged by where it stands relative to a line of its core."""
+    region, is_text = line.region, line.block.tag in TEXT_BLOCKS
+    if is_link_list(line):
+        return False
+    if region is core.region:
+        return is_text or is_dense or region.parent is not None
+    if region.kind == core.region.kind:
+        is_further_part = region.has_class or region.tag == "section" or bool(region.parent.role)
+        return is_text == (core.block.tag in TEXT_BLOCKS) and (is_dense or is_further_part)
+    if core.region.encloses(region):
+        return core.region.parent is not None and (is_text or is_dense or region.tag == "td")
+    return is_text and region.encloses(core.region) and (region.parent is not None or line.block.tag in HEADINGS)

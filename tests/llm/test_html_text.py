@@ -11,20 +11,40 @@ FIRST, SECOND, CHATTER = prose(1, 80), prose(2, 60), prose(3, 70)
 BODY = f"<h1>A title</h1><p>{FIRST}</p><p>Short.</p><h2>More</h2><p>{SECOND}</p><ul><li>One<li>Two</ul><p>End."
 ARTICLE = f"A title {FIRST} Short. More {SECOND} One Two End."
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section number {number}</a></li>' for number in range(8)) + "</ul>"
+POSTS = f'<div class="x7"><div><a href="/u">reader</a> May 5</div><p>{prose(5, 200)}</div>' * 2
+UNTITLED = BODY.removeprefix("<h1>A title</h1>")
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><aside><p>{CHATTER}</aside>"
-    "<footer>All rights reserved</footer>",
-    "named": f'<div class="cookie-notice"><p>{CHATTER}</div><div id="mainMenu">{LINKS}</div><div class="post">{BODY}</div>'
-    f'<div id="comments"><article><p>{CHATTER}</article></div>',
-    "unnamed": f"<div>{LINKS}</div><div><span>Buy</span> <b>now</b></div><div>{BODY}</div><div>{LINKS}</div><div>© Us</div>",
-    "table": f"<table><tr><td>{LINKS}<td><div>{BODY}</div><tr><td><a href='/'>Home</a></table>",
-    "furnished": f'<main class="has-sidebar"><article>{BODY}<div class="ad">{CHATTER}</div><form>Subscribe<input></form>'
-    f'<section class="comments"><p>{CHATTER}</section><footer>Filed under</footer></article></main>',
-    "scripted": f'<head><title>No</title><style>p{{}}</style><script>x="</p>{CHATTER}"</script></head><!-- {CHATTER} -->'
-    f"<noscript>Enable it</noscript><p hidden>{CHATTER}</p>{BODY}",
+    "semantic": f"""
+        <header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><aside><p>{CHATTER}</aside>
+        <footer>All rights reserved</footer>""",
+    "named": f"""
+        <div class="cookie-notice"><p>{CHATTER}</div><div id="mainMenu">{LINKS}</div><div class="post">{BODY}</div>
+        <div id="comments"><article><p>{CHATTER}</article></div>""",
+    "unnamed": f"""
+        <div>{LINKS}</div><div><span>Buy</span> <b>now</b></div><div>{BODY}</div>
+        <div>{LINKS}</div><div>© Us</div>""",
+    "meaningless names": f"""
+        <div class="x0"><div class="x1"><p>{CHATTER}</div><div class="x2">{LINKS}</div><div class="x3">{BODY}</div>
+        <div class="x4"><h3>About</h3><p>{CHATTER}</div><div class="x5"><h3>Talk</h3>{POSTS}</div></div>""",
+    "thread in the text": f"<div>{BODY}<div><h3>See also</h3>{LINKS}</div><h3>Talk</h3>{POSTS}</div>",
+    "headline apart": f"""
+        {LINKS}<div class="a"><h1>A title</h1></div><div class="b">By someone</div><div class="c">{UNTITLED}</div>""",
+    "sections": f"""
+        {LINKS}<div><h1>A title</h1><section>{UNTITLED.replace("<h2>", "</section><section><h2>")}</section></div>
+        <p>Imprint""",
+    "divisions as paragraphs": f"""
+        {LINKS}<div>{BODY.replace("<p>", '<div class="t">').replace("</p>", "</div>")}</div></div><div>© Us</div>""",
+    "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Visit us<tr><td><a href='/'>Home</a></table>",
+    "in a form": f'<form><div class="content-sidebar-wrap"><nav>{LINKS}</nav><div>{BODY}</div></div></form>',
+    "furnished": f"""
+        <main class="has-sidebar"><article>{BODY}<div class="ad">{CHATTER}</div><form>Subscribe<input></form>
+        <section class="comments"><p>{CHATTER}</section><footer>Filed under</footer></article></main>""",
+    "scripted": f"""
+        <head><title>No</title><style>p{{}}</style><script>x="</p>{CHATTER}"</script></head><!-- {CHATTER} -->
+        <noscript>Enable it</noscript><p hidden>{CHATTER}</p>{BODY}""",
     "unclosed": f"<div class='banner'>Sale<main><article>{BODY}",
-    "teasers": f"<article>{BODY}</article><div>{LINKS}</div><article><h3><a href='/'>Next</a></h3><p>Read on.</article>",
+    "teasers": f"<article><h3><a href='/'>Next</a></h3><p>{CHATTER}</article>{LINKS}<article>{BODY}</article>",
 }
 
 
