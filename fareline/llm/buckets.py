@@ -31,7 +31,8 @@ def with_blocks(items: DataFrame, block_weight: int) -> DataFrame:
     needed = items.groupBy("home").agg(F.ceil(F.sum("weight") / block_weight).alias("parts"))
     heavy = materialize(needed.where("parts > 1"), "heavy-homes")
     part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
-    return items.join(broadcast_if_small(heavy), "home", "left").withColumn("block", F.xxhash64("home", part)).drop("parts")
+    counted = items.join(broadcast_if_small(heavy), "home", "left")
+    return counted.withColumn("block", F.xxhash64("home", part)).drop("parts")
 
 
 def tile_seats(members: DataFrame, placed: DataFrame, within_blocks: bool) -> DataFrame:

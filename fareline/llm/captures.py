@@ -28,10 +28,12 @@ def with_capture_id(records: DataFrame) -> DataFrame:
     direct = materialize(direct, "concurrent-records")
 
     is_companion = F.col("record_type").isin(*COMPANION_TYPES)
-    loose = materialize(records.where(is_companion).select("record_id").join(direct, "record_id", "left_anti"), "loose-records")
+    companions = records.where(is_companion).select("record_id")
+    loose = materialize(companions.join(direct, "record_id", "left_anti"), "loose-records")
     found = direct
     if not loose.isEmpty():
-        steps = links.join(broadcast_if_small(loose), "record_id", "left_semi").join(direct.toDF("other", "nearest"), "other")
+        from_loose = links.join(broadcast_if_small(loose), "record_id", "left_semi")
+        steps = from_loose.join(direct.toDF("other", "nearest"), "other")
         found = direct.union(steps.groupBy("record_id").agg(F.min("nearest")))
     capture_id = F.coalesce(F.when(is_companion, F.col("nearest")), "record_id")
     return records.drop("nearest").join(found, "record_id", "left").withColumn("capture_id", capture_id).drop("nearest")
@@ -59,7 +61,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         earliest("metadata").alias("metadata"),
         *(F.count_if(F.col("record_type") == kind).alias(f"n_{kind}") for kind in COMPANION_TYPES),
     )
-    shared = [F.coalesce(f"response.{name}", f"request.{name}", f"metadata.{name}").alias(name) for name in ("target_uri", "date")]
+    shared = [
+        F.coalesce(f"response.{name}", f"request.{name}", f"metadata.{name}").alias(name)
+        for name in ("target_uri", "date")
+    ]
     return materialize(captures.select("capture_id", *shared, *captures.columns[1:]), "captures")
 
 
@@ -69,14 +74,16 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     If that response is not among the captures, the revisit's payload, size and digest are null.
     """
     is_revisit = F.col("response.record_type") == "revisit"
-    wanted = materialize(captures.where(is_revisit).select(F.col("response.refers_to").alias("capture_id")).distinct(), "revisited")
+    referred_to = captures.where(is_revisit).select(F.col("response.refers_to").alias("capture_id"))
+    wanted = materialize(referred_to.distinct(), "revisited")
     original = F.struct("capture_id", "metadata", *(f"response.{name}" for name in PAYLOAD_COLUMNS))
     originals = captures.where(~is_revisit).join(broadcast_if_small(wanted), "capture_id", "left_semi")
     originals = materialize(originals.select(original.alias("original")), "originals")
 
     response = F.col("response")
     for name in PAYLOAD_COLUMNS:
-        response = response.withField(name, F.when(is_revisit, F.col("original")[name]).otherwise(F.col("response")[name]))
+        resolved = F.when(is_revisit, F.col("original")[name]).otherwise(F.col("response")[name])
+        response = response.withField(name, resolved)
     # Other captures look up their own id, so that they do not all meet under a null key.
     key = F.coalesce("response.refers_to", "capture_id") == F.col("original.capture_id")
     joined = captures.drop("original").join(broadcast_if_small(originals), key & is_revisit, "left")

@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ship_library(links.sparkSession)
     while True:
-        pairs = links.where("id <> other").select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("parent"))
+        pairs = links.where("id <> other").selectExpr("greatest(id, other) AS id", "least(id, other) AS parent")
         edges = materialize(pairs.distinct().mapInArrow(_as_stars, "id long, parent long"), "component-edges")
         unsettled = materialize(_unsettled_nodes(edges), "component-nodes")
         if unsettled.isEmpty():

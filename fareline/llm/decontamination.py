@@ -90,7 +90,8 @@ def _distinct_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
 def _seeds(items: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
     """The rare n-grams: (gram, item, offset, and whether it is its item's ``only`` one)."""
     placed = items.select("item", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
-    counts = expand_texts(texts.select("text"), partial(_count_words, BitFilter.of(placed, "word")), "word long, times long")
+    count = partial(_count_words, BitFilter.of(placed, "word"))
+    counts = expand_texts(texts.select("text"), count, "word long, times long")
     counts = materialize(counts.groupBy("word").agg(F.sum("times").alias("times")), "word-counts")
     total = counts.agg(F.sum("times")).first()[0] or 0
 
@@ -122,7 +123,8 @@ def _candidates(texts: DataFrame, seeds: DataFrame, items: DataFrame, matching:
         ((F.min("offset") < F.max("offset")) | F.bool_or("only")).alias("is_seeded"),
     )
     seeded = pairs.where("is_seeded").join(broadcast_if_small(items), "item").groupBy("text_key")
-    return materialize(seeded.agg(F.collect_list(F.struct("item_id", "words", "diagonals")).alias("items")), "candidates")
+    listed = F.collect_list(F.struct("item_id", "words", "diagonals"))
+    return materialize(seeded.agg(listed.alias("items")), "candidates")
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -161,7 +163,8 @@ def _find_grams(wanted: BitFilter, size: int, texts: pa.RecordBatch) -> pa.Recor
 
 def _align_candidates(matching: Matching, texts: pa.Array, candidates: pa.ListArray) -> pa.ListArray:
     words, items = _plain_words(texts), candidates.flatten()
-    text, lengths = owners(candidates.value_lengths().fill_null(0).to_numpy()), items.field("words").value_lengths().to_numpy()
+    text = owners(candidates.value_lengths().fill_null(0).to_numpy())
+    lengths = items.field("words").value_lengths().to_numpy()
     documents = np.split(words.hashes.view(np.int64), words.bounds[1:-1])
     aligned = [
         align_near(item.values.to_numpy(), documents[own], diagonals.values.to_numpy())
@@ -169,7 +172,9 @@ def _align_candidates(matching: Matching, texts: pa.Array, candidates: pa.ListAr
     ]
     score, start, end = np.array(aligned, np.int64).reshape(-1, 3).T
     copies = np.flatnonzero(score >= MATCH * np.minimum(matching.min_share * lengths, matching.enough_words))
-    found = pa.table({"text": text, "item_id": items.field("item_id"), "score": score / (MATCH * lengths), "start": start, "end": end})
+    share = score / (MATCH * lengths)
+    found = pa.table({"text": text, "item_id": items.field("item_id"), "score": share, "start": start, "end": end})
     found = found.take(copies).sort_by([("text", "ascending"), ("score", "descending"), ("item_id", "ascending")])
-    matches = pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns[1:]], found.column_names[1:])
+    fields = [column.combine_chunks() for column in found.columns[1:]]
+    matches = pa.StructArray.from_arrays(fields, found.column_names[1:])
     return pa.ListArray.from_arrays(bounds_of(np.bincount(text[copies], minlength=len(texts))), matches)

@@ -28,7 +28,9 @@ class Gazetteers:
         "nguyen patel perez rodriguez rossi sanchez sato schmidt schneider silva singh smith tanaka taylor thompson "
         "wagner wang weber williams wilson zhang"
     )
-    street_types: frozenset[str] = _words("ave avenue blvd boulevard court drive lane place rd road st street terrace way")
+    street_types: frozenset[str] = _words(
+        "ave avenue blvd boulevard court drive lane place rd road st street terrace way"
+    )
     impersonal: frozenset[str] = _words(
         "airport association bank college commons company corporation foundation hospital hotel inc institute library "
         "licence license ltd museum park public school software state states university version"
@@ -52,7 +54,9 @@ CUES = {
     "name": _words("contact dear dr frau herr madame monsieur mr mrs ms name patient prof regards señor señora signed"),
     "number": _PHONE_CUES | _ID_CUES | _PAYMENT_CUES,
 }
-COUNTER_CUES = _words("build doi invoice isbn issn order part patent population release serial sku ticket tracking version")
+COUNTER_CUES = _words(
+    "build doi invoice isbn issn order part patent population release serial sku ticket tracking version"
+)
 UNITS = _words("bytes dollars eur euros inhabitants kg km miles people seconds tons units usd views")
 # The first digits of the large card networks' numbers.
 CARD_PREFIXES = ("34", "35", "37", "4", "51", "52", "53", "54", "55", "6011", "65")

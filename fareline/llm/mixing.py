@@ -36,9 +36,10 @@ class Mix:
         self, documents: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text"
     ) -> DataFrame:
         """The measured documents' own rows, once for each use, with size, epoch and position added or replaced."""
-        keyed = documents.select(F.col(id_col).alias("id"), _content(source_col, text_col), F.struct("*").alias("document"))
+        content, whole = _content(source_col, text_col), F.struct("*").alias("document")
+        keyed = documents.select(F.col(id_col).alias("id"), content, whole)
         rows = keyed.dropDuplicates(["id", "content"]).withColumnRenamed("content", "own_content")
-        uses = rows.join(self.order, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("own_content") == F.col("content")))
+        uses = rows.join(self.order, F.expr("id <=> doc_id AND own_content = content"))
         added = ("size", "epoch", "position")
         carried = [F.col("document")[name].alias(name) for name in documents.columns if name.lower() not in added]
         return uses.select(*carried, *added)
@@ -49,7 +50,8 @@ def measure_documents(
 ) -> DataFrame:
     """Store each row's doc_id, source and size in words (0 for null), a hash of its content and a ``row`` number."""
     size = map_texts(documents.sparkSession, count_words, "long", F.col(text_col).cast("string"))
-    sized = documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), _content(source_col, text_col), size.alias("size"))
+    named = F.col(id_col).alias("doc_id"), F.col(source_col).alias("source")
+    sized = documents.select(*named, _content(source_col, text_col), size.alias("size"))
     return materialize(sized.withColumn("row", F.monotonically_increasing_id()), "document-sizes")
 
 
@@ -84,7 +86,8 @@ def mix_sources(
     turns = (
         queued.where("target > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .select("row", "doc_id", "source", "content", "size", "epoch", (delivered / F.col("target")).alias("finish_time"))
+        .withColumn("finish_time", delivered / F.col("target"))
+        .select("row", "doc_id", "source", "content", "size", "epoch", "finish_time")
     )
     served = with_running_totals(turns, ["finish_time", "source"], {"through": F.col("size")})
     within_budget = served.where(2 * F.col("through") - F.col("size") <= 2 * budget)
@@ -108,7 +111,8 @@ def _source_targets(sizes: DataFrame, weights: DataFrame, budget: int, max_epoch
 
     weighted, weight, supply = totals.where("weight > 0"), F.col("weight"), F.col("source_size") * max_epochs
     all_supply = weighted.agg(F.sum(supply)).first()[0] or 0
-    lasting = with_running_totals(weighted, [(supply / weight).desc(), "source"], {"supplies": supply, "weights": weight})
+    last_to_run_out = [(supply / weight).desc(), "source"]
+    lasting = with_running_totals(weighted, last_to_run_out, {"supplies": supply, "weights": weight})
     level = lasting.agg(F.max((budget - all_supply + F.col("supplies")) / F.col("weights"))).first()[0] or 0.0
 
     placed = with_running_totals(totals, [F.col("source").asc_nulls_last()], {"through": F.col("source_size")})

@@ -73,7 +73,10 @@ def near_duplicate_groups(
     rows = rows.join(broadcast_if_small(components).withColumnRenamed("id", "original"), "original", "left")
     component = F.coalesce("component_id", "original")
     return rows.select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
+        F.col("id").alias(id_col),
+        "n_shingles",
+        component.alias("component_id"),
+        F.col("id").eqNullSafe(component).alias("kept"),
     )
 
 

@@ -96,7 +96,9 @@ def search_shard(window: int, pieces: pa.Table) -> pa.Table:
             texts = pc.binary_join(chosen, " ")
         first = pieces["first"].to_numpy()[piece[start]] + start - piece_starts[piece[start]]
         digests = pieces["digest"].take(piece[start])
-        return pa.table({"digest": digests, "first": first.astype(np.int32), "words": length.astype(np.int32), "text": texts})
+        return pa.table(
+            {"digest": digests, "first": first.astype(np.int32), "words": length.astype(np.int32), "text": texts}
+        )
 
     return pa.concat_tables([stretches(np.flatnonzero(repeated), False), stretches(distinct[is_open], True)])
 
@@ -105,14 +107,16 @@ def cut_out(texts: pa.Array, stretches: pa.ListArray) -> pa.StructArray:
     """Each text without the words of its stretches (first, words), and without the white space after them."""
     words, found = split_words(texts), stretches.flatten()
     first = words.bounds[owners(stretches.value_lengths().fill_null(0).to_numpy())] + found.field("first").to_numpy()
-    opened, closed = (np.bincount(at, minlength=len(words.starts) + 1) for at in (first, first + found.field("words").to_numpy()))
+    beyond = first + found.field("words").to_numpy()
+    opened, closed = (np.bincount(word, minlength=len(words.starts) + 1) for word in (first, beyond))
     is_removed, text = np.cumsum(opened - closed)[:-1] > 0, owners(words.counts)
 
     runs = run_bounds(is_removed, text)
     start, end = runs[:-1][is_removed[runs[:-1]]], runs[1:][is_removed[runs[:-1]]]
     holder = text[start]
     resume = np.minimum(np.append(words.starts, len(words.data))[end], words.offsets[holder + 1])
-    kept_from, kept_to = np.sort(np.append(words.offsets[:-1], resume)), np.sort(np.append(words.offsets[1:], words.starts[start]))
+    kept_from = np.sort(np.append(words.offsets[:-1], resume))
+    kept_to = np.sort(np.append(words.offsets[1:], words.starts[start]))
     gaps = np.bincount(holder, minlength=len(texts))
     removed = pa.StructArray.from_arrays([start - words.bounds[holder], end - words.bounds[holder]], ["start", "end"])
     return pa.StructArray.from_arrays(

@@ -60,7 +60,9 @@ def fit_span_model(
 
     patterns = sorted(voted.groupBy("votes").agg(F.sum("times")).collect())
     accuracies = weak_supervision.estimate_reliabilities(
-        _vote_matrix([votes for votes, _ in patterns]), np.array([times for _, times in patterns]), np.array([*LABELERS.values()])
+        votes=_vote_matrix([votes for votes, _ in patterns]),
+        counts=np.array([times for _, times in patterns]),
+        assumed=np.array([*LABELERS.values()]),
     )
     drawn = F.row_number().over(Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features")))
     examples = sorted(voted.withColumn("drawn", drawn).where(F.col("drawn") <= examples_per_pattern).collect())
@@ -92,15 +94,21 @@ def mask_personal_data(documents: DataFrame, model: SpanModel, text_col: str = "
     """Replace every finding with its kind, as in ``[EMAIL]``. A null text stays null, and all else is unchanged."""
 
     def mask(texts: pa.Array) -> pa.Array:
-        masked = [replace_spans(text, model.find(text), lambda span: f"[{span.kind.upper()}]") for text in texts.to_pylist()]
+        masked = [replace_spans(text, model.find(text), _mask) for text in texts.to_pylist()]
         return pa.array(masked, pa.string())
 
     masked = map_texts(documents.sparkSession, mask, "string", text_of(text_col))
     return documents.withColumn(text_col, F.when(F.col(text_col).isNotNull(), masked))
 
 
+def _mask(span: Span) -> str:
+    return f"[{span.kind.upper()}]"
+
+
 def _vote(gazetteers: Gazetteers, texts: pa.RecordBatch) -> pa.RecordBatch:
-    candidates = [Candidate.at(text, span) for text in texts["text"].to_pylist() for span in candidate_spans(text, CUES["name"])]
+    candidates = [
+        Candidate.at(text, span) for text in texts["text"].to_pylist() for span in candidate_spans(text, CUES["name"])
+    ]
     votes = [_votes(candidate, gazetteers) for candidate in candidates]
     return pa.record_batch(
         {

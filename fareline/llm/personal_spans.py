@@ -42,7 +42,8 @@ _NUMBER = re.compile(
 )
 _SPELLED_AT = re.compile(r"[\[({](?:at|AT)[\])}]")
 _SPELLED_EMAIL = re.compile(
-    r"(?<![\w.%+-])[\w.%+-]{1,64} ?[\[({]at[\])}] ?[\w-]{1,63}(?:(?: ?[\[({]dot[\])}] ?|\.)[\w-]{1,63}){1,5}", re.IGNORECASE
+    r"(?<![\w.%+-])[\w.%+-]{1,64} ?[\[({]at[\])}] ?[\w-]{1,63}(?:(?: ?[\[({]dot[\])}] ?|\.)[\w-]{1,63}){1,5}",
+    re.IGNORECASE,
 )
 _CAPITALISED_WORDS = re.compile(
     r"[A-ZÀ-Þ](?<!\w\w)[a-zß-ÿ]+(?:(?:\.(?:(?<=\b[MD]r\.)|(?<=\bMs\.)|(?<=\bMrs\.)|(?<=\bProf\.)))? [A-ZÀ-Þ][a-zß-ÿ]+)+"

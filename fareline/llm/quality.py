@@ -67,7 +67,9 @@ def with_quality(
     return documents.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def keep_good(documents: DataFrame, model: FlatTrees | None, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
+def keep_good(
+    documents: DataFrame, model: FlatTrees | None, threshold: float = 0.7, text_col: str = "text"
+) -> DataFrame:
     """The documents that ``with_quality`` accepts, with their columns unchanged."""
     packed = documents.select(F.struct("*").alias("document"), F.col(text_col).alias("text"))
     return with_quality(packed, model, threshold).where("predicted = 1").select("document.*")

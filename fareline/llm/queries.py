@@ -126,10 +126,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(described, ",")
 
     digest = F.sha2(listed(certain), 256)
-    return found.select("doc_id", *map(count, CERTAIN_KINDS), digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    everything = listed(F.col("spans"))
+    return found.select("doc_id", *map(count, CERTAIN_KINDS), digest.alias("base_sha256"), everything.alias("spans"))
 
 
 def quality_model(documents: DataFrame, data_dir: str) -> FlatTrees | None:

@@ -52,7 +52,8 @@ def remove_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats(),
     digest, stretches = spare_column(documents, "digest"), spare_column(documents, "stretches")
     found = repeated_stretches(documents, repeats, text_col).groupBy("digest")
     found = materialize(found.agg(F.collect_list(F.struct("first", "words")).alias("stretches")), "repeats")
-    marked = documents.join(broadcast_if_small(found).toDF(digest, stretches), text_digest(text_col) == F.col(digest), "left")
+    lookup = broadcast_if_small(found).toDF(digest, stretches)
+    marked = documents.join(lookup, text_digest(text_col) == F.col(digest), "left")
     returns = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
     cut = map_texts(documents.sparkSession, shards.cut_out, returns, text_of(text_col), F.col(stretches))
     added = {name: F.col(stretches)[name] for name in ("n_words", "n_removed", "removed")}
@@ -67,7 +68,7 @@ def text_digest(text_col: str) -> Column:
 
 def repeated_stretches(documents: DataFrame, repeats: Repeats = Repeats(), text_col: str = "text") -> DataFrame:
     """Stretches (digest, first, words) that together cover exactly the repeated windows. They may overlap."""
-    passages = documents.select(text_digest(text_col).alias("digest"), F.lit(0).alias("first"), text_of(text_col).alias("text"))
+    passages = documents.select(text_digest(text_col), F.lit(0), text_of(text_col)).toDF("digest", "first", "text")
     rounds = [_search_round(passages, repeats, anchor_words=math.ceil(repeats.window / 4))]
     while not (passages := rounds[-1].where("text IS NOT NULL").drop("words")).isEmpty():
         rounds.append(_search_round(passages, repeats, anchor_words=repeats.window))
@@ -110,7 +111,8 @@ def _owned_spans(runs: DataFrame, repeats: Repeats) -> DataFrame:
     owned = materialize(anchors.where("times > 1").drop("times"), "anchor-owners")
 
     span = F.struct("start", (F.col("start") + F.col("windows")).alias("end"), "owner")
-    listed = runs.join(broadcast_if_small(owned), "anchor").groupBy("passage").agg(F.sort_array(F.collect_set(span)).alias("runs"))
+    shared = runs.join(broadcast_if_small(owned), "anchor")
+    listed = shared.groupBy("passage").agg(F.sort_array(F.collect_set(span)).alias("runs"))
 
     def is_break(before: Column, after: Column) -> Column:
         return ~(before["end"].eqNullSafe(after["start"]) & before["owner"].eqNullSafe(after["owner"]))

@@ -51,7 +51,8 @@ def find_candidates(
     marked = F.regexp_replace(F.replace(F.col(text_col), F.lit(_MARK), F.lit(" ")), CANDIDATE, f"{_MARK}$0{_MARK}")
     path = F.coalesce(F.col(path_col).cast("string"), F.lit(""))
     # Gaps and candidates alternate, beginning and ending with a gap.
-    parted = documents.select(id_col, path.alias("path"), F.xxhash64(text_col).alias("text_key"), F.split(marked, _MARK).alias("parts"))
+    parts = F.split(marked, _MARK)
+    parted = documents.select(id_col, path.alias("path"), F.xxhash64(text_col).alias("text_key"), parts.alias("parts"))
 
     def described(value: Column, index: Column) -> Column:
         gap = F.get("parts", index - 1)
@@ -64,9 +65,11 @@ def find_candidates(
         }
         return F.when(index % 2 == 1, F.struct(*(field.alias(name) for name, field in fields.items())))
 
-    found = parted.select(id_col, "path", "text_key", F.inline(F.array_compact(F.transform("parts", described)))).distinct()
+    candidates = F.array_compact(F.transform("parts", described))
+    found = parted.select(id_col, "path", "text_key", F.inline(candidates)).distinct()
     end = F.sum("advance").over(Window.partitionBy(id_col, "path", "text_key").orderBy("index"))
-    return found.select(id_col, "path", (end - F.length("value")).alias("start"), end.alias("end"), "value", "before", "after")
+    start = end - F.length("value")
+    return found.select(id_col, "path", start.alias("start"), end.alias("end"), "value", "before", "after")
 
 
 def candidate_features(dictionary: Sequence[str] = DICTIONARY) -> dict[str, Column]:
@@ -75,6 +78,7 @@ def candidate_features(dictionary: Sequence[str] = DICTIONARY) -> dict[str, Colu
     length, lowered = F.greatest(F.length(value), F.lit(1)), F.lower(value)
     longest_first = "|".join(re.escape(word.lower()) for word in sorted(dictionary, key=len, reverse=True))
     neighbour = F.regexp_extract(F.lower(before), r"((?:\w+\W+)?\w+)\W*$", 1)
+    unused_characters = F.call_function("translate", F.lit(string.printable), value, F.lit(""))
 
     def share(text: Column, pattern: str) -> Column:
         return 1 - F.length(F.regexp_replace(text, pattern, "")) / length
@@ -88,7 +92,7 @@ def candidate_features(dictionary: Sequence[str] = DICTIONARY) -> dict[str, Colu
         "upper_case_share": share(value, "[A-Z]"),
         "symbol_share": share(value, "[^A-Za-z0-9]"),
         "hexadecimal_share": share(lowered, "[0-9a-f]"),
-        "different_characters": len(string.printable) - F.length(F.call_function("translate", F.lit(string.printable), value, F.lit(""))),
+        "different_characters": len(string.printable) - F.length(unused_characters),
         "class_transitions": rate(value, "[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"),
         "letter_digit_transitions": rate(lowered, "[a-z](?=[0-9])|[0-9](?=[a-z])"),
         "vowel_transitions": rate(lowered, "[a-z&&[^aeiou]][aeiou]"),

@@ -34,7 +34,8 @@ class SecretForest:
 
     def score(self, features: Column) -> Column:
         """The mean share of the leaves that an array of features reaches. Its size does not grow with the forest."""
-        feature, threshold, left, right, share = map(_literal, (self.features, self.thresholds, self.lefts, self.rights, self.shares))
+        feature, threshold = _literal(self.features), _literal(self.thresholds)
+        left, right, share = _literal(self.lefts), _literal(self.rights), _literal(self.shares)
 
         def descend(node: Column, _: Column) -> Column:
             return F.when(features[feature[node]] <= threshold[node], left[node]).otherwise(right[node])
@@ -60,12 +61,13 @@ def fit_secret_forest(
     and those with a null label not at all. Both labels must occur.
     """
     spark, path = findings.sparkSession, path or work_folder(findings.sparkSession, "secret-forest")
-    reviewed = findings.select("value", "before", "after", "path", F.col(label_col).cast("boolean").alias("label")).distinct()
+    verdict = F.col(label_col).cast("boolean").alias("label")
+    reviewed = findings.select("value", "before", "after", "path", verdict).distinct()
     drawn = reviewed.withColumn("draw", F.xxhash64("*"))
     halves = [drawn.where(F.col("label") == label).orderBy("draw").limit(max_examples // 2) for label in (True, False)]
     features = F.array(*candidate_features(dictionary).values())
     examples = halves[0].union(halves[1]).select(features.alias("features"), F.col("label").cast("double"), "draw")
-    # MLlib draws by partition and position. The bounded sample gets one fixed order, so any cluster grows the same forest.
+    # MLlib draws by partition and position, so the bounded sample gets one fixed order on any cluster.
     examples = materialize(examples.repartition(1).sortWithinPartitions("draw"), "secret-examples")
     if examples.select("label").distinct().count() < 2:
         raise InvalidInput("The findings must include both real secrets and false alarms")
@@ -79,7 +81,7 @@ def load_secret_forest(spark: SparkSession, path: str) -> SecretForest:
     """Read a forest that ``fit_secret_forest`` stored."""
     storage.require_present(spark, f"{path}/settings.json")
     settings = storage.read_note(spark, f"{path}/settings.json")
-    nodes = sorted(spark.read.parquet(f"{path}/trees/data").select("treeID", "nodeData.*").collect(), key=lambda node: node[:2])
+    nodes = spark.read.parquet(f"{path}/trees/data").select("treeID", "nodeData.*").orderBy("treeID", "id").collect()
     roots = [number for number, node in enumerate(nodes) if node.id == 0]
     return SecretForest(
         tuple(settings["dictionary"]),

@@ -81,9 +81,11 @@ def _homes(members: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
     measured = near.mapInArrow(_measure_anchors, "id long, anchor long, cosine double")
     half_angle = math.cos(math.acos(cosine) / 2) + 1e-12
     known = members.select("id").unionByName(measured, allowMissingColumns=True).groupBy("id")
-    known = known.agg(F.min(F.when(F.col("cosine") >= half_angle, F.col("anchor"))).alias("core"), F.min("anchor").alias("crowd"))
+    core = F.min(F.when(F.col("cosine") >= half_angle, F.col("anchor")))
+    known = known.agg(core.alias("core"), F.min("anchor").alias("crowd"))
     home = F.xxhash64(F.coalesce("core", "crowd", "id"), F.col("core").isNull())
-    return materialize(known.select("id", F.coalesce("core", "id").alias("label"), home.alias("home"), F.lit(1).alias("weight")), "vector-homes")
+    homes = known.withColumns({"label": F.coalesce("core", "id"), "home": home, "weight": F.lit(1)})
+    return materialize(homes.drop("core", "crowd"), "vector-homes")
 
 
 def _of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +123,8 @@ def _link_tiles(cosine: float, rows: pa.RecordBatch, bounds: np.ndarray) -> pa.R
 
     for tile in np.flatnonzero(np.diff(bounds) > 2):
         seats = slice(bounds[tile], bounds[tile + 1])
-        units, label, in_first_block = unit_rows(rows["vector"][seats]), labels[seats], blocks[seats] == blocks[seats][0]
+        units, label = unit_rows(rows["vector"][seats]), labels[seats]
+        in_first_block = blocks[seats] == blocks[seats.start]
         one = np.flatnonzero(in_first_block)
         other = one if in_first_block.all() else np.flatnonzero(~in_first_block)
         linked = (units[one] @ units[other].T >= cosine) & (label[one, None] != label[other])

@@ -61,7 +61,9 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         yield slice(start, end)
 
 
-def map_texts(spark: SparkSession, kernel: Callable[..., pa.Array], returns: str, text: Column, *more: Column) -> Column:
+def map_texts(
+    spark: SparkSession, kernel: Callable[..., pa.Array], returns: str, text: Column, *more: Column
+) -> Column:
     """A column of type ``returns``, made by a function from an array of texts, and of ``more``, to their values."""
     ship_library(spark)
 

@@ -67,7 +67,8 @@ def _file_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes
     """Join the pieces that each batch has of a file. Nothing reorders them between the scan and here."""
     for batch in filter(len, batches):
         files = pc.run_end_encode(batch["file"])
-        for file, (start, end) in zip(files.values.to_pylist(), pairwise([0, *files.run_ends.to_pylist()]), strict=True):
+        runs = pairwise([0, *files.run_ends.to_pylist()])
+        for file, (start, end) in zip(files.values.to_pylist(), runs, strict=True):
             yield file, b"".join(batch["bytes"][start:end].to_pylist())
 
 

@@ -1,7 +1,6 @@
 """Writing pages as web archives, with each large payload stored only once."""
 
 import gzip
-import hashlib
 import re
 import uuid
 from datetime import datetime, timezone
@@ -40,10 +39,13 @@ def write_warc(
     told apart by their url. Record ids are made from the page, so repeated rows repeat the same records. Other
     columns are ignored, and no pages give a folder without records.
     """
-    identity = F.struct(F.col("page_id").alias("id"), F.coalesce(F.make_valid_utf8("url"), F.lit("about:blank")).alias("url"))
-    named = pages.select(identity.alias("page"), text_of("html").alias("text")).withColumn("digest", F.unhex(F.sha1("text")))
+    url = F.coalesce(F.make_valid_utf8("url"), F.lit("about:blank"))
+    identity = F.struct(F.col("page_id").alias("id"), url.alias("url"))
+    named = pages.select(identity.alias("page"), text_of("html").alias("text"))
+    named = named.withColumn("digest", F.unhex(F.sha1("text")))
     large = named.where(F.octet_length("text") >= revisit_bytes).groupBy("digest")
-    repeated = large.agg(F.max("page").alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    counted = large.agg(F.max("page").alias("original"), F.count("*").alias("copies"))
+    repeated = counted.where("copies > 1").drop("copies")
     marked = named.join(broadcast_if_small(materialize(repeated, "repeated-payloads")), "digest", "left")
 
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -61,7 +63,8 @@ def _archive_slice(date: str, level: int, pages: pa.RecordBatch) -> pa.RecordBat
 
     A gzip member ends with the highest byte of its length, which is zero below 16 MiB, and for an empty member.
     """
-    rows = zip(*(pages[name].to_pylist() for name in ("page", "original", "digest")), pages["text"].cast(pa.binary()).to_pylist(), strict=True)
+    payloads = pages["text"].cast(pa.binary()).to_pylist()
+    rows = zip(*(pages[name].to_pylist() for name in ("page", "original", "digest")), payloads, strict=True)
     packed = b"".join(gzip.compress(record, level, mtime=0) for row in rows for record in _page_records(date, *row))
     if not packed.endswith(b"\0"):
         packed += gzip.compress(b"", mtime=0)

@@ -6,7 +6,9 @@ from fareline.llm.arrays import owners
 from fareline.llm.boosting import sigmoid
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, assumed: np.ndarray, trust: float = 50.0) -> np.ndarray:
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray, assumed: np.ndarray, trust: float = 50.0
+) -> np.ndarray:
     """The chance that each labeler is right when it votes, without any true labels.
 
     ``votes`` has a row of -1, 0 and 1 for each pattern of votes, which was seen ``counts`` times. Labelers are
@@ -18,7 +20,8 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, assumed: np.nd
     for _ in range(200):
         positive = soft_labels(votes, accuracies)
         right = (counts * positive) @ (votes > 0) + (counts * (1 - positive)) @ (votes < 0)
-        earlier, accuracies = accuracies, np.clip((right + trust * assumed) / (counts @ (votes != 0) + trust), 0.55, 0.999)
+        estimated = (right + trust * assumed) / (counts @ (votes != 0) + trust)
+        earlier, accuracies = accuracies, np.clip(estimated, 0.55, 0.999)
         if np.abs(accuracies - earlier).max() < 1e-9:
             break
     return accuracies
@@ -29,7 +32,9 @@ def soft_labels(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
     return sigmoid(votes @ np.log(accuracies / (1 - accuracies)))
 
 
-def fit_logistic(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, width: int, l2: float = 0.1) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, counts: np.ndarray, labels: np.ndarray, width: int, l2: float = 0.1
+) -> np.ndarray:
     """Weights of a logistic regression on soft labels, where each example has ``counts`` of the hashed ``features``."""
     used, columns = np.unique(features, return_inverse=True)
     example, weights, squares = owners(counts), np.zeros(len(used)), np.full(len(used), 1.0)

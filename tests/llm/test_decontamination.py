@@ -13,7 +13,11 @@ from tests.llm.corpus import edited, prose, table, with_clashing_columns
 ITEMS = "item_id string, text string"
 INSTRUCTION = "Read the following question with great care and then choose the one best answer from those below:"
 QUESTION, SHORT = prose(1, 40), prose(2, 14)
-BENCHMARK = [("question", QUESTION), ("short", SHORT), *((f"quiz{seed}", f"{INSTRUCTION} {prose(seed, 30)}") for seed in range(10, 40))]
+BENCHMARK = [
+    ("question", QUESTION),
+    ("short", SHORT),
+    *((f"quiz{seed}", f"{INSTRUCTION} {prose(seed, 30)}") for seed in range(10, 40)),
+]
 
 
 def hidden(passage, seed):
@@ -32,7 +36,8 @@ def texts():
         *[edited(SHORT, 3, seed=3)] * 150,
     ]
     harmless = [" ".join(words[:6]), " ".join(reversed(words)), *[INSTRUCTION] * 20, *[""] * 50]
-    return [hidden(passage, seed) for seed, passage in enumerate(copies + harmless, 100)] + [f"{prose(5, 120_000)} {SHORT}"]
+    documents = [hidden(passage, seed) for seed, passage in enumerate(copies + harmless, 100)]
+    return [*documents, f"{prose(5, 120_000)} {SHORT}"]
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +64,9 @@ def test_scores_equal_an_alignment_with_the_whole_document(texts, matches):
 
 
 def test_odd_documents_and_items(spark):
-    benchmark = table(spark, [("b", SHORT), ("a", SHORT), (None, QUESTION), ("none", None), ("blank", " "), ("tiny", "the of")], ITEMS)
+    benchmark = table(
+        spark, [("b", SHORT), ("a", SHORT), (None, QUESTION), ("none", None), ("blank", " "), ("tiny", "the of")], ITEMS
+    )
     clean = [(1, None), (2, ""), (None, "the of"), *[(3, prose(9, 40))] * 2]
     documents = with_clashing_columns(table(spark, [*clean, (None, SHORT), (3, QUESTION), *[(4, SHORT)] * 2]))
     kept = drop_contaminated(documents, benchmark)

@@ -64,10 +64,13 @@ def test_an_articles_own_header_keeps_its_headline():
 
 def test_a_huge_paragraph_does_not_displace_ordinary_ones():
     huge = prose(4, 100_000)
-    assert main_text(f"<div>{LINKS}</div><div><p>{huge}</div><div><p>{FIRST}<p>{SECOND}</div>") == f"{huge} {FIRST} {SECOND}"
+    page = f"<div>{LINKS}</div><div><p>{huge}</div><div><p>{FIRST}<p>{SECOND}</div>"
+    assert main_text(page) == f"{huge} {FIRST} {SECOND}"
 
 
-@pytest.mark.parametrize("broken", ["<![bogus[", "<" * 3000, "</div>" * 50, "<div>" * 20_000, "<p class>&#x110000;<a href"])
+@pytest.mark.parametrize(
+    "broken", ["<![bogus[", "<" * 3000, "</div>" * 50, "<div>" * 20_000, "<p class>&#x110000;<a href"]
+)
 def test_broken_markup_is_survived(broken):
     assert FIRST in main_text(f"<p>{FIRST}</p>{broken}")
 
@@ -79,7 +82,9 @@ def test_smoothing_keeps_a_constant_and_clustering_finds_the_gap():
 
 def test_odd_rows_and_empty_tables(spark):
     page = f"<p>{FIRST}"
-    rows = [(1, None, "old"), (2, "", "old"), (3, f"<nav>{LINKS}</nav>", None), (None, page, "old"), *[(4, page, "old")] * 2]
+    rows = [
+        (1, None, "old"), (2, "", "old"), (3, f"<nav>{LINKS}</nav>", None), (None, page, "old"), *[(4, page, "old")] * 2
+    ]
     pages = table(spark, rows, "page_id long, html string, text string")
     expected = [(1, ""), (2, ""), (3, ""), (None, FIRST), (4, FIRST), (4, FIRST)]
     assert rows_of(with_main_text(pages), "page_id", "text") == in_order(expected)

@@ -40,11 +40,15 @@ def test_long_words_that_differ_late_or_in_order_hash_apart():
 @given(texts, st.integers(1, 5))
 def test_shingle_sets_have_the_sizes_and_overlaps_of_the_real_ones(listed, size):
     lowered = [tuple(words_of((text or "").replace("A", "a"))) for text in listed]
-    real = [{words[start : start + size] for start in range(max(len(words) - size + 1, bool(words)))} for words in lowered]
+    real = [
+        {words[start : start + size] for start in range(max(len(words) - size + 1, bool(words)))} for words in lowered
+    ]
     hashes, bounds = shingle_sets(pa.array(listed, pa.string()), size)
     hashed = [set(hashes[start:end]) for start, end in pairwise(bounds)]
     assert np.diff(bounds).tolist() == [len(shingles) for shingles in real]
-    assert [len(one & other) for one in hashed for other in hashed] == [len(one & other) for one in real for other in real]
+    assert [len(one & other) for one in hashed for other in hashed] == [
+        len(one & other) for one in real for other in real
+    ]
 
 
 @pytest.mark.parametrize("size", [4, 40, 4000])
@@ -84,7 +88,9 @@ def test_the_next_smaller_value_is_found_across_several_levels():
 @examples
 @given(passages, passages, st.integers(1, 3), st.integers(1, 12))
 def test_matching_statistics_are_the_longest_matches(indexed, streamed, occurrences, depth):
-    text, query = ([symbol for passage in some for symbol in (*passage, 0)] for some in ([[1, 2, 3], *indexed], streamed))
+    text, query = (
+        [symbol for passage in some for symbol in (*passage, 0)] for some in ([[1, 2, 3], *indexed], streamed)
+    )
 
     def longest_match(start):
         length = 0
@@ -107,7 +113,9 @@ def test_alignment_scores_equal_the_textbook_recurrence(item, passage):
         cells = np.zeros((len(item) + 1, len(words) + 1), int)
         for row, column in np.ndindex(len(item), len(words)):
             paired = cells[row, column] + (alignment.MATCH if item[row] == words[column] else alignment.MISMATCH)
-            cells[row + 1, column + 1] = max(0, paired, max(cells[row, column + 1], cells[row + 1, column]) + alignment.GAP)
+            cells[row + 1, column + 1] = max(
+                0, paired, max(cells[row, column + 1], cells[row + 1, column]) + alignment.GAP
+            )
         return cells.max()
 
     found = alignment.align(np.array(item), np.array(passage))

@@ -20,8 +20,14 @@ CYCLED = dict(zip(COUNTS, (5, 2, 1, 5, 2, 1), strict=True))
 def reshared_targets(sizes, weights, budget):
     capped = {}
     while True:
-        rest = (budget - sum(capped.values())) / sum(weight for source, weight in weights.items() if source not in capped)
-        above = {source: 3 * sizes[source] for source in weights if source not in capped and rest * weights[source] > 3 * sizes[source]}
+        rest = (budget - sum(capped.values())) / sum(
+            weight for source, weight in weights.items() if source not in capped
+        )
+        above = {
+            source: 3 * sizes[source]
+            for source in weights
+            if source not in capped and rest * weights[source] > 3 * sizes[source]
+        }
         if not above:
             return {source: rest * weight for source, weight in weights.items()} | capped
         capped |= above
@@ -49,7 +55,9 @@ def test_targets_are_capped_and_reshared_and_nearly_met(rows, mix):
         sizes[source] += len(text.split())
     targets = reshared_targets(sizes, CYCLED, sizes.total())
     for document in documents:
-        assert (document.source_size, document.target) == (sizes[document.source], pytest.approx(targets[document.source]))
+        assert (document.source_size, document.target) == (
+            sizes[document.source], pytest.approx(targets[document.source])
+        )
         assert document.taken in [uses * document.size for uses in range(4)]
         taken[document.source] += document.taken
     assert len(documents) == len(rows) and targets["a"] == 3 * sizes["a"] and targets["～"] == 3 * sizes["～"]
@@ -75,12 +83,28 @@ def test_a_rerun_on_another_layout_agrees(spark, rows, mix, configure):
 
 
 def test_odd_rows_and_weights(spark):
-    rows = [*[(1, "a", "x y")] * 2, (1, "a", "z"), (None, None, "x " * 100_000), (2, "a", None), (3, "mute", " "), (4, "unlisted", "x")]
+    rows = [
+        *[(1, "a", "x y")] * 2,
+        (1, "a", "z"),
+        (None, None, "x " * 100_000),
+        (2, "a", None),
+        (3, "mute", " "),
+        (4, "unlisted", "x"),
+    ]
     documents = with_clashing_columns(table(spark, rows, DOCUMENTS))
-    weights = table(spark, [("a", 1.0), ("a", None), (None, 1.0), ("mute", 1.0), ("absent", 9.0), ("unlisted", -1.0)], WEIGHTS)
+    weights = table(
+        spark, [("a", 1.0), ("a", None), (None, 1.0), ("mute", 1.0), ("absent", 9.0), ("unlisted", -1.0)], WEIGHTS
+    )
     mix = mix_sources(measure_documents(documents), weights, budget=10**6, max_epochs=2)
     assert rows_of(mix.documents, "doc_id", "size", "target", "taken") == in_order(
-        [*[(1, 2, 10.0, 4)] * 2, (1, 1, 10.0, 2), (None, 100_000, 200_000.0, 200_000), (2, 0, 10.0, 0), (3, 0, 0.0, 0), (4, 1, 0.0, 0)]
+        [
+            *[(1, 2, 10.0, 4)] * 2,
+            (1, 1, 10.0, 2),
+            (None, 100_000, 200_000.0, 200_000),
+            (2, 0, 10.0, 0),
+            (3, 0, 0.0, 0),
+            (4, 1, 0.0, 0),
+        ]
     )
     uses = Counter(rows_of(mix.uses_of(documents), "doc_id", "source", "text", "content"))
     assert uses == Counter([(*row, "own") for row in rows[:4]] * 2)
@@ -93,5 +117,7 @@ def test_an_empty_table_makes_an_empty_mix(spark):
 
 def test_running_totals_cross_the_ranges(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
-    totalled = with_running_totals(spark.range(1000).withColumn("range", F.lit(0)), [F.desc("id")], {"total": F.col("id")})
+    totalled = with_running_totals(
+        spark.range(1000).withColumn("range", F.lit(0)), [F.desc("id")], {"total": F.col("id")}
+    )
     assert [row.total for row in totalled.orderBy(F.desc("id")).collect()] == list(accumulate(range(999, -1, -1)))

@@ -11,7 +11,9 @@ from fareline.sources.workspace import BROADCAST_LIMIT_SETTING
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import edited, prose, smallest_reachable, table, with_clashing_columns, words_of
 
-SCATTERED = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+SCATTERED = {
+    BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"
+}
 
 
 def brute_force(rows):
@@ -19,8 +21,12 @@ def brute_force(rows):
     for number, text in rows:
         words = tuple(word.encode().lower() for word in words_of(text))
         sets[number] = {words[start : start + 5] for start in range(max(len(words) - 4, bool(words)))}
-    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
-    return in_order((number, len(sets[number]), low, low == number) for number, low in smallest_reachable(sets, links).items())
+    links = [
+        (a, b) for a, b in combinations(sets, 2) if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
+    ]
+    return in_order(
+        (number, len(sets[number]), low, low == number) for number, low in smallest_reachable(sets, links).items()
+    )
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +69,9 @@ def test_one_document_of_each_group_and_one_of_repeated_rows_stays(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     groups = near_duplicate_groups(table(spark, []))
-    assert groups.dtypes == [("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert groups.dtypes == [
+        ("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint"), ("kept", "boolean")
+    ]
     assert groups.collect() == []
 
 

@@ -54,7 +54,12 @@ def by_definition(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and luhn(digits(match))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
-    return [(kind, *match.span(), True) for kind, (form, holds) in rules.items() for match in re.finditer(form, text) if holds(match[0])]
+    return [
+        (kind, *match.span(), True)
+        for kind, (form, holds) in rules.items()
+        for match in re.finditer(form, text)
+        if holds(match[0])
+    ]
 
 
 def example(seed):
@@ -93,7 +98,11 @@ def test_reliabilities_are_recovered_without_labels():
 def test_held_out_texts_get_their_spans_and_no_others(spark, model):
     held_out = {seed: example(seed) for seed in range(1000, 1400)}
     found = with_personal_data(table(spark, [(seed, text) for seed, (text, _) in held_out.items()]), model).collect()
-    wrong = [SENTENCES[row.doc_id % len(SENTENCES)] for row in found if [span[:3] for span in row.spans] != held_out[row.doc_id][1]]
+    wrong = [
+        SENTENCES[row.doc_id % len(SENTENCES)]
+        for row in found
+        if [span[:3] for span in row.spans] != held_out[row.doc_id][1]
+    ]
     assert len(wrong) <= 0.02 * len(held_out), set(wrong)
 
 

@@ -1,5 +1,7 @@
 """The corpus pipeline, on made-up documents that each stage has something to do with."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ ODD = {None: prose(600, 70), 601: prose(601, 50_000), 602: None, 603: ""}
 
 def write_folder(spark, folder, texts):
     rows = [(number, text, None if number in (None, 7) else f"source{number % 3}") for number, text in texts]
-    documents = table(spark, rows, "doc_id long, text string, source string").withColumn("n_chars", F.length("text").cast("long"))
+    documents = table(spark, rows, "doc_id long, text string, source string").withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
     with_clashing_columns(documents).write.parquet(f"{folder}/documents.parquet")
     labels = [(number, int(number in CLEAN)) for number in CLEAN | JUNK]
     table(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
@@ -43,8 +47,11 @@ def ids(documents):
 
 
 def test_each_filter_drops_its_own_cases_and_nothing_else(outputs):
-    stages = [ids(outputs[name]) for name in ("input", "quality", "near_duplicates", "decontamination", "personal_data")]
-    assert [before - after for before, after in zip(stages, stages[1:], strict=False)] == [set(JUNK), set(COPIES), set(LEAKS), set()]
+    stages = [
+        ids(outputs[name]) for name in ("input", "quality", "near_duplicates", "decontamination", "personal_data")
+    ]
+    dropped = [before - after for before, after in pairwise(stages)]
+    assert dropped == [set(JUNK), set(COPIES), set(LEAKS), set()]
     assert outputs["near_duplicates"].where("doc_id = 5 OR doc_id IS NULL").count() == 2
 
 

@@ -58,7 +58,9 @@ def test_trees_learn_an_interaction_through_wrong_labels_and_the_flat_walk_is_th
     random = np.random.default_rng(0)
     rows = random.random((6000, 4))
     truth = (rows[:, 0] > 0.3) & (rows[:, 1] < 0.6) | (rows[:, 2] > 0.9)
-    trees = fit_trees(rows[:5000], (truth ^ (random.random(6000) < 0.05))[:5000].astype(float), Boosting(feature_share=1))
+    trees = fit_trees(
+        rows[:5000], (truth ^ (random.random(6000) < 0.05))[:5000].astype(float), Boosting(feature_share=1)
+    )
     assert ((trees.probabilities(rows[5000:]) > 0.5) == truth[5000:]).mean() > 0.98
 
     def leaf(tree, row, node=0):
@@ -78,7 +80,9 @@ def test_held_out_junk_goes_and_prose_stays(spark, model):
 
 
 def test_the_sample_and_the_model_ignore_order_repeats_and_useless_labels(spark, tmp_path):
-    plain = quality.fit_quality_model(documents(spark, range(200)), table(spark, labels(range(200)), LABELS), max_examples=120)
+    plain = quality.fit_quality_model(
+        documents(spark, range(200)), table(spark, labels(range(200)), LABELS), max_examples=120
+    )
     noisy = table(spark, labels(range(400))[::-1] * 2 + [(None, 0), (1, None), (2, 7), (5, 1)], LABELS)
     other = quality.fit_quality_model(documents(spark, [*range(199, -1, -1)] * 2), noisy, max_examples=120)
     quality.save_quality_model(spark, other, str(tmp_path / "model.json"))
@@ -90,7 +94,9 @@ def test_every_odd_row_gets_a_score(spark, model):
     rows = [(1, None), (2, ""), (None, prose(1, 60)), *[(3, prose(1, 60))] * 2, (4, prose(1, 200) + " | ad" * 200_000)]
     scored = quality.with_quality(table(spark, rows).selectExpr("*", "'own' AS score"), model).collect()
     scores = {row.doc_id: row.score for row in scored}
-    assert len(scored) == len(rows) and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored)
+    assert len(scored) == len(rows) and all(
+        0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored
+    )
     assert scores[1] == scores[2] and scores[None] == scores[3] > 0.7 > scores[4]
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from fareline.llm import __main__ as command
 from fareline.llm import queries
 from tests.comparing import in_order, rows_of
 from tests.llm import test_near_duplicates, test_personal_data, test_similar_vectors
@@ -47,8 +48,14 @@ def test_against_sql(spark, data_dir, query, sql):
 
 
 def test_main_texts_are_the_articles(spark, data_dir, read):
-    articles = {number: re.search("<article>(.*)</article>", page, re.DOTALL)[1] for number, page in read("pages", "page_id", "html").items()}
-    plain = {number: " ".join(words_of(html.unescape(re.sub("<[^>]*>", " ", article)))) for number, article in articles.items()}
+    articles = {
+        number: re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        for number, page in read("pages", "page_id", "html").items()
+    }
+    plain = {
+        number: " ".join(words_of(html.unescape(re.sub("<[^>]*>", " ", article))))
+        for number, article in articles.items()
+    }
     expected = in_order((number, text, len(text)) for number, text in plain.items())
     assert rows_of(queries.page_main_text(spark, data_dir), "page_id", "text", "n_chars") == expected
 
@@ -67,7 +74,10 @@ def test_contaminated_documents_are_those_that_quote_an_item(spark, data_dir, re
         return " ".join(re.findall(r"\w+", text.lower()))
 
     items = [plain(item) for item in read("benchmark", "item_id", "text").values()]
-    expected = in_order((number, any(item in text for item in items)) for number, text in zip(texts, map(plain, texts.values()), strict=True))
+    expected = in_order(
+        (number, any(item in text for item in items))
+        for number, text in zip(texts, map(plain, texts.values()), strict=True)
+    )
     assert rows_of(queries.benchmark_contamination(spark, data_dir), "doc_id", "contaminated") == expected
 
 
@@ -75,8 +85,12 @@ def test_certain_personal_data_is_counted_and_stays_among_the_spans(spark, data_
     found = queries.personal_data_spans(spark, data_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(texts)
     for row in found:
-        certain = [f"{kind}:{start}:{end}" for kind, start, end, _ in test_personal_data.by_definition(texts[row.doc_id])]
-        assert row[1:5] == tuple(sum(span.startswith(kind) for span in certain) for kind in ("email", "ip", "card", "phone"))
+        certain = [
+            f"{kind}:{start}:{end}" for kind, start, end, _ in test_personal_data.by_definition(texts[row.doc_id])
+        ]
+        assert row[1:5] == tuple(
+            sum(span.startswith(kind) for span in certain) for kind in ("email", "ip", "card", "phone")
+        )
         assert row.base_sha256 == hashlib.sha256(",".join(certain).encode()).hexdigest()
         assert set(certain) <= set(row.spans.split(","))
         assert not row.spans or re.search(r"\d\d", texts[row.doc_id])
@@ -89,6 +103,17 @@ def test_held_out_quality_labels_are_predicted(spark, data_dir, read):
 
 
 def test_the_mix_is_as_large_as_the_corpus(spark, data_dir, texts):
-    mixed, sizes = queries.source_mix(spark, data_dir).collect(), {number: len(words_of(text)) for number, text in texts.items()}
+    mixed, sizes = queries.source_mix(spark, data_dir).collect(), {
+        number: len(words_of(text)) for number, text in texts.items()
+    }
     assert {row.doc_id: row.size for row in mixed} == sizes
     assert abs(sum(row.taken for row in mixed) - sum(sizes.values())) <= max(sizes.values()) / 2
+
+
+def test_the_command_line_stores_a_result_and_names_a_missing_table(spark, data_dir, tmp_path, capsys, read):
+    def run(folder):
+        return command.run(spark, command.parse(["page_main_text", "--data", folder, "--output", f"{tmp_path}/out"]))
+
+    assert run(data_dir) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(read("pages", "page_id", "url"))
+    assert run(f"{tmp_path}/nowhere") == 1 and "pages.parquet" in capsys.readouterr().err

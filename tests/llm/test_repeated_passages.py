@@ -18,7 +18,9 @@ def brute_force(rows, window):
     for number, words in texts:
         starts = [start for start in range(len(words) - window + 1) if seen[words[start : start + window]] > 1]
         gone = {start + step for start in starts for step in range(window)}
-        expected.append((number, len(words), len(gone), [word for place, word in enumerate(words) if place not in gone]))
+        expected.append(
+            (number, len(words), len(gone), [word for place, word in enumerate(words) if place not in gone])
+        )
     return in_order(expected)
 
 
@@ -30,7 +32,10 @@ def test_removal_equals_brute_force(spark):
     just_enough, too_short, notice = prose(1, 35), prose(2, 34), prose(3, 60)
     texts = [
         *(f"a{seed} {shared} z{seed}" for seed in range(2) for shared in (just_enough, too_short)),
-        *(f"{prose(seed, 40)}\n{notice.replace(' ', gap)}" for seed, gap in zip((10, 11, 12), (" ", "\t", " \r\n"), strict=True)),
+        *(
+            f"{prose(seed, 40)}\n{notice.replace(' ', gap)}"
+            for seed, gap in zip((10, 11, 12), (" ", "\t", " \r\n"), strict=True)
+        ),
         notice.upper(),
         f"{prose(4, 50)} between {prose(4, 50)}",
         *("again " * 35, "over " * 36, "tick tock " * 18, "ding dong " * 19),

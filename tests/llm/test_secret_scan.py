@@ -20,7 +20,9 @@ FILES = "doc_id long, source string, text string"
 def made_up_file(number):
     """Files with even numbers hold a secret."""
     draw = random.Random(number)
-    key = "".join(draw.choices(draw.choice(["0123456789abcdef", string.ascii_letters + string.digits]), k=draw.randint(20, 48)))
+    key = "".join(
+        draw.choices(draw.choice(["0123456789abcdef", string.ascii_letters + string.digits]), k=draw.randint(20, 48))
+    )
     words = draw.sample([word for word in DICTIONARY if len(word) > 4], 4)
     real = [("app/config.py", f'api_key = "{key}"'), ("deploy.yaml", f"password: {key}"), ("notes", f"Bearer {key}")]
     false = [
@@ -58,13 +60,17 @@ def test_the_expression_scores_as_the_stored_forest_does(spark, forest, stored):
     encoded = candidates.withColumn("features", array_to_vector(F.array(*candidate_features().values())))
     expected = RandomForestClassificationModel.load(f"{stored}/trees").transform(encoded)
     scored = classify_candidates(candidates, load_secret_forest(spark, stored))
-    assert_same_rows(rows_of(scored, "doc_id", "score"), expected.select("doc_id", vector_to_array("probability")[1]).collect())
+    assert_same_rows(
+        rows_of(scored, "doc_id", "score"), expected.select("doc_id", vector_to_array("probability")[1]).collect()
+    )
 
 
 def test_the_report_shows_no_secret_and_needs_no_python(spark, forest):
     report = classify_candidates(findings(spark, [0]), forest)
     assert report.columns == ["doc_id", "path", "start", "end", "preview", "score", "is_secret"]
-    assert not any(name in report._jdf.queryExecution().executedPlan().toString() for name in ("Python", "Pandas", "InArrow"))
+    assert not any(
+        name in report._jdf.queryExecution().executedPlan().toString() for name in ("Python", "Pandas", "InArrow")
+    )
 
 
 def test_candidates_are_located_in_odd_rows(spark, forest):
@@ -72,9 +78,16 @@ def test_candidates_are_located_in_odd_rows(spark, forest):
     text = f'é🚕\0 pw="a;b,c@d!e$1" db://me:s3cr3t!pw@host/x short=abc {key}==\n{prose(1, 100_000)} TOKEN={key}'
     rows = [*[(1, None, text)] * 2, (1, None, key), (None, "a", key), (2, "a", None), (3, "a", "")]
     candidates = find_candidates(with_clashing_columns(table(spark, rows, FILES)))
-    starts = {text.index("a;b"): "a;b,c@d!e$1", text.index("s3c"): "s3cr3t!pw", text.index(key): f"{key}==", text.rindex(key): key}
+    starts = {
+        text.index("a;b"): "a;b,c@d!e$1",
+        text.index("s3c"): "s3cr3t!pw",
+        text.index(key): f"{key}==",
+        text.rindex(key): key,
+    }
     expected = [(1, "", start, start + len(value), value) for start, value in starts.items()]
-    assert rows_of(candidates, "doc_id", "path", "start", "end", "value") == in_order([*expected, (1, "", 0, 20, key), (None, "a", 0, 20, key)])
+    assert rows_of(candidates, "doc_id", "path", "start", "end", "value") == in_order(
+        [*expected, (1, "", 0, 20, key), (None, "a", 0, 20, key)]
+    )
     assert all(0 <= row.score <= 1 for row in classify_candidates(candidates, forest).collect())
 
 

@@ -29,14 +29,17 @@ def vectors():
     angles = np.arange(12) * 0.3
     chain = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((12, 30))])
     tight_and_loose = group(200, np.linspace(0, 0.45, 200)[:, None])
-    everything = [random.standard_normal((300, 32)), group(40, 0), tight_and_loose, chain, *(group(3, 0.22) for _ in range(60))]
+    everything = [
+        random.standard_normal((300, 32)), group(40, 0), tight_and_loose, chain, *(group(3, 0.22) for _ in range(60))
+    ]
     return random.permutation(np.vstack(everything)) * random.uniform(0.1, 10, (732, 1))
 
 
 @pytest.mark.parametrize("block_vectors", [1024, 16])
 def test_groups_and_link_counts_equal_brute_force(spark, vectors, block_vectors):
     embeddings = table(spark, enumerate(vectors.tolist()), EMBEDDINGS)
-    assert rows_of(similar_vector_groups(embeddings, recall=1 - 1e-7, block_vectors=block_vectors)) == brute_force(vectors)
+    groups = similar_vector_groups(embeddings, recall=1 - 1e-7, block_vectors=block_vectors)
+    assert rows_of(groups) == brute_force(vectors)
 
 
 def test_the_default_finds_nearly_all_links_and_invents_none(spark, vectors):
@@ -48,7 +51,13 @@ def test_the_default_finds_nearly_all_links_and_invents_none(spark, vectors):
 
 def test_odd_vectors_link_with_nothing(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
-    rows = [*enumerate(useless), (20, [1e300, 2e300]), *[(21, [1e-300, 2e-300])] * 2, (22, [1.0, 2.0, 0.0]), (None, [1.0, 2.0])]
+    rows = [
+        *enumerate(useless),
+        (20, [1e300, 2e300]),
+        *[(21, [1e-300, 2e-300])] * 2,
+        (22, [1.0, 2.0, 0.0]),
+        (None, [1.0, 2.0]),
+    ]
     alone = [(number, 0, number, True) for number in (*range(12), 22, None)]
     groups = similar_vector_groups(with_clashing_columns(table(spark, rows, EMBEDDINGS)))
     assert rows_of(groups) == in_order([*alone, (20, 1, 20, True), *[(21, 1, 20, False)] * 2])

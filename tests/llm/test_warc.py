@@ -30,7 +30,9 @@ def captures_at(spark, path):
 
 def test_pages_come_back_unchanged_with_large_repeats_stored_once(spark, tmp_path):
     large, small, huge = "é" * 500, "x" * 999, "long " * 4_000_000
-    htmls = {1: large, 9: large, 5: large, 2: small, 3: small, 4: None, 6: "", 7: LOOKS_LIKE_RECORDS, 8: huge, None: large}
+    htmls = {
+        1: large, 9: large, 5: large, 2: small, 3: small, 4: None, 6: "", 7: LOOKS_LIKE_RECORDS, 8: huge, None: large
+    }
     rows = [(number, None if number == 4 else "http://example.org/a b\r\nX: é", html) for number, html in htmls.items()]
     write_warc(with_clashing_columns(table(spark, rows + rows[:2], PAGES)), str(tmp_path / "archives"))
 
@@ -39,8 +41,12 @@ def test_pages_come_back_unchanged_with_large_repeats_stored_once(spark, tmp_pat
         page_id, response = capture.metadata.head.removeprefix("page-id:").strip(), capture.response
         assert page_id not in found and capture.request.head.startswith("GET /")
         assert capture.target_uri == ("about:blank" if page_id == "4" else "http://example.org/a%20b%0D%0AX:%20%C3%A9")
-        assert (response.payload_bytes, response.payload_digest) == (len(response.payload), hashlib.sha1(response.payload).hexdigest())
-        found[page_id] = (bytes(response.payload).decode(), capture.original_metadata and capture.original_metadata.head)
+        assert (response.payload_bytes, response.payload_digest) == (
+            len(response.payload), hashlib.sha1(response.payload).hexdigest()
+        )
+        found[page_id] = (
+            bytes(response.payload).decode(), capture.original_metadata and capture.original_metadata.head
+        )
     revisits = dict.fromkeys([1, 5, None], "page-id: 9\r\n")
     assert found == {str(number or ""): (html or "", revisits.get(number)) for number, html in htmls.items()}
 
@@ -52,8 +58,12 @@ def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
         member = zlib.decompressobj(31)
         members.append(member.decompress(packed))
         packed = member.unused_data
-    assert [content.split(b"\r\n")[1] for content in members] == [b"WARC-Type: " + kind for kind in (b"request", b"response", b"metadata")]
-    assert b"GET /a?b HTTP/1.1\r\nHost: example.org\r\n" in members[0] and members[1].endswith(b"\r\n\r\n<p>One\r\n\r\n")
+    assert [content.split(b"\r\n")[1] for content in members] == [
+        b"WARC-Type: " + kind for kind in (b"request", b"response", b"metadata")
+    ]
+    assert b"GET /a?b HTTP/1.1\r\nHost: example.org\r\n" in members[0] and members[1].endswith(
+        b"\r\n\r\n<p>One\r\n\r\n"
+    )
 
 
 @pytest.mark.parametrize("chunk", [1, 7, 10_000])
@@ -67,7 +77,12 @@ def test_parsing_does_not_depend_on_the_chunks_and_goes_on_after_damage(chunk):
 
 
 def test_captures_are_assembled_across_files_whichever_way_the_links_point(spark, tmp_path):
-    first = [record("warcinfo", "<i>"), record("request", "<a?>"), record("metadata", "<b+>", "<b?>"), record("request", "<lone>", "<gone>")]
+    first = [
+        record("warcinfo", "<i>"),
+        record("request", "<a?>"),
+        record("metadata", "<b+>", "<b?>"),
+        record("request", "<lone>", "<gone>"),
+    ]
     second = [
         record("response", "<a>", "<a?>", "<a+>", block=b"\xff\xfe\r\n\r\n"),
         record("metadata", "<a+>"),
