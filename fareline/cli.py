@@ -90,7 +90,7 @@ OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     "last_stage": ("--last-stage", {"type": int, "choices": range(1, 5), "help": "stop after this stage"}),
     "start_over": ("--start-over", {"action": "store_true", "help": "do not continue a run that stopped"}),
     "extra_types": ("--extra-types", {"help": "types of further CSV columns, such as 'mta_tax double, zip string'"}),
-    "require_arguments": ("--require-arguments", {"action": "store_true", "help": "reject calls that lack an argument"}),
+    "require_arguments": ("--require-arguments", {"action": "store_true", "help": "reject incomplete calls"}),
     "before": (
         "--before",
         {

@@ -12,7 +12,8 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Any]], at_mos
     """Run independent Spark actions at once, so that one's pauses between jobs do not idle the cluster.
 
     All steps run to their end, ``at_most`` so many at a time. The results come in the order of the steps; if
-    any failed, the first failure is raised instead. Steps inherit the caller's job group, so cancelling it stops them too.
+    any failed, the first failure is raised instead. Steps inherit the caller's job group, so cancelling it
+    stops them too.
     """
     with ThreadPoolExecutor(at_most) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

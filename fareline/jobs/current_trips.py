@@ -53,13 +53,16 @@ class CurrentTrips:
         files, deletions, highest_stored = state.get("files", []), state.get("deletions", []), state.get("highest_id")
         # Ids are mostly handed out in order, so few of a batch are low enough to have been stored before.
         is_suspect = F.col("trip_id") <= highest_stored
-        highest, suspects = arrived.agg(F.greatest(F.max("trip_id"), F.lit(highest_stored)), F.count_if(is_suspect)).first()
+        new_highest = F.greatest(F.max("trip_id"), F.lit(highest_stored))
+        highest, suspects = arrived.agg(new_highest, F.count_if(is_suspect)).first()
         if suspects:
             resent = materialize(arrived.where(is_suspect), "resent-trips")
             rivals = self.batches.read(files, VERSIONS).join(broadcast_if_small(resent), "trip_id", "left_semi")
-            losers = rivals.unionByName(resent).select("trip_id", "file", _age(["trip_id"], "file")).where(F.col("age") > 1)
+            ranked = rivals.unionByName(resent).select("trip_id", "file", _age(["trip_id"], "file"))
+            losers = ranked.where(F.col("age") > 1)
             deletions = [*deletions, self.batches.write(losers.drop("age").toDF(*DELETIONS.names), "deletions")]
-        self.batches.commit(batch, files=files + self.batches.files_in(batch.folder), deletions=deletions, highest_id=highest)
+        added = self.batches.files_in(batch.folder)
+        self.batches.commit(batch, files=files + added, deletions=deletions, highest_id=highest)
 
     def compact(self) -> None:
         """Rewrite the files that have deleted versions, so that reading the table is a plain scan again."""

@@ -30,13 +30,14 @@ class RouteTable:
         self.batches = MonthlyBatches(spark, path)
 
     def stage(self, delivery: Delivery, weather: DataFrame) -> None:
-        """Sum up the routes of each month and file of a delivery, less what the files that it supersedes had brought."""
+        """Sum up the routes of each month and file of a delivery, less what superseded files had brought."""
         history = weighted_history(timed_trips(delivery.trips.withColumnRenamed(BATCH_COLUMN, "month")), weather)
         totals = route_totals(history, "source_file", "month")
         if delivery.superseded:
             earlier = self.batches.read([batch.folder for batch in self.batches.staged], STAGED)
-            replaced = earlier.where(F.col("source_file").isin(delivery.superseded)).groupBy("source_file", "month", *ROUTE)
-            totals = totals.unionByName(replaced.agg(*((-F.sum(name)).alias(name) for name in ("history_rows", "miles"))))
+            superseded = earlier.where(F.col("source_file").isin(delivery.superseded))
+            taken_back = [(-F.sum(name)).alias(name) for name in ("history_rows", "miles")]
+            totals = totals.unionByName(superseded.groupBy("source_file", "month", *ROUTE).agg(*taken_back))
         self.batches.stage(delivery, totals.withColumn(BATCH_COLUMN, F.col("month")))
 
     def merge(self, batch: Batch) -> None:

@@ -43,17 +43,19 @@ def fit_demand_models(pickups: DataFrame, days: DataFrame, zones: DataFrame) ->
     scales = np.maximum(np.linalg.norm(design, axis=0), np.finfo(float).tiny)
     is_unique = len(design) >= len(TERMS) and np.linalg.matrix_rank(design / scales, COLLINEARITY) == len(TERMS)
     effects = (np.linalg.pinv(design / scales).T / scales).tolist() if is_unique else [None] * len(design)
-    per_day = literal_table(
-        days.sparkSession, zip((str(day) for day, _ in calendar), effects, strict=True), schema(day=DATE, effects=ArrayType(DOUBLE))
-    )
+    listed = [(day.isoformat(), own) for (day, _), own in zip(calendar, effects, strict=True)]
+    per_day = literal_table(days.sparkSession, listed, schema(day=DATE, effects=ArrayType(DOUBLE)))
 
     def total(per_trip: Column) -> Column:
         return F.coalesce(F.sum(F.col("trips") * per_trip), F.lit(0.0))
 
+    def coefficient(index: int) -> Column:
+        return total(F.col("effects")[index]) if is_unique else F.lit(None).cast(DOUBLE)
+
     counted = zones.select("locationid").join(pickups.join(broadcast_if_small(per_day), "day"), "locationid", "left")
     return counted.groupBy("locationid").agg(
         F.try_divide(total(F.lit(1.0)), F.lit(len(design))).alias("baseline"),
-        *(F.when(F.lit(bool(is_unique)), total(F.col("effects")[index])).alias(term) for index, term in enumerate(TERMS)),
+        *(coefficient(index).alias(term) for index, term in enumerate(TERMS)),
     )
 
 
@@ -69,4 +71,5 @@ def forecast_demand(models: DataFrame, days: DataFrame) -> DataFrame:
 def _inputs(prefix: str = "") -> list[Column]:
     """A day's value for each of the ``TERMS``."""
     weekday = F.dayofweek(f"{prefix}day")
-    return [*((weekday == number).cast("double") for number in range(1, 8)), *(F.col(prefix + name) for name in MEASURES)]
+    is_weekday = [(weekday == number).cast("double") for number, _ in enumerate(WEEKDAYS, 1)]
+    return is_weekday + [F.col(prefix + name) for name in MEASURES]

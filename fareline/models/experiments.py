@@ -113,8 +113,9 @@ def search_forests(
 def weather_uplift(split_rows: DataFrame, learners: Mapping[str, Estimator]) -> DataFrame:
     """What the weather features add to each learner, with rows, split and settings held equal."""
     spark, train, test = split_rows.sparkSession, training_side(split_rows), held_out_side(split_rows)
-    prepared = side_by_side(spark, [partial(TrainingSet, train, features) for features in (TRIP_FEATURES, WEATHER_FEATURES)])
-    examples = dict(zip(("trip", "weather"), prepared, strict=True))
+    feature_sets = {"trip": TRIP_FEATURES, "weather": WEATHER_FEATURES}
+    prepared = side_by_side(spark, [partial(TrainingSet, train, features) for features in feature_sets.values()])
+    examples = dict(zip(feature_sets, prepared, strict=True))
 
     def test_score(feature_set: str, name: str) -> Score:
         return score(examples[feature_set].fit(learners[name]), test)

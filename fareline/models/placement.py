@@ -54,7 +54,8 @@ class Census:
         shares = floods.withColumn("share", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(8 * tasks)) - 1)))
         shares = shares.withColumn("count", F.ceil((F.col("count") - F.col("share")) / (8 * tasks)))
         singles = rows.where(~_slot(rows).isin(flooded)).withColumns({"count": F.lit(1), "share": F.lit(0)})
-        placed = singles.unionByName(shares).repartition(tasks, *rows.columns, "share").sortWithinPartitions(*rows.columns)
+        dealt = singles.unionByName(shares).repartition(tasks, *rows.columns, "share")
+        placed = dealt.sortWithinPartitions(*rows.columns)
         return placed.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).select(*rows.columns)
 
 

@@ -99,7 +99,8 @@ def rush_premium(zoned: DataFrame) -> DataFrame:
 def fare_quantiles(zoned: DataFrame) -> DataFrame:
     """Typical and high totals per pickup zone and time bin, from mergeable sketches."""
     sketch = F.percentile_approx("total_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    sketched = _charged(zoned).groupBy("pu_zone", "time_bin").agg(F.count("*").alias("trips"), sketch.alias("quantiles"))
+    groups = _charged(zoned).groupBy("pu_zone", "time_bin")
+    sketched = groups.agg(F.count("*").alias("trips"), sketch.alias("quantiles"))
     named = {name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)}
     return materialize_sketches(sketched, "fare-quantiles").withColumns(named).drop("quantiles")
 

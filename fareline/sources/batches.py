@@ -68,7 +68,9 @@ class MonthlyBatches:
         if delivery.undated:
             write_table(delivery.raw.where(F.col("received_at").isNull()), f"{folder}/quarantined")
         months = storage.partition_values(self._spark, folder, BATCH_COLUMN)
-        note = {"months": months, "files": delivery.files, "superseded": delivery.superseded, "undated": delivery.undated}
+        note = {
+            "months": months, "files": delivery.files, "superseded": delivery.superseded, "undated": delivery.undated
+        }
         storage.write_note(self._spark, f"{folder}.json", note)
         self._deliveries.append(note)
 

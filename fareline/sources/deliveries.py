@@ -53,7 +53,8 @@ def find_delivery(spark: SparkSession, source: str, seen: Mapping[str, SeenFile]
     listing = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
     listed = listing.select("_metadata.file_path", "length", F.unix_micros("modificationTime")).collect()
     present = {path: (size, modified) for path, size, modified in listed}
-    new = [path for path, facts in present.items() if path not in seen or (seen[path].size, seen[path].modified) != facts]
+    earlier = {path: (file.size, file.modified) for path, file in seen.items()}
+    new = {path for path, facts in present.items() if earlier.get(path) != facts}
     if not new:
         return None
 
@@ -71,6 +72,6 @@ def find_delivery(spark: SparkSession, source: str, seen: Mapping[str, SeenFile]
     return Delivery(
         raw,
         files={path: SeenFile(source, *present[path], witnesses.get(path)) for path in new},
-        superseded=[path for path in new if path in seen] + [path for path, witness in gone.items() if witness in known],
+        superseded=[path for path in seen if path in new or (path in gone and gone[path] in known)],
         undated=undated,
     )

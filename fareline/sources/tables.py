@@ -194,7 +194,8 @@ def _read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
 def _with_exact_times(found: DataFrame) -> DataFrame:
     """Move times that are not text to their own columns, and write them as text in their place."""
-    typed = [name for name in schemas.EXACT_TIMES if name in found.columns and isinstance(found.schema[name].dataType, DatetimeType)]
+    moments = {column.name for column in found.schema if isinstance(column.dataType, DatetimeType)}
+    typed = [name for name in schemas.EXACT_TIMES if name in moments]
     exact = found.withColumns({schemas.EXACT_TIMES[name]: F.col(name).cast(schemas.WALL_CLOCK) for name in typed})
     return exact.withColumns({name: as_meter_time(F.col(schemas.EXACT_TIMES[name])) for name in typed})
 
@@ -207,14 +208,17 @@ def _with_extra_types(found: DataFrame, declared: StructType) -> DataFrame:
         raise InvalidInput(f"The trips have no further columns named {', '.join(sorted(unknown))}")
     if undeclared := [name for name in quoted if name not in types]:
         widths = found.agg(*(F.max(_width_needed(quoted[name])) for name in undeclared)).first()
-        types |= {name: _WIDENING[-1 if width is None else width] for name, width in zip(undeclared, widths, strict=True)}
+        for name, width in zip(undeclared, widths, strict=True):
+            types[name] = schemas.STRING if width is None else _WIDENING[width]
     return found.withColumns({name: F.expr(_typed(quoted[name], schemas.STRING, kind)) for name, kind in types.items()})
 
 
 def _width_needed(text: str) -> Column:
     """The index in ``_WIDENING`` of the first type that holds a value; null for a missing one."""
     whole = readable_integer(text)
-    fits = [whole.try_cast("int"), whole, F.when(~F.col(text).rlike(r"^ *[+-]?\d+ *$"), readable_number(text)), F.col(text)]
+    # An integer beyond 64 bits would lose digits as a double.
+    decimal = F.when(F.col(text).rlike("[.eE]"), readable_number(text))
+    fits = [whole.try_cast("int"), whole, decimal, F.col(text)]
     return F.coalesce(*(F.when(value.isNotNull(), index) for index, value in enumerate(fits)))
 
 

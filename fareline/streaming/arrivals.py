@@ -81,7 +81,7 @@ class ArrivalLog:
 
     def _live_rows(self, appends: dict[str, int], days: Iterable[str]) -> DataFrame:
         counts = {day: appends.get(day, 0) for day in days}
-        return self._read((day, level) for day, count in counts.items() for level in range(count.bit_length()) if count >> level & 1)
+        return self._read((day, level) for day, count in counts.items() for level in _filled_levels(count))
 
     def _read(self, levels: Iterable[tuple[str, int]]) -> DataFrame:
         folders = [f"{self.root}/day={day}/level={level}" for day, level in levels]
@@ -90,3 +90,7 @@ class ArrivalLog:
 
 def _lowest_free_level(appends: int) -> int:
     return (~appends & appends + 1).bit_length() - 1
+
+
+def _filled_levels(appends: int) -> list[int]:
+    return [level for level in range(appends.bit_length()) if appends >> level & 1]

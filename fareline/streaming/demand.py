@@ -39,8 +39,8 @@ def start_hourly_demand(
 
     def count_batch(arrived: DataFrame, batch: int) -> None:
         with cached(arrived):
-            untimely = arrived.where(F.col("kind") != TIMELY).select(*SET_ASIDE.names, "kind", F.lit(batch).alias("batch"))
-            replace_partitions(untimely, f"{output_path}/set_aside", ["batch"])
+            untimely = arrived.where(F.col("kind") != TIMELY).select(*SET_ASIDE.names, "kind")
+            replace_partitions(untimely.withColumn("batch", F.lit(batch)), f"{output_path}/set_aside", ["batch"])
             timely = arrived.where(F.col("kind") == TIMELY).select(*PICKUPS.names)
             earlier = log.before(batch, dates_of(timely))
             with cached(first_sightings(timely, earlier, f"{output_path}/suspected_repeats")) as fresh:
@@ -79,7 +79,8 @@ def first_sightings(new: DataFrame, earlier: DataFrame, suspects_path: str) -> D
     write_table(low_ids.distinct(), suspects_path)
     suspects = read_output(new.sparkSession, suspects_path, low_ids.schema)
     seen = earlier.join(broadcast_if_small(suspects), "trip_id", "left_semi").withColumn("seen", F.lit(True))
-    sightings = new.unionByName(seen, allowMissingColumns=True).groupBy(*PICKUPS.names).agg(F.count("seen").alias("seen"))
+    both = new.unionByName(seen, allowMissingColumns=True)
+    sightings = both.groupBy(*PICKUPS.names).agg(F.count("seen").alias("seen"))
     return sightings.where(F.col("seen") == 0).drop("seen")
 
 

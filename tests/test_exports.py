@@ -42,7 +42,9 @@ def test_each_kind_of_damage_has_its_status(spark):
 def test_text_fields_lose_their_quoting_and_nothing_else(spark):
     texts = troublesome_texts('a,"\\ \t#\0\ufeff')
     quoted = {'"' + text.replace('"', '""') + '"': text for text in texts}
-    bare = {text: text for text in [*texts, 'a"b"c'] if "," not in text and text[:1] != '"' and text.count('"') % 2 == 0}
+    bare = {
+        text: text for text in [*texts, 'a"b"c'] if "," not in text and text[:1] != '"' and text.count('"') % 2 == 0
+    }
     expected = {csv_line(store_and_fwd_flag=field): text or None for field, text in (quoted | bare).items()}
     parsed = classify_lines(lines_of(spark, {"a": list(expected)})).collect()
     assert {(row.status, row.total_amount) for row in parsed} == {("ok", 10.0)}
@@ -87,7 +89,9 @@ def test_lines_quarantined_from_files_can_be_located_however_the_files_are_split
     unpack_exports(lines_of(spark, {"parted.csv": lines}), str(tmp_path / "in"))
     (tmp_path / "in" / "whole.csv").write_text("\n".join(lines))
     intake = ingest_exports(spark, str(tmp_path / "in"), str(tmp_path / "out")).where("outcome = 'quarantined'")
-    expected = [(name, number, f"damaged {number}") for name in ("parted.csv", "whole.csv") for number in range(37, 300, 37)]
+    expected = [
+        (name, number, f"damaged {number}") for name in ("parted.csv", "whole.csv") for number in range(37, 300, 37)
+    ]
     assert rows_of(intake, "file_name", "line_no", "line_text") == in_order(expected)
 
 

@@ -24,7 +24,10 @@ def city(tables, readings, days=DAYS):
         for day, count in zip(days, counts, strict=False)
         for _ in range(count)
     ]
-    weather = [report(day, tavg=str(tavg), prcp=str(prcp), snow=str(snow)) for day, (tavg, prcp, snow) in zip(DAYS, readings, strict=True)]
+    weather = [
+        report(day, tavg=str(tavg), prcp=str(prcp), snow=str(snow))
+        for day, (tavg, prcp, snow) in zip(DAYS, readings, strict=True)
+    ]
     return tables(taxi_trips=[*trips, trip(pickup=None), trip(pickup="01/01/2020 10:00:00 AM")], daily_weather=weather)
 
 
@@ -42,14 +45,18 @@ def test_forecasts_are_those_of_each_zones_own_fit(spark, tables, warehouse, tmp
     assert_same_rows(train_demand_models(spark, *inputs, warehouse).collect(), expected)
 
     same_weather = dict(zip(("tavg", "prcp", "snow"), map(str, READINGS[0]), strict=True))
-    outlook = write_file(tmp_path / "outlook.parquet", [report(DAYS[0] + timedelta(70), **same_weather)], schemas.WEATHER)
+    outlook = write_file(
+        tmp_path / "outlook.parquet", [report(DAYS[0] + timedelta(70), **same_weather)], schemas.WEATHER
+    )
     ahead = dict(rows_of(forecast_days(spark, outlook, warehouse, str(tmp_path / "ahead")), "locationid", "forecast"))
     assert ahead[1] == pytest.approx(fitted[1][0])
 
 
 def test_a_constant_reading_leaves_the_baseline(spark, tables):
-    forecasts = zone_demand_forecast_job(spark, city(tables, [(tavg, prcp, 0.1) for tavg, prcp, _ in READINGS])).collect()
-    assert len(forecasts) == 21 and all(row.forecast == row.baseline == COUNTS[row.locationid][:24].mean() for row in forecasts)
+    folder = city(tables, [(tavg, prcp, 0.1) for tavg, prcp, _ in READINGS])
+    forecasts = zone_demand_forecast_job(spark, folder).collect()
+    assert len(forecasts) == 21
+    assert all(row.forecast == row.baseline == COUNTS[row.locationid][:24].mean() for row in forecasts)
 
 
 def test_too_few_days(spark, tables):

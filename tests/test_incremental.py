@@ -138,7 +138,10 @@ def test_trips_without_arrival_times_are_refused(spark, tmp_path):
 def test_a_route_batch_counts_once_and_leaves_other_routes_alone(spark, tmp_path):
     raw = [version(1, 3, 9.0), version(2, 3, 9.0, dolocationid=3), version(3, 4, 9.0, trip_distance=5.0)]
     table = RouteTable(spark, str(tmp_path / "routes"))
-    table.stage(find_delivery(spark, write_file(tmp_path / "trips.parquet", raw), {}), frame(spark, [report()] * 2, schemas.WEATHER))
+    table.stage(
+        find_delivery(spark, write_file(tmp_path / "trips.parquet", raw), {}),
+        frame(spark, [report()] * 2, schemas.WEATHER),
+    )
     for batch in table.batches.due() * 2:
         table.merge(batch)
     assert rows_of(table.read()) == [(1, 2, 4, 3.5), (1, 3, 2, 2.0)]

@@ -145,5 +145,7 @@ def test_the_models_are_built_without_the_zone_lookup(spark, tables):
 
 def test_routes_come_from_all_history_when_the_models_learn_from_a_sample(spark, warehouse):
     trips = frame(spark, [trip(number, dolocationid=number) for number in range(40)])
-    publish_integrated(zoned_trips(trips, frame(spark, ZONES, schemas.ZONES)), frame(spark, [report()], schemas.WEATHER), warehouse)
+    publish_integrated(
+        zoned_trips(trips, frame(spark, ZONES, schemas.ZONES)), frame(spark, [report()], schemas.WEATHER), warehouse
+    )
     assert {(row.train_rows, row.routes) for row in build_quote_models(spark, warehouse, 0.25).collect()} == {(10, 40)}

@@ -27,7 +27,9 @@ def morning(day, **fields):
 # The ids 1 and 3 are in fold 0 and lie on 3 + 2x, the ids 2 and 4 in fold 1 on 3 + 4x; 8 and 16 are held out.
 TARIFF = [
     trip(trip_id, pulocationid=zone, trip_distance=miles, total_amount=total)
-    for trip_id, zone, miles, total in [(1, 1, 1, 5), (3, 2, 3, 9), (2, 1, 1, 7), (4, 3, 3, 15), (8, 1, 2, 12), (16, 3, 4, 14)]
+    for trip_id, zone, miles, total in [
+        (1, 1, 1, 5), (3, 2, 3, 9), (2, 1, 1, 7), (4, 3, 3, 15), (8, 1, 2, 12), (16, 3, 4, 14)
+    ]
 ]
 CHANGEABLE_DAYS = [
     *[report(prcp="0.1")] * 3,
@@ -74,7 +76,11 @@ CASES = {
         ],
     ),
     "borough_fare_volatility": (
-        {"taxi_trips": [trip(total_amount=3.0), trip(total_amount=11.0), rush(total_amount=16.0), trip(pulocationid=None)]},
+        {
+            "taxi_trips": [
+                trip(total_amount=3.0), trip(total_amount=11.0), rush(total_amount=16.0), trip(pulocationid=None)
+            ]
+        },
         [
             ("North", "Off_Peak", 2, 7.0, 10.0, 4.0, 5.0),
             ("North", "Rush_Hour", 1, 16.0, 10.0, 6.0, 6.0),
@@ -83,7 +89,12 @@ CASES = {
     ),
     "location_traffic": (
         {"taxi_trips": [trip(), trip(dolocationid=1), trip(pulocationid=None, dolocationid=99), trip(fare_amount=0.0)]},
-        [(1, "Harbour", True, 2, 1, -1), (2, "Old Town", True, 0, 1, 1), (3, "Airfield", True, 0, 0, 0), (99, "99", False, 0, 1, 1)],
+        [
+            (1, "Harbour", True, 2, 1, -1),
+            (2, "Old Town", True, 0, 1, 1),
+            (3, "Airfield", True, 0, 0, 0),
+            (99, "99", False, 0, 1, 1),
+        ],
     ),
     "trip_cleaning_funnel": (
         {
@@ -113,7 +124,12 @@ CASES = {
     "route_rain_premium": (
         {
             "taxi_trips": [
-                *[morning(5), morning(5, total_amount=-3.0), morning(6, total_amount=12.0), morning(7, total_amount=18.0)],
+                *[
+                    morning(5),
+                    morning(5, total_amount=-3.0),
+                    morning(6, total_amount=12.0),
+                    morning(7, total_amount=18.0),
+                ],
                 *[morning(6, dolocationid=3), morning(8, dolocationid=3)],
             ],
             "daily_weather": CHANGEABLE_DAYS,
@@ -133,7 +149,10 @@ CASES = {
     "trip_csv_load_report": (
         {
             "trip_csv_lines": export_lines(
-                {"a": [CSV_HEADER, csv_line(), csv_line(), csv_line(total_amount="-4"), " ", "cut", "cut"], "b": [CSV_HEADER]}
+                {
+                    "a": [CSV_HEADER, csv_line(), csv_line(), csv_line(total_amount="-4"), " ", "cut", "cut"],
+                    "b": [CSV_HEADER],
+                }
             )
         },
         [("a", 7, 1, 1, 3, 2, 1, 16.0), ("b", 1, 1, 0, 0, 0, 0, 0.0)],

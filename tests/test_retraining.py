@@ -36,7 +36,9 @@ def retrain(spark, tables, warehouse):
 
 
 def serves_the_model_of(spark, warehouse, month):
-    serving, promoted = (load_model(spark, path) for path in (warehouse.quote_model(BASIC), warehouse.promoted_model(month)))
+    serving, promoted = (
+        load_model(spark, path) for path in (warehouse.quote_model(BASIC), warehouse.promoted_model(month))
+    )
     return serving.uid == promoted.uid
 
 

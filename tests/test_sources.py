@@ -55,14 +55,17 @@ def test_further_csv_columns_are_cleaned_with_declared_or_found_types(spark, emp
 def test_times_that_are_timestamps_survive_cleaning(spark, empty_dir, warehouse, tmp_path):
     # The first does not exist on the session's clock, and the last two are midnight and noon.
     moments = [datetime(2024, 3, 10, 2, 30, 0, 250), datetime(1582, 10, 10), datetime(9999, 12, 31, 12)]
-    rows = [trip(number, moment, lpep_dropoff_datetime=moment.replace(minute=45)) for number, moment in enumerate(moments)]
+    rows = [
+        trip(number, moment, lpep_dropoff_datetime=moment.replace(minute=45)) for number, moment in enumerate(moments)
+    ]
     typed = schema(**{column.name: WALL_CLOCK if column.name in EXACT_TIMES else column.dataType for column in TRIPS})
     source = write_file(tmp_path / "trips.parquet", [*rows, trip(3, None, lpep_dropoff_datetime=None)], typed)
     cleaned = clean_trips(spark, source, f"{empty_dir}/taxi_zones.parquet", warehouse)
     expected = [(number, moment, moment.date(), moment.hour) for number, moment in enumerate(moments)]
     assert rows_of(cleaned, "trip_id", "parsed_datetime", "join_date", "hour") == [*expected, (3, None, None, None)]
     assert rows_of(with_duration(cleaned), "trip_id", "seconds") == [(0, 900), (1, 2700), (2, 2700)]
-    assert [text[11:] for _, text in rows_of(cleaned, "trip_id", "lpep_pickup_datetime")[:3]] == ["02:30:00 AM", "12:00:00 AM", "12:00:00 PM"]
+    clocks = [text[11:] for _, text in rows_of(cleaned, "trip_id", "lpep_pickup_datetime")[:3]]
+    assert clocks == ["02:30:00 AM", "12:00:00 AM", "12:00:00 PM"]
 
 
 def test_published_zone_and_weather_files_are_read_under_their_own_headers(spark, tmp_path):
