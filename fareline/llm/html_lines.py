@@ -183,7 +183,9 @@ class _PageReader(HTMLParser):
         unseen = outer.unseen or tag in UNSEEN or hidden
         if tag not in LINE_ENDS:
             in_link = outer.in_link or (tag == "a" and "href" in attrs)
-            return _Open(tag, outer.block, outer.region, in_link, unseen or bool(marks))
+            # In highlighted code, a "comment" is not a reader's.
+            is_furniture = bool(marks) and outer.block.tag != "pre"
+            return _Open(tag, outer.block, outer.region, in_link, unseen or is_furniture)
         kind = hash((outer.block.kind, tag, classes))
         block = Block(tag, outer.block, kind, bool(classes), role, marks, start=len(self._lines))
         self._blocks.append(block)
@@ -194,8 +196,8 @@ class _PageReader(HTMLParser):
 def _purpose(tag: str, role: str | None, classes: str | None, element_id: str | None) -> tuple[str, frozenset[str]]:
     """What the markup says that an element is: its role as content, and its marks as furniture."""
     words = set()
-    # The id of a heading is usually made of its title, and so says nothing about its purpose.
-    for name in [] if tag in HEADINGS else f"{classes or ''} {element_id or ''}".split():
+    # Headings are named after their titles, and a table's header is no page header.
+    for name in [] if tag in HEADINGS or tag in ("th", "tr") else f"{classes or ''} {element_id or ''}".split():
         own = {word.lower() for word in _NAME_WORDS.findall(name)}
         words |= set() if own & DESCRIBING_WORDS else own
     marks = ({tag} & FURNITURE_TAGS) | ({role} & FURNITURE_ROLES) | (words & FURNITURE_WORDS)

@@ -62,6 +62,11 @@ def test_an_articles_own_header_keeps_its_headline():
     assert main_text(f"<article><header><h1>Title</h1><p>By someone</header><p>{FIRST}") == f"Title {FIRST}"
 
 
+def test_code_and_tables_keep_what_is_only_named_like_furniture():
+    listing = '<pre>x = 1 <span class="comment"># one</span></pre><table><tr class="header"><th>Key<tr><td>x</table>'
+    assert main_text(f"<div><p>{FIRST}</p>{listing}</div>") == f"{FIRST} x = 1 # one Key x"
+
+
 def test_a_huge_paragraph_does_not_displace_ordinary_ones():
     huge = prose(4, 100_000)
     page = f"<div>{LINKS}</div><div><p>{huge}</div><div><p>{FIRST}<p>{SECOND}</div>"
