@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fareline.llm import weak_supervision
 from fareline.llm.labelers import CUES, LABELERS, Candidate, Gazetteers
-from fareline.llm.personal_spans import KINDS, Span, candidate_spans, replace_spans
+from fareline.llm.personal_spans import KINDS, Span, candidate_spans, certain_spans, replace_spans
 from fareline.llm.tasks import expand_texts, map_texts, text_of
 from fareline.sources.workspace import materialize
 
@@ -41,6 +41,14 @@ class SpanModel:
         accepted = [span for span in spans if span.certain or self._log_odds(Candidate.at(text, span)) > 0]
         return sorted(accepted, key=lambda span: (KINDS.index(span.kind), span.start))
 
+    def mask(self, text: str) -> str:
+        """A text with its findings replaced. That can part two numbers, so the rest is checked again."""
+        spans = self.find(text)
+        while spans:
+            text = replace_spans(text, spans, lambda span: f"[{span.kind.upper()}]")
+            spans = certain_spans(text)
+        return text
+
     def _log_odds(self, candidate: Candidate) -> float:
         return self.weights[_features(candidate, _votes(candidate, self.gazetteers))].sum()
 
@@ -94,17 +102,12 @@ def mask_personal_data(documents: DataFrame, model: SpanModel, text_col: str = "
     """Replace every finding with its kind, as in ``[EMAIL]``. A null text stays null, and all else is unchanged."""
 
     def mask(texts: pa.Array) -> pa.Array:
-        masked = [replace_spans(text, model.find(text), _mask) for text in texts.to_pylist()]
-        return pa.array(masked, pa.string())
+        return pa.array([model.mask(text) for text in texts.to_pylist()], pa.string())
 
     masked = map_texts(documents.sparkSession, mask, "string", text_of(text_col))
     return documents.withColumn(text_col, F.when(F.col(text_col).isNotNull(), masked))
 
 
-def _mask(span: Span) -> str:
-    return f"[{span.kind.upper()}]"
-
-
 def _vote(gazetteers: Gazetteers, texts: pa.RecordBatch) -> pa.RecordBatch:
     candidates = [
         Candidate.at(text, span) for text in texts["text"].to_pylist() for span in candidate_spans(text, CUES["name"])

@@ -116,6 +116,10 @@ def test_masking_odd_rows(spark, model):
     assert rows_of(masked, "doc_id", "text") == in_order(expected)
 
 
+def test_a_number_that_only_masking_sets_free_is_masked_too(model):
+    assert model.mask("+44 20 7946 095 4111111111111111") == "[PHONE] [CARD]"
+
+
 def test_a_model_of_an_empty_corpus_finds_the_certain_spans(spark):
     model = fit_span_model(table(spark, []))
     assert model.find("Mary Johnson, a@b.org") == [("email", 14, 21, True)]

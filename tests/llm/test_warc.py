@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import zlib
 from pathlib import Path
 
@@ -51,6 +52,13 @@ def test_pages_come_back_unchanged_with_large_repeats_stored_once(spark, tmp_pat
     assert found == {str(number or ""): (html or "", revisits.get(number)) for number, html in htmls.items()}
 
 
+def test_any_run_of_line_ends_survives_the_streaming_reader(spark, tmp_path):
+    blocks = [bytes(random.Random(seed).choices(b"\r\n\r\n\xff", k=100_000 + seed)) for seed in range(30)]
+    members = [gzip.compress(record("resource", "<r>", block=block), 1) for block in blocks]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    assert [row.payload for row in read_warc(spark, str(tmp_path)).collect()] == blocks
+
+
 def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     write_warc(table(spark, [(1, "https://user@example.org/a?b#c", "<p>One")], PAGES), str(tmp_path / "archives"))
     packed, members = b"".join(path.read_bytes() for path in Path(tmp_path, "archives").glob("*.warc.gz")), []
