@@ -58,14 +58,16 @@ def find_delivery(spark: SparkSession, source: str, seen: Mapping[str, SeenFile]
     if not new:
         return None
 
-    raw, record = raw.where(F.col("source_file").isin(new)), F.xxhash64("trip_id", "received_at")
+    if len(new) < len(present):
+        raw = raw.where(F.col("source_file").isin(new))
+    record = F.xxhash64("trip_id", "received_at")
     gone = {path: file.witness for path, file in seen.items() if file.source == source and path not in present}
-    surveyed = raw.groupBy("source_file").agg(
+    per_file = raw.groupBy("source_file").agg(
         F.min(record).alias("witness"),
         F.collect_set(F.when(record.isin(list(gone.values())), record)).alias("known"),
         F.count_if(F.col("received_at").isNull()).alias("undated"),
     )
-    files = surveyed.collect()
+    files = per_file.collect()
     witnesses, known = {file.source_file: file.witness for file in files}, {one for file in files for one in file.known}
     if undated := sum(file.undated for file in files):
         log.warning("%d trips have no arrival time and are quarantined", undated)

@@ -134,7 +134,7 @@ def test_streamed_quotes_equal_batch_quotes(spark, data_dir, basic):
 
 def test_streamed_replies_equal_batch_replies(spark, data_dir, replies):
     streamed = frame_of(streams.stream_tool_replies(spark, data_dir))
-    assert values(streamed, *replies.columns) == values(replies, *replies.columns)
+    assert streamed.set_index("request_id").sort_index().equals(replies.set_index("request_id").sort_index())
 
 
 def test_the_models_are_built_without_the_zone_lookup(spark, tables):
