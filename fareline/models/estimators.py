@@ -32,8 +32,8 @@ def boosted(trees: int = 20, depth: int = 5) -> GBTRegressor:
 
 
 def weather_forest() -> RandomForestRegressor:
-    """The larger forest that also learns from the weather."""
-    return forest(trees=50, depth=8)
+    """The larger forest that also learns from the weather. Rows remember their nodes from level to level."""
+    return forest(trees=50, depth=8).setCacheNodeIds(True)
 
 
 def basic_quote_trees() -> GBTRegressor:
