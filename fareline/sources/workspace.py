@@ -1,5 +1,7 @@
 """Intermediate results: where they are kept, and when one is small enough to broadcast."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -28,14 +30,14 @@ DEFAULT_BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for data that must outlive any executor.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder, which goes when the program ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not context.getCheckpointDir():
         if not configured and not context.master.startswith("local"):
             raise MissingInput(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fareline-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -101,3 +103,9 @@ def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -
     size = measured._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES))
     return F.broadcast(lookup) if int(size) <= int(limit) else lookup
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="fareline-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
