@@ -2,6 +2,7 @@
 
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder that also holds ``labels`` and ``benchmark``.
 It works on all that the stage before it kept, and all but the last return the columns that they were given.
+Stages read texts of any length whole, carry further columns along whatever their names, and pass an empty table on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
