@@ -52,10 +52,11 @@ def with_benchmark_matches(
     """Add ``matches``, the items of ``benchmark`` (item_id, text) that each document holds a copy of.
 
     A match has the item_id, a score (1 for a whole, unchanged copy) and the passage's words start to end. The
-    best comes first. A column of that name is replaced.
+    best comes first, ties by item_id. A column of that name is replaced.
 
     Every row stays, repeated ones too, and whole texts are searched. A null or empty text has no matches. An
     item that is null or shorter than a seed matches nothing; of items with equal words, the lowest id is named.
+    An empty benchmark matches nothing, and an empty table stays empty.
     """
     items = _distinct_items(benchmark, matching)
     texts = documents.select(F.xxhash64(text_col).alias("text_key"), text_of(text_col).alias("text"))

@@ -27,7 +27,8 @@ def with_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "te
     out. Blocks are joined by one space. ``sigma`` is the width of the smoothing kernel, in lines.
 
     Every row is kept, repeated ones too. The text is empty if the page is null, empty or has no article.
-    Pages of any length are read to their end, and broken markup is read as far as it makes sense.
+    Pages of any length are read to their end, and broken markup is read as far as it makes sense. Of
+    regions with equally much text the first is taken. No pages give no rows.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

@@ -56,7 +56,7 @@ def near_duplicate_groups(
     component_id is the smallest id that links lead to, and the document with that id is kept. A null or blank
     text has no shingles and is linked with nothing. So is a row without an id; it is kept, with a null
     component_id. Rows that share an id are one document, with the links of all its texts. Texts of any length
-    are read whole, and other columns are ignored.
+    are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketch = partial(_sketch, similarity, _digest)

@@ -88,7 +88,8 @@ def with_personal_data(documents: DataFrame, model: SpanModel, text_col: str = "
     """Add ``spans``: each finding's kind, start and end in code points, and whether its form made it certain.
 
     A column of that name is replaced and nothing is shuffled. Every row stays, repeated ones too. Whole texts are
-    searched; a null or empty one has no spans. Spans of different kinds may overlap.
+    searched; a null or empty one has no spans. Spans of different kinds may overlap. A candidate with even odds is
+    left out, and an empty table stays empty.
     """
 
     def find(texts: pa.Array) -> pa.Array:

@@ -56,7 +56,8 @@ def with_quality(
     """Add ``score``, the chance that a document is good, and ``predicted``, 1 from ``threshold`` on, else 0.
 
     Columns of those names are replaced and nothing is shuffled. Every row is scored from its whole text, a
-    null text as an empty one. Without a model nothing speaks against any document, and all score 1.
+    null text as an empty one. Without a model nothing speaks against any document, and all score 1. Repeated rows
+    stay, and an empty table stays empty.
     """
 
     def probabilities(texts: pa.Array) -> pa.Array:

@@ -47,7 +47,8 @@ def remove_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats(),
     replacing columns of those names.
 
     Every row stays. A null text stays null and has no words. Repeated rows are copies of each other, so they lose
-    all their words if they are as long as a window. Ids play no part.
+    all their words if they are as long as a window. Ids play no part, texts of any length are searched whole, and an
+    empty table stays empty.
     """
     digest, stretches = spare_column(documents, "digest"), spare_column(documents, "stretches")
     found = repeated_stretches(documents, repeats, text_col).groupBy("digest")

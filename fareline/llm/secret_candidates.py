@@ -46,7 +46,8 @@ def find_candidates(
     """One row for each candidate: the document's id, path, start, end, value, and the text before and after it.
 
     Positions count code points and the end is exclusive. Only candidates are shuffled, to add up their positions.
-    A null path is empty, a null text has no candidates, and repeated rows give theirs once.
+    A null path is empty, a null text has no candidates, and repeated rows give theirs once. A null id is an id like
+    any other. Whole texts are searched, other columns are ignored, and an empty table gives no rows.
     """
     marked = F.regexp_replace(F.replace(F.col(text_col), F.lit(_MARK), F.lit(" ")), CANDIDATE, f"{_MARK}$0{_MARK}")
     path = F.coalesce(F.col(path_col).cast("string"), F.lit(""))

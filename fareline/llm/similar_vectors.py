@@ -43,7 +43,8 @@ def similar_vector_groups(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors
     of different lengths do not link. A row without an id links with nothing and is kept, with a null
-    component_id. Rows that share an id are one vector, the least of theirs. Other columns are ignored.
+    component_id. Rows that share an id are one vector, the least of theirs. Other columns are ignored, and an
+    empty table gives no rows.
     """
     ship_library(embeddings.sparkSession)
     rows = embeddings.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
