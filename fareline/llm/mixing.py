@@ -36,10 +36,10 @@ class Mix:
         self, documents: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text"
     ) -> DataFrame:
         """The measured documents' own rows, once for each use, with size, epoch and position added or replaced."""
-        content, whole = _content(source_col, text_col), F.struct("*").alias("document")
-        keyed = documents.select(F.col(id_col).alias("id"), content, whole)
-        rows = keyed.dropDuplicates(["id", "content"]).withColumnRenamed("content", "own_content")
-        uses = rows.join(self.order, F.expr("id <=> doc_id AND own_content = content"))
+        # Unlike the id, its hash is never null, so the join can go on in the partitions of the deduplication.
+        key, id_hash = ["id_hash", "content"], F.xxhash64(id_col).alias("id_hash")
+        rows = documents.select(id_hash, _content(source_col, text_col), F.struct("*").alias("document"))
+        uses = rows.dropDuplicates(key).join(self.order.withColumn("id_hash", F.xxhash64("doc_id")), key)
         added = ("size", "epoch", "position")
         carried = [F.col("document")[name].alias(name) for name in documents.columns if name.lower() not in added]
         return uses.select(*carried, *added)
@@ -74,7 +74,7 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight gets nothing, and weights given twice
     add up. Documents without words are never taken. Repeated rows and rows without an id are documents of
-    their own. Equal finish times are ordered by source.
+    their own. Equal finish times are ordered by source, and no documents give an empty mix.
     """
     if budget is None:
         budget = sizes.agg(F.sum("size")).first()[0] or 0
