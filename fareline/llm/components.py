@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.tasks import ship_library
+from fareline.llm.tasks import prepare_workers
 from fareline.sources.workspace import broadcast_if_small, materialize
 
 EDGES_IN_MEMORY = 1_000_000
@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     them to the lowest, and children skip to their grandparents, so that long chains halve. Rounds are stored
     in the shared folder. A hub costs nothing extra: it is only ever aggregated or looked up.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     while True:
         pairs = links.where("id <> other").selectExpr("greatest(id, other) AS id", "least(id, other) AS parent")
         edges = materialize(pairs.distinct().mapInArrow(_as_stars, "id long, parent long"), "component-edges")

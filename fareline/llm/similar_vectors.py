@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fareline.llm.buckets import TILE, shared_buckets, tile_seats, with_blocks
 from fareline.llm.components import connected_components, smallest_reachable
 from fareline.llm.stable_hashing import HashFamily, unit_rows
-from fareline.llm.tasks import map_groups, ship_library
+from fareline.llm.tasks import map_groups, prepare_workers
 from fareline.sources.workspace import broadcast_if_small, materialize
 
 # From this many members on, a bucket's anchor is tried as the centre of a core.
@@ -46,7 +46,7 @@ def similar_vector_groups(
     component_id. Rows that share an id are one vector, the least of theirs. Other columns are ignored, and an
     empty table gives no rows.
     """
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = embeddings.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))

@@ -22,10 +22,20 @@ from fareline.sources.workspace import shared_folder, unique_name
 # Text that a kernel works on at once. Its scratch arrays then stay within the processor's cache.
 SLICE_BYTES = 1 << 19
 
+# Spark's own limit is 64 MB, and a batch is held several times over, by the executor and by its worker.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply the session's Python workers with this library and, unless it sets their size, with small batches."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, whether or not it is installed there."""
     package = Path(fareline.__file__).parent
     if spark.sparkContext in _supplied or not package.is_dir():
@@ -65,7 +75,7 @@ def map_texts(
     spark: SparkSession, kernel: Callable[..., pa.Array], returns: str, text: Column, *more: Column
 ) -> Column:
     """A column of type ``returns``, made by a function from an array of texts, and of ``more``, to their values."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(returns)
     def over_texts(*columns: pa.Array) -> pa.Array:
@@ -76,7 +86,7 @@ def map_texts(
 
 def expand_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """The rows that ``kernel`` makes of each slice of ``rows``, which have a column ``text``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +103,7 @@ def map_groups(
 
     The keys are integers. Unlike ``applyInArrow``, this costs little for each of very many small groups.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_group = []

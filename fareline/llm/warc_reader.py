@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fareline.llm.tasks import ship_library
+from fareline.llm.tasks import prepare_workers
 from fareline.llm.warc_format import BLANK_LINE, Record, parse_records
 
 BATCH_BYTES = 1 << 22
@@ -43,7 +43,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
 
     Compressed files of any size are streamed. An uncompressed file is read whole, and must be under 2 GB.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     pieces = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
     streamed = pieces.select("_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE)))
     whole = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc").select("path", "content")
