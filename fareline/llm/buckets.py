@@ -14,6 +14,9 @@ from fareline.sources.workspace import broadcast_if_small, materialize
 
 TILE = ("low_block", "high_block")
 
+# From this many members on, it pays to look for a bucket's most frequent label.
+LARGE_BUCKET = 32
+
 
 def shared_buckets(items: DataFrame) -> DataFrame:
     """From (id, buckets), the members of buckets with more than one: (bucket, id, anchor, members).
@@ -35,18 +38,41 @@ def with_blocks(items: DataFrame, block_weight: int) -> DataFrame:
     return counted.withColumn("block", F.xxhash64("home", part)).drop("parts")
 
 
+def crowded_buckets(members: DataFrame, placed: DataFrame, blocks: int) -> DataFrame:
+    """The buckets whose members lie in more than so many blocks of ``placed`` and differ in their labels."""
+    seated = members.where(F.col("members") > blocks).join(broadcast_if_small(placed), "id")
+    is_crowded = (F.count_distinct("block") > blocks) & (F.min("label") < F.max("label"))
+    judged = seated.groupBy("bucket").agg(is_crowded.alias("is_crowded"))
+    return materialize(judged.where("is_crowded").select("bucket"), "crowded-buckets")
+
+
 def tile_seats(members: DataFrame, placed: DataFrame, within_blocks: bool) -> DataFrame:
     """The tiles that each item must go to: (id, block, label, low_block, high_block).
 
     ``placed`` is a stored table (id, block, label). Items with equal labels are known to belong together and
     need not meet. Without ``within_blocks``, nor do the items of one block.
     """
-    seated = members.select("bucket", "id").join(broadcast_if_small(placed), "id")
-    present = seated.groupBy("bucket", F.col("block").alias("other"))
-    present = present.agg(F.min("label").alias("least_label"), F.max("label").alias("greatest_label"))
+    seated = _with_majority(members.join(broadcast_if_small(placed), "id"))
+    present = seated.groupBy("bucket", F.col("block").alias("other")).agg(
+        F.min("label").alias("least_label"),
+        F.max("label").alias("greatest_label"),
+        F.bool_or(F.col("label") != F.col("majority")).alias("has_minority"),
+    )
+    # The majority is joined only with the blocks that hold others, so a large group never visits its own blocks.
+    visitors = F.when(F.col("has_minority"), F.lit([False, True])).otherwise(F.lit([False]))
+    present = present.withColumn("in_majority", F.explode(visitors))
+    seated = seated.withColumn("in_majority", F.col("label").eqNullSafe(F.col("majority")))
+
     must_meet = (F.col("label") != F.col("least_label")) | (F.col("label") != F.col("greatest_label"))
     if not within_blocks:
         must_meet &= F.col("block") != F.col("other")
     tile = [pick("block", "other").alias(name) for pick, name in zip((F.least, F.greatest), TILE, strict=True)]
-    seats = seated.join(present, "bucket").where(must_meet).select("id", "block", "label", *tile)
+    seats = seated.join(present, ["bucket", "in_majority"]).where(must_meet).select("id", "block", "label", *tile)
     return materialize(seats.distinct(), "tile-seats")
+
+
+def _with_majority(seated: DataFrame) -> DataFrame:
+    """Add ``majority``, the most frequent label of each member's bucket, or null if that is small."""
+    votes = seated.where(F.col("members") >= LARGE_BUCKET).groupBy("bucket", "label").count()
+    majorities = materialize(votes.groupBy("bucket").agg(F.max_by("label", "count").alias("majority")), "majorities")
+    return seated.join(broadcast_if_small(majorities), "bucket", "left")

@@ -3,7 +3,8 @@
 1. Every text is sketched. Of documents with equal sets, only the first goes on.
 2. Sketches are cut into bands, and documents that agree in a band share a bucket.
 3. Bucket-mates are verified on their full sets: first within blocks of alike documents, then, if they are
-   not connected yet, across blocks. Tasks report which documents they connected, never all pairs.
+   not connected yet, across blocks. Tasks report which documents they connected, never all pairs. A bucket
+   that spans many blocks is first broken up by its members' rare shingles, which loses no link.
 4. The connections are closed into components.
 """
 
@@ -19,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.arrays import bounds_of, ranges, sums
-from fareline.llm.buckets import TILE, shared_buckets, tile_seats, with_blocks
+from fareline.llm.buckets import TILE, crowded_buckets, shared_buckets, tile_seats, with_blocks
 from fareline.llm.components import connected_components
+from fareline.llm.rare_shingles import rare_shingle_buckets
 from fareline.llm.sketches import band_keys, shingle_sets, similarity_sketches
 from fareline.llm.tasks import expand_texts, map_groups
 from fareline.sources.workspace import broadcast_if_small, materialize
@@ -33,8 +35,8 @@ class Similarity:
     """When documents are linked, and how they are found.
 
     A pair of similarity s is missed with a chance of about (1 - s ** band_size) ** bands. By default that is 5
-    in a million at the threshold and falls steeply above it. ``block_shingles`` bounds a task's memory and
-    does not affect the result.
+    in a million at the threshold and falls steeply above it. ``block_shingles`` bounds a task's memory, and a
+    bucket is broken up if it spans more than ``crowd_blocks`` blocks. Neither affects the result.
     """
 
     shingle_words: int = 5
@@ -42,6 +44,7 @@ class Similarity:
     bands: int = 32
     band_size: int = 4
     block_shingles: int = 500_000
+    crowd_blocks: int = 6
 
     def is_reached(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         """Whether sets with this intersection and this sum of sizes are similar enough."""
@@ -106,20 +109,43 @@ def _verified_links(distinct: DataFrame, texts: DataFrame, similarity: Similarit
     candidates = texts.join(broadcast_if_small(homes), "id", "left_semi")
     sets = expand_texts(candidates, partial(_sketch, similarity, np.ndarray.tobytes), _SKETCH_SCHEMA)
     sets = materialize(sets.where("n_shingles > 0").distinct(), "shingle-sets")
+    weights = sets.select("id", (F.col("n_shingles") + 4 * similarity.bands).alias("weight"))
+    placed = with_blocks(weights.join(broadcast_if_small(homes), "id"), similarity.block_shingles)
 
     def verify(seats: DataFrame, tile: tuple[str, ...]) -> DataFrame:
         seated = sets.join(broadcast_if_small(seats), "id")
         return materialize(map_groups(seated, tile, partial(_link_tiles, similarity), "id long, other long"), "links")
 
-    weights = sets.select("id", (F.col("n_shingles") + 4 * similarity.bands).alias("weight"))
-    placed = with_blocks(weights.join(broadcast_if_small(homes), "id"), similarity.block_shingles)
     present = placed.select("block", F.explode(F.array("id", "guest")).alias("id")).distinct()
-    within = verify(materialize(present.selectExpr("*", "id AS side", "id AS label"), "block-seats"), ("block",))
-
-    known = placed.selectExpr("id", "block", "id AS other").unionByName(within, allowMissingColumns=True)
-    labelled = known.groupBy("id").agg(F.min("block").alias("block"), F.min("other").alias("label"))
-    seats = tile_seats(members, materialize(labelled, "labels"), within_blocks=False)
-    return within.unionByName(verify(seats.withColumnRenamed("block", "side"), TILE))
+    links = verify(materialize(present.selectExpr("*", "id AS side", "id AS label"), "block-seats"), ("block",))
+    labelled = _labels(placed, links)
+
+    crowded = crowded_buckets(members, labelled, similarity.crowd_blocks)
+    if not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded)
+        crowd = materialize(members.join(crowded, "bucket").select("id").distinct(), "crowd")
+        narrow = rare_shingle_buckets(sets.join(broadcast_if_small(crowd), "id"), similarity.percent)
+        members = members.join(crowded, "bucket", "left_anti").unionByName(narrow)
+        with_anchors = verify(_anchor_seats(narrow, labelled), ("block",))
+        links = connected_components(links.unionByName(with_anchors)).toDF("id", "other")
+        labelled = _labels(placed, links)
+
+    seats = tile_seats(members, labelled, within_blocks=False)
+    return links.unionByName(verify(seats.withColumnRenamed("block", "side"), TILE))
+
+
+def _labels(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """Each candidate's block, and as its label the lowest id that it is known to be connected with."""
+    known = placed.selectExpr("id", "block", "id AS other").unionByName(links, allowMissingColumns=True)
+    return materialize(known.groupBy("id").agg(F.min("block").alias("block"), F.min("other").alias("label")), "labels")
+
+
+def _anchor_seats(members: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Seats at which each document, within its block, faces the anchor of its fullest bucket."""
+    hosts = members.groupBy("id").agg(F.max_by("anchor", "members").alias("anchor"))
+    hosts = hosts.join(broadcast_if_small(labelled), "id")
+    seats = hosts.select("block", F.posexplode(F.array("id", "anchor")).alias("side", "id")).distinct()
+    return materialize(seats.join(broadcast_if_small(labelled).drop("block"), "id"), "anchor-seats")
 
 
 def _digest(shingles: np.ndarray) -> bytes:

@@ -3,10 +3,14 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from fareline.llm import near_duplicates
+from fareline.llm.buckets import tile_seats
 from fareline.llm.components import connected_components
 from fareline.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from fareline.llm.rare_shingles import rare_shingle_buckets
 from fareline.sources.workspace import BROADCAST_LIMIT_SETTING
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import edited, prose, smallest_reachable, table, with_clashing_columns, words_of
@@ -56,6 +60,44 @@ def test_groups_that_span_many_blocks_and_shuffled_joins_give_the_same(spark, co
     assert rows_of(near_duplicate_groups(table(spark, copies), Similarity(block_shingles=1500))) == brute_force(copies)
 
 
+def test_filled_in_forms_are_grouped_without_visiting_each_others_blocks(spark, monkeypatch):
+    tiles = []
+
+    def recorded(*arguments, **options):
+        tiles.append(tile_seats(*arguments, **options))
+        return tiles[-1]
+
+    monkeypatch.setattr(near_duplicates, "tile_seats", recorded)
+    unlinked = [f"{prose(200, 200)} {prose(seed, 45 + seed % 40)}" for seed in range(300, 500)]
+    # These are too far from each other, and connected only through the blank form.
+    around_a_blank = [prose(201, 200), *(f"{prose(201, 200)} {prose(seed, 40 + seed % 40)}" for seed in range(200))]
+    texts = [*unlinked, *(edited(text, 1, 0) for text in unlinked[:5]), *around_a_blank]
+    rows = list(enumerate(random.Random(0).sample(texts, len(texts))))
+    assert rows_of(near_duplicate_groups(table(spark, rows), Similarity(block_shingles=3000))) == brute_force(rows)
+    assert tiles[0].count() < len(rows) / 4
+
+
+def test_similar_sets_always_share_a_bucket_of_a_rare_shingle(spark):
+    draw = random.Random(0)
+    hashes = [draw.getrandbits(64) for _ in range(14)]
+    # Every id has two sets.
+    sets = [(number // 2, frozenset(draw.sample(hashes, draw.randint(1, 12)))) for number in range(300)]
+    packed = [(number, np.array(sorted(own), np.uint64).tobytes()) for number, own in set(sets)]
+    members = rare_shingle_buckets(table(spark, packed, "id long, shingles binary"), 75).collect()
+    buckets = {number: {member.bucket for member in members if member.id == number} for number, _ in sets}
+    similar = [(a, b) for (a, one), (b, other) in combinations(sets, 2) if 4 * len(one & other) >= 3 * len(one | other)]
+    assert len(similar) > 500
+    assert all(buckets[a] & buckets[b] for a, b in similar)
+
+
+def test_a_large_group_meets_only_the_block_of_a_stranger_in_its_bucket(spark):
+    placed = [(0, 0, 0), *((number, number % 10, 1) for number in range(1, 50))]
+    members = table(spark, [(7, number, 50) for number in range(50)], "bucket long, id long, members long")
+    seats = tile_seats(members, table(spark, placed, "id long, block long, label long"), within_blocks=False)
+    visits = [(0, 0, block) for block in range(1, 10)] + [(number, 0, block) for number, block, _ in placed if block]
+    assert rows_of(seats, "id", "low_block", "high_block") == in_order(visits)
+
+
 def test_one_document_of_each_group_and_one_of_repeated_rows_stays(spark):
     one, other = prose(1, 50), prose(2, 50)
     rows = [(3, one), (2, one), (2, one), (None, one), (4, other), (4, other), (5, None), (6, None)]
