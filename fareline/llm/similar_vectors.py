@@ -24,7 +24,7 @@ from fareline.sources.workspace import broadcast_if_small, materialize
 
 # From this many members on, a bucket's anchor is tried as the centre of a core.
 CROWD = 8
-ROWS_AT_ONCE = 512
+ROWS_AT_ONCE = 256
 
 
 def similar_vector_groups(
@@ -52,7 +52,7 @@ def similar_vector_groups(
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
     vectors = materialize(usable.groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
 
-    family = HashFamily.for_corpus(vectors.count(), cosine, recall)
+    family = HashFamily.for_corpus(vectors.agg(F.sum(F.size("vector"))).first()[0] or 0, cosine, recall)
     members = shared_buckets(vectors.mapInArrow(partial(_hash_vectors, family), "id long, buckets array<long>"))
     homes = _homes(members, vectors, cosine)
     placed = materialize(with_blocks(homes, block_vectors).select("id", "block", "label"), "vector-blocks")

@@ -24,16 +24,17 @@ class HashFamily:
     seed: int = 0
 
     @classmethod
-    def for_corpus(cls, vectors: int, cosine: float, recall: float, seed: int = 0) -> "HashFamily":
+    def for_corpus(cls, components: int, cosine: float, recall: float, seed: int = 0) -> "HashFamily":
         """A family that brings pairs of exactly this cosine together with the chance ``recall``.
 
-        Keys get longer with the corpus, so that a vector seldom shares a bucket with an unrelated one, and
-        tables are added to keep the recall.
+        ``components`` counts the numbers in all vectors together. A chance meeting in a bucket moves whole vectors,
+        and a further table only a key for each. So keys get longer with both the number and the length of the
+        vectors, and tables are added to keep the recall.
         """
         near = math.sqrt(max(2 - 2 * cosine, 1e-6))
         width = 4 * near
         unrelated = collision_chance(math.sqrt(2), width)
-        projections = math.ceil(math.log(8 * max(vectors, 1)) / -math.log(unrelated))
+        projections = math.ceil(math.log(max(components, 2)) / -math.log(unrelated))
         tables = math.ceil(math.log1p(-recall) / math.log1p(-(collision_chance(near, width) ** projections)))
         return cls(projections, tables, width, seed)
 

@@ -132,8 +132,8 @@ def test_components_in_memory(links):
 @pytest.mark.parametrize("vectors", [100, 10**6])
 def test_hash_families_reach_their_recall_at_the_threshold_and_part_unrelated_vectors(vectors):
     first, second = np.linalg.qr(np.random.default_rng(1).standard_normal((2000, 64, 2)))[0].transpose(2, 0, 1)
-    family = HashFamily.for_corpus(vectors, cosine=0.95, recall=0.99)
+    family = HashFamily.for_corpus(64 * vectors, cosine=0.95, recall=0.99)
     near = 0.95 * first + np.sqrt(1 - 0.95**2) * second
     keys = [family.buckets(units).flatten().to_numpy().reshape(2000, -1) for units in (first, near, second)]
     assert (keys[0] == keys[1]).any(axis=1).mean() > 0.975
-    assert (keys[0] == keys[2]).mean() < max(0.3 / vectors, 1e-5)
+    assert (keys[0] == keys[2]).mean() < max(0.05 / vectors, 1e-5)
