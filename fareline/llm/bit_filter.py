@@ -3,9 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.sources.workspace import materialize
+
 MAX_BITS = 1 << 27
 
 
@@ -26,6 +29,18 @@ class BitFilter:
         words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
         return cls(words)
 
+    @property
+    def fill(self) -> float:
+        """The share of the bits that are set, and so the chance that any other hash passes."""
+        return np.bitwise_count(self.words.view(np.uint64)).mean() / 64
+
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each signed 64-bit hash may be one of the filter's."""
         return (self.words.take(hashes >> 6 & len(self.words) - 1) >> (hashes & 63) & 1).astype(bool)
+
+    def condition(self, spark: SparkSession, hashes: Column) -> Column:
+        """The same test in Spark SQL. The bits come from a stored row, which keeps them out of the query plan."""
+        row = pa.table({"words": pa.ListArray.from_arrays([0, len(self.words)], self.words)})
+        words = materialize(spark.createDataFrame(row), "bit-filter").scalar()
+        word = F.get(words, F.shiftright(hashes, 6).bitwiseAND(len(self.words) - 1).cast("int"))
+        return F.getbit(word, hashes.bitwiseAND(63).cast("int")) == 1
