@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fareline.llm.alignment import MATCH, align_near
 from fareline.llm.arrays import bounds_of, owners
 from fareline.llm.bit_filter import BitFilter
+from fareline.llm.lookups import join_lookup
 from fareline.llm.tasks import expand_texts, map_texts, spare_column, text_of
 from fareline.llm.words import Words, split_words
 from fareline.sources.workspace import broadcast_if_small, materialize
@@ -63,7 +64,7 @@ def with_benchmark_matches(
     candidates = _candidates(texts, _seeds(items, texts, matching), items, matching)
 
     key, found = spare_column(documents, "text_key"), spare_column(documents, "candidates")
-    joined = documents.join(broadcast_if_small(candidates).toDF(key, found), F.xxhash64(text_col) == F.col(key), "left")
+    joined = join_lookup(documents.withColumn(key, F.xxhash64(text_col)), candidates.toDF(key, found), key, "left")
     id_type = items.schema["item_id"].dataType.simpleString()
     returns = f"array<struct<item_id: {id_type}, score: double, start: long, end: long>>"
     suspect = F.when(F.col(found).isNotNull(), text_of(text_col))
