@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from fareline.llm.arrays import bounds_of, ranges, sums
 from fareline.llm.buckets import TILE, crowded_buckets, shared_buckets, tile_seats, with_blocks
 from fareline.llm.components import connected_components
+from fareline.llm.lookups import join_lookup
 from fareline.llm.rare_shingles import rare_shingle_buckets
 from fareline.llm.sketches import band_keys, shingle_sets, similarity_sketches
 from fareline.llm.tasks import expand_texts, map_groups
@@ -90,10 +91,10 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(documents, similarity, id_col, text_col).where(F.col(id_col).isNotNull())
     verdicts = groups.groupBy(id_col).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
     notable = materialize(verdicts.where("NOT kept OR rows > 1"), "duplicate-ids")
-    single = documents.join(broadcast_if_small(notable), id_col, "left_anti")
+    single = join_lookup(documents, notable, id_col, "left_anti")
     repeated = notable.where("kept")
     if not repeated.isEmpty():
-        rows = documents.join(broadcast_if_small(repeated), id_col, "left_semi").groupBy(id_col)
+        rows = join_lookup(documents, repeated, id_col, "left_semi").groupBy(id_col)
         first = rows.agg(F.min_by(F.struct("*"), F.xxhash64(text_col)).alias("document"))
         single = single.unionByName(first.select("document.*"))
     return single.to(documents.schema.toNullable())
@@ -106,7 +107,7 @@ def _verified_links(distinct: DataFrame, texts: DataFrame, similarity: Similarit
     # large group together, so that most of its documents never have to cross blocks.
     guest = F.min_by("anchor", F.xxhash64("id", "bucket"))
     homes = materialize(members.groupBy("id").agg(F.min("anchor").alias("home"), guest.alias("guest")), "homes")
-    candidates = texts.join(broadcast_if_small(homes), "id", "left_semi")
+    candidates = join_lookup(texts, homes, "id", "left_semi")
     sets = expand_texts(candidates, partial(_sketch, similarity, np.ndarray.tobytes), _SKETCH_SCHEMA)
     sets = materialize(sets.where("n_shingles > 0").distinct(), "shingle-sets")
     weights = sets.select("id", (F.col("n_shingles") + 4 * similarity.bands).alias("weight"))
