@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm import passage_shards as shards
+from fareline.llm.lookups import join_lookup
 from fareline.llm.tasks import expand_texts, map_texts, spare_column, text_of
 from fareline.sources.workspace import broadcast_if_small, materialize
 
@@ -53,8 +54,8 @@ def remove_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats(),
     digest, stretches = spare_column(documents, "digest"), spare_column(documents, "stretches")
     found = repeated_stretches(documents, repeats, text_col).groupBy("digest")
     found = materialize(found.agg(F.collect_list(F.struct("first", "words")).alias("stretches")), "repeats")
-    lookup = broadcast_if_small(found).toDF(digest, stretches)
-    marked = documents.join(lookup, text_digest(text_col) == F.col(digest), "left")
+    keyed = documents.withColumn(digest, text_digest(text_col))
+    marked = join_lookup(keyed, found.toDF(digest, stretches), digest, "left")
     returns = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
     cut = map_texts(documents.sparkSession, shards.cut_out, returns, text_of(text_col), F.col(stretches))
     added = {name: F.col(stretches)[name] for name in ("n_words", "n_removed", "removed")}
@@ -87,7 +88,7 @@ def _search_round(passages: DataFrame, repeats: Repeats, anchor_words: int) -> D
     shard_count = max(loads.agg(F.ceil(words / repeats.shard_words)).first()[0] or 0, 1)
     heavy = loads.groupBy("owner").agg(F.ceil(words / repeats.shard_words).alias("parts")).where("parts > 1")
 
-    suspects = passages.join(broadcast_if_small(spans), "passage")
+    suspects = join_lookup(passages, spans, "passage", "inner")
     pieces = expand_texts(suspects, partial(shards.cut_pieces, repeats.window), shards.PIECE_SCHEMA)
     pieces = pieces.groupBy(pieces.columns).agg(F.count("*").alias("copies"))
     part = F.pmod(F.xxhash64("digest", "first"), F.coalesce("parts", F.lit(1)))
