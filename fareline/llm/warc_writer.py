@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.llm.lookups import join_lookup
 from fareline.llm.tasks import expand_texts, text_of
 from fareline.llm.warc_format import BLANK_LINE, format_record, labelled_digest
 from fareline.sources import storage
-from fareline.sources.workspace import broadcast_if_small, materialize
+from fareline.sources.workspace import materialize
 
 PAGE_ID_FIELD = "page-id"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -46,7 +47,7 @@ def write_warc(
     large = named.where(F.octet_length("text") >= revisit_bytes).groupBy("digest")
     counted = large.agg(F.max("page").alias("original"), F.count("*").alias("copies"))
     repeated = counted.where("copies > 1").drop("copies")
-    marked = named.join(broadcast_if_small(materialize(repeated, "repeated-payloads")), "digest", "left")
+    marked = join_lookup(named, materialize(repeated, "repeated-payloads"), "digest", "left")
 
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     chunks = expand_texts(marked, partial(_archive_slice, date, level), "bytes binary")
