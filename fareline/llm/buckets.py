@@ -10,6 +10,7 @@ blocks, however full a bucket is.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.llm.lookups import join_lookup
 from fareline.sources.workspace import broadcast_if_small, materialize
 
 TILE = ("low_block", "high_block")
@@ -26,7 +27,7 @@ def shared_buckets(items: DataFrame) -> DataFrame:
     placed = items.select("id", F.explode("buckets").alias("bucket"))
     counted = placed.groupBy("bucket").agg(F.min("id").alias("anchor"), F.count("*").alias("members"))
     shared = materialize(counted.where("members > 1"), "shared-buckets")
-    return materialize(placed.join(broadcast_if_small(shared), "bucket"), "bucket-members")
+    return materialize(join_lookup(placed, shared, "bucket", "inner"), "bucket-members")
 
 
 def with_blocks(items: DataFrame, block_weight: int) -> DataFrame:

@@ -114,7 +114,7 @@ def _verified_links(distinct: DataFrame, texts: DataFrame, similarity: Similarit
     placed = with_blocks(weights.join(broadcast_if_small(homes), "id"), similarity.block_shingles)
 
     def verify(seats: DataFrame, tile: tuple[str, ...]) -> DataFrame:
-        seated = sets.join(broadcast_if_small(seats), "id")
+        seated = join_lookup(sets, seats, "id", "inner")
         return materialize(map_groups(seated, tile, partial(_link_tiles, similarity), "id long, other long"), "links")
 
     present = placed.select("block", F.explode(F.array("id", "guest")).alias("id")).distinct()
@@ -125,7 +125,7 @@ def _verified_links(distinct: DataFrame, texts: DataFrame, similarity: Similarit
     if not crowded.isEmpty():
         crowded = broadcast_if_small(crowded)
         crowd = materialize(members.join(crowded, "bucket").select("id").distinct(), "crowd")
-        narrow = rare_shingle_buckets(sets.join(broadcast_if_small(crowd), "id"), similarity.percent)
+        narrow = rare_shingle_buckets(join_lookup(sets, crowd, "id", "inner"), similarity.percent)
         members = members.join(crowded, "bucket", "left_anti").unionByName(narrow)
         with_anchors = verify(_anchor_seats(narrow, labelled), ("block",))
         links = connected_components(links.unionByName(with_anchors)).toDF("id", "other")
