@@ -113,7 +113,7 @@ def _owned_spans(runs: DataFrame, repeats: Repeats) -> DataFrame:
     owned = materialize(anchors.where("times > 1").drop("times"), "anchor-owners")
 
     span = F.struct("start", (F.col("start") + F.col("windows")).alias("end"), "owner")
-    shared = runs.join(broadcast_if_small(owned), "anchor")
+    shared = join_lookup(runs, owned, "anchor", "inner")
     listed = shared.groupBy("passage").agg(F.sort_array(F.collect_set(span)).alias("runs"))
 
     def is_break(before: Column, after: Column) -> Column:
