@@ -7,6 +7,7 @@ import pytest
 
 from fareline.llm.alignment import MATCH, align
 from fareline.llm.decontamination import drop_contaminated, with_benchmark_matches
+from fareline.sources.workspace import BROADCAST_LIMIT_SETTING
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import edited, prose, table, with_clashing_columns
 
@@ -63,7 +64,9 @@ def test_scores_equal_an_alignment_with_the_whole_document(texts, matches):
             assert match.score == align(item, plain(texts[number])).score / (MATCH * len(item))
 
 
-def test_odd_documents_and_items(spark):
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_LIMIT_SETTING: "0"}], ids=["broadcast", "shuffled"])
+def test_odd_documents_and_items(spark, configure, settings):
+    configure(settings)
     benchmark = table(
         spark, [("b", SHORT), ("a", SHORT), (None, QUESTION), ("none", None), ("blank", " "), ("tiny", "the of")], ITEMS
     )
