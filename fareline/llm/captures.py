@@ -12,7 +12,7 @@ from fareline.sources.workspace import broadcast_if_small, materialize
 # The types of record that hold what was captured.
 CONTENT_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
-PAYLOAD_COLUMNS = ("payload", "payload_bytes", "payload_digest")
+PAYLOAD_COLUMNS = ("payload", "payload_bytes", "payload_digest", "payload_codings")
 
 
 def with_capture_id(records: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Give each revisit the payload of the response that it refers to, and add that one's ``original_metadata``.
 
-    If that response is not among the captures, the revisit's payload, size and digest are null.
+    If that response is not among the captures, the revisit's payload, size, digest and codings are null.
     """
     is_revisit = F.col("response.record_type") == "revisit"
     referred_to = captures.where(is_revisit).select(F.col("response.refers_to").alias("capture_id"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fareline.llm.http_bodies import decoded_body
 from fareline.llm.tasks import prepare_workers
 from fareline.llm.warc_format import BLANK_LINE, Record, parse_records
 
@@ -30,6 +31,7 @@ _RECORDS = pa.schema(
         "payload": pa.binary(),
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
+        "payload_codings": pa.list_(pa.string()),
     }
 )
 
@@ -38,8 +40,9 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     """One row for each record of the ``.warc.gz`` and ``.warc`` files at a path or pattern, a file to a task.
 
     ``head`` holds the HTTP headers of a request or response, or the fields of a metadata record. ``payload`` is the
-    rest of the block, as it was stored; its size and hexadecimal SHA-1 are computed from the bytes read. Without
-    ``payloads`` only these two are kept. Bytes that are no whole record become a row of the type "damaged".
+    rest of the block, with HTTP chunks joined and gzip or deflate undone; ``payload_codings`` names what could not be
+    undone. The payload's size and hexadecimal SHA-1 are computed from its bytes, which are dropped without
+    ``payloads``. Bytes that are no whole record become a row of the type "damaged".
 
     Compressed files of any size are streamed. An uncompressed file is read whole, and must be under 2 GB.
     """
@@ -55,8 +58,10 @@ def _parse_files(payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[
     rows, held = [], 0
     for file, chunks in groupby(_file_chunks(batches), itemgetter(0)):
         for record in parse_records(chunk for _, chunk in chunks):
-            rows.append((file, *_columns(record, payloads)))
-            held += len(record.block) + 512
+            head, payload, codings = _contents(record)
+            measures = len(payload), hashlib.sha1(payload).hexdigest()
+            rows.append((file, *_identity(record), head, payload if payloads else None, *measures, codings))
+            held += len(head) + len(payload) + 512
             if held > BATCH_BYTES:
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_RECORDS)))
                 rows, held = [], 0
@@ -72,12 +77,18 @@ def _file_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes
             yield file, b"".join(batch["bytes"][start:end].to_pylist())
 
 
-def _columns(record: Record, payloads: bool) -> tuple:
-    content_type, head, payload = record.field("content-type") or "", b"", record.block
+def _contents(record: Record) -> tuple[str, bytes, list[str]]:
+    """A block's head, its payload, and the codings that are still on the payload."""
+    content_type, head, body = record.field("content-type") or "", b"", record.block
     if content_type.startswith("application/http"):
-        head, _, payload = record.block.partition(BLANK_LINE)
+        head, _, body = record.block.partition(BLANK_LINE)
     elif content_type.startswith("application/warc-fields"):
-        head, payload = record.block, b""
+        head, body = record.block, b""
+    headers = head.decode(errors="replace")
+    return headers, *decoded_body(headers, body)
+
+
+def _identity(record: Record) -> tuple:
     target = record.field("warc-target-uri")
     return (
         record.field("warc-record-id"),
@@ -86,8 +97,4 @@ def _columns(record: Record, payloads: bool) -> tuple:
         target and target.strip("<>"),
         record.fields.get("warc-concurrent-to", []),
         record.field("warc-refers-to"),
-        head.decode(errors="replace"),
-        payload if payloads else None,
-        len(payload),
-        hashlib.sha1(payload).hexdigest(),
     )

@@ -8,10 +8,12 @@ from pathlib import Path
 
 import pytest
 
+from fareline.llm import http_bodies
 from fareline.llm.captures import assemble_captures, resolve_revisits, with_capture_id
 from fareline.llm.warc_format import format_record, parse_records
 from fareline.llm.warc_reader import read_warc
 from fareline.llm.warc_writer import write_warc
+from fareline.sources.workspace import BROADCAST_LIMIT_SETTING
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import table, with_clashing_columns
 
@@ -112,6 +114,49 @@ def test_captures_are_assembled_across_files_whichever_way_the_links_point(spark
     assert rows_of(members, "record_id") == in_order([("<a>",), ("<a?>",), ("<a+>",), ("<a++>",)])
 
 
+def test_repeats_are_found_without_broadcasts(spark, tmp_path, configure):
+    configure({BROADCAST_LIMIT_SETTING: "0"})
+    rows = [(1, "a", "x" * 1000), (2, "b", "x" * 1000), (3, "c", "y" * 1000), (4, "d", None)]
+    write_warc(table(spark, rows, PAGES), str(tmp_path / "archives"))
+    stored = read_warc(spark, str(tmp_path / "archives")).where("record_type IN ('response', 'revisit')")
+    assert rows_of(stored, "target_uri", "record_type") == [("a", "revisit"), *((uri, "response") for uri in "bcd")]
+
+
+def test_bodies_are_read_without_their_codings_or_with_those_named(spark, tmp_path):
+    page = b"<p>0\r\n\r\nA page</p>" * 40
+    packed = gzip.compress(page)
+
+    def chunked(body):
+        pieces = [body[start : start + 26] for start in range(0, len(body), 26)]
+        return b"".join(b"%X;note\r\n%s\r\n" % (len(piece), piece) for piece in pieces) + b"0\r\nExpires: 0\r\n\r\n"
+
+    cases = [
+        ("Content-Encoding: identity", page, page, []),
+        ("Transfer-Encoding: chunked", chunked(page), page, []),
+        ("transfer-encoding: Chunked\r\nCONTENT-ENCODING: gzip", chunked(packed), page, []),
+        ("Content-Encoding: deflate", zlib.compress(page)[2:-4], page, []),
+        ("Content-Encoding: gzip, deflate", zlib.compress(packed), page, []),
+        ("Content-Encoding: gzip", b"", b"", []),
+        ("X-Content-Encoding: gzip", packed, packed, []),
+        ("Content-Encoding: br\r\nTransfer-Encoding: chunked", chunked(b"\x0b\x01"), b"\x0b\x01", ["br"]),
+        # Deliberately damaged: bodies that were cut off, and one that is not what its header says.
+        ("Content-Encoding: gzip", packed[:-9], packed[:-9], ["gzip"]),
+        ("Transfer-Encoding: chunked", chunked(page)[:50], chunked(page)[:50], ["chunked"]),
+        ("Content-Encoding: gzip", page, page, ["gzip"]),
+    ]
+    fields = {"WARC-Type": "response", "Content-Type": "application/http; msgtype=response"}
+    blocks = [f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + sent for headers, sent, _, _ in cases]
+    (tmp_path / "a.warc").write_bytes(b"".join(format_record(fields, block) for block in blocks))
+    found = read_warc(spark, str(tmp_path)).select("payload", "payload_bytes", "payload_codings").collect()
+    assert [tuple(row) for row in found] == [(payload, len(payload), left) for _, _, payload, left in cases]
+
+
+def test_a_body_that_unpacks_too_far_stays_packed(monkeypatch):
+    monkeypatch.setattr(http_bodies, "MAX_BODY_BYTES", 1000)
+    packed = gzip.compress(bytes(100_000))
+    assert http_bodies.decoded_body("Content-Encoding: gzip", packed) == (packed, ["gzip"])
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     write_warc(table(spark, [], PAGES), str(tmp_path / "archives"))
     assert captures_at(spark, tmp_path / "archives").collect() == []
