@@ -98,7 +98,9 @@ def test_a_large_group_meets_only_the_block_of_a_stranger_in_its_bucket(spark):
     assert rows_of(seats, "id", "low_block", "high_block") == in_order(visits)
 
 
-def test_one_document_of_each_group_and_one_of_repeated_rows_stays(spark):
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_LIMIT_SETTING: "0"}], ids=["broadcast", "shuffled"])
+def test_one_document_of_each_group_and_one_of_repeated_rows_stays(spark, configure, settings):
+    configure(settings)
     one, other = prose(1, 50), prose(2, 50)
     rows = [(3, one), (2, one), (2, one), (None, one), (4, other), (4, other), (5, None), (6, None)]
     documents = with_clashing_columns(table(spark, rows)).select("id", "text", "doc_id", "kept", "rows", "document")
