@@ -2,7 +2,8 @@
 
 Articles have much text for each tag, and what surrounds them has little. Every line gets that ratio, the
 ratios are smoothed with a Gaussian kernel, and two-means clustering finds the threshold between dense and
-sparse lines. The dense lines then select the regions of the page that are kept.
+sparse lines. The dense lines then select the regions that are kept, on every page. Article elements and headlines
+only weight and widen those regions.
 """
 
 from bisect import bisect_left
@@ -80,20 +81,48 @@ def _content_lines(page: Page, dense: np.ndarray, furniture: np.ndarray) -> list
     """Widen the dense lines of the main region to the whole article, so that headings and short paragraphs stay."""
     headlines = [place for place, line in enumerate(page.lines) if line.block.tag == "h1" and not furniture[place]]
     seeds = _main_region(page, dense, headlines)
+    chosen = _widened(page, seeds, dense, furniture, headlines)
     if article := _article_around(page, headlines) or _article_around(page, seeds[:1]):
-        return [place for place in range(article.start, article.end) if not furniture[place]]
+        chosen.update(range(article.start, article.end))
+        if body := _body_below(page, article, dense, furniture):
+            chosen |= _widened(page, body, dense, furniture, headlines)
+    return sorted(place for place in chosen if not furniture[place])
 
+
+def _widened(page: Page, seeds: list[int], dense: np.ndarray, furniture: np.ndarray, headlines: list[int]) -> set[int]:
+    """The dense lines of a region, with the lines between them, those that continue them, and their headline."""
     first, last, core = seeds[0], seeds[-1], page.lines[seeds[0]]
+    frame = _article_around(page, seeds[:1]) or page.blocks[0]
+
+    def belongs(place: int) -> bool:
+        """Only dense lines carry a text beyond the article element that it began in."""
+        return (dense[place] or frame.start <= place < frame.end) and _continues(page.lines[place], dense[place], core)
+
     for place in np.flatnonzero(~furniture[:first])[::-1]:
-        if first in headlines or not _continues(page.lines[place], dense[place], core):
+        if first in headlines or not belongs(place):
             break
         first = place
     for place in last + np.flatnonzero(~furniture[last:]):
-        if not _continues(page.lines[place], dense[place], core):
+        if not belongs(place):
             break
         last = last if page.lines[place].block.tag in HEADINGS else place
     above = [place for place in headlines if first - HEADLINE_REACH <= place <= last][-1:]
-    return sorted({*above, *(place for place in range(first, last + 1) if not furniture[place])})
+    return {*above, *range(first, last + 1)}
+
+
+def _body_below(page: Page, article: Block, dense: np.ndarray, furniture: np.ndarray) -> list[int]:
+    """The dense lines of the region in which the text goes on, if an article element holds only its opening.
+
+    That region begins close below the element, and has more dense text than it or is named as content.
+    """
+    lengths = np.array([len(line.text) - line.link_chars for line in page.lines]) * dense
+    below = article.end + np.flatnonzero(~furniture[article.end :])
+    for region in dict.fromkeys(page.lines[place].region for place in below[:HEADLINE_REACH]):
+        body = [place for place in below[dense[below]] if page.lines[place].region is region]
+        is_named = region.role == "content" and not region.encloses(article)
+        if body and (is_named or lengths[body].sum() > lengths[article.lines].sum()):
+            return body
+    return []
 
 
 def _article_around(page: Page, places: list[int]) -> Block | None:

@@ -53,6 +53,22 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("standfirst", ["Standfirst", prose(6, 50)], ids=["sparse", "dense"])
+@pytest.mark.parametrize("opening", ['<div class="story">', "<div>", f"<aside>{LINKS}</aside><div>"], ids=range(3))
+def test_a_dense_body_outside_the_headlines_article_is_kept(standfirst, opening):
+    page = f"{LINKS}<article><h1>Title</h1><p>{standfirst}</p></article>{opening}{UNTITLED}</div>{LINKS}<div>© Us</div>"
+    assert main_text(page) == ARTICLE.replace("A title", f"Title {standfirst}")
+
+
+def test_a_text_that_goes_on_below_its_article_is_kept_and_a_lesser_box_is_not():
+    assert main_text(f'<article>{BODY}</article><div class="story"><p>{CHATTER}</div>') == f"{ARTICLE} {CHATTER}"
+    assert main_text(f"<article>{BODY}</article><div><h3>About</h3><p>{CHATTER}</div>") == ARTICLE
+
+
+def test_sparse_lines_around_an_article_are_left_out():
+    assert main_text(f"<div><p>Back</p><article>{BODY}</article><p>Imprint</p></div>") == ARTICLE
+
+
 def test_references_are_decoded_and_only_blocks_and_breaks_part_words():
     page = "<p>  caf&eacute;\n\t&amp;&#32;<b>t</b><i>e</i>a&lt;p&gt;<br>next</p><p>a <a href='/'>link</a>.</p>"
     assert main_text(page) == "café & tea<p> next a link."
