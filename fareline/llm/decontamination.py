@@ -31,9 +31,12 @@ _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 class Matching:
     """What a seed is, and what a copy.
 
-    An n-gram is rare if its words' frequencies in the whole corpus multiply to at most ``max_chance``, and at most
-    ``max_items`` different items have it. Counting words and not the n-gram itself keeps an item findable however
-    often it was copied. Every item also keeps its ``min_seeds`` rarest n-grams.
+    An n-gram is rare if its words' frequencies in the whole corpus multiply to at most ``max_chance``. Counting words
+    and not the n-gram itself keeps an item findable however often it was copied. Every item also keeps its
+    ``min_seeds`` rarest n-grams.
+
+    A passage gives seeds however many items share it, unless it is a mere instruction: wording that makes up less than
+    ``min_share`` of the item, has at most ``max_instruction_words`` words, and recurs in more than ``max_items`` items.
 
     A passage is a copy if it earns ``min_share`` of the item's perfect score, or the score of ``enough_words``
     words in a row.
@@ -45,6 +48,7 @@ class Matching:
     min_seeds: int = 8
     min_share: float = 0.5
     enough_words: int = 13
+    max_instruction_words: int = 30
 
 
 def with_benchmark_matches(
@@ -102,20 +106,53 @@ def _seeds(items: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
     grams = placed.join(broadcast_if_small(counts), "word", "left").select(
         "item",
         "offset",
+        "length",
         (F.col("length") == matching.seed_words).alias("only"),
         F.collect_list("word").over(gram).alias("words"),
         F.product(frequency).over(gram).alias("chance"),
     )
     grams = grams.where(F.size("words") == matching.seed_words).withColumn("gram", _gram_key("words")).drop("words")
     grams = materialize(grams, "benchmark-grams")
-    sharers = grams.groupBy("gram").agg((F.count_distinct("item") > matching.max_items).alias("is_template"))
-    rank = F.row_number().over(Window.partitionBy("item").orderBy("is_template", "chance", "offset"))
-    is_rare = ~F.col("is_template") & (F.col("chance") <= matching.max_chance)
-    ranked = grams.join(sharers, "gram").withColumn("rank", rank)
+
+    def rank(preferred: Column) -> Column:
+        return F.row_number().over(Window.partitionBy("item").orderBy("is_instruction", ~preferred, "chance", "offset"))
+
+    # Ranked both ways, a shared passage and the item's own words cannot crowd each other out.
+    best_rank = F.least(rank(F.col("in_passage")), rank(~F.col("is_shared")))
+    ranked = _with_passages(_with_sharing(grams, matching), matching).withColumn("rank", best_rank)
+    is_rare = ~F.col("is_instruction") & (F.col("chance") <= matching.max_chance)
     seeds = ranked.where(is_rare | (F.col("rank") <= matching.min_seeds))
     return materialize(seeds.select("gram", "item", "offset", "only"), "seeds")
 
 
+def _with_sharing(grams: DataFrame, matching: Matching) -> DataFrame:
+    """Add whether an n-gram ``is_shared`` by many items, and whether it ``is_instruction`` in its own item.
+
+    An item's words are counted from the most widely shared down, for as long as they are few enough for an
+    instruction. That tells the instruction of a whole test from the passage that follows it in some of the items.
+    """
+    sharers = grams.groupBy("gram").agg(F.count_distinct("item").alias("sharers"))
+    sharers = broadcast_if_small(materialize(sharers.where(F.col("sharers") > matching.max_items), "shared-grams"))
+    place = F.explode(F.sequence("offset", F.col("offset") + matching.seed_words - 1))
+    words = grams.join(sharers, "gram").withColumn("place", place)
+    words = words.groupBy("item", "length", "place").agg(F.max("sharers").alias("sharers"))
+    counted = words.withColumn("so_far", F.count("*").over(Window.partitionBy("item").orderBy(F.desc("sharers"))))
+    so_far = F.col("so_far")
+    few = counted.where((so_far < matching.min_share * F.col("length")) & (so_far <= matching.max_instruction_words))
+    instructions = materialize(few.groupBy("item").agg(F.min("sharers").alias("least_sharers")), "instructions")
+    joined = grams.join(sharers, "gram", "left").join(broadcast_if_small(instructions), "item", "left")
+    is_instruction = F.coalesce(F.col("sharers") >= F.col("least_sharers"), F.lit(False))
+    return joined.withColumns({"is_shared": F.col("sharers").isNotNull(), "is_instruction": is_instruction})
+
+
+def _with_passages(grams: DataFrame, matching: Matching) -> DataFrame:
+    """Add whether an n-gram lies ``in_passage``: among ``enough_words`` shared words in a row, instructions aside."""
+    along, reach = Window.partitionBy("item").orderBy("offset"), max(matching.enough_words - matching.seed_words, 0)
+    ahead = F.count_if(F.col("is_shared") & ~F.col("is_instruction")).over(along.rowsBetween(0, reach))
+    opened = grams.withColumn("opens_passage", ahead > reach)
+    return opened.withColumn("in_passage", F.bool_or("opens_passage").over(along.rowsBetween(-reach, 0)))
+
+
 def _candidates(texts: DataFrame, seeds: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """For each text that needs aligning, the items' ids and words and the diagonals that their seeds fell on."""
     find = partial(_find_grams, BitFilter.of(seeds, "gram"), matching.seed_words)

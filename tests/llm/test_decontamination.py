@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from fareline.llm.alignment import MATCH, align
-from fareline.llm.decontamination import drop_contaminated, with_benchmark_matches
+from fareline.llm.decontamination import Matching, drop_contaminated, with_benchmark_matches
 from fareline.sources.workspace import BROADCAST_LIMIT_SETTING
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import edited, prose, table, with_clashing_columns
@@ -64,6 +64,27 @@ def test_scores_equal_an_alignment_with_the_whole_document(texts, matches):
             assert match.score == align(item, plain(texts[number])).score / (MATCH * len(item))
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(max_chance=0)], ids=["rare seeds", "rarest seeds only"])
+def test_a_passage_is_found_for_all_the_items_that_share_it_and_their_instruction_is_not(spark, matching):
+    # The words of a passage, those of each item's own question, the number of items, and what they open with.
+    shapes = [(200, 10, 20, ""), (200, 10, 21, ""), (200, 10, 60, INSTRUCTION), (60, 150, 25, ""), (20, 10, 25, "")]
+    passages = [prose(2000 + number, shape[0]) for number, shape in enumerate(shapes)]
+    items = [
+        (f"{number}-{own:02}", f"{opening} {passages[number]} {prose(3000 + 100 * number + own, question)}")
+        for number, (_, question, count, opening) in enumerate(shapes)
+        for own in range(count)
+    ]
+    held = [*passages, edited(passages[1], 20, seed=4), INSTRUCTION, ""]
+    documents = table(spark, [(number, hidden(passage, 500 + number)) for number, passage in enumerate(held)])
+    benchmark = table(spark, BENCHMARK + items, ITEMS)
+    found = dict(with_benchmark_matches(documents, benchmark, matching).select("doc_id", "matches").collect())
+
+    assert [len(found[number]) for number in range(len(held))] == [20, 21, 60, 25, 25, 21, 0, 0]
+    assert all(match.item_id.startswith(f"{number}-") for number in range(len(shapes)) for match in found[number])
+    assert min(match.score for match in found[1]) == 200 / 210
+    assert rows_of(drop_contaminated(documents, benchmark, matching), "doc_id") == [(6,), (7,)]
+
+
 @pytest.mark.parametrize("settings", [{}, {BROADCAST_LIMIT_SETTING: "0"}], ids=["broadcast", "shuffled"])
 def test_odd_documents_and_items(spark, configure, settings):
     configure(settings)
