@@ -5,6 +5,7 @@ from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from fareline.session import changed_setting, open_session
 from fareline.sources.tables import DataFolder
@@ -79,3 +80,10 @@ def configure(spark):
                 changes.enter_context(changed_setting(spark, key, value))
 
         yield change
+
+
+@pytest.fixture
+def binned_trees_only(monkeypatch):
+    """Fails a test that fits trees from feature vectors, which holds every one-hot slot of every row."""
+    for kind in (GBTRegressor, RandomForestRegressor):
+        monkeypatch.setattr(kind, "_fit", lambda *_: pytest.fail("Trees were fitted from feature vectors"))
