@@ -60,6 +60,7 @@ def values(rows, *columns):
     return in_order(rows[list(columns)].itertuples(index=False))
 
 
+@pytest.mark.usefixtures("binned_trees_only")
 def test_the_three_fare_models(spark, data_dir, trips):
     report = frame_of(queries.fare_model_training_job(spark, data_dir)).set_index("model")
     assert report.status.to_dict() == dict.fromkeys(["linear", "forest", "boosted"], "ok")
