@@ -152,3 +152,9 @@ def test_routes_come_from_all_history_when_the_models_learn_from_a_sample(spark,
         zoned_trips(trips, frame(spark, ZONES, schemas.ZONES)), frame(spark, [report()], schemas.WEATHER), warehouse
     )
     assert {(row.train_rows, row.routes) for row in build_quote_models(spark, warehouse, 0.25).collect()} == {(10, 40)}
+
+
+@pytest.mark.usefixtures("binned_trees_only")
+def test_rain_comparisons_from_binned_trees_are_repeatable(spark, data_dir, comparisons):
+    again = frame_of(queries.compare_rain_quotes(spark, data_dir))
+    assert sorted(again.impact) == sorted(comparisons.impact)
