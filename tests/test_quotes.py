@@ -158,3 +158,9 @@ def test_routes_come_from_all_history_when_the_models_learn_from_a_sample(spark,
 def test_rain_comparisons_from_binned_trees_are_repeatable(spark, data_dir, comparisons):
     again = frame_of(queries.compare_rain_quotes(spark, data_dir))
     assert sorted(again.impact) == sorted(comparisons.impact)
+
+
+@pytest.mark.usefixtures("binned_trees_only")
+def test_mixed_replies_from_binned_trees_are_repeatable(spark, data_dir, replies):
+    again = frame_of(queries.answer_mixed_requests(spark, data_dir))
+    assert sorted(again.reply) == sorted(replies.reply)
