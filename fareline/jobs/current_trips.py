@@ -24,6 +24,10 @@ VERSIONS = schema(
 )
 DELETIONS = schema(trip_id=BIGINT, deleted_from=STRING)
 
+# Where ids come out of order, nearly all of a batch may have been stored before. More ids than this are first held
+# against the stored ones on the executors, so that only those that really came again are broadcast.
+FEW_SUSPECTS = 50_000
+
 
 class CurrentTrips:
     """The valid trips in their newest version.
@@ -56,9 +60,12 @@ class CurrentTrips:
         new_highest = F.greatest(F.max("trip_id"), F.lit(highest_stored))
         highest, suspects = arrived.agg(new_highest, F.count_if(is_suspect)).first()
         if suspects:
-            resent = materialize(arrived.where(is_suspect), "resent-trips")
-            rivals = self.batches.read(files, VERSIONS).join(broadcast_if_small(resent), "trip_id", "left_semi")
-            ranked = rivals.unionByName(resent).select("trip_id", "file", _age(["trip_id"], "file"))
+            stored, resent = self.batches.read(files, VERSIONS), arrived.where(is_suspect).select("trip_id")
+            if suspects > FEW_SUSPECTS:
+                resent = resent.join(stored.select("trip_id").hint("merge"), "trip_id", "left_semi")
+            resent = broadcast_if_small(materialize(resent, "resent-ids"))
+            rivals = stored.unionByName(arrived).join(resent, "trip_id", "left_semi")
+            ranked = rivals.select("trip_id", "file", _age(["trip_id"], "file"))
             losers = ranked.where(F.col("age") > 1)
             deletions = [*deletions, self.batches.write(losers.drop("age").toDF(*DELETIONS.names), "deletions")]
         added = self.batches.files_in(batch.folder)

@@ -4,8 +4,10 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareline.errors import InvalidInput
+from fareline.jobs import current_trips
 from fareline.jobs.current_trips import CurrentTrips, upsert_trips
 from fareline.jobs.route_table import RouteTable, merge_routes
 from fareline.sources import schemas
@@ -159,3 +161,16 @@ def test_the_route_table_after_a_restart_equals_a_recomputation(spark, awkward_d
     max(Path(output).glob("commits/*.json")).unlink()
     merge_routes(spark, *inputs, output)
     assert_same_rows(RouteTable(spark, output).read().collect(), sql_rows(awkward_dir, "SELECT * FROM route_means"))
+
+
+def test_of_ids_that_come_out_of_order_only_the_repeated_ones_are_broadcast(spark, tmp_path, monkeypatch):
+    def with_ids(row, first):
+        return frame(spark, [row]).withColumn("trip_id", F.expr(f"explode(sequence({first}L, 120000L, 2L))"))
+
+    arrivals = with_ids(version(0, 3, 10.0), 2).union(with_ids(version(0, 4, 10.0), 1))
+    arrivals.union(frame(spark, [version(2, 4, 99.0)])).write.parquet(str(tmp_path / "trips"))
+    offered = []
+    monkeypatch.setattr(current_trips, "broadcast_if_small", lambda ids: offered.append(ids.count()) or ids)
+    current = upsert_trips(spark, str(tmp_path / "trips"), str(tmp_path / "current"))
+    assert current.count() == 120_000 and totals(current.where("total_amount != 10")) == [(2, 99.0)]
+    assert max(offered) == 1
