@@ -1,14 +1,18 @@
 """Trees grown from binned blocks, held against MLlib's own fit."""
 
+import weakref
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from fareline.models import estimators, trees
+from fareline.models import estimators, histograms, trees
 from fareline.models.binning import binned
 from fareline.models.features import LABEL, TRIP_FEATURES
 from fareline.models.training import TrainingSet
+from fareline.models.tree_models import Node
 
 ROWS, ZONE_COUNT = 70_000, 40
 
@@ -103,3 +107,20 @@ def test_a_label_that_is_no_number_stops_the_fit(rides):
     spoiled = TrainingSet(rides.limit(5).withColumn(LABEL, F.lit(float("nan"))), TRIP_FEATURES)
     with pytest.raises(Exception, match="NaN"):
         spoiled.fit(estimators.forest(2, 2))
+
+
+def test_a_pass_holds_one_block_at_a_time_and_finds_every_leaf():
+    bins = histograms.Bins([np.array([0.5, 1.5])], np.array([0, 3]), np.array([0, 0, -1, 1, -1]), 2)
+    root, seen = Node(), []
+    root.split(bins, 0, 1.0, 1, 1)[1].split(bins, 3, 1.0, 1, 1)
+
+    def blocks():
+        for number in range(6):
+            assert sum(held() is not None for held in seen) <= 1
+            matrix = np.array([[0, 0, 1, 2, 2], [3, 4, 4, 4, 3]], np.uint8)
+            seen.append(weakref.ref(matrix))
+            yield number, matrix, np.array([1.0, 2.0, 4.0, 8.0, 16.0]), np.ones(5, np.uint8)
+
+    add_up = partial(histograms.level_sums, bins=bins, bagging=None)
+    ((_, (_, sums)),) = histograms.per_tree(0, blocks(), {0: root.route()}, add_up)
+    assert histograms.dense_sums([sums], 3, 5)[:, :3].sum(axis=1).tolist() == [12 + 18j, 12 + 72j, 6 + 96j]
