@@ -124,3 +124,14 @@ def test_a_pass_holds_one_block_at_a_time_and_finds_every_leaf():
     add_up = partial(histograms.level_sums, bins=bins, bagging=None)
     ((_, (_, sums)),) = histograms.per_tree(0, blocks(), {0: root.route()}, add_up)
     assert histograms.dense_sums([sums], 3, 5)[:, :3].sum(axis=1).tolist() == [12 + 18j, 12 + 72j, 6 + 96j]
+
+
+def test_boosting_visits_rows_with_equal_bins_as_one_and_loses_none(spark, monkeypatch):
+    monkeypatch.setattr("fareline.models.binning.FEWEST_CELLS_PER_TASK", 1_000)
+    labels, positions = np.random.default_rng(1).random((3, 3_000)), np.arange(3_000)
+    parts = [(task, np.full(3_000, 2, np.uint8), [labels[task], positions % 7.0, positions % 5]) for task in range(3)]
+    blocks = binned(spark, spark.sparkContext.parallelize(parts, 3), 5, 64, 42, as_cells=True)[1].collect()
+    _, matrix, means, weights, counts, scatter = map(np.hstack, zip(*blocks, strict=True))
+    assert (matrix.shape, counts.sum(), weights.sum()) == ((2, 35), 9_000, 18_000)
+    assert weights @ means == pytest.approx(2 * labels.sum())
+    assert weights @ means**2 + scatter.sum() == pytest.approx(2 * (labels**2).sum())
