@@ -5,13 +5,15 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from fareline.models import estimators, histograms, trees
 from fareline.models.binning import binned
 from fareline.models.features import LABEL, TRIP_FEATURES
-from fareline.models.training import TrainingSet
+from fareline.models.training import TrainingSet, score
 from fareline.models.tree_models import Node
 
 ROWS, ZONE_COUNT = 70_000, 40
@@ -135,3 +137,15 @@ def test_boosting_visits_rows_with_equal_bins_as_one_and_loses_none(spark, monke
     assert (matrix.shape, counts.sum(), weights.sum()) == ((2, 35), 9_000, 18_000)
     assert weights @ means == pytest.approx(2 * labels.sum())
     assert weights @ means**2 + scatter.sum() == pytest.approx(2 * (labels**2).sum())
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [estimators.linear, partial(estimators.forest, 3, 9), partial(estimators.boosted, 3, 3)],
+    ids=estimators.FARE_MODELS,
+)
+def test_a_fitted_model_is_measured_without_feature_vectors_as_mllib_measures_it(examples, rides, learner, monkeypatch):
+    model, rows = examples.fit(learner()), rides.replace({"5": "never learned", "6": None}, subset="pu_zone")
+    expected = score(PipelineModel(model.stages), rows)
+    monkeypatch.setattr(VectorAssembler, "_transform", lambda *_: pytest.fail("Every row would get a vector"))
+    assert score(model, rows) == pytest.approx(expected, rel=1e-12) and expected.rows < ROWS
