@@ -12,13 +12,14 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fareline.concurrency import side_by_side
 from fareline.errors import summary_of
+from fareline.functions.measures import rmse
 from fareline.models import estimators
-from fareline.models.features import TRIP_FEATURES, WEATHER_FEATURES, known_zones
+from fareline.models.features import LABEL, TRIP_FEATURES, WEATHER_FEATURES, known_zones
 from fareline.models.training import Examples, Score, TrainingSet, run_fits, score
 from fareline.operators.sampling import held_out_side, training_side
 from fareline.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema
@@ -133,15 +134,15 @@ def boosting_curve(split_rows: DataFrame) -> DataFrame:
     """Training and held-out error of one boosted model after each of its trees, one pass per side."""
     train, test = training_side(split_rows), held_out_side(split_rows)
     examples = TrainingSet(train, TRIP_FEATURES)
-    trees = examples.fit(estimators.boosted()).stages[-1]
+    model = examples.fit(estimators.boosted())
+    stages = [f"after_{tree}" for tree in range(model.stages[-1].getNumTrees)]
 
-    def errors_on(rows: DataFrame) -> list[float]:
-        encoded = examples.encoding.transform(rows).withColumn("weight", F.lit(1))
-        return [math.sqrt(loss) for loss in trees.evaluateEachIteration(encoded, "squared")]
+    def measure(rows: DataFrame) -> Row:
+        errors = [rmse(F.col(LABEL), F.col(stage)) for stage in stages]
+        return model.predictions(rows, stages).agg(F.count("*"), *errors).first()
 
-    test_rows = examples.encoding.transform(test).count()
-    train_errors = errors_on(train)
-    test_errors = errors_on(test) if test_rows else [None] * len(train_errors)
+    sides = [partial(measure, rows) for rows in (examples.stored, test)]
+    (_, *train_errors), (test_rows, *test_errors) = side_by_side(split_rows.sparkSession, sides)
     best = _first_lowest(test_errors)
     report = [
         (index + 1, examples.rows, test_rows, *errors, index == best)
