@@ -4,6 +4,8 @@ import weakref
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -149,3 +151,12 @@ def test_a_fitted_model_is_measured_without_feature_vectors_as_mllib_measures_it
     expected = score(PipelineModel(model.stages), rows)
     monkeypatch.setattr(VectorAssembler, "_transform", lambda *_: pytest.fail("Every row would get a vector"))
     assert score(model, rows) == pytest.approx(expected, rel=1e-12) and expected.rows < ROWS
+
+
+def test_counting_examples_decodes_none_of_their_features(tmp_path):
+    path = tmp_path / "part.parquet"
+    pq.write_table(pa.table({"trip_distance": [1.0, 2.0], "weight": [2, 3], "task": [7, 7]}), path)
+    # The damage to the first column is made up for the test; decoding it would fail.
+    file = path.read_bytes()[:4] + b"\xff" * 16 + path.read_bytes()[20:]
+    ((task, weights, values),) = histograms.read_part(file, [], [], None, as_single_rows=True)
+    assert (task, weights.tolist(), values) == (7, [1] * 5, [])
