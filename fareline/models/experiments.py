@@ -98,9 +98,9 @@ def search_forests(
     spark = split_rows.sparkSession
     grid = sorted(product(sizes, depths))
     examples = TrainingSet(training_side(split_rows), TRIP_FEATURES, folded=True)
-    folds = examples.folds()
-    by_fold = iter(run_fits(spark, [partial(fold.rmse, estimators.forest(*point)) for point in grid for fold in folds]))
-    errors = [_mean([next(by_fold) for _ in folds]) for _ in grid]
+    forests = [estimators.forest(*point) for point in grid]
+    by_fold = run_fits(spark, [partial(fold.errors, forests) for fold in examples.folds()])
+    errors = [_mean(own) for own in zip(*by_fold, strict=True)]
     best = grid[_first_lowest(errors)]
     winner = examples.fit(estimators.forest(*best))
     tested = score(winner, held_out_side(split_rows))

@@ -160,3 +160,13 @@ def test_counting_examples_decodes_none_of_their_features(tmp_path):
     file = path.read_bytes()[:4] + b"\xff" * 16 + path.read_bytes()[20:]
     ((task, weights, values),) = histograms.read_part(file, [], [], None, as_single_rows=True)
     assert (task, weights.tolist(), values) == (7, [1] * 5, [])
+
+
+def test_nested_forests_are_grown_once_and_equal_those_grown_alone(examples, encoded, monkeypatch):
+    small, large = estimators.forest(2, 3), estimators.forest(4, 5)
+    alone, grow, calls = examples.fit(small).stages[-1], trees.grow, []
+    monkeypatch.setattr(trees, "grow", lambda *arguments: calls.append(1) or grow(*arguments))
+    cut, whole = (model.stages[-1] for model in examples.fit_nested([small, large]))
+    assert (len(calls), cut.totalNumNodes, whole.getNumTrees) == (1, alone.totalNumNodes, 4)
+    assert np.allclose(errors(cut, encoded), errors(alone, encoded), rtol=0, atol=1e-9)
+    assert not any(trees.is_part_of(other, large) for other in (estimators.forest(1, 3), small.copy().setSeed(1)))
