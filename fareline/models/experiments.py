@@ -19,11 +19,12 @@ from fareline.concurrency import side_by_side
 from fareline.errors import summary_of
 from fareline.functions.measures import rmse
 from fareline.models import estimators
-from fareline.models.features import LABEL, TRIP_FEATURES, WEATHER_FEATURES, known_zones
+from fareline.models.features import LABEL, TRIP_FEATURES, WEATHER_FEATURES, known_zones, row_weight
 from fareline.models.training import Examples, Score, TrainingSet, run_fits, score
 from fareline.operators.sampling import held_out_side, training_side
 from fareline.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema
 from fareline.sources.tables import literal_table
+from fareline.sources.workspace import stored_meanwhile
 
 log = logging.getLogger(__name__)
 
@@ -113,16 +114,19 @@ def search_forests(
 
 def weather_uplift(split_rows: DataFrame, learners: Mapping[str, Estimator]) -> DataFrame:
     """What the weather features add to each learner, with rows, split and settings held equal."""
-    spark, train, test = split_rows.sparkSession, training_side(split_rows), held_out_side(split_rows)
-    feature_sets = {"trip": TRIP_FEATURES, "weather": WEATHER_FEATURES}
-    prepared = side_by_side(spark, [partial(TrainingSet, train, features) for features in feature_sets.values()])
-    examples = dict(zip(feature_sets, prepared, strict=True))
-
-    def test_score(feature_set: str, name: str) -> Score:
-        return score(examples[feature_set].fit(learners[name]), test)
-
-    runs = list(product(examples, learners))
-    scores = dict(zip(runs, run_fits(spark, [partial(test_score, *run) for run in runs]), strict=True))
+    spark, feature_sets = split_rows.sparkSession, {"trip": TRIP_FEATURES, "weather": WEATHER_FEATURES}
+    # Every feature set and every test reads the rows, and making them anew would cost more than storing them.
+    needed = [*WEATHER_FEATURES.columns, LABEL, "split", row_weight(split_rows).alias("weight")]
+    with stored_meanwhile(split_rows.select(*needed)) as rows:
+        train, test = training_side(rows), held_out_side(rows)
+        preparations = [partial(TrainingSet, train, features, is_stored=True) for features in feature_sets.values()]
+        examples = dict(zip(feature_sets, side_by_side(spark, preparations), strict=True))
+
+        def test_score(feature_set: str, name: str) -> Score:
+            return score(examples[feature_set].fit(learners[name]), test)
+
+        runs = list(product(examples, learners))
+        scores = dict(zip(runs, run_fits(spark, [partial(test_score, *run) for run in runs]), strict=True))
     report = []
     for (feature_set, name), tested in scores.items():
         gain = None if tested.r2 is None else tested.r2 - scores["trip", name].r2
