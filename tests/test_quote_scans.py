@@ -4,8 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from fareline.operators import requests as tools
 from fareline.plans import quotes as queries
-from tests.samples import report, tariff_trips
+from tests.samples import call, report, tariff_trips
+
+CALLS = [call(1, tools.COMPARE_MODELS)]
 
 
 @pytest.fixture
@@ -27,3 +30,8 @@ def readable_once(tables, monkeypatch):
 
 def test_the_backtest(spark, readable_once):
     assert queries.quote_backtest(spark, readable_once()).where("rmse >= 0").count() == 4
+
+
+def test_rain_comparisons(spark, readable_once):
+    (quote,) = queries.compare_rain_quotes(spark, readable_once(fare_requests=CALLS)).collect()
+    assert quote.basic_estimate > 0 and quote.rain_effect == 0
