@@ -6,6 +6,7 @@ import pytest
 
 from fareline.operators import requests as tools
 from fareline.plans import quotes as queries
+from fareline.plans import streams
 from tests.samples import call, report, tariff_trips
 
 CALLS = [call(1, tools.COMPARE_MODELS)]
@@ -35,3 +36,8 @@ def test_the_backtest(spark, readable_once):
 def test_rain_comparisons(spark, readable_once):
     (quote,) = queries.compare_rain_quotes(spark, readable_once(fare_requests=CALLS)).collect()
     assert quote.basic_estimate > 0 and quote.rain_effect == 0
+
+
+def test_streamed_replies(spark, readable_once):
+    (answer,) = streams.stream_tool_replies(spark, readable_once(fare_requests=CALLS)).collect()
+    assert answer.status == "ok"
