@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from fareline.jobs import retraining
+from fareline.models import trees
 from fareline.models.quotes import BASIC
 from fareline.sources.sinks import load_model
 from tests.comparing import rows_of
@@ -66,3 +67,15 @@ def test_a_failed_candidate_leaves_the_serving_model_in_place(spark, retrain, wa
         (APRIL, None, False, FEBRUARY),
     ]
     assert serves_the_model_of(spark, warehouse, FEBRUARY)
+
+
+def test_further_months_of_the_same_rides_do_not_lengthen_a_candidates_passes(retrain, monkeypatch):
+    boost, visited = trees._boost, []
+
+    def counting(learner, blocks, *more):
+        visited.extend((len(block[2]), block[3].sum()) for block in blocks.collect())
+        return boost(learner, blocks, *more)
+
+    monkeypatch.setattr(trees, "_boost", counting)
+    retrain(before=APRIL)
+    assert sorted(visited) == [(3, 6), (3, 12)]
