@@ -3,12 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 
 from fareline.errors import MissingInput
 from fareline.jobs import refresh
 from fareline.jobs.training import load_fare_models
+from fareline.models import estimators
 from tests.comparing import rows_of
-from tests.samples import tariff_trips, trip
+from tests.samples import report, tariff_trips, trip
 
 
 @pytest.fixture
@@ -97,3 +99,19 @@ def test_models_that_are_damaged_or_failed_to_retrain_are_neither_counted_nor_us
     with pytest.raises(MissingInput, match="Unfinished"):
         load_fare_models(spark, warehouse)
     assert refresh.run_stages(spark, *untrainable, warehouse, last_stage=2) == [2]
+
+
+def test_a_refresh_builds_a_few_feature_vectors_per_zone_and_none_per_trip(spark, tables, warehouse, monkeypatch):
+    learners = {"linear": estimators.linear(), "forest": estimators.forest(2, 2), "boosted": estimators.boosted(2, 2)}
+    monkeypatch.setattr("fareline.jobs.training.fare_learners", lambda: learners)
+    assemble, assembled = VectorAssembler._transform, []
+
+    def counting(assembler, rows):
+        assembled.append(rows.count())
+        return assemble(assembler, rows)
+
+    monkeypatch.setattr(VectorAssembler, "_transform", counting)
+    folder = tables(taxi_trips=tariff_trips(), daily_weather=[report()])
+    inputs = [f"{folder}/{table}.parquet" for table in ("taxi_trips", "taxi_zones", "daily_weather")]
+    stored = dict(rows_of(refresh.refresh(spark, *inputs, warehouse), "output", "item_count"))
+    assert (stored["fare_models"], stored["weather_model"], assembled) == (3, 1, [30] * 3)
