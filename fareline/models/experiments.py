@@ -6,6 +6,7 @@
 import logging
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from itertools import product
 from statistics import fmean
@@ -19,7 +20,7 @@ from fareline.concurrency import side_by_side
 from fareline.errors import summary_of
 from fareline.functions.measures import rmse
 from fareline.models import estimators
-from fareline.models.features import LABEL, TRIP_FEATURES, WEATHER_FEATURES, known_zones, row_weight
+from fareline.models.features import LABEL, TRIP_FEATURES, WEATHER_FEATURES, FeatureSet, known_zones, row_weight
 from fareline.models.training import Examples, Score, TrainingSet, run_fits, score
 from fareline.operators.sampling import held_out_side, training_side
 from fareline.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema
@@ -59,16 +60,19 @@ def compare_learners(
     Returns the fitted models by name and one report row per learner. A learner that fails is
     reported as such and does not stop the others.
     """
-    spark, test = split_rows.sparkSession, held_out_side(split_rows)
-    examples = TrainingSet(training_side(split_rows), TRIP_FEATURES, folded=True)
-    trials = [(examples, test), *examples.folds()]
+    spark = split_rows.sparkSession
     # The fits with the most passes take longest, so they start first.
     names = sorted(learners, key=lambda name: -estimators.passes(learners[name]))
-    results = iter(run_fits(spark, [partial(_attempt, learners[name], *trial) for name in names for trial in trials]))
-    attempts = {name: [next(results) for _ in trials] for name in names}
+    with _stored(split_rows, TRIP_FEATURES, "fold") as rows:
+        test = held_out_side(rows)
+        examples = TrainingSet(training_side(rows), TRIP_FEATURES, folded=True, is_stored=True)
+        trials = [(examples, test), *examples.folds()]
+        fits = [partial(_attempt, learners[name], *trial) for name in names for trial in trials]
+        results = iter(run_fits(spark, fits))
+        attempts = {name: [next(results) for _ in trials] for name in names}
+        scored = [refit.tested.rows for refit, *_ in attempts.values() if refit.tested]
+        counts = (examples.rows, scored[0] if scored else examples.encoding.transform(test).count())
 
-    scored = [refit.tested.rows for refit, *_ in attempts.values() if refit.tested]
-    counts = (examples.rows, scored[0] if scored else examples.encoding.transform(test).count())
     models, report = {}, []
     for name in learners:
         refit, *folded = attempts[name]
@@ -82,9 +86,10 @@ def compare_learners(
 
 def train_weather_forest(split_rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit and test the weather-aware forest. Returns it with a one-row report."""
-    examples = TrainingSet(training_side(split_rows), WEATHER_FEATURES)
-    model = examples.fit(estimators.weather_forest())
-    tested = score(model, held_out_side(split_rows))
+    with _stored(split_rows, WEATHER_FEATURES) as rows:
+        examples = TrainingSet(training_side(rows), WEATHER_FEATURES, is_stored=True)
+        model = examples.fit(estimators.weather_forest())
+        tested = score(model, held_out_side(rows))
     report = (examples.rows, tested.rows, len(known_zones(model)), tested.rmse, tested.r2)
     return model, literal_table(split_rows.sparkSession, [report], WEATHER_REPORT)
 
@@ -115,9 +120,7 @@ def search_forests(
 def weather_uplift(split_rows: DataFrame, learners: Mapping[str, Estimator]) -> DataFrame:
     """What the weather features add to each learner, with rows, split and settings held equal."""
     spark, feature_sets = split_rows.sparkSession, {"trip": TRIP_FEATURES, "weather": WEATHER_FEATURES}
-    # Every feature set and every test reads the rows, and making them anew would cost more than storing them.
-    needed = [*WEATHER_FEATURES.columns, LABEL, "split", row_weight(split_rows).alias("weight")]
-    with stored_meanwhile(split_rows.select(*needed)) as rows:
+    with _stored(split_rows, WEATHER_FEATURES) as rows:
         train, test = training_side(rows), held_out_side(rows)
         preparations = [partial(TrainingSet, train, features, is_stored=True) for features in feature_sets.values()]
         examples = dict(zip(feature_sets, side_by_side(spark, preparations), strict=True))
@@ -155,6 +158,12 @@ def boosting_curve(split_rows: DataFrame) -> DataFrame:
     return literal_table(split_rows.sparkSession, report, ERROR_CURVE)
 
 
+def _stored(split_rows: DataFrame, features: FeatureSet, *more: str) -> AbstractContextManager[DataFrame]:
+    """Training and every test read the rows, and making and splitting them anew would cost more than storing them."""
+    weight = row_weight(split_rows).alias("weight")
+    return stored_meanwhile(split_rows.select(*features.columns, LABEL, "split", *more, weight))
+
+
 def _attempt(learner: Estimator, examples: Examples, test: DataFrame) -> _Attempt:
     try:
         model = examples.fit(learner)

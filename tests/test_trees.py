@@ -170,3 +170,19 @@ def test_nested_forests_are_grown_once_and_equal_those_grown_alone(examples, enc
     assert (len(calls), cut.totalNumNodes, whole.getNumTrees) == (1, alone.totalNumNodes, 4)
     assert np.allclose(errors(cut, encoded), errors(alone, encoded), rtol=0, atol=1e-9)
     assert not any(trees.is_part_of(other, large) for other in (estimators.forest(1, 3), small.copy().setSeed(1)))
+
+
+@pytest.mark.parametrize("bagging", [None, histograms.Bagging(42, 3)])
+def test_columns_that_share_a_table_get_the_sums_that_they_get_alone(bagging):
+    sizes, draw = [64, 7, 24, 1, 300], np.random.default_rng(1)
+    starts = np.cumsum([0, *sizes[:-1]])
+    bins = histograms.Bins([np.arange(size - 1.0) for size in sizes[:-1]], starts, np.repeat(range(5), sizes), 5)
+    root = Node()
+    left, right = root.split(bins, 30, 1.0, 1, 1)
+    routes = {0: root.route([right.split(bins, 66, 1.0, 1, 1)[0], left.split(bins, 80, 1.0, 1, 1)[1]])}
+    matrices = (draw.integers(0, sizes, (3, 999, 5)) + starts).transpose(0, 2, 1).astype(bins.dtype)
+    blocks = [(number, matrix, draw.random(999), np.ones(999, np.uint8)) for number, matrix in enumerate(matrices)]
+    together = histograms.dense_sums([histograms.level_sums(blocks, routes, bins, bagging)[0]], 2, sum(sizes))
+    alone = [histograms.level_sums([block], routes, bins, bagging)[0] for block in blocks]
+    assert len(histograms.column_groups(sizes, histograms.MOST_JOINT_SUMS // 2)) == 2
+    assert together.real.sum() > 5_000 and np.allclose(together, histograms.dense_sums(alone, 2, sum(sizes)))
