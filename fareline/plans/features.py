@@ -8,6 +8,7 @@ from fareline.operators.trips import timed_trips, with_zone
 from fareline.operators.weather import pair_with_reports
 from fareline.plans.sql_views import statement
 from fareline.sources.tables import DataFolder
+from fareline.sources.workspace import materialize
 
 
 def stable_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +95,18 @@ def split_trips(data: DataFolder) -> DataFrame:
 
 def split_pairs(data: DataFolder) -> DataFrame:
     """The weather model's rows with their stable split, which is hashed before reports multiply trips."""
-    zoned = sampling.with_stable_split(with_zone(timed_trips(data.trips), data.zones))
-    return features.weather_model_rows(pair_with_reports(zoned, data.weather))
+    return features.weather_model_rows(pair_with_reports(_split_zoned_trips(data), data.weather))
+
+
+def stored_split_pairs(data: DataFolder, *more: str) -> DataFrame:
+    """The same rows for several readers, with ``more`` of the trips' columns. The trips are parsed and split once."""
+    needed = [*features.TRIP_FEATURES.columns, features.LABEL, "join_date", "split", *more]
+    trips = materialize(_split_zoned_trips(data).select(*needed), "split-trips")
+    return features.weather_model_rows(pair_with_reports(trips, data.weather))
+
+
+def _split_zoned_trips(data: DataFolder) -> DataFrame:
+    return sampling.with_stable_split(with_zone(timed_trips(data.trips), data.zones))
 
 
 def _model_rows(data: DataFolder) -> DataFrame:

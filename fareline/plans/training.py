@@ -9,12 +9,12 @@ from fareline.jobs.cleaning import clean_trips
 from fareline.jobs.integration import publish_integrated
 from fareline.models import diagnostics, estimators, experiments, tariff
 from fareline.models.features import TRIP_FEATURES, WEATHER_FEATURES
-from fareline.models.training import TrainingSet
+from fareline.models.training import TrainingSet, load_fitted, predictions_of
 from fareline.operators.sampling import held_out_side, training_side
 from fareline.operators.trips import zoned_trips
-from fareline.plans.features import split_pairs, split_trips
+from fareline.plans.features import split_pairs, split_trips, stored_split_pairs
 from fareline.plans.sql_views import statement
-from fareline.sources.sinks import load_model, save_model
+from fareline.sources.sinks import save_model
 from fareline.sources.tables import DataFolder
 from fareline.sources.warehouse import Warehouse
 from fareline.sources.workspace import work_folder
@@ -62,11 +62,12 @@ def saved_fare_models_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_weather_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out trip and report pair scored by the weather forest, as loaded back from storage."""
-    rows, warehouse = split_pairs(DataFolder(spark, data_dir)), Warehouse(work_folder(spark, "weather-model"))
+    rows = stored_split_pairs(DataFolder(spark, data_dir), "trip_id")
+    warehouse = Warehouse(work_folder(spark, "weather-model"))
     save_model(spark, _weather_forest(rows), warehouse.weather_model)
-    scored = load_model(spark, warehouse.weather_model).transform(held_out_side(rows))
-    residual = F.col("total_amount") - F.col("prediction")
-    return scored.select("trip_id", "station", "prcp", "total_amount", "prediction", residual.alias("residual"))
+    loaded = load_fitted(spark, warehouse.weather_model, WEATHER_FEATURES)
+    scored = predictions_of(loaded, held_out_side(rows), "trip_id", "station", "prcp", "total_amount")
+    return scored.withColumn("residual", F.col("total_amount") - F.col("prediction"))
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +94,13 @@ def linear_fare_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the weather forest errs: held-out error by pickup borough, time bin and rain."""
-    rows = split_pairs(DataFolder(spark, data_dir))
+    rows = stored_split_pairs(DataFolder(spark, data_dir), "pu_borough", "time_bin")
     return diagnostics.error_by_segment(_weather_forest(rows), held_out_side(rows))
 
 
 def weather_model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each trip, weather and zone input contributes to the weather forest."""
-    model = _weather_forest(split_pairs(DataFolder(spark, data_dir)))
+    model = _weather_forest(stored_split_pairs(DataFolder(spark, data_dir)))
     return diagnostics.feature_importance(spark, model, WEATHER_FEATURES)
 
 
@@ -110,5 +111,5 @@ def zone_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.train_demand_models(spark, *inputs, warehouse)
 
 
-def _weather_forest(split_rows: DataFrame) -> PipelineModel:
-    return TrainingSet(training_side(split_rows), WEATHER_FEATURES).fit(estimators.weather_forest())
+def _weather_forest(stored_rows: DataFrame) -> PipelineModel:
+    return TrainingSet(training_side(stored_rows), WEATHER_FEATURES, is_stored=True).fit(estimators.weather_forest())
