@@ -4,11 +4,16 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fareline.jobs import retraining
-from fareline.models import trees
+from fareline.models import estimators, trees
+from fareline.models.features import BASIC_QUOTE_FEATURES, LABEL
+from fareline.models.growing import growing_sets
 from fareline.models.quotes import BASIC
+from fareline.models.training import TrainingSet, score
 from fareline.sources.sinks import load_model
+from fareline.sources.workspace import WORKSPACE_SETTING
 from tests.comparing import rows_of
 from tests.samples import report, trip
 
@@ -79,3 +84,31 @@ def test_further_months_of_the_same_rides_do_not_lengthen_a_candidates_passes(re
     monkeypatch.setattr(trees, "_boost", counting)
     retrain(before=APRIL)
     assert sorted(visited) == [(3, 6), (3, 12)]
+
+
+def test_the_history_is_sorted_and_stored_once_for_all_candidates(retrain, configure, tmp_path):
+    configure({WORKSPACE_SETTING: str(tmp_path / "work")})
+    assert retrain(before=APRIL).where("candidate_rmse > 0").count() == 2
+    assert len(list(tmp_path.glob("work/examples-*"))) == 1
+
+
+@pytest.fixture
+def rides(spark):
+    """Rides made up for the test: 30,000 in each of three months, with 6,000 copies of one in January."""
+    seed = F.when(F.col("id") >= 6_000, F.col("id")).otherwise(0)
+    sizes = dict(zip([*BASIC_QUOTE_FEATURES.numbers, "weight"], [2_000, 260, 260, 24, 7, 3], strict=True))
+    rows = spark.range(90_000).select(
+        *((F.pmod(F.xxhash64(seed, F.lit(name)), F.lit(size)) + 1).alias(name) for name, size in sizes.items()),
+        F.expr("make_date(2024, int(id / 30000) + 1, 1)").alias("month"),
+    )
+    rows = rows.withColumn("trip_distance", F.col("trip_distance") / 100)
+    return rows.withColumn(LABEL, F.expr("2.5 * trip_distance + pulocationid / 9 + hour % 5"))
+
+
+def test_a_candidate_is_the_model_of_its_own_months_alone(rides):
+    (flooded,), learner = growing_sets(rides, BASIC_QUOTE_FEATURES, "month", [FEBRUARY]), estimators.boosted(1, 4)
+    usual = growing_sets(rides.distinct(), BASIC_QUOTE_FEATURES, "month", [FEBRUARY, MARCH, APRIL])
+    assert flooded.shared is None and all(earlier.shared for earlier in usual)
+    for earlier in (flooded, *usual[:2]):
+        alone = TrainingSet(earlier.rows, BASIC_QUOTE_FEATURES).fit(learner)
+        assert score(earlier.fit(learner), rides) == pytest.approx(score(alone, rides), rel=1e-12)
