incremental_trip_upsert: search the table once for all due months

Symptom: Every monthly batch scanned itself three times and all stored trips once, so rows read grew with the square of the number of months.
Evidence: On 3 million trips in 13 months the job read 39,338,240 rows in 97 stages, 56 of them scans; 21.9 million of those rows went to the twelve searches for replaced versions.
Fix: CurrentTrips.merge takes all due batches, finds the losing versions and the batch that each loses in with one search, and still commits month by month, so restarts and the table after each batch are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 904 -> 689 s, shuffle 2.19 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 3.42 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3934 -> 3107 s, shuffle 14.41 -> 8.59 GB, spill 4.38 -> 1.44 GB, read 55.86 -> 21.47 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 872 -> 705 MB; with hot keys, at 1 GB of input CPU 862 -> 687 s, shuffle 2.18 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 8.68 -> 3.41 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fareline.operators.trips import pickup_time, valid_trips
 from fareline.sources.batches import Batch, MonthlyBatches
 from fareline.sources.deliveries import BATCH_COLUMN, Delivery, find_delivery
-from fareline.sources.schemas import BIGINT, DOUBLE, STRING, WALL_CLOCK, schema
+from fareline.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, WALL_CLOCK, schema
+from fareline.sources.tables import literal_table
 from fareline.sources.workspace import broadcast_if_small, materialize
 
 # After the id, the columns stand in the order in which they decide between two versions of a trip.
@@ -23,6 +24,7 @@ VERSIONS = schema(
     parsed_datetime=WALL_CLOCK,
 )
 DELETIONS = schema(trip_id=BIGINT, deleted_from=STRING)
+TURNS = schema(month=DATE, delivery=INT, turn=INT, highest_before=BIGINT)
 
 # Where ids come out of order, nearly all of a batch may have been stored before. More ids than this are first held
 # against the stored ones on the executors, so that only those that really came again are broadcast.
@@ -49,27 +51,23 @@ class CurrentTrips:
         ranked = versions.select(BATCH_COLUMN, *VERSIONS.names, _age([BATCH_COLUMN, "trip_id"]))
         self.batches.stage(delivery, ranked.where(F.col("age") == 1).drop("age"))
 
-    def merge(self, batch: Batch) -> None:
-        """Insert, replace or delete trips by id from a staged batch. A second time changes nothing."""
-        if not self.batches.is_next(batch):
+    def merge(self, *batches: Batch) -> None:
+        """Insert, replace or delete trips by id from staged batches. A second time changes nothing.
+
+        Each batch gets its own commit, oldest first. The versions that lose are looked up for all of them together,
+        so the table is searched once however many months are due.
+        """
+        due = [batch for batch in self.batches.due() if batch in batches]
+        if not due:
             return
-        state, arrived = self.batches.state, self.batches.read([batch.folder], VERSIONS)
-        files, deletions, highest_stored = state.get("files", []), state.get("deletions", []), state.get("highest_id")
-        # Ids are mostly handed out in order, so few of a batch are low enough to have been stored before.
-        is_suspect = F.col("trip_id") <= highest_stored
-        new_highest = F.greatest(F.max("trip_id"), F.lit(highest_stored))
-        highest, suspects = arrived.agg(new_highest, F.count_if(is_suspect)).first()
-        if suspects:
-            stored, resent = self.batches.read(files, VERSIONS), arrived.where(is_suspect).select("trip_id")
-            if suspects > FEW_SUSPECTS:
-                resent = resent.join(stored.select("trip_id").hint("merge"), "trip_id", "left_semi")
-            resent = broadcast_if_small(materialize(resent, "resent-ids"))
-            rivals = stored.unionByName(arrived).join(resent, "trip_id", "left_semi")
-            ranked = rivals.select("trip_id", "file", _age(["trip_id"], "file"))
-            losers = ranked.where(F.col("age") > 1)
-            deletions = [*deletions, self.batches.write(losers.drop("age").toDF(*DELETIONS.names), "deletions")]
-        added = self.batches.files_in(batch.folder)
-        self.batches.commit(batch, files=files + added, deletions=deletions, highest_id=highest)
+        arrived = self.batches.read_staged(due, VERSIONS)
+        highest_ids = self._highest_ids(due, arrived)
+        lists = self._write_deletions(due, arrived, highest_ids[:-1])
+        for batch, highest in zip(due, highest_ids[1:], strict=True):
+            if self.batches.is_next(batch):
+                files = self.batches.state.get("files", []) + self.batches.files_in(batch.folder)
+                deletions = self.batches.state.get("deletions", []) + lists.get(batch, [])
+                self.batches.commit(batch, files=files, deletions=deletions, highest_id=highest)
 
     def compact(self) -> None:
         """Rewrite the files that have deleted versions, so that reading the table is a plain scan again."""
@@ -84,6 +82,41 @@ class CurrentTrips:
         """The table after the last batch."""
         return valid_trips(self._versions_in(self.batches.state.get("files", [])))
 
+    def _highest_ids(self, due: list[Batch], arrived: DataFrame) -> list[int | None]:
+        """The highest id of the table now, and after each of the batches."""
+        maxima = arrived.groupBy(*Batch._fields).agg(F.max("trip_id")).collect()
+        by_batch = {Batch(month, delivery): trip_id for month, delivery, trip_id in maxima}
+        highest = [self.batches.state.get("highest_id")]
+        for batch in due:
+            highest.append(max({highest[-1], by_batch.get(batch)} - {None}, default=None))
+        return highest
+
+    def _write_deletions(
+        self, due: list[Batch], arrived: DataFrame, highest_before: list[int | None]
+    ) -> dict[Batch, list[str]]:
+        """Store the versions that lose as the batches take their turns; return the lists that each batch adds."""
+        if highest_before[-1] is None:
+            return {}
+        turns = [(str(batch.month), batch.delivery, turn, highest_before[turn]) for turn, batch in enumerate(due)]
+        arrived = arrived.join(F.broadcast(literal_table(arrived.sparkSession, turns, TURNS)), list(Batch._fields))
+        stored = self.batches.read(self.batches.state.get("files", []), VERSIONS).withColumn("turn", F.lit(-1))
+        versions = stored.unionByName(arrived.select(*stored.columns))
+
+        # Ids are mostly handed out in order, so few of a batch are low enough to have been stored before.
+        # The bound that holds for all batches lets Parquet skip pages.
+        is_suspect = (F.col("trip_id") <= F.col("highest_before")) & (F.col("trip_id") <= highest_before[-1])
+        resent = materialize(arrived.where(is_suspect).select("trip_id", F.col("turn").alias("resent_in")), "suspects")
+        suspects = [count for _, count in resent.groupBy("resent_in").count().collect()]
+        if not suspects:
+            return {}
+        if max(suspects) > FEW_SUSPECTS:
+            came_before = (resent["trip_id"] == versions["trip_id"]) & (F.col("turn") < F.col("resent_in"))
+            resent = materialize(resent.join(versions.hint("merge"), came_before, "left_semi"), "resent-ids")
+        rivals = versions.join(broadcast_if_small(resent), "trip_id", "left_semi")
+        written = self.batches.write(_losers(rivals), "deletions", ["turn"])
+        folders = {batch: f"{written}/turn={turn}" for turn, batch in enumerate(due)}
+        return {batch: [folder] for batch, folder in folders.items() if self.batches.files_in(folder)}
+
     def _versions_in(self, files: list[str]) -> DataFrame:
         versions = self.batches.read(files, VERSIONS)
         if self.batches.state.get("deletions"):
@@ -100,13 +133,26 @@ def upsert_trips(spark: SparkSession, trips_path: str, output_path: str, before:
     table = CurrentTrips(spark, output_path)
     if delivery := find_delivery(spark, trips_path, table.batches.seen_files):
         table.stage(delivery)
-    for batch in table.batches.due(before):
-        table.merge(batch)
+    table.merge(*table.batches.due(before))
     table.compact()
     return table.read()
 
 
+def _losers(rivals: DataFrame) -> DataFrame:
+    """The versions that lose, each with the first ``turn`` in which both it and a newer one have arrived.
+
+    Stored versions have a negative turn. Those that lost to another stored one are on an earlier list.
+    """
+    newer = _newest_first(["trip_id"], "file").rowsBetween(Window.unboundedPreceding, -1)
+    loses_in = F.greatest("turn", F.min("turn").over(newer)).alias("loses_in")
+    ranked = rivals.select("trip_id", "file", loses_in, _age(["trip_id"], "file"))
+    return ranked.where((F.col("age") > 1) & (F.col("loses_in") >= 0)).drop("age").toDF(*DELETIONS.names, "turn")
+
+
 def _age(among: list[str], *last_resort: str) -> Column:
     """1 for the version received last; ties go to the greatest values, nulls lowest."""
-    newest_first = Window.partitionBy(*among).orderBy(*map(F.desc, VERSIONS.names[1:]), *last_resort)
-    return F.row_number().over(newest_first).alias("age")
+    return F.row_number().over(_newest_first(among, *last_resort)).alias("age")
+
+
+def _newest_first(among: list[str], *last_resort: str) -> WindowSpec:
+    return Window.partitionBy(*among).orderBy(*map(F.desc, VERSIONS.names[1:]), *last_resort)

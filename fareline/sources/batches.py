@@ -1,19 +1,20 @@
 """Tables that are kept up to date in monthly batches, however late a month's files come."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareline.errors import InvalidInput
 from fareline.sources import storage
 from fareline.sources.deliveries import BATCH_COLUMN, Delivery, SeenFile
-from fareline.sources.schemas import TRIPS
+from fareline.sources.schemas import DATE, TRIPS, schema
 from fareline.sources.sinks import write_table
-from fareline.sources.tables import literal_table
+from fareline.sources.tables import literal_table, read_partitions
 
 
 class Batch(NamedTuple):
@@ -91,10 +92,10 @@ class MonthlyBatches:
             raise InvalidInput(f"The batch of {batch.month} is not the next one due")
         return batch in due
 
-    def write(self, rows: DataFrame, name: str) -> str:
+    def write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
         """Store rows for the next commit; return their folder below the root."""
         folder = f"commits/{len(self.commits)}/{name}"
-        write_table(rows, f"{self._root}/{folder}")
+        write_table(rows, f"{self._root}/{folder}", partition_by)
         return folder
 
     def commit(self, batch: Batch | None, **changes: Any) -> None:
@@ -113,11 +114,26 @@ class MonthlyBatches:
         located = [f"{self._root}/{path}" for path in paths]
         if not located:
             return literal_table(self._spark, [], columns).withColumn("file", F.lit(""))
-        file = F.substring_index("_metadata.file_path", "/", -4)
-        return self._spark.read.schema(columns).parquet(*located, recursiveFileLookup=True).withColumn("file", file)
+        return self._spark.read.schema(columns).parquet(*located, recursiveFileLookup=True).withColumn("file", _file())
+
+    def read_staged(self, batches: Sequence[Batch], columns: StructType) -> DataFrame:
+        """The rows of one or more batches, each with its ``file`` and its batch's ``month`` and ``delivery``."""
+
+        def of_delivery(number: int) -> DataFrame:
+            table, stored = f"{self._root}/deliveries/{number}", schema(columns, **{BATCH_COLUMN: DATE})
+            folders = [f"{self._root}/{batch.folder}" for batch in batches if batch.delivery == number]
+            rows = read_partitions(self._spark, table, folders, stored)
+            return rows.select(*columns.names, _file(), F.col(BATCH_COLUMN), F.lit(number))
+
+        parts = map(of_delivery, sorted({batch.delivery for batch in batches}))
+        return reduce(DataFrame.union, parts).toDF(*columns.names, "file", *Batch._fields)
 
     def _read_notes(self, kind: str) -> list[dict[str, Any]]:
         notes = []
         while note := storage.read_note(self._spark, f"{self._root}/{kind}/{len(notes)}.json"):
             notes.append(note)
         return notes
+
+
+def _file() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -4)

@@ -1,6 +1,7 @@
 """The Spark session and the data that the tests share."""
 
 import os
+import uuid
 from contextlib import ExitStack
 from pathlib import Path
 
@@ -23,6 +24,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
+        # Tests count the rows that stages read, so Spark must not forget stages in the middle of a test.
+        "spark.ui.retainedStages": "100000",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -82,6 +85,25 @@ def configure(spark):
         yield change
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Runs an action, and gives the number of rows that its tasks read from storage."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def measure(action):
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return measure
+
+
 @pytest.fixture
 def binned_trees_only(monkeypatch):
     """Fails a test that fits trees from feature vectors, which holds every one-hot slot of every row."""

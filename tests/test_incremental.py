@@ -174,3 +174,41 @@ def test_of_ids_that_come_out_of_order_only_the_repeated_ones_are_broadcast(spar
     current = upsert_trips(spark, str(tmp_path / "trips"), str(tmp_path / "current"))
     assert current.count() == 120_000 and totals(current.where("total_amount != 10")) == [(2, 99.0)]
     assert max(offered) == 1
+
+
+def test_the_rows_read_do_not_grow_with_the_number_of_months(spark, tmp_path, rows_read):
+    arrivals = [version(100 * month + number, month, 10.0) for month in range(1, 13) for number in range(100)]
+    arrivals += [version(100 + month, month, 99.0) for month in range(2, 13)]
+    source, output = write_file(tmp_path / "trips.parquet", arrivals), str(tmp_path / "current")
+    assert rows_read(lambda: upsert_trips(spark, source, output)) < 6 * len(arrivals)
+    current = CurrentTrips(spark, output).read()
+    assert current.count() == 1200 and current.where("total_amount = 99").count() == 11
+
+
+@pytest.mark.parametrize("few_suspects", [0, current_trips.FEW_SUSPECTS])
+def test_each_commit_shows_the_table_after_its_own_batch(spark, tmp_path, monkeypatch, few_suspects):
+    monkeypatch.setattr(current_trips, "FEW_SUSPECTS", few_suspects)
+    source, output = tmp_path / "inbox", str(tmp_path / "current")
+    write_file(source / "first.parquet", [version(None, 2, 1.0), version(1, 5, 15.0), version(2, 3, 23.0)])
+    upsert_trips(spark, str(source), output)
+    earlier = len(CurrentTrips(spark, output).batches.commits)
+    march = [version(1, 3, 13.0), version(2, 3, 23.0), version(3, 3, 33.0), version(None, 3, 2.0)]
+    april = [version(2, 4, 24.0), version(3, 4, 34.0, fare_amount=None)]
+    write_file(source / "second.parquet", march * 2 + april + [version(1, 5, 16.0), version(3, 5, None)])
+    upsert_trips(spark, str(source), output)
+
+    without_id = [(None, 1.0), (None, 2.0)]
+    tables = [[(1, 15.0), (2, 23.0), (3, 33.0)], [(1, 15.0), (2, 24.0)], [(1, 16.0), (2, 24.0), (3, None)]]
+    for applied, expected in enumerate(tables, earlier + 1):
+        table = CurrentTrips(spark, output)
+        del table.batches.commits[applied:]
+        assert_same_rows(totals(table.read()), expected + without_id)
+
+
+def test_batches_of_several_deliveries_and_far_off_months_are_merged_together(spark, tmp_path):
+    misdated = [trip(7, received_at=datetime(year, 1, 9), total_amount=float(year)) for year in (1001, 9999)]
+    source, output = tmp_path / "inbox", str(tmp_path / "current")
+    write_file(source / "first.parquet", ARRIVALS[::2] + misdated)
+    assert totals(upsert_trips(spark, str(source), output, before=date.min)) == []
+    write_file(source / "second.parquet", ARRIVALS[1::2])
+    assert totals(upsert_trips(spark, str(source), output)) == [*AFTER_MAY, (7, 9999.0)]
