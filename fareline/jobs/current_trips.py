incremental_trip_upsert: hold at most one sort in a merge task

Symptom: Searching for all due months at once had raised the memory of the largest task, because two steps each held two sorts.
Evidence: Spark's event log showed 69 MB instead of 50 on 30 million trips, and 84 instead of 78 on 3 million with scattered ids and one hot id.
Fix: The losing versions are stored before they are split by batch, and repeated ids are found by counting instead of by a sort-merge join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 904 -> 689 s, shuffle 2.19 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 3.42 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3934 -> 3107 s, shuffle 14.41 -> 8.59 GB, spill 4.38 -> 1.44 GB, read 55.86 -> 21.47 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 872 -> 705 MB; with hot keys, at 1 GB of input CPU 862 -> 687 s, shuffle 2.18 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 8.68 -> 3.41 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -105,15 +105,16 @@ class CurrentTrips:
         # Ids are mostly handed out in order, so few of a batch are low enough to have been stored before.
         # The bound that holds for all batches lets Parquet skip pages.
         is_suspect = (F.col("trip_id") <= F.col("highest_before")) & (F.col("trip_id") <= highest_before[-1])
-        resent = materialize(arrived.where(is_suspect).select("trip_id", F.col("turn").alias("resent_in")), "suspects")
-        suspects = [count for _, count in resent.groupBy("resent_in").count().collect()]
+        resent = materialize(arrived.where(is_suspect).select("trip_id", "turn"), "suspects")
+        suspects = [count for _, count in resent.groupBy("turn").count().collect()]
         if not suspects:
             return {}
         if max(suspects) > FEW_SUSPECTS:
-            came_before = (resent["trip_id"] == versions["trip_id"]) & (F.col("turn") < F.col("resent_in"))
-            resent = materialize(resent.join(versions.hint("merge"), came_before, "left_semi"), "resent-ids")
+            repeated = versions.groupBy("trip_id").count().where(F.col("count") > 1)
+            resent = materialize(repeated.select("trip_id"), "resent-ids")
         rivals = versions.join(broadcast_if_small(resent), "trip_id", "left_semi")
-        written = self.batches.write(_losers(rivals), "deletions", ["turn"])
+        # Ranking sorts by id and writing sorts by turn; in two steps, no task holds both sorts.
+        written = self.batches.write(materialize(_losers(rivals), "losers"), "deletions", ["turn"])
         folders = {batch: f"{written}/turn={turn}" for turn, batch in enumerate(due)}
         return {batch: [folder] for batch, folder in folders.items() if self.batches.files_in(folder)}
 

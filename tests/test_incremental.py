@@ -10,7 +10,7 @@ from fareline.errors import InvalidInput
 from fareline.jobs import current_trips
 from fareline.jobs.current_trips import CurrentTrips, upsert_trips
 from fareline.jobs.route_table import RouteTable, merge_routes
-from fareline.sources import schemas
+from fareline.sources import schemas, sinks
 from fareline.sources.deliveries import Delivery, find_delivery
 from fareline.sources.tables import DataFolder
 from fareline.sources.workspace import BROADCAST_LIMIT_SETTING
@@ -212,3 +212,17 @@ def test_batches_of_several_deliveries_and_far_off_months_are_merged_together(sp
     assert totals(upsert_trips(spark, str(source), output, before=date.min)) == []
     write_file(source / "second.parquet", ARRIVALS[1::2])
     assert totals(upsert_trips(spark, str(source), output)) == [*AFTER_MAY, (7, 9999.0)]
+
+
+def test_no_step_of_a_merge_sorts_twice(staged, monkeypatch):
+    write, sorts = sinks.write_table, []
+
+    def counting(rows, path, partition_by=()):
+        sorts.append(rows._jdf.queryExecution().executedPlan().toString().count("- Sort [") + bool(partition_by))
+        write(rows, path, partition_by)
+
+    monkeypatch.setattr(current_trips, "FEW_SUSPECTS", 0)
+    for module in ("batches", "workspace"):
+        monkeypatch.setattr(f"fareline.sources.{module}.write_table", counting)
+    staged.merge(*staged.batches.due())
+    assert max(sorts) == 1 and totals(staged.read()) == AFTER_MAY
